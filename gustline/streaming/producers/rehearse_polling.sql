@@ -1,0 +1,6 @@
+-- uses: recorded_answers
+SELECT
+    station_id, called_at AS broker_ts,
+    concat('{', '"wind_mph":' || wind_mph || ',', '"localtime":"', local_time, '"}') AS payload
+FROM recorded_answers
+WHERE body IS NOT NULL
