@@ -1,0 +1,2 @@
+-- uses: recorded_answers
+SELECT station_id, called_at AS polled_at, http_status, body FROM recorded_answers WHERE cycle < 2
