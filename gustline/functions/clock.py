@@ -16,8 +16,8 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
-_DATE_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK_FORM = _DATE_FORM + r" [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DATE_FORM = r"\A(?!0000)\d\d\d\d-\d\d-\d\d"
+_CLOCK_FORM = _DATE_FORM + r" \d\d:\d\d:\d\d\z"
 
 
 def seconds_of(time: datetime) -> int:
@@ -46,18 +46,17 @@ def day_of(seconds: Column) -> Column:
 
 def to_zone(utc_seconds: Column, zone: Column | str) -> Column:
     """What the clocks of ``zone`` show at an instant."""
-    return wall_seconds(F.convert_timezone(F.lit("UTC"), F.lit(zone), wall_time(utc_seconds)))
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(utc_seconds), zone))
 
 
 def from_zone(seconds: Column, zone: Column | str) -> Column:
     """The first instant at which the clocks of ``zone`` show a time, if they ever do."""
-    return wall_seconds(F.convert_timezone(F.lit(zone), F.lit("UTC"), wall_time(seconds)))
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(seconds), zone))
 
 
 def clock_text(instant: Column, zone: Column | str) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss`` in ``zone``, fractions cut."""
-    utc = wall_time(F.unix_seconds(instant))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("string")
+    return wall_time(to_zone(F.unix_seconds(instant), zone)).cast("string")
 
 
 def parse_clock_text(text: Column) -> Column:

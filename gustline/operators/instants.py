@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import DAY, from_zone, parse_clock_text, to_zone
-from gustline.operators.rows import with_fields
+from gustline.operators.rows import with_computed, with_fields
+
+
+def with_second(frame: DataFrame) -> DataFrame:
+    """Add ``local_time`` as wall-clock ``second``, which is null if the text is unreadable."""
+    return with_computed(frame, "second", parse_clock_text(F.col("local_time")))
 
 
 def with_instants(frame: DataFrame, zone: str) -> DataFrame:
     """Read ``local_time`` on the clocks of ``zone``.
 
-    Adds ``second``, the wall-clock time or null if the text is unreadable, and ``earlier`` and
-    ``later``, the epoch seconds at which the clocks showed it. These two differ only for a time
-    that occurred twice, and are null for one that the clocks skipped.
+    Adds ``second``, and as ``earlier`` and ``later`` the epoch seconds at which the clocks showed
+    it. These two differ only for a time that occurred twice, and are null for a skipped one.
     """
     second, first, last = F.col("second"), F.col("_first"), F.col("_last")
-    parsed = with_fields(frame, F.struct(parse_clock_text(F.col("local_time")).alias("second")))
+    parsed = with_second(frame)
     offset_next_day = to_zone(first + DAY, zone) - (first + DAY)
     guessed = parsed.withColumn("_first", from_zone(second, zone)).withColumn(
         "_last", second - offset_next_day

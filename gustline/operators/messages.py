@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import parse_clock_text, slot_number
+from gustline.functions.clock import slot_number
 from gustline.functions.payloads import decode_payload
 from gustline.functions.wind import alert_flag, is_plausible
+from gustline.operators.instants import with_second
 from gustline.operators.rows import last_per_key, with_fields
 from gustline.settings import DEFAULTS, Settings
 
@@ -51,6 +52,5 @@ def wind_readings(messages: DataFrame) -> DataFrame:
 
 def timed_readings(messages: DataFrame) -> DataFrame:
     """The wind readings with a real time, which they hold as wall-clock ``second``."""
-    second = F.struct(parse_clock_text(F.col("local_time")).alias("second"))
-    timed = with_fields(wind_readings(messages), second).where(F.col("second").isNotNull())
+    timed = with_second(wind_readings(messages)).where(F.col("second").isNotNull())
     return timed.drop("local_time")

@@ -7,10 +7,10 @@ That bound is what keeps the windows over readings safe for a station of any pop
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import HOUR, parse_clock_text
+from gustline.functions.clock import HOUR
 from gustline.functions.numbers import floor_div, floor_to
 from gustline.functions.wind import is_plausible
-from gustline.operators.rows import with_fields
+from gustline.operators.instants import with_second
 from gustline.operators.sequences import BlockedOrder
 
 BLOCK_SECONDS = 6 * HOUR
@@ -21,8 +21,7 @@ STATION_HOUR = ("station_id", "hour")
 
 def dated_winds(history: DataFrame) -> DataFrame:
     """Every row with a plausible wind and a real time, repeats and unnamed stations included."""
-    plausible = history.where(is_plausible(F.col("wind_mph")))
-    timed = with_fields(plausible, F.struct(parse_clock_text(F.col("local_time")).alias("second")))
+    timed = with_second(history.where(is_plausible(F.col("wind_mph"))))
     return timed.where(F.col("second").isNotNull()).select("station_id", "second", "wind_mph")
 
 

@@ -21,9 +21,15 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, computing the struct once per row.
 
     After a plain projection, Catalyst copies the expression into every later filter. It cannot
-    push a filter through a generator.
+    push a filter through the generator that unpacks the struct.
     """
-    return frame.select("*", F.inline(F.array(record)))
+    packed = frame.withColumn("_record", record)
+    return packed.selectExpr("* EXCEPT (_record)", "inline(array(_record))")
+
+
+def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add one costly column in the way of ``with_fields``."""
+    return with_fields(frame, F.struct(value.alias(name)))
 
 
 def drop_repeats(frame: DataFrame) -> DataFrame:
@@ -35,27 +41,23 @@ def drop_repeats(frame: DataFrame) -> DataFrame:
     return frame.dropDuplicates([name for name, kind in frame.dtypes if kind != "double"])
 
 
-def first_per_key(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by ``order``, where null is less than any value."""
-    return _pick(frame, keys, order, F.min_by)
+    return _pick(frame, keys, order, F.min)
 
 
-def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``, where null is less than any value."""
-    return _pick(frame, keys, order, F.max_by)
+    return _pick(frame, keys, order, F.max)
 
 
 def _pick(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    choose: Callable[[Column, Column], Column],
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]
 ) -> DataFrame:
-    others = F.struct(*(name for name in frame.columns if name not in keys))
-    picked = frame.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*frame.columns)
+    """An aggregate rather than a window, so that each task sends on just one row per key."""
+    others = (name for name in frame.columns if name not in (*keys, *order))
+    picked = frame.groupBy(*keys).agg(choose(F.struct(*order, *others)).alias("_row"))
+    return picked.select(*(name if name in keys else f"_row.{name}" for name in frame.columns))
 
 
 def top_per_key(

@@ -17,7 +17,7 @@ from gustline.session import materialize
 
 @dataclass(frozen=True)
 class BlockedOrder:
-    """Rows in ascending ``order`` per ``keys``. The order must have no ties within a key."""
+    """Rows in ascending ``order`` per ``keys``. Only equal rows may tie within a key."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -34,7 +34,8 @@ class BlockedOrder:
             }
         )
         at_edge = F.col("_opens") | F.col("_closes")
-        across = F.lag(value).over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        in_order = Window.partitionBy(*self.keys).orderBy(*self.order, F.desc("_opens"))
+        across = F.lag(value).over(in_order)
         edges = linked.where(at_edge).withColumn(
             name, F.when(F.col("_opens"), across).otherwise(F.col(name))
         )

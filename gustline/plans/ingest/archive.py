@@ -8,11 +8,11 @@ from gustline.functions.documents import parse_document
 from gustline.functions.wind import alert_flag
 from gustline.operators.cells import CELL, as_text, to_puts, visible_cells
 from gustline.operators.polls import POLL, POLL_ORDER
-from gustline.operators.rows import drop_repeats, first_per_key, union_all, with_fields
+from gustline.operators.rows import drop_repeats, first_per_key, union_all, with_computed
 from gustline.session import cached, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import VersionedFolder, publish
-from gustline.sources.history import HISTORY_KEY, history_copy
+from gustline.sources.history import HISTORY_KEY, open_history
 from gustline.sources.tables import read_table
 
 CELL_MEASURES = (
@@ -52,7 +52,7 @@ def backfill_history(
     Returns the inserted rows, each with the poll that it came from.
     """
     work = work_folder(spark, work_dir)
-    history = history_copy(spark, data_dir, work)
+    history = open_history(spark, data_dir, work, settings)
     observations = read_table(spark, data_dir, "observations")
     candidates = _stamped(observations, settings.zone, "wind_mph").where("wind_mph IS NOT NULL")
     stored = history.near(candidates).select(*HISTORY_KEY).distinct()
@@ -107,7 +107,7 @@ def merge_observation_archive(
 def _as_observations(responses: DataFrame) -> DataFrame:
     """Responses in the archive's form. Only an unreadable one keeps its body."""
     document = F.col("document")
-    parsed = with_fields(responses, F.struct(parse_document(F.col("body")).alias("document")))
+    parsed = with_computed(responses, "document", parse_document(F.col("body")))
     return parsed.select(
         *POLL,
         document["location"].alias("obs_location"),

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.session import work_folder
+from gustline.settings import DEFAULTS, Settings
 from gustline.sources.tables import read_table
-from gustline.sources.topics import Topic, open_topic
+from gustline.sources.topics import output_topic
 
 
 def republish_history(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, topic: Topic | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish each distinct stored reading to a topic, to seed a consumer or rebuild a store.
 
     Returns each message's key and payload as read back from the topic.
     """
-    topic = topic or open_topic(spark, f"{work_folder(spark, work_dir)}/topic")
+    topic = output_topic(spark, work_folder(spark, work_dir), settings)
     reading = ["local_time", "station_id", "wind_mph"]
     readings = read_table(spark, data_dir, "wind_history").select(*reading).distinct()
     topic.publish(readings.withColumn("sent_at", F.current_timestamp()), reading, uuid.uuid4().hex)

@@ -2,10 +2,12 @@ WITH fields AS (
     SELECT DISTINCT
         poll_id, station_id, obs_location IS NULL AS unplaced,
         obs_current.wind_degree AS degree, obs_current.humidity AS humidity,
-        nullif(obs_current.wind_mph, 'NaN') AS mph, nullif(obs_current.wind_kph, 'NaN') AS kph,
-        nullif(obs_current.temp_c, 'NaN') AS temp_c, nullif(obs_current.temp_f, 'NaN') AS temp_f,
-        nullif(obs_current.gust_mph, 'NaN') AS gust,
-        nullif(obs_current.pressure_mb, 'NaN') AS pressure
+        if(isnan(obs_current.wind_mph), NULL, obs_current.wind_mph) AS mph,
+        if(isnan(obs_current.wind_kph), NULL, obs_current.wind_kph) AS kph,
+        if(isnan(obs_current.temp_c), NULL, obs_current.temp_c) AS temp_c,
+        if(isnan(obs_current.temp_f), NULL, obs_current.temp_f) AS temp_f,
+        if(isnan(obs_current.gust_mph), NULL, obs_current.gust_mph) AS gust,
+        if(isnan(obs_current.pressure_mb), NULL, obs_current.pressure_mb) AS pressure
     FROM observations
 ), checked AS (
     SELECT

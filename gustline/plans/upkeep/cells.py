@@ -67,22 +67,16 @@ def cells_to_readings(
     )
 
 
-def store_puts(puts: DataFrame) -> DataFrame:
-    """The visible cells under the one key of an external store: the station, a bar, the row key."""
-    prefix = F.concat(F.coalesce(F.col("station_id").cast("string"), F.lit("")), F.lit("|"))
-    return visible_cells(puts).withColumn("store_key", F.concat(prefix.cast("binary"), "row_key"))
-
-
 def export_cells_to_store(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Push the visible cells to a keyed store, here a folder, and return what it then holds.
 
-    For a real store, give ``send_cells`` the result of ``store_puts`` and a writer for that store.
+    For a real store, give ``send_cells`` the visible cells and a writer for that store.
     """
     store = f"{work_folder(spark, work_dir)}/store"
     connect = partial(FolderWriter, files.full_address(spark, store))
-    send_cells(store_puts(read_table(spark, data_dir, "wind_cells")), connect)
+    send_cells(visible_cells(read_table(spark, data_dir, "wind_cells")), connect)
     return folder_contents(spark, store).select(
         utf8_text(F.col("store_key")).alias("store_key"),
         "cell_family",

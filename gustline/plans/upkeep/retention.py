@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import HOUR, day_of, parse_clock_text, seconds_of, wall_time
+from gustline.functions.clock import HOUR, day_of, seconds_of, wall_time
 from gustline.functions.wind import is_plausible
+from gustline.operators.instants import with_second
 from gustline.operators.readings import (
     STATION_HOUR,
     clean_readings,
@@ -14,7 +15,6 @@ from gustline.operators.readings import (
     reading_hour,
     wind_figures,
 )
-from gustline.operators.rows import with_fields
 from gustline.plans.upkeep.history import history_versions
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
@@ -47,7 +47,7 @@ def downsample_old_history(
     figures = wind_figures(settings.threshold_mph)
 
     history = versions.read()
-    timed = with_fields(history, F.struct(parse_clock_text(F.col("local_time")).alias("second")))
+    timed = with_second(history)
     usable = F.col("station_id").isNotNull() & is_plausible(F.col("wind_mph")) & second.isNotNull()
     valid = F.coalesce(usable, F.lit(False))
     if not timed.where(~valid | (second < cut)).isEmpty():

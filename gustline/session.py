@@ -20,6 +20,8 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # Unlike the older INT96 form, this one has the statistics that let scans skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Lets a small cached micro-batch shrink to a few tasks, and so be written as a few files.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Recording the Python call site of every expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

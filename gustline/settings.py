@@ -12,6 +12,13 @@ class Settings:
     """How the system polls, batches and alerts.
 
     Attributes:
+        topic: ``kafka://SERVERS/NAME`` or a folder. Without it, jobs read the data folder's
+            ``wind_messages`` and publish to a folder of their own.
+        topic_options: Further options for the Kafka connector. They are never printed.
+        group: The name under which a stream keeps its progress. A new name replays the topic.
+        history_table: The catalog table that consumers append to. Without it, they work on a copy
+            of the data folder's ``wind_history``.
+        cell_table: The folder of the keyed store; without it, a copy of ``wind_cells``.
         threshold_mph: Wind strictly above this is high.
         zone: The time zone of the clock that producers stamp readings with.
         endpoint: The weather service's address, without the query.
@@ -27,6 +34,11 @@ class Settings:
         batch_limit: The most files (of a folder) or messages (of a broker) in one micro-batch.
     """
 
+    topic: str | None = None
+    topic_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    group: str = "main"
+    history_table: str | None = None
+    cell_table: str | None = None
     threshold_mph: float = HIGH_WIND_MPH
     zone: str = PRODUCER_ZONE
     endpoint: str = "https://weather.example.com/current.json"

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators.cells import to_puts, visible_cells
+from gustline.operators.cells import visible_cells
 from gustline.operators.messages import ARRIVAL
 from gustline.schemas import TABLES
 from gustline.sources import files
@@ -29,9 +29,9 @@ class CellStore:
         """Start the store with earlier puts, ordered by ``put_seq``, unless it has been started."""
         files.write_once(puts, self.path)
 
-    def put_winds(self, readings: DataFrame) -> None:
-        """Upsert the wind of each decoded message that has both a wind and a time."""
-        to_puts(readings, ["wind_mph"], keep=ARRIVAL).write.mode("append").parquet(self.path)
+    def upsert(self, puts: DataFrame) -> None:
+        """Add puts, each with the arrival of the message that it came from."""
+        puts.write.mode("append").parquet(self.path)
 
     def visible(self) -> DataFrame:
         """Each cell with the value of its last put."""

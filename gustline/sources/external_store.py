@@ -30,8 +30,15 @@ class CellWriter(Protocol):
         """Release the connection."""
 
 
-def send_cells(cells: DataFrame, connect: Callable[[], CellWriter]) -> int:
-    """Put every cell and return their number. Each task opens and closes its own connection."""
+# Opens a connection. It is called within tasks, so it must be picklable.
+Connect = Callable[[], CellWriter]
+
+
+def send_cells(cells: DataFrame, connect: Connect) -> int:
+    """Put every cell and return their number. Each task opens and closes its own connection.
+
+    The store has a single key: the station, if there is one, then a bar, then the row key.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = 0
@@ -41,7 +48,9 @@ def send_cells(cells: DataFrame, connect: Callable[[], CellWriter]) -> int:
                 sent += batch.num_rows
         yield pa.record_batch({"sent": [sent]})
 
-    counts = cells.select(*_CELL, "cell_value").mapInArrow(send, "sent bigint")
+    prefix = F.concat_ws("", F.col("station_id").cast("string"), F.lit("|")).cast("binary")
+    keyed = cells.withColumn("store_key", F.concat(prefix, "row_key"))
+    counts = keyed.select(*_CELL, "cell_value").mapInArrow(send, "sent bigint")
     return counts.agg(F.sum("sent")).first()[0] or 0
 
 

@@ -14,7 +14,10 @@ from pyspark.sql.types import StructType
 from gustline.operators.joins import join_on, skew_join
 from gustline.operators.rows import last_per_key, no_rows
 from gustline.sources import files
-from gustline.sources.lookups import covering, near
+from gustline.sources.lookups import Extent, narrowed
+
+# What Spark writes for null in the name of a folder.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -46,18 +49,37 @@ class DatedFolder:
         """Add rows without looking at what is stored."""
         conformed(rows, self.schema).write.mode("append").partitionBy(self.day).parquet(self.path)
 
-    def matching(self, rows: DataFrame, keys: Sequence[str], time: str | None = None) -> DataFrame:
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not files.exists(self.spark, self.path)
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows within the extent of ``rows``. Other days' files are not even listed."""
+        if self.is_new():
+            return self.read()
+        extent = Extent.of(rows, self.day, self.time)
+        if extent.ranges is None:
+            return self.read()
+        wanted = {f"{self.day}={date or _NO_DAY}" for date in extent.ranges}
+        names = sorted(wanted.intersection(files.children(self.spark, self.path)))
+        empty = no_rows(self.spark, self.schema)
+        if not names:
+            return empty
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        days = reader.parquet(*(f"{self.path}/{name}" for name in names))
+        return days.where(extent.holds(self.day, self.time)).select(*empty.columns)
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that share ``keys`` with one of ``rows``, which hold each key once."""
-        if not files.exists(self.spark, self.path):
+        if self.is_new():
             return self.read()
-        part = self.read().where(covering(rows, self.day, time or self.time))
-        return skew_join(part, rows.select(*keys), keys, "left_semi")
+        return skew_join(self.around(rows), rows.select(*keys), keys, "left_semi")
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of the rows whose key is not stored."""
-        if not files.exists(self.spark, self.path):
+        if self.is_new():
             return rows
-        stored = near(self.read(), rows, self.keys, self.day, self.time)
+        stored = narrowed(self.around(rows), rows, self.keys)
         return join_on(rows, stored.select(*self.keys).distinct(), self.keys, "left_anti")
 
     def insert_missing(self, rows: DataFrame) -> None:
@@ -84,6 +106,10 @@ class UpsertFolder:
         changes = self._log.read()
         return self._newest(changes if where is None else changes.where(where), before)
 
+    def around(self, rows: DataFrame, before: int) -> DataFrame:
+        """The rows, as they were before a version, within the extent of ``rows``."""
+        return self._newest(self._log.around(rows), before)
+
     def matching(self, rows: DataFrame, before: int) -> DataFrame:
         """The rows, as they were before a version, that share their key with one of ``rows``."""
         return self._newest(self._log.matching(rows, self._log.keys), before)

@@ -11,8 +11,9 @@ from gustline.operators.joins import join_on, skew_join
 from gustline.operators.messages import MESSAGE_ID
 from gustline.operators.rows import no_rows, union_all
 from gustline.schemas import TABLES
+from gustline.settings import Settings
 from gustline.sources import files
-from gustline.sources.lookups import near
+from gustline.sources.lookups import Extent, narrowed
 from gustline.sources.tables import read_table, table_path
 
 HISTORY_KEY = ("station_id", "local_time")
@@ -29,8 +30,11 @@ class HistoryTable:
 
     A table made by ``open`` is split by the date in ``local_time``, so a lookup reads only a
     batch's own days. It also records which run, batch and message brought each row, so a write that
-    is repeated after a failure adds nothing. A table with only the four plain columns works too,
-    except that such a repeat appends the rows without a time again.
+    is repeated after a failure adds nothing.
+
+    An existing table needs only the plain columns, and may call the time ``localtime`` as messages
+    do. For a single series it needs no ``station_id`` either. A repeated write to such a table
+    appends the rows without a time again.
     """
 
     spark: SparkSession
@@ -59,15 +63,18 @@ class HistoryTable:
         """All rows as of now, with their origin where it is known."""
         # Micro-batches write through a session of their own, unseen by this one's file listing.
         self.spark.catalog.refreshTable(self.name)
-        return _completed(self.spark.sql("SELECT * FROM IDENTIFIER(:t)", args={"t": self.name}))
+        stored = self.spark.sql("SELECT * FROM IDENTIFIER(:name)", args={"name": self.name})
+        return _completed(stored.withColumnRenamed("localtime", "local_time"))
 
     def near(self, rows: DataFrame) -> DataFrame:
         """A part of the table that includes all stored rows with the keys of ``rows``."""
-        return near(self.read(), _dated(rows), HISTORY_KEY, "key_day", "local_time")
+        extent = Extent.of(with_key_day(rows), "key_day", "local_time")
+        return narrowed(self.read().where(extent.holds("key_day", "local_time")), rows, HISTORY_KEY)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. An insert goes by position, so they are put in the table's column order."""
-        _completed(rows).select(*self.spark.table(self.name).columns).write.insertInto(self.name)
+        complete = _completed(rows).withColumn("localtime", F.col("local_time"))
+        complete.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
 
     def append_new(self, flagged: DataFrame, run_id: str) -> None:
         """Add the messages whose key was not stored before their batch."""
@@ -75,10 +82,10 @@ class HistoryTable:
         self.append(new.withColumn("run_id", F.lit(run_id)))
 
 
-def history_copy(spark: SparkSession, data_dir: str, work_dir: str) -> HistoryTable:
-    """A job's own history table, which starts as a copy of the one in the data folder."""
-    seed = read_table(spark, data_dir, "wind_history")
-    return HistoryTable.open(spark, f"{work_dir}/history", seed=seed)
+def open_history(spark: SparkSession, data_dir: str, work: str, settings: Settings) -> HistoryTable:
+    """The table that the settings name, or else the job's own copy of the data folder's history."""
+    seed = None if settings.history_table else read_table(spark, data_dir, "wind_history")
+    return HistoryTable.open(spark, f"{work}/history", settings.history_table, seed)
 
 
 def history_view(spark: SparkSession, data_dir: str) -> HistoryTable:
@@ -118,15 +125,16 @@ def new_messages(flagged: DataFrame, stored: DataFrame, run_id: str) -> DataFram
     return join_on(admitted, stored.where(own).select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
 
 
-def _name_for(path: str) -> str:
-    return f"wind_history_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
-
-
-def _dated(rows: DataFrame) -> DataFrame:
+def with_key_day(rows: DataFrame) -> DataFrame:
+    """Add ``key_day``, the date by which tables that are keyed by ``local_time`` are split."""
     if "key_day" in rows.columns:
         return rows
     return rows.withColumn("key_day", leading_day(F.col("local_time")))
 
 
+def _name_for(path: str) -> str:
+    return f"wind_history_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+
+
 def _completed(rows: DataFrame) -> DataFrame:
-    return union_all([no_rows(rows.sparkSession, _SCHEMA), _dated(rows)])
+    return union_all([no_rows(rows.sparkSession, _SCHEMA), with_key_day(rows)])

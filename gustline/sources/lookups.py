@@ -1,6 +1,7 @@
 """Reading only the part of a large store that a micro-batch can concern."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -12,36 +13,52 @@ from gustline.operators.joins import fits_broadcast, join_on
 _MOST_DAYS = 100
 
 
-def covering(rows: DataFrame, day: str, time: str) -> Column:
-    """A filter that admits the days of ``rows`` and, within each, their range of ``time``.
+@dataclass(frozen=True)
+class Extent:
+    """The days that some rows fall on and, within each, their first and last time.
 
-    It prunes folders and row groups. One range for the whole batch would not, because a single
-    wrong clock stretches it over decades. For rows of very many days it admits everything.
+    One range for a whole batch would prune nothing, because a single wrong clock stretches it over
+    decades. ``ranges`` is None for rows of very many days, whose extent is taken to be everything.
     """
-    # Instants travel as microseconds, since Python would read them in the machine's time zone.
-    is_instant = dict(rows.dtypes)[time] == "timestamp"
-    value = F.when(F.col(day).isNotNull(), F.unix_micros(time) if is_instant else F.col(time))
-    spans = rows.groupBy(day).agg(F.min(value), F.max(value)).take(_MOST_DAYS + 1)
-    if len(spans) > _MOST_DAYS:
-        return F.lit(True)
 
-    def bound(end: int | str) -> Column:
-        return F.timestamp_micros(F.lit(end)) if is_instant else F.lit(end)
+    ranges: dict[str | None, tuple[Column, Column]] | None
 
-    admitted = [
-        (F.col(day) == date) & F.col(time).between(bound(first), bound(last))
-        if date
-        else F.col(day).isNull()
-        for date, first, last in spans
-    ]
-    return reduce(or_, admitted, F.lit(False))
+    @classmethod
+    def of(cls, rows: DataFrame, day: str, time: str) -> "Extent":
+        """Measure the rows by their columns ``day``, which may be null, and ``time``."""
+        # Instants travel as microseconds, since Python would read them in the machine's time zone.
+        is_instant = dict(rows.dtypes)[time] == "timestamp"
+        value = F.when(F.col(day).isNotNull(), F.unix_micros(time) if is_instant else F.col(time))
+        daily = rows.groupBy(day).agg(F.min(value), F.max(value))
+        found = daily.withColumn(day, F.col(day).cast("string")).take(_MOST_DAYS + 1)
+        if len(found) > _MOST_DAYS:
+            return cls(None)
 
+        def bound(end: int | str | None) -> Column:
+            return F.timestamp_micros(F.lit(end)) if is_instant else F.lit(end)
 
-def near(stored: DataFrame, rows: DataFrame, keys: Sequence[str], day: str, time: str) -> DataFrame:
-    """A part of ``stored`` that includes every row sharing its ``keys`` with one of ``rows``.
+        return cls({date: (bound(first), bound(last)) for date, first, last in found})
 
-    The keys of a small batch are broadcast, so that the store is filtered where it is read.
-    """
-    part = stored.where(covering(rows, day, time))
+    def holds(self, day: str, time: str) -> Column:
+        """A filter for the rows within the extent, which prunes both folders and row groups."""
+
+        def within(date: str | None, first: Column, last: Column) -> Column:
+            if date is None:
+                return F.col(day).isNull()
+            return (F.col(day) == F.lit(date).cast("date")) & F.col(time).between(first, last)
+
+        return self.any_day(within)
+
+    def any_day(self, test: Callable[[str | None, Column, Column], Column]) -> Column:
+        """Whether a test of a date, its first time and its last time holds for some day."""
+        if self.ranges is None:
+            return F.lit(True)
+        return reduce(or_, (test(date, *ends) for date, ends in self.ranges.items()), F.lit(False))
+
+
+def narrowed(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stored``, cut down where it is read to the keys of ``rows`` if those fit a broadcast."""
     wanted = rows.select(*keys)
-    return join_on(part, F.broadcast(wanted), keys, "left_semi") if fits_broadcast(wanted) else part
+    if not fits_broadcast(wanted):
+        return stored
+    return join_on(stored, F.broadcast(wanted), keys, "left_semi")

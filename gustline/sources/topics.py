@@ -14,6 +14,7 @@ from gustline.functions.clock import utc_day
 from gustline.functions.payloads import encode_payload
 from gustline.operators.messages import MESSAGE_ID
 from gustline.schemas import TABLES
+from gustline.settings import Settings
 from gustline.sources import files
 from gustline.sources.folders import DatedFolder, conformed
 from gustline.sources.tables import table_path
@@ -204,6 +205,13 @@ def open_topic(
     return FolderTopic(spark, address.rstrip("/"))
 
 
-def recorded_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The ``wind_messages`` table as a topic to read from."""
+def input_topic(spark: SparkSession, data_dir: str, settings: Settings) -> Topic:
+    """The topic that the settings name, or else the data folder's ``wind_messages``."""
+    if settings.topic:
+        return open_topic(spark, settings.topic, settings.topic_options)
     return FolderTopic(spark, table_path(data_dir, "wind_messages"))
+
+
+def output_topic(spark: SparkSession, work: str, settings: Settings) -> Topic:
+    """The topic that the settings name, or else one in the job's work folder."""
+    return open_topic(spark, settings.topic or f"{work}/topic", settings.topic_options)

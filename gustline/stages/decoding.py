@@ -1,6 +1,7 @@
 """The stages that both consumers share, from the topic to flagged readings."""
 
 import uuid
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +9,19 @@ from pyspark.sql import functions as F
 
 from gustline.functions.payloads import decode_payload
 from gustline.operators.messages import MESSAGE_ID, decode, flagged_messages
-from gustline.operators.rows import drop_repeats, with_fields
+from gustline.operators.rows import drop_repeats, with_computed
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources import files
-from gustline.sources.topics import MessageFolder, recorded_topic
-from gustline.streaming.jobs import MicroBatch, topic_job
+from gustline.sources.tables import read_table
+from gustline.sources.topics import MessageFolder
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 
 def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded topic with each message once."""
-    return drop_repeats(recorded_topic(spark, data_dir).read())
+    return drop_repeats(read_table(spark, data_dir, "wind_messages"))
 
 
 def flagged_readings(
@@ -32,12 +35,11 @@ def subscribed_messages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every row that a subscription to the topic delivers, repeats included, payloads in hex."""
-    work = work_folder(spark, work_dir)
-    rows = recorded_topic(spark, data_dir).stream(settings.batch_limit)
-    writer = rows.writeStream.option("checkpointLocation", f"{work}/checkpoint")
-    writer.trigger(availableNow=True).start(f"{work}/delivered", "parquet").awaitTermination()
-    delivered = spark.read.schema(rows.schema).parquet(f"{work}/delivered")
-    return delivered.withColumn("payload", F.hex("payload"))
+    source = subscribe(spark, data_dir, work_folder(spark, work_dir), settings)
+    rows, delivered = source.messages(), f"{source.folder}/delivered"
+    writer = rows.writeStream.option("checkpointLocation", f"{source.folder}/checkpoint")
+    writer.trigger(availableNow=True).start(delivered, "parquet").awaitTermination()
+    return spark.read.schema(rows.schema).parquet(delivered).withColumn("payload", F.hex("payload"))
 
 
 def payload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +50,8 @@ def payload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each payload is one JSON object, and what it holds under the message schema."""
-    parsed = F.struct(decode_payload(F.col("payload")).alias("reading"))
-    return with_fields(distinct_messages(spark, data_dir), parsed).select(
+    reading = decode_payload(F.col("payload"))
+    return with_computed(distinct_messages(spark, data_dir), "reading", reading).select(
         *MESSAGE_ID, F.col("reading").isNotNull().alias("readable"), "reading.*"
     )
 
@@ -74,32 +76,31 @@ def triggered_readings(
     work = work_folder(spark, work_dir)
     columns = "wind_mph double, local_time string, is_alert int, batch_id bigint"
     received = MessageFolder(spark, f"{work}/received", columns)
-    topic, prepare = recorded_topic(spark, data_dir), partial(flagged_messages, settings=settings)
+    source = subscribe(spark, data_dir, work, settings)
 
     def receive(batch: MicroBatch) -> None:
         received.insert_missing(batch.rows)
 
-    topic_job(topic, prepare, receive, work, settings).run()
+    flagged = flagged_messages(source.messages(), settings)
+    source.job(flagged, receive, condense=source.without_repeats).run()
     return received.read().drop("arrival_day")
 
 
 def restart_deliveries(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many messages of each partition a start, a restart and a start without progress get."""
     work = f"{work_folder(spark, work_dir)}/{uuid.uuid4().hex}"
-    topic = recorded_topic(spark, data_dir)
     runs = {"first_start": "kept", "restart": "kept", "replay": "fresh"}
 
     def count(run: str, batch: MicroBatch) -> None:
         counts = batch.rows.groupBy("msg_partition").agg(F.count("*").alias(run))
         files.write_once(counts, f"{work}/counts/token={batch.token}")
 
-    def positions(messages: DataFrame) -> DataFrame:
-        return messages.select(*MESSAGE_ID)
-
-    for run, progress in runs.items():
-        topic_job(topic, positions, partial(count, run), f"{work}/{progress}", DEFAULTS).run()
+    for run, group in runs.items():
+        source = subscribe(spark, data_dir, work, replace(settings, group=group, live=False))
+        positions = source.messages().select(*MESSAGE_ID)
+        source.job(positions, partial(count, run), condense=source.without_repeats).run()
     schema = ", ".join(["msg_partition int", *(f"{run} bigint" for run in runs)])
     partitions = files.read_folder(spark, f"{work}/counts", schema).groupBy("msg_partition")
     return partitions.agg(*(F.zeroifnull(F.sum(run)).alias(run) for run in runs))

@@ -1,12 +1,10 @@
 """The consumers' stages from flagged readings to the two stores."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators.cells import as_text, to_puts
-from gustline.operators.messages import MESSAGE_ID, flagged_messages
+from gustline.operators.messages import ARRIVAL, MESSAGE_ID, flagged_messages
 from gustline.operators.rows import union_all
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
@@ -19,10 +17,10 @@ from gustline.sources.history import (
     new_messages,
 )
 from gustline.sources.outbox import Outbox
-from gustline.sources.topics import recorded_topic
 from gustline.stages.decoding import flagged_readings
 from gustline.streaming.consumers.history import history_consumer
-from gustline.streaming.jobs import MicroBatch, topic_job
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 
 def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +61,9 @@ def deduplicated_history(
     def store(batch: MicroBatch) -> None:
         history.append_new(batch.rows, batch.run_id)
 
-    prepare = partial(flagged_messages, settings=settings)
-    topic_job(recorded_topic(spark, data_dir), prepare, store, work, settings).run()
+    source = subscribe(spark, data_dir, work, settings)
+    flagged = flagged_messages(source.messages(), settings)
+    source.job(flagged, store, condense=source.without_repeats).run()
     return history.read().select(*HISTORY_COLUMNS)
 
 
@@ -74,7 +73,7 @@ def batch_accounts(
     """What the table consumer's two actions do with each batch when the stores start empty."""
     work = work_folder(spark, work_dir)
     history, outbox = HistoryTable.open(spark, f"{work}/history"), Outbox(spark, work)
-    history_consumer(recorded_topic(spark, data_dir), history, outbox, work, settings).run()
+    history_consumer(subscribe(spark, data_dir, work, settings), history, outbox).run()
     written = union_all([outbox.alerts.read(), history.read()])
     return written.groupBy("batch_id").agg(
         F.count("alert_id").alias("alerts"), F.count("run_id").alias("appended")
@@ -97,5 +96,5 @@ def put_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upserted_cells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """What a new keyed store shows after all of the topic's puts."""
     cells = CellStore(spark, f"{work_folder(spark, work_dir)}/cells")
-    cells.put_winds(flagged_readings(spark, data_dir))
+    cells.upsert(to_puts(flagged_readings(spark, data_dir), ["wind_mph"], keep=ARRIVAL))
     return as_text(cells.visible())

@@ -11,8 +11,9 @@ from gustline.operators.messages import ARRIVAL, wind_readings
 from gustline.operators.rows import last_per_key, union_all
 from gustline.session import cached, work_folder
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.topics import MessageFolder, recorded_topic
-from gustline.streaming.jobs import MicroBatch, state_table, topic_job
+from gustline.sources.topics import MessageFolder
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 _PAUSES = "station_id bigint, ready bigint, muted bigint"
 
@@ -72,11 +73,8 @@ def stream_alert_cooldown(
     """
     work = work_folder(spark, work_dir)
     outbox = MessageFolder(spark, f"{work}/outbox", "wind_mph double, muted_before bigint")
-    pauses = state_table(spark, f"{work}/pauses", _PAUSES)
-
-    def prepare(messages: DataFrame) -> DataFrame:
-        readings = wind_readings(messages).drop("local_time")
-        return readings.where(F.col("wind_mph") > settings.threshold_mph)
+    source = subscribe(spark, data_dir, work, settings)
+    pauses = source.state("pauses", _PAUSES)
 
     def alert(batch: MicroBatch) -> None:
         running = pauses.read(before=batch.number)
@@ -85,6 +83,7 @@ def stream_alert_cooldown(
             outbox.insert_missing(alerts.select("station_id", "alert.*", "muted_before"))
             pauses.publish(last_per_key(periods, ["station_id"], ["seen"]), batch.number)
 
-    topic = recorded_topic(spark, data_dir)
-    topic_job(topic, prepare, alert, work, settings, once_ever=True).run()
+    readings = wind_readings(source.messages()).drop("local_time")
+    high = readings.where(F.col("wind_mph") > settings.threshold_mph)
+    source.job(high, alert, condense=source.without_repeats, skip_handled=True).run()
     return outbox.read().drop("arrival_day")

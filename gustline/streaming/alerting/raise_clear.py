@@ -9,8 +9,9 @@ from gustline.operators.messages import ARRIVAL, timed_readings
 from gustline.operators.sequences import BlockedOrder
 from gustline.session import cached, work_folder
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.topics import MessageFolder, recorded_topic
-from gustline.streaming.jobs import MicroBatch, state_table, topic_job
+from gustline.sources.topics import MessageFolder
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 _NOTICE = "notice_no bigint, notice string, reading_time timestamp_ntz, wind_mph double"
 _BLOCK_SECONDS = 10 * MINUTE
@@ -26,11 +27,9 @@ def turning_points(decisive: DataFrame, sent: DataFrame) -> DataFrame:
     A reading beyond either threshold settles the state whatever it was. So there is no state
     machine to run: such a reading turns the state if it disagrees with the preceding one.
     """
-    was_windy = F.coalesce("was_windy", F.col("sent") % 2 == 1)
-    linked = _in_arrival_order().with_previous(decisive, F.col("windy"), "was_windy")
-    candidates = linked.where(~F.col("was_windy").eqNullSafe(F.col("windy")))
-    known = skew_join(candidates, sent, ["station_id"], "left").fillna({"sent": 0})
-    return known.where(was_windy != F.col("windy"))
+    known = skew_join(decisive, sent, ["station_id"], "left").fillna({"sent": 0})
+    linked = _in_arrival_order().with_previous(known, F.col("windy"), "was_windy")
+    return linked.where(F.coalesce("was_windy", F.col("sent") % 2 == 1) != F.col("windy"))
 
 
 def stream_alert_raise_clear(
@@ -48,12 +47,8 @@ def stream_alert_raise_clear(
         raise ValueError("The level that clears a notice must not be above the threshold")
     work = work_folder(spark, work_dir)
     outbox = MessageFolder(spark, f"{work}/outbox", _NOTICE)
-    counts = state_table(spark, f"{work}/notices_sent", "station_id bigint, sent bigint")
-
-    def prepare(messages: DataFrame) -> DataFrame:
-        wind = F.col("wind_mph")
-        readings = timed_readings(messages).withColumn("windy", wind > settings.threshold_mph)
-        return readings.where(F.col("windy") | (wind < clear_below_mph))
+    source = subscribe(spark, data_dir, work, settings)
+    counts = source.state("notices_sent", "station_id bigint, sent bigint")
 
     def notify(batch: MicroBatch) -> None:
         sent = counts.read(before=batch.number)
@@ -72,8 +67,10 @@ def stream_alert_raise_clear(
             totals = both.groupBy("station_id").agg(F.sum("sent").alias("sent"))
             counts.publish(totals, batch.number)
 
-    topic = recorded_topic(spark, data_dir)
-    topic_job(topic, prepare, notify, work, settings, once_ever=True).run()
+    wind = F.col("wind_mph")
+    readings = timed_readings(source.messages()).withColumn("windy", wind > settings.threshold_mph)
+    decisive = readings.where(F.col("windy") | (wind < clear_below_mph))
+    source.job(decisive, notify, skip_handled=True).run()
     return outbox.read().select(
         "station_id", "notice_no", "notice", "broker_ts", "reading_time", "wind_mph"
     )

@@ -8,10 +8,9 @@ from gustline.operators.messages import wind_readings
 from gustline.session import cached, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import DatedFolder, UpsertFolder
-from gustline.sources.lookups import covering
 from gustline.sources.tables import read_table
-from gustline.sources.topics import recorded_topic
-from gustline.streaming.jobs import MicroBatch, StreamJob, state_table
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 LEAST_WINDY_STATIONS = 3
 
@@ -21,6 +20,13 @@ _PEAKS = f"{_KEY_COLUMNS}, station_id bigint, peak_mph double"
 _WARNINGS = f"{_KEY_COLUMNS}, reporting bigint, windy bigint, peak_mph double"
 
 
+def station_peaks(readings: DataFrame) -> DataFrame:
+    """Each station's highest wind in each UTC hour of arrival."""
+    hourly = readings.groupBy("station_id", utc_hour(F.col("broker_ts")).alias("hour_start"))
+    peaks = hourly.agg(F.max("wind_mph").alias("peak_mph"))
+    return peaks.withColumn("day", utc_day(F.col("hour_start")))
+
+
 def region_warnings(peaks: DataFrame, threshold_mph: float) -> DataFrame:
     """The warnings that follow from stations' peaks, of which one hour may have several."""
     windy = F.col("windy")
@@ -45,23 +51,19 @@ def stream_region_warnings(
     An hour is judged when the stream has moved past it, or has ended, so its warning is written
     once. Should more of its readings come after all, the warning is corrected or withdrawn.
     """
-    work = work_folder(spark, work_dir)
+    source = subscribe(spark, data_dir, work_folder(spark, work_dir), settings)
     layout = (_REGION_HOUR, "day", "hour_start")
-    peaks = DatedFolder(spark, f"{work}/station_peaks", _PEAKS, *layout)
-    warnings = UpsertFolder(spark, f"{work}/warnings", _WARNINGS, *layout)
-    open_hour = state_table(spark, f"{work}/open_hour", "day date, hour_start timestamp")
+    peaks = DatedFolder(spark, f"{source.folder}/station_peaks", _PEAKS, *layout)
+    warnings = UpsertFolder(spark, f"{source.folder}/warnings", _WARNINGS, *layout)
+    open_hour = source.state("open_hour", "day date, hour_start timestamp")
 
     def judge(hours: DataFrame, version: int) -> None:
-        in_hours = covering(hours, "day", "hour_start")
-        due = region_warnings(peaks.read().where(in_hours), settings.threshold_mph)
-        warnings.replace(warnings.read(in_hours), due, version)
+        due = region_warnings(peaks.around(hours), settings.threshold_mph)
+        warnings.replace(warnings.around(hours, before=version), due, version)
 
     def collect_peaks(batch: MicroBatch) -> None:
         stations = read_table(spark, data_dir, "stations").dropna(subset=["country", "region_name"])
-        hourly = batch.rows.groupBy("station_id", "day", "hour_start").agg(
-            F.max("wind_mph").alias("peak_mph")
-        )
-        peaks.append(hourly.join(stations, "station_id"))
+        peaks.append(batch.rows.join(stations, "station_id"))
         touched = batch.rows.select("day", "hour_start").union(open_hour.read(before=batch.number))
         with cached(touched.distinct()) as hours:
             latest = open_hour.publish(hours.orderBy(F.desc("hour_start")).limit(1), batch.number)
@@ -72,12 +74,6 @@ def stream_region_warnings(
         if last_batch is not None:
             judge(open_hour.read(), 2 * last_batch + 1)
 
-    arrived = F.col("broker_ts")
-    readings = wind_readings(recorded_topic(spark, data_dir).stream(settings.batch_limit)).select(
-        "station_id",
-        "wind_mph",
-        utc_day(arrived).alias("day"),
-        utc_hour(arrived).alias("hour_start"),
-    )
-    StreamJob(readings, collect_peaks, work, settings, finish=finish).run()
+    readings = wind_readings(source.messages()).select("station_id", "wind_mph", "broker_ts")
+    source.job(readings, collect_peaks, condense=station_peaks, finish=finish).run()
     return warnings.read().drop("day")

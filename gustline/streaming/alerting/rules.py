@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import leading_day
 from gustline.operators.joins import skew_join
 from gustline.operators.messages import ARRIVAL, wind_readings
 from gustline.operators.rows import first_per_key
-from gustline.session import cached, work_folder
+from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import DatedFolder
+from gustline.sources.history import with_key_day
 from gustline.sources.tables import read_table
-from gustline.sources.topics import recorded_topic
-from gustline.streaming.jobs import MicroBatch, topic_job
+from gustline.streaming.subscription import subscribe
 
 _KEY = ("recipient", "station_id", "local_time")
 _OUTBOX = """recipient string, station_id bigint, local_time string, wind_mph double,
@@ -46,15 +45,12 @@ def route_alerts_by_rule(
     """
     work = work_folder(spark, work_dir)
     outbox = DatedFolder(spark, f"{work}/outbox", _OUTBOX, _KEY, "key_day", "local_time")
+    source = subscribe(spark, data_dir, work, settings)
 
-    def prepare(messages: DataFrame) -> DataFrame:
-        return wind_readings(messages).where(F.col("local_time").isNotNull())
-
-    def route(batch: MicroBatch) -> None:
+    def route(readings: DataFrame) -> DataFrame:
         rules = read_table(spark, data_dir, "alert_rules")
-        alerts = routed_alerts(batch.rows, rules, settings.threshold_mph)
-        with cached(alerts.withColumn("key_day", leading_day(F.col("local_time")))) as dated:
-            outbox.insert_missing(dated)
+        return with_key_day(routed_alerts(readings, rules, settings.threshold_mph))
 
-    topic_job(recorded_topic(spark, data_dir), prepare, route, work, settings).run()
+    timed = wind_readings(source.messages()).where(F.col("local_time").isNotNull())
+    source.job(timed, lambda alerts: outbox.insert_missing(alerts.rows), condense=route).run()
     return outbox.read().drop("key_day")

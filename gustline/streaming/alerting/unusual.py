@@ -10,8 +10,8 @@ from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources import files
 from gustline.sources.tables import read_table
-from gustline.sources.topics import MessageFolder, recorded_topic
-from gustline.streaming.jobs import MicroBatch, topic_job
+from gustline.sources.topics import MessageFolder
+from gustline.streaming.subscription import subscribe
 
 LEAST_ROWS = 30
 LEAST_DISTINCT_WINDS = 5
@@ -51,11 +51,13 @@ def stream_unusual_wind(
     files.write_once(wind_profiles(read_table(spark, data_dir, "wind_history")), f"{work}/profiles")
     profiles = files.read_folder(spark, f"{work}/profiles", _PROFILES)
     flags = MessageFolder(spark, f"{work}/unusual", "wind_mph double, score double")
+    source = subscribe(spark, data_dir, work, settings)
 
-    def flag(batch: MicroBatch) -> None:
+    def unusual(readings: DataFrame) -> DataFrame:
         score = F.try_divide(F.log1p("wind_mph") - F.col("mean"), F.col("deviation"))
-        scored = skew_join(batch.rows, profiles, ["station_id"]).withColumn("score", score)
-        flags.insert_missing(scored.where(F.abs("score") > deviations))
+        scored = skew_join(readings, profiles, ["station_id"]).withColumn("score", score)
+        return source.without_repeats(scored.where(F.abs("score") > deviations))
 
-    topic_job(recorded_topic(spark, data_dir), wind_readings, flag, work, settings).run()
+    winds = wind_readings(source.messages()).drop("local_time")
+    source.job(winds, lambda batch: flags.insert_missing(batch.rows), condense=unusual).run()
     return flags.read().drop("broker_ts", "arrival_day")

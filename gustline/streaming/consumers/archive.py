@@ -7,8 +7,9 @@ from gustline.functions.wind import alert_flag
 from gustline.operators.messages import decode
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.topics import MessageFolder, recorded_topic
-from gustline.streaming.jobs import MicroBatch, topic_job
+from gustline.sources.topics import MessageFolder
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 _COLUMNS = "wind_mph double, local_time string, is_alert int, payload binary"
 
@@ -22,13 +23,12 @@ def archive_decoded_topic(
     """
     work = work_folder(spark, work_dir)
     archive = MessageFolder(spark, f"{work}/archive", _COLUMNS)
-
-    def prepare(messages: DataFrame) -> DataFrame:
-        return messages.drop("topic", "ts_type")
+    source = subscribe(spark, data_dir, work, settings)
 
     def land(batch: MicroBatch) -> None:
         flag = alert_flag(F.col("wind_mph"), settings.threshold_mph)
         archive.insert_missing(decode(batch.rows).withColumn("is_alert", flag))
 
-    topic_job(recorded_topic(spark, data_dir), prepare, land, work, settings).run()
+    messages = source.messages().drop("topic", "ts_type")
+    source.job(messages, land, condense=source.without_repeats).run()
     return archive.read().drop("broker_ts", "payload")

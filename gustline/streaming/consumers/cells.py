@@ -2,25 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators.cells import as_text
+from gustline.operators.cells import as_text, to_puts, visible_cells
+from gustline.operators.messages import ARRIVAL
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.cell_store import CellStore
+from gustline.sources.external_store import Connect, send_cells
 from gustline.sources.notifiers import Notifier
 from gustline.sources.outbox import Outbox
 from gustline.sources.tables import read_table
-from gustline.sources.topics import Topic, recorded_topic
 from gustline.streaming.alerting.newest import alerting_consumer
-from gustline.streaming.jobs import StreamJob
+from gustline.streaming.jobs import MicroBatch, StreamJob
+from gustline.streaming.subscription import Subscription, subscribe
 
 
 def cells_consumer(
-    topic: Topic, cells: CellStore, outbox: Outbox, folder: str, settings: Settings
+    source: Subscription, cells: CellStore, outbox: Outbox, mirror: Connect | None = None
 ) -> StreamJob:
-    """The consumer of a topic into a keyed store, keeping its progress in ``folder``."""
-    return alerting_consumer(
-        topic, outbox, lambda batch: cells.put_winds(batch.rows), folder, settings
-    )
+    """The consumer of a topic into a keyed table, and into an external store if one is given."""
+
+    def store(batch: MicroBatch) -> None:
+        puts = to_puts(batch.rows, ["wind_mph"], keep=ARRIVAL)
+        cells.upsert(puts)
+        if mirror:
+            send_cells(visible_cells(puts, ARRIVAL), mirror)
+
+    return alerting_consumer(source, outbox, store)
 
 
 def consume_to_cells(
@@ -29,13 +36,17 @@ def consume_to_cells(
     work_dir: str | None = None,
     settings: Settings = DEFAULTS,
     notifier: Notifier | None = None,
+    mirror: Connect | None = None,
 ) -> DataFrame:
-    """Consume the topic into a copy of the keyed store, where the last message to arrive wins.
+    """Consume the topic into the keyed store, where the last message to arrive wins.
 
-    Returns the visible cells as text.
+    The store is ``settings.cell_table``, or else a copy of the data folder's. Returns the visible
+    cells as text.
     """
     work = work_folder(spark, work_dir)
-    cells, outbox = CellStore(spark, f"{work}/cells"), Outbox(spark, work, notifier)
-    cells.seed(read_table(spark, data_dir, "wind_cells"))
-    cells_consumer(recorded_topic(spark, data_dir), cells, outbox, work, settings).run()
+    cells = CellStore(spark, settings.cell_table or f"{work}/cells")
+    if not settings.cell_table:
+        cells.seed(read_table(spark, data_dir, "wind_cells"))
+    source = subscribe(spark, data_dir, work, settings)
+    cells_consumer(source, cells, Outbox(spark, work, notifier), mirror).run()
     return as_text(cells.visible())

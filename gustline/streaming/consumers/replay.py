@@ -2,12 +2,10 @@
 
 import uuid
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import leading_day
 from gustline.functions.wind import is_high
 from gustline.operators.joins import join_on
 from gustline.operators.messages import NEWNESS, flagged_messages
@@ -16,11 +14,11 @@ from gustline.session import cached, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources import files
 from gustline.sources.folders import DatedFolder
-from gustline.sources.history import HISTORY_KEY, history_copy
+from gustline.sources.history import HISTORY_KEY, open_history, with_key_day
 from gustline.sources.outbox import alerts_for
 from gustline.sources.tables import read_table
-from gustline.sources.topics import recorded_topic
-from gustline.streaming.jobs import MicroBatch, topic_job
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 _OUTBOX = f"{TABLES['alert_outbox']}, key_day date"
 _REPORT = """station_id bigint, messages bigint, appended bigint,
@@ -37,27 +35,24 @@ def replay_topic_backlog(
     was ``new``, already ``known``, or ``none`` was due.
     """
     work = work_folder(spark, work_dir)
-    folder = f"{work}/replays/{uuid.uuid4().hex}"
-    settings = replace(settings, live=False, batch_limit=None)
-    history = history_copy(spark, data_dir, work)
+    fresh = replace(settings, group=f"replay-{uuid.uuid4().hex}", live=False, batch_limit=None)
+    source = subscribe(spark, data_dir, work, fresh)
+    report = f"{source.folder}/report"
+    history = open_history(spark, data_dir, work, settings)
     outbox = DatedFolder(spark, f"{work}/outbox", _OUTBOX, HISTORY_KEY, "key_day", "local_time")
-    outbox.seed(_dated(read_table(spark, data_dir, "alert_outbox")))
+    outbox.seed(with_key_day(read_table(spark, data_dir, "alert_outbox")))
 
     def replay(batch: MicroBatch) -> None:
         history.append_new(batch.rows.withColumn("batch_id", F.lit(0)), batch.run_id)
         appended = history.read().where(F.col("run_id") == batch.run_id)
-        with cached(_dated(_newest_per_station(batch.rows))) as newest:
+        with cached(with_key_day(_newest_per_station(batch.rows))) as newest:
             known = outbox.matching(newest, HISTORY_KEY)
-            files.write_once(_report(newest, appended, known, settings), f"{folder}/report")
-            outbox.insert_missing(_dated(alerts_for(newest, settings)))
+            files.write_once(_report(newest, appended, known, settings), report)
+            outbox.insert_missing(with_key_day(alerts_for(newest, settings)))
 
-    prepare = partial(flagged_messages, settings=settings)
-    topic_job(recorded_topic(spark, data_dir), prepare, replay, folder, settings).run()
-    return files.read_folder(spark, f"{folder}/report", _REPORT)
-
-
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("key_day", leading_day(F.col("local_time")))
+    flagged = flagged_messages(source.messages(), settings)
+    source.job(flagged, replay, condense=source.without_repeats).run()
+    return files.read_folder(spark, report, _REPORT)
 
 
 def _newest_per_station(flagged: DataFrame) -> DataFrame:

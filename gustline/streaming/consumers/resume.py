@@ -7,10 +7,10 @@ from gustline.operators.messages import MESSAGE_ID, flagged_messages
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.commits import CommitLog
-from gustline.sources.history import HISTORY_COLUMNS, history_copy
+from gustline.sources.history import HISTORY_COLUMNS, open_history
 from gustline.sources.tables import read_table
-from gustline.sources.topics import recorded_topic
-from gustline.streaming.jobs import MicroBatch, topic_job
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 
 def resume_history_consumer(
@@ -27,16 +27,15 @@ def resume_history_consumer(
     appended messages.
     """
     work = work_folder(spark, work_dir)
-    history = history_copy(spark, data_dir, work)
+    history = open_history(spark, data_dir, work, settings)
     commits = CommitLog(spark, f"{work}/offset_commits", consumer)
     commits.seed(read_table(spark, data_dir, "offset_commits"))
-
-    def prepare(messages: DataFrame) -> DataFrame:
-        return flagged_messages(commits.unread(messages), settings)
+    source = subscribe(spark, data_dir, work, settings)
 
     def store(batch: MicroBatch) -> None:
         history.append_new(batch.rows, run_id=consumer)
         commits.commit(batch.rows, batch.token)
 
-    topic_job(recorded_topic(spark, data_dir), prepare, store, work, settings).run()
+    unread = flagged_messages(commits.unread(source.messages()), settings)
+    source.job(unread, store, condense=source.without_repeats).run()
     return history.read().where(F.col("run_id") == consumer).select(*MESSAGE_ID, *HISTORY_COLUMNS)

@@ -8,12 +8,13 @@ from gustline.functions.payloads import decode_payload
 from gustline.functions.wind import alert_flag, is_plausible
 from gustline.operators.joins import skew_join
 from gustline.operators.messages import ARRIVAL, MESSAGE_ID
-from gustline.operators.rows import first_per_key, union_all, with_fields
+from gustline.operators.rows import first_per_key, union_all, with_computed
 from gustline.session import cached, work_folder
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.history import HISTORY_KEY, history_copy
-from gustline.sources.topics import MessageFolder, recorded_topic
-from gustline.streaming.jobs import MicroBatch, topic_job
+from gustline.sources.history import HISTORY_KEY, open_history
+from gustline.sources.topics import MessageFolder
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 
 def with_faults(messages: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def with_faults(messages: DataFrame) -> DataFrame:
         .when(is_plausible(reading["wind_mph"]), None)
         .otherwise("bad_wind")
     )
-    decoded = with_fields(messages, F.struct(decode_payload(F.col("payload")).alias("reading")))
+    decoded = with_computed(messages, "reading", decode_payload(F.col("payload")))
     judged = decoded.select("station_id", *ARRIVAL, "reading.*", reason.alias("reason"), "payload")
     return judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
@@ -61,7 +62,7 @@ def consume_validated_history(
     Returns the outcome of every message.
     """
     work = work_folder(spark, work_dir)
-    history = history_copy(spark, data_dir, work)
+    history = open_history(spark, data_dir, work, settings)
     quarantine = MessageFolder(spark, f"{work}/quarantine", "payload binary, reason string")
     outcomes = MessageFolder(spark, f"{work}/outcomes", "outcome string")
 
@@ -75,5 +76,6 @@ def consume_validated_history(
             flag = alert_flag(F.col("wind_mph"), settings.threshold_mph)
             history.append(new.withColumns({"is_alert": flag, "run_id": F.lit(batch.run_id)}))
 
-    topic_job(recorded_topic(spark, data_dir), with_faults, store, work, settings).run()
+    source = subscribe(spark, data_dir, work, settings)
+    source.job(with_faults(source.messages()), store, condense=source.without_repeats).run()
     return outcomes.read().drop("broker_ts", "arrival_day")

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import MINUTE
 from gustline.operators.instants import with_age
 from gustline.operators.messages import decode
-from gustline.session import cached, work_folder
+from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.topics import MessageFolder, recorded_topic
-from gustline.streaming.jobs import MicroBatch, topic_job
+from gustline.sources.topics import MessageFolder
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 _COLUMNS = "local_time string, delay_seconds bigint, reason string, payload binary"
 
@@ -28,6 +29,7 @@ def stream_late_readings(
     the clocks ``skipped``.
     """
     work = work_folder(spark, work_dir)
+    source = subscribe(spark, data_dir, work, settings)
     lanes = {
         name: MessageFolder(spark, f"{work}/{name}", _COLUMNS)
         for name in ("timely", "diverted", "undated")
@@ -41,14 +43,14 @@ def stream_late_readings(
     )
     lane = F.when(undated, "undated").when(reason.isNull(), "timely").otherwise("diverted")
 
-    def prepare(messages: DataFrame) -> DataFrame:
-        return messages.drop("topic", "ts_type")
+    def judge(messages: DataFrame) -> DataFrame:
+        decoded = decode(source.without_repeats(messages))
+        timed = with_age(decoded, "broker_ts", settings.zone, "delay_seconds")
+        return timed.withColumns({"reason": reason, "lane": lane}).drop("wind_mph", "second")
 
     def sort_out(batch: MicroBatch) -> None:
-        timed = with_age(decode(batch.rows), "broker_ts", settings.zone, "delay_seconds")
-        with cached(timed.withColumns({"reason": reason, "lane": lane})) as judged:
-            for name, folder in lanes.items():
-                folder.insert_missing(judged.where(F.col("lane") == name))
+        for name, folder in lanes.items():
+            folder.insert_missing(batch.rows.where(F.col("lane") == name))
 
-    topic_job(recorded_topic(spark, data_dir), prepare, sort_out, work, settings).run()
+    source.job(source.messages().drop("topic", "ts_type"), sort_out, condense=judge).run()
     return lanes["diverted"].read().drop("broker_ts", "arrival_day", "payload")

@@ -8,13 +8,13 @@ from gustline.functions.numbers import floor_div
 from gustline.operators.instants import with_age
 from gustline.operators.joins import skew_join
 from gustline.operators.messages import MESSAGE_ID, decode
-from gustline.operators.rows import union_all
+from gustline.operators.rows import drop_repeats, union_all
 from gustline.session import cached, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import DatedFolder, UpsertFolder
 from gustline.sources.tables import stream_table
-from gustline.sources.topics import recorded_topic
-from gustline.streaming.jobs import MicroBatch, StreamJob
+from gustline.streaming.jobs import MicroBatch, progress_folder
+from gustline.streaming.subscription import subscribe
 
 # A poll and its messages share a station and a ``stamp``: the epoch second of their local time.
 _STAMP = ("station_id", "stamp", "day")
@@ -88,10 +88,11 @@ def stream_match_polls(
     table, with the time from which they are overdue and should be published again.
     """
     work = work_folder(spark, work_dir)
-    by_time = ("day", "stamp")
-    events = DatedFolder(spark, f"{work}/events", _EVENTS, ("poll_id", *MESSAGE_ID), *by_time)
-    polls = UpsertFolder(spark, f"{work}/polls", _POLLS, ["poll_id"], *by_time)
-    unmatched = unmatched_polls(spark, work)
+    source = subscribe(spark, data_dir, work, settings)
+    event = ("poll_id", *MESSAGE_ID)
+    events = DatedFolder(spark, f"{source.folder}/events", _EVENTS, event, "day", "stamp")
+    polls = UpsertFolder(spark, f"{source.folder}/polls", _POLLS, ["poll_id"], "day", "stamp")
+    unmatched = unmatched_polls(spark, work, settings)
 
     def match(batch: MicroBatch) -> None:
         events.insert_missing(batch.rows)
@@ -104,12 +105,12 @@ def stream_match_polls(
             unmatched.replace(unmatched.matching(results, batch.number), waiting, batch.number)
 
     responses = stream_table(spark, data_dir, "poll_responses", settings.batch_limit)
-    messages = recorded_topic(spark, data_dir).stream(settings.batch_limit)
-    both = stamped_events(responses, messages, settings.zone, within_seconds)
-    StreamJob(both, match, work, settings, repeats_rows=True).run()
+    both = stamped_events(responses, source.messages(), settings.zone, within_seconds)
+    source.job(both, match, condense=drop_repeats).run()
     return polls.read().drop("stamp", "day")
 
 
-def unmatched_polls(spark: SparkSession, work_dir: str) -> UpsertFolder:
+def unmatched_polls(spark: SparkSession, work_dir: str, settings: Settings) -> UpsertFolder:
     """The table of polls that have no message, in the job's work folder."""
-    return UpsertFolder(spark, f"{work_dir}/unmatched", _UNMATCHED, ["poll_id"], "day", "stamp")
+    path = f"{progress_folder(work_dir, settings)}/unmatched"
+    return UpsertFolder(spark, path, _UNMATCHED, ["poll_id"], "day", "stamp")

@@ -9,8 +9,9 @@ from gustline.operators.messages import ARRIVAL, MESSAGE_ID
 from gustline.operators.rows import union_all
 from gustline.session import cached, work_folder
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.topics import FolderTopic, recorded_topic
-from gustline.streaming.jobs import MicroBatch, StreamJob, state_table
+from gustline.sources.topics import FolderTopic
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 # What copies have in common. A message without a payload is ``alone`` under its own position.
 _CONTENT = ("station_id", "payload", "alone")
@@ -65,9 +66,9 @@ def stream_drop_resends(
     The job remembers only the last half hour or so. A message that is older still is looked up in
     the clean topic instead, so that it is neither lost nor forwarded twice.
     """
-    work = work_folder(spark, work_dir)
-    clean = FolderTopic(spark, f"{work}/clean_topic")
-    memory = state_table(spark, f"{work}/recent", _RECENT)
+    source = subscribe(spark, data_dir, work_folder(spark, work_dir), settings)
+    clean = FolderTopic(spark, f"{source.folder}/clean_topic")
+    memory = source.state("recent", _RECENT)
 
     def forward(batch: MicroBatch) -> None:
         recent = memory.read(before=batch.number)
@@ -84,8 +85,7 @@ def stream_drop_resends(
             clean.append(due, batch.token)
             memory.publish(groups.where(period > latest - _PERIODS_REMEMBERED), batch.number)
 
-    messages = recorded_topic(spark, data_dir).stream(settings.batch_limit)
-    StreamJob(messages, forward, work, settings).run()
+    source.job(source.messages().drop("topic", "ts_type"), forward).run()
     return clean.read().select(*MESSAGE_ID, "station_id", "broker_ts")
 
 

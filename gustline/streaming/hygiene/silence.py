@@ -9,8 +9,8 @@ from gustline.operators.spans import merge_spans, to_spans
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import UpsertFolder
-from gustline.sources.topics import recorded_topic
-from gustline.streaming.jobs import MicroBatch, StreamJob, state_table
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 _KEY = ("station_id", "last_seen", "back_at", "back_day")
 _SILENCES = "station_id bigint, last_seen bigint, back_at bigint, back_day date"
@@ -29,16 +29,20 @@ def stream_silent_stations(
     Time passes by the topic's own arrivals, never by the wall clock. A silence is written without
     ``back_at`` while it lasts, and replaced when the station returns.
     """
-    work = work_folder(spark, work_dir)
-    silences = UpsertFolder(spark, f"{work}/silences", _SILENCES, _KEY, "back_day", "back_at")
-    stations = state_table(spark, f"{work}/last_seen", _SEEN)
+    source = subscribe(spark, data_dir, work_folder(spark, work_dir), settings)
+    path = f"{source.folder}/silences"
+    silences = UpsertFolder(spark, path, _SILENCES, _KEY, "back_day", "back_at")
+    stations = source.state("last_seen", _SEEN)
     patience = patience_seconds * MICROS
-    at, last_seen, back_at = F.col("at"), F.col("last_seen"), F.col("back_at")
+    last_seen, back_at = F.col("last_seen"), F.col("back_at")
+
+    def signs_of_life(messages: DataFrame) -> DataFrame:
+        return to_spans(messages, F.unix_micros("broker_ts"), patience)
 
     def watch(batch: MicroBatch) -> None:
         seen_before = stations.read(before=batch.number)
         seen = (
-            batch.rows.select("station_id", at.alias("first_seen"), at.alias("last_seen"))
+            batch.rows.withColumnsRenamed({"start": "first_seen", "end": "last_seen"})
             .unionByName(seen_before)
             .groupBy("station_id")
             .agg(F.min("first_seen").alias("first_seen"), F.max(last_seen).alias("last_seen"))
@@ -46,18 +50,17 @@ def stream_silent_stations(
         now = stations.publish(seen, batch.number).agg(F.max(last_seen)).first()[0]
 
         # Besides the open silences, a lagging partition can also break up closed ones.
-        since = F.lit(batch.rows.agg(F.min(at)).first()[0])
+        since = F.lit(batch.rows.agg(F.min("start")).first()[0])
         still_matters = (F.col("back_day") >= _day(since)) & (back_at > since)
         old = silences.read(F.col("back_day").isNull() | still_matters, before=batch.number)
-        alive = to_spans(batch.rows, at, patience).unionByName(_between_silences(old, seen_before))
+        alive = batch.rows.unionByName(_between_silences(old, seen_before))
         new = _gaps(merge_spans(alive.dropna(subset="station_id"), patience)).where(
             back_at.isNotNull() | (now - last_seen > patience)
         )
         silences.replace(old, new.withColumn("back_day", _day(back_at)), batch.number)
 
-    messages = recorded_topic(spark, data_dir).stream(settings.batch_limit)
-    signs = messages.select("station_id", F.unix_micros("broker_ts").alias("at"))
-    StreamJob(signs, watch, work, settings).run()
+    arrivals = source.messages().select("station_id", "broker_ts")
+    source.job(arrivals, watch, condense=signs_of_life).run()
     instants = (F.timestamp_micros(name).alias(name) for name in ("last_seen", "back_at"))
     return silences.read().select("station_id", *instants)
 

@@ -9,20 +9,19 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.operators.rows import drop_repeats
 from gustline.session import cached
 from gustline.settings import Settings
-from gustline.sources.folders import VersionedFolder
-from gustline.sources.topics import Topic
 from gustline.streaming.ledger import Ledger
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The cached, non-empty rows of one trigger.
+    """The rows of one trigger.
 
     Attributes:
         run_id: Stays the same across restarts, and changes when saved progress is given up.
@@ -41,13 +40,16 @@ class MicroBatch:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and what to do with each of its micro-batches. Empty ones are skipped.
+    """A stream and what to do with each of its micro-batches.
+
+    In append mode ``handle`` gets cached rows, and is not called without any. The output of a
+    streaming aggregate is handed over as it is, and must be read exactly once.
 
     Attributes:
         folder: Where the job keeps its progress.
         interval_seconds: The time between live triggers, if not the settings' ``trigger_seconds``.
-        repeats_rows: Whether repeated rows must be dropped from each micro-batch.
-        ledger: Also drops the rows that an earlier micro-batch has brought.
+        condense: Applied to each micro-batch before it is cached, for example to drop repeats.
+        ledger: Drops the rows that an earlier micro-batch has brought.
         finish: Completes whatever was waiting for more data, when a bounded run has caught up.
     """
 
@@ -57,7 +59,7 @@ class StreamJob:
     settings: Settings
     interval_seconds: int | None = None
     output_mode: str = "append"
-    repeats_rows: bool = False
+    condense: Step | None = None
     ledger: Ledger | None = None
     finish: Callable[[], None] | None = None
 
@@ -83,19 +85,23 @@ class StreamJob:
     def _on_trigger(self, rows: DataFrame, number: int) -> None:
         run_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if self.output_mode != "append":
-            # Spark cannot cache the output of a streaming aggregate while that claims to be sorted.
-            rows = rows.hint("rebalance")
+            self.handle(MicroBatch(rows, run_id, number))
+            return
         with ExitStack() as caches:
-            rows = caches.enter_context(cached(drop_repeats(rows) if self.repeats_rows else rows))
-            if self.ledger and (unseen := self.ledger.unseen(rows)) is not rows:
-                rows = caches.enter_context(cached(unseen))
+            rows = caches.enter_context(cached(self.condense(rows) if self.condense else rows))
+            if self.ledger and not self.ledger.is_new():
+                rows = caches.enter_context(cached(self.ledger.unseen(rows, number)))
             # Counting fills the cache, which gives later plans the true size of the batch.
             if rows.count() == 0:
                 return
-            batch = MicroBatch(rows, run_id, number)
-            self.handle(batch)
+            self.handle(MicroBatch(rows, run_id, number))
             if self.ledger:
-                self.ledger.record(rows, batch.token)
+                self.ledger.record(rows, number)
+
+
+def progress_folder(work: str, settings: Settings) -> str:
+    """Where a stream keeps its checkpoint and everything that is numbered by its micro-batches."""
+    return f"{work}/groups/{settings.group}"
 
 
 def catch_up(*jobs: StreamJob) -> None:
@@ -128,40 +134,6 @@ def _running(jobs: Sequence[StreamJob], live: bool) -> Iterator[list[StreamingQu
                 query.stop()
 
 
-def topic_job(
-    topic: Topic,
-    prepare: Callable[[DataFrame], DataFrame],
-    handle: Callable[[MicroBatch], None],
-    folder: str,
-    settings: Settings,
-    *,
-    once_ever: bool = False,
-    finish: Callable[[], None] | None = None,
-) -> StreamJob:
-    """A job over a topic, each of whose micro-batches holds a message once.
-
-    Args:
-        prepare: Transforms the stream row by row, keeping the partition and the offset.
-        once_ever: Whether ``handle`` must also be spared messages that it has had before.
-    """
-    needs_ledger = once_ever and topic.repeats_rows
-    ledger = Ledger(f"{folder}/handled", "msg_offset", ["msg_partition"]) if needs_ledger else None
-    return StreamJob(
-        prepare(topic.stream(settings.batch_limit)),
-        handle,
-        folder,
-        settings,
-        repeats_rows=topic.repeats_rows,
-        ledger=ledger,
-        finish=finish,
-    )
-
-
-def state_table(spark: SparkSession, path: str, schema: str) -> VersionedFolder:
-    """State that each micro-batch reads from before its own number and publishes under it."""
-    return VersionedFolder(spark, path, schema, keep=10)
-
-
 def preview(rows: DataFrame, settings: Settings) -> None:
     """Print the first rows of a batch, if the settings ask for any."""
     if settings.preview_rows:

@@ -1,48 +1,49 @@
 """Making repeated rows count once, however far apart they come and without a watermark."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.functions.clock import utc_day
 from gustline.functions.numbers import bitmap_bit, bitmap_word
-from gustline.sources import files
+from gustline.sources.folders import DatedFolder
+
+_WORD = ("day", "lane", "word")
+_WORDS = "day date, lane int, word bigint, bits bigint, batch bigint"
 
 
-@dataclass(frozen=True)
 class Ledger:
     """The rows that a stream has handled, as a bitmap: about one bit per row for dense numbers.
 
-    Attributes:
+    Args:
         number: The integer column that identifies a row, such as an offset.
-        within: The columns within which the numbers are unique, such as the partition.
+        instant: A row's timestamp. A lookup reads only the bitmaps of its rows' own days.
+        lane: The column within which the numbers are unique, such as the partition.
     """
 
-    path: str
-    number: str
-    within: Sequence[str] = ()
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows that have not been recorded."""
-        spark = rows.sparkSession
-        if not files.exists(spark, self.path):
-            return rows
-        number = F.col(self.number)
-        first_word = rows.agg(bitmap_word(F.min(number))).first()[0]
-        reader = spark.read.schema(self._words(rows).schema).option("recursiveFileLookup", "true")
-        words = reader.parquet(self.path).where(F.col("_word") >= first_word)
-        same_word = [rows[name] == words[name] for name in self.within]
-        same_word.append(bitmap_word(number) == F.col("_word"))
-        is_set = F.col("_bits").bitwiseAND(bitmap_bit(number)) != 0
-        return rows.join(words, [*same_word, is_set], "left_anti")
-
-    def record(self, rows: DataFrame, token: str) -> None:
-        """Note all of the rows as handled, or after a failure none of them."""
-        files.write_once(self._words(rows), f"{self.path}/{token}")
-
-    def _words(self, rows: DataFrame) -> DataFrame:
-        number = F.col(self.number)
-        return rows.groupBy(*self.within, bitmap_word(number).alias("_word")).agg(
-            F.bit_or(bitmap_bit(number)).alias("_bits")
-        )
+    def __init__(
+        self, spark: SparkSession, path: str, number: str, instant: str, lane: str | None = None
+    ) -> None:
+        self._words = DatedFolder(spark, path, _WORDS, _WORD, "day", "word")
+        self._place = {
+            "day": utc_day(F.col(instant)),
+            "lane": F.col(lane) if lane else F.lit(0),
+            "word": bitmap_word(F.col(number)),
+            "bit": bitmap_bit(F.col(number)),
+        }
+
+    def is_new(self) -> bool:
+        """Whether no row has been recorded yet."""
+        return self._words.is_new()
+
+    def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The rows that no micro-batch before this one has recorded."""
+        placed = rows.withColumns(self._place)
+        seen = self._words.around(placed).where(F.col("batch") < batch)
+        same_word = [placed[name] == seen[name] for name in _WORD]
+        is_set = F.col("bits").bitwiseAND(F.col("bit")) != 0
+        return placed.join(seen, [*same_word, is_set], "left_anti").drop(*self._place)
+
+    def record(self, rows: DataFrame, batch: int) -> None:
+        """Note the rows of a micro-batch as handled."""
+        words = rows.withColumns(self._place).groupBy(*_WORD).agg(F.bit_or("bit").alias("bits"))
+        self._words.append(words.withColumn("batch", F.lit(batch)))

@@ -13,11 +13,12 @@ from gustline.sources.history import HistoryTable
 from gustline.sources.notifiers import Notifier
 from gustline.sources.outbox import Outbox
 from gustline.sources.tables import stream_table
-from gustline.sources.topics import Topic, open_topic
+from gustline.sources.topics import output_topic
 from gustline.streaming.consumers.cells import cells_consumer
 from gustline.streaming.consumers.history import history_consumer
 from gustline.streaming.jobs import catch_up, follow
 from gustline.streaming.producers.responses import producer
+from gustline.streaming.subscription import Subscription
 
 
 def monitor_end_to_end(
@@ -26,25 +27,25 @@ def monitor_end_to_end(
     work_dir: str | None = None,
     settings: Settings = DEFAULTS,
     notifier: Notifier | None = None,
-    topic: Topic | None = None,
 ) -> DataFrame:
-    """Run the system from weather responses to alerts, history and cells, on stores of its own.
+    """Run the system from weather responses to alerts, history and cells.
 
-    Each of the three jobs keeps its own progress. Returns, per station, what the stores hold.
+    Each of the three jobs keeps its own progress. A topic or store that the settings do not name
+    starts empty in the work folder. Returns, per station, what the stores hold.
     """
     work = work_folder(spark, work_dir)
-    topic = topic or open_topic(spark, f"{work}/topic")
+    topic = output_topic(spark, work, settings)
     outbox = Outbox(spark, work, notifier)
-    history = HistoryTable.open(spark, f"{work}/history")
-    cells = CellStore(spark, f"{work}/cells")
+    history = HistoryTable.open(spark, f"{work}/history", settings.history_table)
+    cells = CellStore(spark, settings.cell_table or f"{work}/cells")
 
     responses = stream_table(spark, data_dir, "poll_responses", settings.batch_limit)
     producing = producer(responses, topic, f"{work}/producer", settings)
     # The files of one published batch are not ordered in time, so consumers take them together.
     consuming = replace(settings, batch_limit=None)
     consumers = [
-        history_consumer(topic, history, outbox, f"{work}/history_consumer", consuming),
-        cells_consumer(topic, cells, outbox, f"{work}/cells_consumer", consuming),
+        history_consumer(Subscription(topic, f"{work}/table_consumer", consuming), history, outbox),
+        cells_consumer(Subscription(topic, f"{work}/keyed_consumer", consuming), cells, outbox),
     ]
     if settings.live:
         follow(producing, *consumers)

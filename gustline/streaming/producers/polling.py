@@ -13,9 +13,14 @@ from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources import files
 from gustline.sources.tables import read_table
-from gustline.sources.topics import Topic, open_topic
-from gustline.sources.weather_service import RecordedService, WeatherService, station_requests
-from gustline.streaming.jobs import MicroBatch, StreamJob, catch_up, preview
+from gustline.sources.topics import Topic, open_topic, output_topic
+from gustline.sources.weather_service import (
+    LiveService,
+    RecordedService,
+    WeatherService,
+    station_requests,
+)
+from gustline.streaming.jobs import MicroBatch, StreamJob, catch_up, follow, preview
 
 REHEARSAL_START = datetime(2024, 10, 27, 1, 30, tzinfo=UTC)
 
@@ -83,6 +88,24 @@ class Poller:
         )
 
 
+def poll_live_service(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    service: WeatherService | None = None,
+) -> DataFrame:
+    """Poll the real weather service for every station at a fixed rate, until stopped.
+
+    The station list is read anew for each cycle. Returns what all calls came to.
+    """
+    work = work_folder(spark, work_dir)
+    topic = output_topic(spark, work, settings)
+    poller = Poller(data_dir, service or LiveService(), topic, work, settings)
+    follow(poller.job())
+    return poller.polls()
+
+
 def rehearsal_poller(
     spark: SparkSession, data_dir: str, work_dir: str | None, settings: Settings
 ) -> Poller:
@@ -119,7 +142,7 @@ def rehearse_polling(
 ) -> DataFrame:
     """Run some cycles of the endless polling stream against the recorded responses.
 
-    This is the stream that the ``poll`` command runs against the real service and a broker.
+    This is the stream of ``poll_live_service``, tried out without a network or a broker.
     Returns the published messages.
     """
     poller = rehearsal_poller(spark, data_dir, work_dir, settings)

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators.polls import stamped_readings
+from gustline.operators.rows import drop_repeats
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.tables import stream_table
-from gustline.sources.topics import Topic, open_topic
-from gustline.streaming.jobs import MicroBatch, StreamJob, preview
+from gustline.sources.topics import Topic, output_topic
+from gustline.streaming.jobs import MicroBatch, StreamJob, preview, progress_folder
 from gustline.streaming.ledger import Ledger
 
 
-def producer(responses: DataFrame, topic: Topic, folder: str, settings: Settings) -> StreamJob:
+def producer(responses: DataFrame, topic: Topic, work: str, settings: Settings) -> StreamJob:
     """Publish one message for each answered poll in a stream of ``poll_responses``."""
 
     def publish(batch: MicroBatch) -> None:
@@ -20,14 +21,15 @@ def producer(responses: DataFrame, topic: Topic, folder: str, settings: Settings
         preview(readings.select("station_id", "wind_mph", "local_time"), settings)
         topic.publish(readings, ["poll_id"], batch.token)
 
+    folder = progress_folder(work, settings)
     return StreamJob(
         stamped_readings(responses, settings.zone),
         publish,
         folder,
         settings,
         interval_seconds=settings.poll_seconds,
-        repeats_rows=True,
-        ledger=Ledger(f"{folder}/handled", "poll_id"),
+        condense=drop_repeats,
+        ledger=Ledger(topic.spark, f"{folder}/handled", "poll_id", "polled_at"),
     )
 
 
@@ -40,7 +42,7 @@ def produce_wind_messages(
     from a dead producer. Returns each message's key and payload as read back from the topic.
     """
     work = work_folder(spark, work_dir)
-    topic = open_topic(spark, f"{work}/topic")
+    topic = output_topic(spark, work, settings)
     responses = stream_table(spark, data_dir, "poll_responses", settings.batch_limit)
     producer(responses, topic, work, settings).run()
     return topic.read().select("station_id", F.col("payload").cast("string"))

@@ -9,9 +9,11 @@ from gustline.operators.messages import ARRIVAL, timed_readings
 from gustline.operators.rows import last_per_key
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.topics import recorded_topic
-from gustline.streaming.jobs import MicroBatch, StreamJob, state_table
+from gustline.sources.folders import VersionedFolder
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
+_VERSIONS_KEPT = 10
 _NEWNESS = ("second", *ARRIVAL)
 _CURRENT = """station_id bigint, second bigint, wind_mph double,
     broker_ts timestamp, msg_partition int, msg_offset bigint"""
@@ -31,15 +33,16 @@ def stream_current_wind(
     the table by time as well, so it does not step back during a replay.
     """
     work = work_folder(spark, work_dir)
-    table = state_table(spark, f"{work}/current", _CURRENT)
+    table = VersionedFolder(spark, f"{work}/current", _CURRENT, keep=_VERSIONS_KEPT)
+    source = subscribe(spark, data_dir, work, settings)
 
     def upsert(batch: MicroBatch) -> None:
         table.publish(last_per_key(batch.rows.unionByName(table.read()), ["station_id"], _NEWNESS))
 
-    readings = timed_readings(recorded_topic(spark, data_dir).stream(settings.batch_limit))
+    readings = timed_readings(source.messages())
     credible = readings.where(F.col("second") <= F.unix_seconds("broker_ts") + most_ahead_seconds)
     newest = last_per_key(credible, ["station_id"], _NEWNESS)
-    StreamJob(newest, upsert, work, settings, output_mode="update").run()
+    source.job(newest, upsert, output_mode="update").run()
     return table.read().select(
         "station_id",
         wall_time(F.col("second")).alias("reading_time"),

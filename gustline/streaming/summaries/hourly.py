@@ -7,12 +7,12 @@ from gustline.functions.clock import day_of, wall_time
 from gustline.operators.messages import ARRIVAL, timed_readings
 from gustline.operators.readings import STATION_HOUR, clean_readings, reading_hour
 from gustline.operators.rows import first_per_key
-from gustline.session import cached, work_folder
+from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import DatedFolder, UpsertFolder
 from gustline.sources.tables import read_table
-from gustline.sources.topics import recorded_topic
-from gustline.streaming.jobs import MicroBatch, StreamJob
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 _READING = ("station_id", "second")
 _READINGS = "station_id bigint, second bigint, wind_mph double, hour bigint, day date"
@@ -28,25 +28,26 @@ def refresh_hourly_summary(
     A station and time count once: by the history's windiest row, or else the first message. The
     job keeps these readings and sums a touched hour anew from them, so nothing can count twice.
     """
-    work = work_folder(spark, work_dir)
-    counted = DatedFolder(spark, f"{work}/readings", _READINGS, _READING, "day", "hour")
-    summary = UpsertFolder(spark, f"{work}/summary", _SUMMARY, STATION_HOUR, "day", "hour")
+    source = subscribe(spark, data_dir, work_folder(spark, work_dir), settings)
+    counted = DatedFolder(spark, f"{source.folder}/readings", _READINGS, _READING, "day", "hour")
+    summary = UpsertFolder(spark, f"{source.folder}/summary", _SUMMARY, STATION_HOUR, "day", "hour")
     counted.seed(_dated(clean_readings(read_table(spark, data_dir, "wind_history"))))
     summary.seed(_summarised(counted.read(), settings.threshold_mph))
 
     def refresh(batch: MicroBatch) -> None:
-        with cached(_dated(first_per_key(batch.rows, _READING, ARRIVAL).drop(*ARRIVAL))) as firsts:
-            counted.insert_missing(firsts)
-            touched = firsts.select(*STATION_HOUR, "day").distinct()
-            in_touched = counted.matching(touched, STATION_HOUR)
-            summary.upsert(_summarised(in_touched, settings.threshold_mph), batch.number)
-
-    messages = recorded_topic(spark, data_dir).stream(settings.batch_limit)
-    StreamJob(timed_readings(messages), refresh, work, settings).run()
+        counted.insert_missing(batch.rows)
+        touched = counted.matching(batch.rows.select(*STATION_HOUR, "day").distinct(), STATION_HOUR)
+        summary.upsert(_summarised(touched, settings.threshold_mph), batch.number)
+
+    source.job(timed_readings(source.messages()), refresh, condense=_first_arrivals).run()
     hours = summary.read().withColumn("hour", wall_time(F.col("hour")))
     return hours.withColumnRenamed("hour", "hour_start").drop("day")
 
 
+def _first_arrivals(readings: DataFrame) -> DataFrame:
+    return _dated(first_per_key(readings, _READING, ARRIVAL).drop(*ARRIVAL))
+
+
 def _dated(readings: DataFrame) -> DataFrame:
     return readings.select("*", reading_hour(), day_of(F.col("second")).alias("day"))
 

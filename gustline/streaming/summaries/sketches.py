@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import utc_day
 from gustline.operators.messages import decode
+from gustline.operators.rows import union_all
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.topics import recorded_topic
-from gustline.streaming.jobs import MicroBatch, StreamJob, state_table
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import Subscription, subscribe
 
 # 2^15 registers give HyperLogLog a standard error of 0.6%.
 _REGISTER_BITS = 15
@@ -25,19 +26,19 @@ def approx_distinct_keys(
 
     Gives a row per day of arrival and, by merging the days' sketches, one without a day for all.
     """
-    messages = decode(recorded_topic(spark, data_dir).stream(settings.batch_limit))
+    source = subscribe(spark, data_dir, work_folder(spark, work_dir), settings)
+    messages = decode(source.messages())
     key = F.when(F.col("local_time").isNotNull(), F.xxhash64("station_id", "local_time"))
     daily = messages.groupBy(utc_day(F.col("broker_ts")).alias("arrival_day")).agg(
         F.hll_sketch_agg("station_id", _REGISTER_BITS).alias("stations"),
         F.hll_sketch_agg(key, _REGISTER_BITS).alias("keys"),
     )
-    return (
-        _keep_current(daily, work_folder(spark, work_dir), settings)
-        .rollup("arrival_day")
-        .agg(
-            F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("station_estimate"),
-            F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("key_estimate"),
-        )
+    days = _keep_current(daily, source)
+    overall = days.agg(*(F.hll_union_agg(name).alias(name) for name in ("stations", "keys")))
+    return union_all([days, overall]).select(
+        "arrival_day",
+        F.hll_sketch_estimate("stations").alias("station_estimate"),
+        F.hll_sketch_estimate("keys").alias("key_estimate"),
     )
 
 
@@ -48,26 +49,26 @@ def approx_heavy_stations(
 
     Every row is load, so repeated and unreadable ones count too.
     """
-    messages = recorded_topic(spark, data_dir).stream(settings.batch_limit)
+    source = subscribe(spark, data_dir, work_folder(spark, work_dir), settings)
     most = int(2 / _HEAVY_SHARE)
-    summary = messages.where(F.col("station_id").isNotNull()).agg(
+    summary = source.messages().where(F.col("station_id").isNotNull()).agg(
         F.expr(f"approx_top_k(station_id, {most}, {_COUNTERS})").alias("busiest"),
         F.count("*").alias("total_rows"),
     )
     return (
-        _keep_current(summary, work_folder(spark, work_dir), settings)
+        _keep_current(summary, source)
         .select(F.inline("busiest").alias("station_id", "row_estimate"), "total_rows")
         .where(F.col("row_estimate") >= _HEAVY_SHARE * F.col("total_rows"))
     )
 
 
-def _keep_current(aggregate: DataFrame, work: str, settings: Settings) -> DataFrame:
+def _keep_current(aggregate: DataFrame, source: Subscription) -> DataFrame:
     """Run a small streaming aggregate, saving all of it after each micro-batch."""
     schema = ", ".join(f"{name} {kind}" for name, kind in aggregate.dtypes)
-    table = state_table(aggregate.sparkSession, f"{work}/summary", schema)
+    table = source.state("summary", schema)
 
     def save(batch: MicroBatch) -> None:
         table.publish(batch.rows)
 
-    StreamJob(aggregate, save, work, settings, output_mode="complete").run()
+    source.job(aggregate, save, output_mode="complete").run()
     return table.read()

@@ -9,8 +9,8 @@ from gustline.operators.readings import mean_of_figures, merged_figures, wind_fi
 from gustline.session import cached, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import UpsertFolder
-from gustline.sources.topics import recorded_topic
-from gustline.streaming.jobs import MicroBatch, topic_job
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 _KEY = ("station_id", "day", "start")
 _WINDOWS = """station_id bigint, day date, start bigint,
@@ -30,8 +30,8 @@ def stream_sliding_wind(
     Each micro-batch adds its own figures to the stored ones of the windows that it touches, so a
     reading corrects its windows however late it comes.
     """
-    work = work_folder(spark, work_dir)
-    windows = UpsertFolder(spark, f"{work}/windows", _WINDOWS, _KEY, "day", "start")
+    source = subscribe(spark, data_dir, work_folder(spark, work_dir), settings)
+    windows = UpsertFolder(spark, f"{source.folder}/windows", _WINDOWS, _KEY, "day", "start")
 
     def add(batch: MicroBatch) -> None:
         start = wall_seconds(F.col("window.start"))
@@ -46,8 +46,8 @@ def stream_sliding_wind(
             both = figures.unionByName(windows.matching(figures, before=batch.number))
             windows.upsert(both.groupBy(*_KEY).agg(*merged_figures()), batch.number)
 
-    topic = recorded_topic(spark, data_dir)
-    topic_job(topic, timed_readings, add, work, settings, once_ever=True).run()
+    readings = timed_readings(source.messages())
+    source.job(readings, add, condense=source.without_repeats, skip_handled=True).run()
     return windows.read().select(
         "station_id",
         wall_time(F.col("start")).alias("window_start"),

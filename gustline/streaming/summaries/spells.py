@@ -1,6 +1,6 @@
 """Windy spells: high readings that follow each other closely."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import MINUTE, day_of, wall_time
@@ -9,8 +9,9 @@ from gustline.operators.spans import merge_spans, to_spans
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import UpsertFolder
-from gustline.sources.topics import recorded_topic
-from gustline.streaming.jobs import MicroBatch, topic_job
+from gustline.sources.lookups import Extent
+from gustline.streaming.jobs import MicroBatch
+from gustline.streaming.subscription import subscribe
 
 _KEY = ("station_id", "start", "end", "end_day")
 _SPELLS = """station_id bigint, start bigint, end bigint, readings bigint, peak_mph double,
@@ -28,21 +29,18 @@ def stream_high_wind_sessions(
 
     A late reading can extend a spell or bridge two, which are then replaced in the table.
     """
-    work = work_folder(spark, work_dir)
-    spells = UpsertFolder(spark, f"{work}/spells", _SPELLS, _KEY, "end_day", "end")
+    source = subscribe(spark, data_dir, work_folder(spark, work_dir), settings)
+    spells = UpsertFolder(spark, f"{source.folder}/spells", _SPELLS, _KEY, "end_day", "end")
     reach = gap_seconds - 1
 
-    def prepare(messages: DataFrame) -> DataFrame:
-        return timed_readings(messages).where(F.col("wind_mph") > settings.threshold_mph)
+    def in_reach(_date: str | None, first: Column, last: Column) -> Column:
+        ends_late = (F.col("end_day") >= day_of(first - reach)) & (F.col("end") >= first - reach)
+        return ends_late & (F.col("start") <= last + reach)
 
     def extend(batch: MicroBatch) -> None:
-        since = F.lit(batch.rows.agg(F.min("second")).first()[0] - reach)
-        recent = spells.read(
-            (F.col("end_day") >= day_of(since)) & (F.col("end") >= since), before=batch.number
-        )
-        earliest = batch.rows.groupBy("station_id").agg(F.min("second").alias("earliest"))
-        old = recent.join(earliest, "station_id").where(F.col("earliest") - F.col("end") <= reach)
-        old = old.drop("earliest")
+        extent = Extent.of(batch.rows.withColumn("day", day_of(F.col("second"))), "day", "second")
+        nearby = spells.read(extent.any_day(in_reach), before=batch.number)
+        old = nearby.join(batch.rows.select("station_id").distinct(), "station_id", "left_semi")
         pieces = to_spans(
             batch.rows,
             F.col("second"),
@@ -58,8 +56,8 @@ def stream_high_wind_sessions(
         )
         spells.replace(old, new.withColumn("end_day", day_of(F.col("end"))), batch.number)
 
-    topic = recorded_topic(spark, data_dir)
-    topic_job(topic, prepare, extend, work, settings, once_ever=True).run()
+    high = timed_readings(source.messages()).where(F.col("wind_mph") > settings.threshold_mph)
+    source.job(high, extend, condense=source.without_repeats, skip_handled=True).run()
     return spells.read().select(
         "station_id",
         wall_time(F.col("start")).alias("start_time"),
