@@ -19,18 +19,22 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """``join_on`` for ``rows`` in which one key may be very frequent.
 
     A lookup within the session's broadcast threshold is broadcast. Beyond it, one pass over the
     keys finds the hot ones; their rows are spread over all shuffle partitions and only their
-    lookup rows are copied. Adaptive execution alone would not do that when the lookup is an
-    aggregate by the same keys.
+    lookup rows are copied. If ``rows`` are costly to compute, ``keys_like`` can name a plain table
+    with about the same keys for that pass.
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    hot = hot_key_hashes(rows, keys)
+    hot = hot_key_hashes(rows if keys_like is None else keys_like, keys)
     if not hot:
         return join_on(rows, lookup, keys, how)
 

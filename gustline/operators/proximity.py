@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from gustline.functions import geo
 from gustline.operators.joins import skew_join
-from gustline.operators.rows import union_all
+from gustline.operators.rows import no_rows, union_all
 from gustline.session import materialize
 
 # Stations this close usually have the same weather.
 NEIGHBOUR_RADIUS_M = 25_000.0
 # A cube with more stations than this is described as a whole, or split, instead of being listed.
 CROWD = 64
+
 _SPLIT = 4
 _SMALLEST_SIDE_M = 0.001
+# A crowd is named by the level of its grid and by its lowest station.
+_STATION_CROWD = "station_id bigint, crowd struct<level: int, lowest: bigint>"
 
 
 def placed_stations(stations: DataFrame, *keep: Column | str) -> DataFrame:
@@ -34,42 +37,56 @@ def grid_side(radius_m: float) -> float:
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """Every station's surroundings, the station itself included, as disjoint patches of stations.
+    """Every station's surroundings, the station itself included, with each neighbour in them once.
 
-    Where stations are sparse, a patch is one station. A crowd that lies wholly within reach is
-    one patch however large it is, so jobs aggregate it once instead of once per pair.
+    Where stations are sparse they are listed one by one. A crowd that lies wholly within reach is
+    one entry however large it is, so jobs aggregate it once instead of once per pair.
 
     Attributes:
-        reach: ``station_id`` and each ``patch`` that lies within its radius.
-        members: each ``patch`` and the ``station_id`` of its members.
+        singles: ``station_id`` and each ``other_id`` that is listed on its own.
+        crowds: ``station_id`` and each ``crowd`` that lies within its radius.
+        members: each ``crowd`` and the ``station_id`` of its members.
     """
 
-    reach: DataFrame
+    singles: DataFrame
+    crowds: DataFrame
     members: DataFrame
 
-    def by_patch(self, rows: DataFrame) -> DataFrame:
-        """Repeat rows of stations for each ``patch`` that their station belongs to."""
-        return rows.join(self.members, "station_id")
+    def gather(self, rows: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+        """Give each ``station_id`` its neighbours' rows. Those of a crowd come summed up."""
+        offered = rows.select(F.col("station_id").alias("other_id"), *by, *sums)
+        summed = (
+            rows.join(self.members, "station_id")
+            .groupBy("crowd", *by)
+            .agg(*(F.sum(name).alias(name) for name in sums))
+        )
+        from_singles = self.singles.join(offered, "other_id").drop("other_id")
+        return from_singles.unionByName(skew_join(self.crowds, summed, ["crowd"]).drop("crowd"))
 
-    def spread(self, patch_rows: DataFrame) -> DataFrame:
-        """Repeat rows of patches for each ``station_id`` that has their patch in reach."""
-        return skew_join(self.reach, patch_rows, ["patch"])
+    def pairs(self) -> DataFrame:
+        """``station_id`` and each ``other_id`` near it, for results that have a row per pair."""
+        others = self.members.withColumnRenamed("station_id", "other_id")
+        listed = self.singles.unionByName(skew_join(self.crowds, others, ["crowd"]).drop("crowd"))
+        return listed.where(F.col("station_id") != F.col("other_id"))
 
     def links(self, nodes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Edges ``one`` - ``other`` that connect what all pairs of neighbours would connect.
 
         ``nodes`` has a ``node`` id per station and per value of the columns ``within``. Only nodes
-        that agree in those are linked. A patch's members, and all that have it in reach, are each
+        that agree in those are linked. A crowd's members, and all that have it in reach, are each
         linked to one of the members. An edge keeps the further columns of its node ``one``.
         """
-        group = [*within, "patch"]
-        members = self.by_patch(nodes)
+        others = nodes.select("station_id", "node", *within).toDF("other_id", "other", *within)
+        one_way = self.singles.where(F.col("station_id") > F.col("other_id"))
+        direct = nodes.join(one_way, "station_id").join(others, ["other_id", *within])
+
+        group = [*within, "crowd"]
+        members = nodes.join(self.members, "station_id")
         hubs = members.groupBy(*group).agg(F.min("node").alias("other"))
-        reaching = skew_join(nodes.join(self.reach, "station_id"), hubs, group)
-        is_crowd = F.col("patch.level") > 0
-        reached = reaching.where(is_crowd).select(*group, "other").distinct()
-        joined_up = skew_join(members.where(is_crowd), reached, group)
-        return reaching.unionByName(joined_up).drop("patch").withColumnRenamed("node", "one")
+        reaching = skew_join(nodes.join(self.crowds, "station_id"), hubs, group)
+        joined_up = skew_join(members, reaching.select(*group, "other").distinct(), group)
+        edges = union_all([direct, reaching, joined_up])
+        return edges.drop("other_id", "crowd").withColumnRenamed("node", "one")
 
 
 def neighbourhoods(
@@ -87,17 +104,17 @@ def neighbourhoods(
     placed = placed.select("station_id", "point", *among)
     targets = placed.withColumn("cube", geo.cube_of(point, side))
     probes = placed.withColumn("cube", F.explode(geo.cubes_near(point, side)))
-    reach = []
-    members = [placed.select("station_id", _patch(0, F.col("station_id")))]
+    nobody = no_rows(placed.sparkSession, _STATION_CROWD)
+    singles, crowds, members = [], [nobody], [nobody]
 
     for level in count(1):
         crowded = _crowded_cubes(targets, cube, level, crowd)
         if side < _SMALLEST_SIDE_M or crowded.isEmpty():
-            reach.append(_one_by_one(probes, targets, cube, radius_m))
+            singles.append(_one_by_one(probes, targets, cube, radius_m))
             break
         crowded = materialize(crowded)
         sparse = skew_join(targets, crowded, cube, "left_anti")
-        reach.append(_one_by_one(probes, sparse, cube, radius_m))
+        singles.append(_one_by_one(probes, sparse, cube, radius_m))
 
         box = (point, F.col("low"), F.col("high"))
         facing = materialize(
@@ -106,28 +123,25 @@ def neighbourhoods(
             .withColumn("whole", geo.greatest_distance(*box) <= radius_m)
             .drop("low", "high")
         )
-        reach.append(facing.where("whole").select("station_id", "patch"))
-        members.append(skew_join(targets, crowded, cube).select("station_id", "patch"))
+        crowds.append(facing.where("whole").select("station_id", "crowd"))
+        members.append(skew_join(targets, crowded, cube).select("station_id", "crowd"))
 
         side /= _SPLIT
-        undecided = facing.where(~F.col("whole")).drop("whole", "patch")
+        undecided = facing.where(~F.col("whole")).drop("whole", "crowd")
         probes, targets = _look_closer(undecided, targets, cube, side)
 
-    return Neighbourhoods(materialize(union_all(reach)), union_all(members))
-
-
-def _patch(level: int, lowest_station: Column) -> Column:
-    return F.struct(F.lit(level).alias("level"), lowest_station.alias("lowest")).alias("patch")
+    return Neighbourhoods(materialize(union_all(singles)), union_all(crowds), union_all(members))
 
 
 def _crowded_cubes(targets: DataFrame, cube: Sequence[str], level: int, crowd: int) -> DataFrame:
+    name = F.struct(F.lit(level).alias("level"), F.min("station_id").alias("lowest"))
     corners = [
-        F.struct(*(end(F.col("point")[axis]).alias(axis) for axis in geo.AXES)).alias(name)
-        for name, end in (("low", F.min), ("high", F.max))
+        F.struct(*(end(F.col("point")[axis]).alias(axis) for axis in geo.AXES)).alias(corner)
+        for corner, end in (("low", F.min), ("high", F.max))
     ]
     return (
         targets.groupBy(*cube)
-        .agg(F.count("*").alias("size"), _patch(level, F.min("station_id")), *corners)
+        .agg(F.count("*").alias("size"), name.alias("crowd"), *corners)
         .where(F.col("size") > crowd)
         .drop("size")
     )
@@ -136,11 +150,11 @@ def _crowded_cubes(targets: DataFrame, cube: Sequence[str], level: int, crowd: i
 def _one_by_one(
     probes: DataFrame, targets: DataFrame, cube: Sequence[str], radius_m: float
 ) -> DataFrame:
-    singles = targets.select(*cube, _patch(0, F.col("station_id")), F.col("point").alias("other"))
+    others = targets.withColumnsRenamed({"station_id": "other_id", "point": "other"})
     return (
-        skew_join(probes, singles, cube)
+        skew_join(probes, others, cube)
         .where(geo.distance(F.col("point"), F.col("other")) <= radius_m)
-        .select("station_id", "patch")
+        .select("station_id", "other_id")
     )
 
 

@@ -48,6 +48,6 @@ def alert_weather_context(spark: SparkSession, data_dir: str) -> DataFrame:
         "alert_id", "station_id", *(context[name].alias(name) for name in ("poll_id", *_FIELDS))
     )
     cities = read_table(spark, data_dir, "stations").select("station_id", "city")
-    return skew_join(explained, cities, ["station_id"], "left").select(
+    return skew_join(explained, cities, ["station_id"], "left", keys_like=alerts).select(
         "alert_id", "station_id", "city", "poll_id", *_FIELDS
     )

@@ -21,14 +21,14 @@ _OTHER_ZONE_NAMES = {
 }
 
 
-def known_zone(spark: SparkSession, name: Column) -> Column:
-    """A zone that Spark can use if ``name`` is exactly an IANA name; otherwise null."""
+def known_zone(spark: SparkSession, column: str) -> Column:
+    """A zone that Spark can use if the column holds exactly an IANA name; otherwise null."""
     java = spark._jvm.java
     listed = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds())
     quoted = ", ".join(f"'{zone}'" for zone in listed.split() if not zone.startswith("SystemV/"))
-    zone = F.when(F.array_contains(F.expr(f"array({quoted})"), name), name)
+    zone = F.when(F.expr(f"`{column}` IN ({quoted})"), F.col(column))
     for other_name, meaning in _OTHER_ZONE_NAMES.items():
-        zone = zone.when(name == other_name, meaning)
+        zone = zone.when(F.col(column) == other_name, meaning)
     return zone
 
 
@@ -40,12 +40,12 @@ def stamp_station_time(
     An unlisted station or an unknown zone gives nulls instead of failing the job.
     """
     zones = read_table(spark, data_dir, "stations").select(
-        "station_id", known_zone(spark, F.col("tz_id")).alias("zone")
+        "station_id", known_zone(spark, "tz_id").alias("zone")
     )
-    polls = read_table(spark, data_dir, "poll_responses").select(*POLL).distinct()
+    polls = read_table(spark, data_dir, "poll_responses").select(*POLL)
     polled_at, zone = F.col("polled_at"), F.col("zone")
     offset = to_zone(F.unix_seconds(polled_at), zone) - F.unix_seconds(polled_at)
-    return skew_join(polls, zones, ["station_id"], "left").select(
+    return skew_join(polls.distinct(), zones, ["station_id"], "left", keys_like=polls).select(
         "poll_id",
         "station_id",
         clock_text(polled_at, settings.zone).alias("local_time"),

@@ -26,18 +26,14 @@ def fill_silent_stations(
     measured = hourly_means(read_table(spark, data_dir, "wind_history"))
     waves = [materialize(measured.withColumnRenamed("mean_mph", "wind_mph"))]
     for number in count(1):
-        offers = (
-            around.by_patch(waves[-1])
-            .groupBy("patch", "hour")
-            .agg(F.sum("wind_mph").alias("total_mph"), F.count("*").alias("sources"))
-        )
+        offers = waves[-1].withColumn("sources", F.lit(1))
         done = union_all(wave.select(*STATION_HOUR) for wave in waves[-2:])
         reached = (
-            around.spread(offers)
+            around.gather(offers, ["hour"], ["wind_mph", "sources"])
             .join(done, list(STATION_HOUR), "left_anti")
             .groupBy(*STATION_HOUR)
             .agg(
-                (F.sum("total_mph") / F.sum("sources")).alias("wind_mph"),
+                (F.sum("wind_mph") / F.sum("sources")).alias("wind_mph"),
                 F.lit(number).alias("round_no"),
                 F.sum("sources").alias("sources"),
             )

@@ -24,14 +24,13 @@ LEAST_CORRELATION = 0.7
 def with_neighbours_median(hourly: DataFrame, value: str, around: Neighbourhoods) -> DataFrame:
     """Add how many ``neighbours`` have a ``value`` that hour, and their lower ``median_mph``.
 
-    A station receives a histogram per patch rather than a row per neighbour, and takes itself out.
+    A station receives a histogram of each crowd rather than a row per member, and takes itself out.
     """
-    in_patches = around.by_patch(hourly)
-    histograms = in_patches.groupBy("patch", "hour", F.col(value).alias("other")).count()
+    offers = hourly.withColumns({"other": F.col(value), "count": F.lit(1)})
     station_hour = Window.partitionBy(*STATION_HOUR)
     itself = (F.col(value) <= F.col("other")).cast("int")
     return (
-        around.spread(histograms)
+        around.gather(offers, ["hour", "other"], ["count"])
         .join(hourly, list(STATION_HOUR))
         .withColumn("neighbours", F.sum("count").over(station_hour) - 1)
         .withColumn("rank", F.sum("count").over(station_hour.orderBy("other")) - itself)
@@ -80,8 +79,7 @@ def upwind_stations(
     usable = peaks.groupBy("station_id").agg((enough & varies("peak_mph")).alias("usable"))
     placed = placed_stations(read_table(spark, data_dir, "stations"))
     candidates = materialize(placed.join(usable.where("usable"), "station_id"))
-    around = neighbourhoods(candidates, radius_m)
-    pairs = around.spread(around.members.withColumnRenamed("station_id", "leader_id"))
+    pairs = neighbourhoods(candidates, radius_m).pairs().withColumnRenamed("other_id", "leader_id")
     leading = peaks.select(
         F.col("station_id").alias("leader_id"),
         (F.col("hour") + HOUR).alias("hour"),
@@ -93,8 +91,7 @@ def upwind_stations(
     )
     comparable = enough & varies("peak_mph") & varies("leader_mph")
     return (
-        pairs.where(F.col("station_id") != F.col("leader_id"))
-        .join(leading, "leader_id")
+        pairs.join(leading, "leader_id")
         .join(peaks, list(STATION_HOUR))
         .groupBy("station_id", "leader_id")
         .agg(F.count("*").alias("hours"), F.when(comparable, correlation).alias("correlation"))

@@ -13,8 +13,9 @@ from gustline.sources.tables import read_table
 ship_with_tasks(__name__)
 
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", type(None): "null"}
-# The digits of DECIMAL(p,s) in a schema's text, outside of quoted field names.
-_DECIMAL_DIGITS = r"(`[^`]*`)|(?<=DECIMAL)\([0-9]+,[0-9]+\)"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+# A field's name (group 1), a text with its opening quote (group 2), or a number.
+_JSON_TOKEN = rf'("{_REST_OF_STRING}\s*+:)|("){_REST_OF_STRING}|[-\d][-+.\deE]*+'
 
 
 def typed_paths(body: str) -> list[tuple[str, str]]:
@@ -35,11 +36,10 @@ def typed_paths(body: str) -> list[tuple[str, str]]:
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field and type that responses have, as ``expected``, ``mistyped`` or ``unknown``.
 
-    Responses are grouped by their shape, of which there are few, and one of each is walked.
+    Responses are grouped by their shape, which is their text without the values. There are few
+    shapes, and only one response of each is walked.
     """
-    schema = F.schema_of_variant(F.try_parse_json("body"))
-    # An object that repeats a name has no variant schema, and is a shape of its own.
-    shape = F.coalesce(F.regexp_replace(schema, _DECIMAL_DIGITS, "$1"), "body")
+    shape = F.sha2(F.regexp_replace("body", _JSON_TOKEN, "$1$2"), 256)
     shapes = (
         read_table(spark, data_dir, "poll_responses")
         .select("poll_id", "polled_at", "body")

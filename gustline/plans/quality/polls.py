@@ -34,7 +34,7 @@ def poll_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     countries = read_table(spark, data_dir, "stations").select("station_id", "country")
     group = ["country", "hour_start"]
     by_latency = materialize(
-        skew_join(polls, countries, ["station_id"], "left")
+        skew_join(polls, countries, ["station_id"], "left", keys_like=responses)
         .groupBy("country", utc_hour(F.col("polled_at")).alias("hour_start"), "latency_ms")
         .agg(
             F.count("*").alias("polls"),

@@ -111,8 +111,9 @@ def station_completeness(
     def slot(second: Column) -> Column:
         return floor_div(second, F.col("period"))
 
+    arrivals = wind_readings(messages).select("station_id", arrived)
     filled = (
-        skew_join(wind_readings(messages).select("station_id", arrived), stations, ["station_id"])
+        skew_join(arrivals, stations, ["station_id"], keys_like=messages)
         .groupBy("station_id", day)
         .agg(F.count_distinct(slot(second_of_day)).alias("filled_slots"))
     )

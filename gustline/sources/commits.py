@@ -1,16 +1,27 @@
 """The table in which consumers record how far they have read."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators.rows import last_per_key
 from gustline.schemas import TABLES
+from gustline.session import materialize
 from gustline.sources import files
 
 COMMIT_ORDER = ("committed_at", "commit_id")
 
+_MOST_PARTITIONS_IN_FILTER = 128
+
+
+def latest_positions(commits: DataFrame) -> DataFrame:
+    """Each consumer's ``last_offset`` per partition by its latest commit, even a rewinding one."""
+    latest = last_per_key(commits, ["consumer", "msg_partition"], COMMIT_ORDER)
+    return latest.select("consumer", "msg_partition", "last_offset")
+
 
 @dataclass(frozen=True)
 class CommitLog:
@@ -30,19 +41,23 @@ class CommitLog:
         files.write_once(commits, f"{self.path}/seed")
 
     def positions(self) -> DataFrame:
-        """Each partition's ``last_offset`` by the latest commit, even if that was a rewind."""
+        """This consumer's ``last_offset`` in each partition that it has committed."""
         own = self.read().where(F.col("consumer") == self.consumer)
-        latest = last_per_key(own, ["msg_partition"], COMMIT_ORDER)
-        return latest.select("msg_partition", "last_offset")
+        return latest_positions(own).drop("consumer")
 
     def unread(self, messages: DataFrame) -> DataFrame:
-        """The messages after the positions as of now; all of a partition that has no commit."""
-        position = F.col("last_offset")
-        return (
-            messages.join(self.positions(), "msg_partition", "left")
-            .where(position.isNull() | (F.col("msg_offset") > position))
-            .drop("last_offset")
-        )
+        """The messages after the positions as of now; all of a partition that has no commit.
+
+        Up to a limit the positions become a filter, with which a scan skips what has been read.
+        """
+        partition, offset = F.col("msg_partition"), F.col("msg_offset")
+        positions = self.positions().take(_MOST_PARTITIONS_IN_FILTER + 1)
+        if len(positions) > _MOST_PARTITIONS_IN_FILTER:
+            placed = messages.join(materialize(self.positions()), "msg_partition", "left")
+            is_unread = F.coalesce(offset > F.col("last_offset"), F.lit(True))
+            return placed.where(is_unread).drop("last_offset")
+        tests = ((partition != number) | (offset > last) for number, last in positions)
+        return messages.where(reduce(and_, tests, F.lit(True)))
 
     def commit(self, handled: DataFrame, token: str) -> None:
         """Move the partitions of the handled messages to the last of them, all at once."""

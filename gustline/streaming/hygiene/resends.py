@@ -7,7 +7,7 @@ from gustline.functions.clock import MICROS, MINUTE, slot_number
 from gustline.operators.joins import join_on
 from gustline.operators.messages import ARRIVAL, MESSAGE_ID
 from gustline.operators.rows import union_all
-from gustline.session import cached, work_folder
+from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.topics import FolderTopic
 from gustline.streaming.jobs import MicroBatch
@@ -15,43 +15,41 @@ from gustline.streaming.subscription import subscribe
 
 # What copies have in common. A message without a payload is ``alone`` under its own position.
 _CONTENT = ("station_id", "payload", "alone")
-_RECENT = """station_id bigint, payload binary,
+_GROUPS = """station_id bigint, payload binary,
     alone struct<msg_partition: int, msg_offset: bigint>, period bigint,
     first struct<broker_ts: timestamp, msg_partition: int, msg_offset: bigint>, last_at bigint"""
 # The latest period, the one that it looks back into, and one more for partitions that lag.
 _PERIODS_REMEMBERED = 3
 
 
-def with_content(messages: DataFrame) -> DataFrame:
-    """Add the column that keeps messages without a payload from being copies of each other."""
-    return messages.withColumn("alone", F.when(F.col("payload").isNull(), F.struct(*MESSAGE_ID)))
-
-
-def copy_groups(messages: DataFrame, recent: DataFrame, within_seconds: int) -> DataFrame:
-    """One row per content and period, saying whether to ``forward`` its ``first`` message.
+def copy_groups(messages: DataFrame, within_seconds: int) -> DataFrame:
+    """One row per content and period, with its ``first`` message and the time of its last.
 
     A period is as long as the limit, so all but its first copy are resends, and they are gone
-    before the shuffle. The first depends only on the last copy of the period before.
+    before the shuffle.
     """
-    arrived = with_content(messages).select(
-        *_CONTENT,
-        slot_number(F.col("broker_ts"), within_seconds).alias("period"),
-        F.struct(*ARRIVAL).alias("first"),
-        F.unix_micros("broker_ts").alias("last_at"),
-    )
-    groups = (
-        union_all([arrived, recent.withColumn("handled", F.col("first"))])
-        .groupBy(*_CONTENT, "period")
+    period = slot_number(F.col("broker_ts"), within_seconds).alias("period")
+    return (
+        _with_content(messages)
+        .groupBy(*_CONTENT, period)
         .agg(
-            F.min("first").alias("first"),
-            F.max("last_at").alias("last_at"),
-            F.min("handled").alias("handled"),
+            F.min(F.struct(*ARRIVAL)).alias("first"),
+            F.max(F.unix_micros("broker_ts")).alias("last_at"),
         )
     )
-    previous = F.lag("last_at").over(Window.partitionBy(*_CONTENT).orderBy("period"))
-    resent = F.unix_micros("first.broker_ts") - previous <= within_seconds * MICROS
-    forward = ~F.coalesce(resent, F.lit(False)) & ~F.col("first").eqNullSafe(F.col("handled"))
-    return groups.withColumn("forward", forward)
+
+
+def originals(groups: DataFrame, remembered: DataFrame, within_seconds: int) -> DataFrame:
+    """The first messages of the groups that no copy, new or remembered, closely precedes."""
+    in_arrival = Window.partitionBy(*_CONTENT).orderBy("first", "is_new")
+    previous = F.max("last_at").over(in_arrival.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first.broker_ts") - F.col("previous")
+    return (
+        union_all([remembered, groups.withColumn("is_new", F.lit(True))])
+        .withColumn("previous", previous)
+        .where(F.col("is_new") & (pause.isNull() | (pause > within_seconds * MICROS)))
+        .select(*_CONTENT, "period", "first.*")
+    )
 
 
 def stream_drop_resends(
@@ -64,33 +62,34 @@ def stream_drop_resends(
     """Forward each message to a clean topic, unless the same one arrived shortly before.
 
     The job remembers only the last half hour or so. A message that is older still is looked up in
-    the clean topic instead, so that it is neither lost nor forwarded twice.
+    the clean topic instead, so that its content is neither lost nor forwarded twice.
     """
     source = subscribe(spark, data_dir, work_folder(spark, work_dir), settings)
     clean = FolderTopic(spark, f"{source.folder}/clean_topic")
-    memory = source.state("recent", _RECENT)
+    memory = source.state("recent", _GROUPS)
+    period = F.col("period")
 
     def forward(batch: MicroBatch) -> None:
-        recent = memory.read(before=batch.number)
-        with cached(copy_groups(batch.rows, recent, within_seconds)) as groups:
-            period = F.col("period")
-            earliest, latest, latest_before = groups.agg(
-                F.min(F.when(F.col("forward"), period)),
-                F.max(period),
-                F.max(F.when(F.col("handled").isNotNull(), period)),
-            ).first()
-            due = groups.where("forward").select(*_CONTENT, "period", "first.*")
-            if None not in (earliest, latest_before) and earliest < latest_before - 1:
-                due = _unless_forwarded(due, period < latest_before - 1, clean.read())
-            clean.append(due, batch.token)
-            memory.publish(groups.where(period > latest - _PERIODS_REMEMBERED), batch.number)
-
-    source.job(source.messages().drop("topic", "ts_type"), forward).run()
+        remembered = memory.read(before=batch.number)
+        both = union_all([batch.rows.withColumn("new", period), remembered.withColumn("old", period)])
+        earliest, latest_before, latest = both.agg(F.min("new"), F.max("old"), F.max(period)).first()
+        due = originals(batch.rows, remembered, within_seconds)
+        if latest_before is not None and earliest < latest_before - 1:
+            due = _unless_forwarded(due, period < latest_before - 1, clean.read())
+        clean.append(due, batch.token)
+        memory.publish(both.where(period > latest - _PERIODS_REMEMBERED), batch.number)
+
+    messages = source.messages().drop("topic", "ts_type")
+    source.job(messages, forward, condense=lambda rows: copy_groups(rows, within_seconds)).run()
     return clean.read().select(*MESSAGE_ID, "station_id", "broker_ts")
 
 
+def _with_content(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("alone", F.when(F.col("payload").isNull(), F.struct(*MESSAGE_ID)))
+
+
 def _unless_forwarded(due: DataFrame, is_old: Column, forwarded: DataFrame) -> DataFrame:
     """Drop the old messages whose content had been forwarded by the time that they arrived."""
-    firsts = with_content(forwarded).groupBy(*_CONTENT).agg(F.min("broker_ts").alias("since"))
+    firsts = _with_content(forwarded).groupBy(*_CONTENT).agg(F.min("broker_ts").alias("since"))
     known = is_old & (F.col("since") <= F.col("broker_ts"))
     return join_on(due, firsts, _CONTENT, "left").where(~F.coalesce(known, F.lit(False)))

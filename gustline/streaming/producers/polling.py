@@ -1,6 +1,6 @@
 """Polling every station's weather, once or at a fixed rate."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,12 +121,16 @@ def poll_stations_once(
     work_dir: str | None = None,
     settings: Settings = DEFAULTS,
     at: datetime = REHEARSAL_START,
+    service: WeatherService | None = None,
 ) -> DataFrame:
-    """Run one polling cycle over all stations against the recorded responses.
+    """Run one polling cycle over all stations, by default against the recorded responses.
 
-    Returns what each station's call came to. Each answered call is published, whatever its status.
+    Each answered call is published to a topic in the work folder, whatever its status. Returns
+    what each station's call came to.
     """
     poller = rehearsal_poller(spark, data_dir, work_dir, settings)
+    if service:
+        poller = replace(poller, service=service)
     token = f"cycle-{seconds_of(at)}"
     poller.cycle(F.timestamp_seconds(F.lit(seconds_of(at))), token)
     return poller.polls(token).drop("polled_at")
