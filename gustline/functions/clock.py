@@ -16,8 +16,7 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
-_DATE_FORM = r"\A(?!0000)\d\d\d\d-\d\d-\d\d"
-_CLOCK_FORM = _DATE_FORM + r" \d\d:\d\d:\d\d\z"
+_CLOCK_FORM = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def seconds_of(time: datetime) -> int:
@@ -66,7 +65,8 @@ def parse_clock_text(text: Column) -> Column:
 
 def leading_day(text: Column) -> Column:
     """The date that a text starts with, if any. Stores keyed by time text are split by it."""
-    return F.when(text.rlike(_DATE_FORM), F.substring(text, 1, 10).try_cast("date"))
+    day = F.substring(text, 1, 10).try_cast("date")
+    return F.when(day.between("0001-01-01", "9999-12-31"), day)
 
 
 def utc_day(instant: Column) -> Column:

@@ -10,7 +10,8 @@ from gustline.schemas import PAYLOAD
 _BEFORE_WIND = len('{"wind_mph":')
 _AFTER_WIND = len(',"localtime":"yyyy-MM-dd HH:mm:ss"}')
 _TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
-_USUAL_FORM = r'\A\{("wind_mph":(0|[1-9][0-9]{0,8})\.[0-9]{1,9},)?"localtime":"[0-9 :-]{19}"\}\z'
+# The range from "#" to ":" holds all signs of a time, and none that JSON would escape.
+_USUAL_FORM = r'\A\{(?:"wind_mph":(?!0\d)\d++\.\d++,)?+"localtime":"[#-:]{10} [#-:]{8}"\}\z'
 
 
 def encode_payload(wind_mph: Column, local_time: Column) -> Column:
@@ -28,14 +29,18 @@ def decode_payload(payload: Column) -> Column:
     Nearly all payloads are exactly as ``encode_payload`` writes them. Those are cut apart by
     position, which is several times faster than starting a JSON parser for fifty bytes.
     """
-    text = payload.cast("string")
-    wind_length = F.octet_length(text) - (_BEFORE_WIND + _AFTER_WIND)
-    wind_text = F.when(wind_length > 0, F.substring(text, _BEFORE_WIND + 1, wind_length))
+
+    def cut(start: int, length: Column | int) -> Column:
+        return F.substring(payload, start, length).cast("string")
+
+    wind_length = F.octet_length(payload) - (_BEFORE_WIND + _AFTER_WIND)
+    wind_text = F.when(wind_length > 0, cut(_BEFORE_WIND + 1, wind_length))
     usual = F.struct(
         wind_text.try_cast("double").alias("wind_mph"),
-        F.substring(text, -_TIME_LENGTH - len('"}'), _TIME_LENGTH).alias("local_time"),
+        cut(-_TIME_LENGTH - len('"}'), _TIME_LENGTH).alias("local_time"),
     )
-    return F.when(text.rlike(_USUAL_FORM), usual).otherwise(parse_payload(payload))
+    is_usual = payload.cast("string").rlike(_USUAL_FORM)
+    return F.when(is_usual, usual).otherwise(parse_payload(payload))
 
 
 def parse_payload(payload: Column) -> Column:

@@ -1,78 +1,105 @@
 """Choosing events that lie at least a pause apart: the first, then the first after each pause.
 
 Every choice depends on the one before, yet a busy station's events must not go through one task.
-So time is cut into blocks, and the choice takes three passes:
+So time is cut into short cells, and cells that lie whole pauses apart form a lane. A pause ends in
+the lane in which it began. The next choice is therefore either in that lane's next cell, which
+continues a streak, or else the very first event of some later cell. That allows three passes:
 
-1. Each block works out when it would leave the station ready again, for every time at which the
-   station could be ready on entering it. Different beginnings soon fall into step, so few
-   outcomes remain.
-2. Per station, a walk over these outcomes alone finds how each block is really entered.
-3. Each block makes its own choices from there.
+1. Each lane works out where the streak would end that starts at each of its cells.
+2. Per station, a walk over one streak per cell finds the streaks that really happen.
+3. Each lane lists the events of those.
+
+No task's share depends on the number of rows. With times in microseconds, cells of 0.1 s and half
+an hour's pause, a day gives a lane at most 4.8 million times and a walk at most 864,000 streaks.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.numbers import floor_div
-from gustline.session import ship_with_tasks
+from gustline.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_PAUSES_PER_BLOCK = 12
-_ALWAYS = -(2**63)
-_STEPS = "array<struct<at: bigint, ready: bigint>>"
+_STREAKS = "array<struct<first: bigint, last: bigint>>"
 
 
-def spaced_events(events: DataFrame, pause: int) -> DataFrame:
+def spaced_events(events: DataFrame, pause: int, cell: int) -> DataFrame:
     """The chosen ones among events, each a ``station_id`` and an integer time ``at``."""
-    block = floor_div(F.col("at"), pause * _PAUSES_PER_BLOCK).alias("block")
-    blocks = events.groupBy("station_id", block).agg(
-        F.sort_array(F.collect_set("at")).alias("times")
+    if pause < cell or pause % cell:
+        raise ValueError(f"A pause of {pause} is not a whole number of cells of {cell}")
+    first, last = F.col("first"), F.col("last")
+
+    def lane(at: Column) -> Column:
+        return floor_div(F.pmod(at, F.lit(pause)), cell).alias("lane")
+
+    @F.pandas_udf("first array<bigint>, last array<bigint>")
+    def streaks_of(lanes: pd.Series) -> pd.DataFrame:
+        found = [_streak_ends(times, pause, cell) for times in lanes]
+        return pd.DataFrame(found, columns=["first", "last"])
+
+    @F.pandas_udf("array<bigint>")
+    def events_of(lanes: pd.Series, starts: pd.Series) -> pd.Series:
+        return pd.Series([_streak_events(*one, pause, cell) for one in zip(lanes, starts)])
+
+    by_lane = events.groupBy("station_id", lane(F.col("at")))
+    lanes = materialize(by_lane.agg(F.sort_array(F.collect_set("at")).alias("times")))
+    # Most lanes hold one event, which is a streak by itself and need not go through Python.
+    lone, only = F.size("times") == 1, F.col("times")[0]
+    streaks = (
+        lanes.where(~lone)
+        .select("station_id", streaks_of("times").alias("ends"))
+        .select("station_id", F.inline(F.arrays_zip("ends.first", "ends.last")))
+        .union(lanes.where(lone).select("station_id", only, only))
+    )
+    happening = materialize(
+        streaks.groupBy("station_id")
+        .agg(F.sort_array(F.collect_list(F.struct(first, last))).alias("streaks"))
+        .select("station_id", F.inline(_walk(F.col("streaks"), pause)))
+    )
+    return (
+        happening.where(first < last)
+        .groupBy("station_id", lane(first))
+        .agg(F.collect_list(first).alias("starts"))
+        .join(lanes, ["station_id", "lane"])
+        .select("station_id", F.explode(events_of("times", "starts")).alias("at"))
+        .union(happening.where(first == last).select("station_id", first))
     )
 
-    @F.pandas_udf("at array<bigint>, ready array<bigint>")
-    def outcomes_of(times: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([block_outcomes(one, pause) for one in times], columns=["at", "ready"])
 
-    outcomes = (
-        blocks.select("station_id", outcomes_of("times").alias("outcomes"))
-        .select("station_id", "outcomes.*")
-        .groupBy("station_id")
-        .agg(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("at", "ready")))).alias("steps"))
-    )
-    left_off = F.lag("ready", default=_ALWAYS).over(Window.partitionBy("station_id").orderBy("at"))
-    taken = outcomes.select("station_id", F.inline(_walk(F.col("steps"), F.lit(_ALWAYS))))
-    entries = taken.select("station_id", block, left_off.alias("ready"))
+def _successors(times: np.ndarray, pause: int, cell: int) -> np.ndarray:
+    """For each of a lane's sorted times, the index of the next in its streak, or else its own."""
+    ready = times + pause
+    found = np.searchsorted(times, ready)
+    beyond_cell = np.searchsorted(times, (ready // cell + 1) * cell)
+    return np.where(found < beyond_cell, found, np.arange(len(times)))
 
-    steps = F.transform("times", lambda at: F.struct(at.alias("at"), (at + pause).alias("ready")))
-    chosen = F.explode(_walk(steps, F.col("ready"))["at"]).alias("at")
-    return blocks.join(entries, ["station_id", "block"]).select("station_id", chosen)
 
+def _streak_ends(times: np.ndarray, pause: int, cell: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first time in each cell, and the last time of the streak that starts there."""
+    following = _successors(times, pause, cell)
+    starts = ends = np.unique(times // cell, return_index=True)[1]
+    while not np.array_equal(ends, further := following[ends]):
+        ends = further
+    return times[starts], times[ends]
 
-def block_outcomes(times: np.ndarray, pause: int) -> tuple[np.ndarray, np.ndarray]:
-    """How a block of sorted times ends, for every way of entering it.
 
-    Returns the arrays ``at`` and ``ready``: a station that is ready by ``at[i]``, and not by any
-    earlier one, leaves the block with a pause that lasts until ``ready[i]``.
-    """
-    following = np.searchsorted(times, times + pause)
-    # A pause that began before the block is over by the time that the first event's would be.
-    entries = np.arange(min(following[0] + 1, len(times)))
-    following = np.where(following < len(times), following, np.arange(len(times)))
-    exits = entries
-    while not np.array_equal(exits, further := following[exits]):
-        exits = further
-    last_of_kind = np.append(exits[1:] != exits[:-1], True)
-    return times[entries[last_of_kind]], times[exits[last_of_kind]] + pause
+def _streak_events(times: np.ndarray, starts: np.ndarray, pause: int, cell: int) -> np.ndarray:
+    """All times of the streaks that begin at ``starts``."""
+    following = _successors(times, pause, cell)
+    steps = [np.searchsorted(times, starts)]
+    while not np.array_equal(steps[-1], further := following[steps[-1]]):
+        steps.append(further)
+    return times[np.unique(steps)]
 
 
-def _walk(steps: Column, ready: Column) -> Column:
-    """The sorted steps that are taken: each whose ``at`` finds the station ready."""
+def _walk(streaks: Column, pause: int) -> Column:
+    """The sorted streaks that happen: each that begins a pause or more after the last one ended."""
 
-    def consider(taken: Column, step: Column) -> Column:
-        ready_now = F.coalesce(F.try_element_at(taken, F.lit(-1))["ready"], ready)
-        return F.when(step["at"] >= ready_now, F.concat(taken, F.array(step))).otherwise(taken)
+    def consider(taken: Column, streak: Column) -> Column:
+        too_soon = streak["first"] < F.try_element_at(taken, F.lit(-1))["last"] + pause
+        return F.when(too_soon, taken).otherwise(F.concat(taken, F.array(streak)))
 
-    return F.aggregate(steps, F.array().cast(_STEPS), consider)
+    return F.aggregate(streaks, F.array().cast(_STREAKS), consider)

@@ -11,9 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gustline.functions.clock import slot_number
 from gustline.operators.joins import join_on
 from gustline.session import materialize
 
+# This spreads a key over 8,640 blocks a day, which is also few enough for their ends to meet.
+_BLOCK_SECONDS = 10
+
 
 @dataclass(frozen=True)
 class BlockedOrder:
@@ -23,6 +27,11 @@ class BlockedOrder:
     order: Sequence[str]
     block: Column
 
+    @classmethod
+    def by_instant(cls, keys: Sequence[str], order: Sequence[str]) -> "BlockedOrder":
+        """An order whose first column is a timestamp, cut into blocks of a few seconds."""
+        return cls(keys, order, slot_number(F.col(order[0]), _BLOCK_SECONDS))
+
     def with_previous(self, frame: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the preceding row's ``value``, however far back it lies; null for the first row."""
         within = self._within_block()

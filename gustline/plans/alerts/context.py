@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import HOUR, MICROS, MINUTE, slot_number
+from gustline.functions.clock import HOUR, MICROS
 from gustline.operators.joins import skew_join
 from gustline.operators.polls import POLL_ORDER
 from gustline.operators.rows import union_all
@@ -12,7 +12,6 @@ from gustline.sources.tables import read_table
 
 CONTEXT_SECONDS = 2 * HOUR
 
-_BLOCK_SECONDS = 10 * MINUTE
 _FIELDS = {
     "gust_mph": "obs_current.gust_mph",
     "wind_dir": "obs_current.wind_dir",
@@ -34,12 +33,11 @@ def alert_weather_context(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = (
         read_table(spark, data_dir, "observations")
         .where(F.col("obs_current").isNotNull())
-        .select("station_id", F.col("polled_at").alias("at"), weather.alias("weather"))
+        .groupBy("station_id", F.col("polled_at").alias("at"))
+        .agg(F.max(weather).alias("weather"))
     )
     # An observation has no alert id, which puts it before the alerts of the same instant.
-    timeline = BlockedOrder(
-        ["station_id"], ["at", "alert_id"], slot_number(F.col("at"), _BLOCK_SECONDS)
-    )
+    timeline = BlockedOrder.by_instant(["station_id"], ["at", "alert_id"])
     events = union_all([alerts, observations])
     carried = timeline.with_running_max(events, F.col("weather"), "known")
     age = F.unix_micros("at") - F.unix_micros("known.polled_at")

@@ -12,7 +12,7 @@ from gustline.operators.sequences import with_global_rank
 from gustline.plans.network.neighbours import LEAST_NEIGHBOURS, with_neighbours_median
 from gustline.plans.quality.observations import broken_rules
 from gustline.plans.quality.polls import STALE_AFTER_SECONDS
-from gustline.plans.quality.sensors import spikes, stuck_runs
+from gustline.plans.quality.sensors import stuck_runs, with_spikes
 from gustline.session import materialize, work_folder
 from gustline.sources.folders import publish
 from gustline.sources.tables import read_table
@@ -77,7 +77,8 @@ def detect_faulty_stations(
 def station_symptoms(history: DataFrame, observations: DataFrame, stations: DataFrame) -> DataFrame:
     """A row of ``station_id``, ``symptom`` and ``value`` for whatever can be measured."""
     history = history.where(F.col("station_id").isNotNull())
-    readings = materialize(clean_readings(history))
+    marked = with_spikes(clean_readings(history))
+    readings = materialize(marked.select("station_id", "second", "wind_mph", "is_spike"))
     measured = (
         _sensor_symptoms(history, readings),
         _neighbour_symptoms(readings, stations),
@@ -94,8 +95,7 @@ def _share(count: Column, total: Column) -> Column:
 def _sensor_symptoms(history: DataFrame, readings: DataFrame) -> DataFrame:
     evidence = [
         history.select("station_id", (~is_plausible(F.col("wind_mph"))).alias("impossible")),
-        readings.select("station_id", F.lit(1).alias("reading")),
-        spikes(readings).select("station_id", F.lit(1).alias("spike")),
+        readings.select("station_id", "is_spike"),
         stuck_runs(readings).select("station_id", F.col("readings").alias("stuck")),
     ]
     return (
@@ -103,19 +103,27 @@ def _sensor_symptoms(history: DataFrame, readings: DataFrame) -> DataFrame:
         .groupBy("station_id")
         .agg(
             _share(F.count_if("impossible"), F.count("impossible")).alias("impossible_winds"),
-            _share(F.count("spike"), F.count("reading")).alias("spikes"),
-            _share(F.sum("stuck"), F.count("reading")).alias("stuck"),
+            _share(F.count_if("is_spike"), F.count("is_spike")).alias("spikes"),
+            _share(F.sum("stuck"), F.count("is_spike")).alias("stuck"),
         )
     )
 
 
 def _neighbour_symptoms(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """How a station's log-ratio to its neighbours scatters and trends. Exposure only shifts it."""
+    """How a station's log-ratio to its neighbours trends, and how it scatters around that trend.
+
+    Exposure only shifts the ratio. Spikes are a symptom of their own, and are left out here.
+    """
     hourly = materialize(
-        readings.groupBy("station_id", reading_hour()).agg(F.median("wind_mph").alias("own_mph"))
+        readings.where(~F.col("is_spike"))
+        .groupBy("station_id", reading_hour())
+        .agg(F.round(F.avg("wind_mph"), 1).alias("own_mph"))
     )
     around = neighbourhoods(placed_stations(stations), NEIGHBOUR_RADIUS_M)
     ratio = F.log1p("own_mph") - F.log1p("median_mph")
+    days = F.col("hour") / DAY
+    trend = F.regr_slope(ratio, days)
+    scatter = F.sqrt(F.greatest(F.var_pop(ratio) - trend * F.covar_pop(ratio, days), F.lit(0.0)))
     enough = F.count("*") >= _LEAST_COMPARED_HOURS
     return (
         with_neighbours_median(hourly, "own_mph", around)
@@ -123,8 +131,8 @@ def _neighbour_symptoms(readings: DataFrame, stations: DataFrame) -> DataFrame:
         .where(F.col("neighbours") >= LEAST_NEIGHBOURS)
         .groupBy("station_id")
         .agg(
-            F.when(enough, F.stddev_pop(ratio)).alias("disagreement"),
-            F.when(enough, F.abs(F.regr_slope(ratio, F.col("hour") / DAY))).alias("drift"),
+            F.when(enough, scatter).alias("disagreement"),
+            F.when(enough, F.abs(trend)).alias("drift"),
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import DAY, HOUR, MICROS, MINUTE, seconds_of, slot_number
+from gustline.functions.clock import DAY, HOUR, MICROS, seconds_of, slot_number
 from gustline.functions.numbers import clamp, floor_div
 from gustline.functions.wind import is_plausible
 from gustline.operators.joins import skew_join
@@ -27,7 +27,7 @@ from gustline.session import materialize, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.tables import read_table
 
-_BLOCK_MICROS = 10 * MINUTE * MICROS
+_BLOCK_MICROS = 10 * MICROS
 _RECENT_HOURS = 3
 
 

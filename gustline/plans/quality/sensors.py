@@ -21,15 +21,19 @@ def stuck_runs(readings: DataFrame) -> DataFrame:
     )
 
 
-def spikes(readings: DataFrame) -> DataFrame:
-    """The readings far above both of their flanks, with that ``excess_mph``."""
-    excess = F.col("wind_mph") - F.greatest("before_mph", "after_mph")
-    return (
-        with_flanks(readings)
-        .withColumns({"before_mph": F.col("before.wind_mph"), "after_mph": F.col("after.wind_mph")})
-        .dropna(subset=["before_mph", "after_mph"])
-        .where((excess > SPIKE_MPH) & (to_tenths(excess) > SPIKE_MPH))
-        .withColumn("excess_mph", to_tenths(excess))
+def with_spikes(readings: DataFrame) -> DataFrame:
+    """Add each reading's ``excess_mph`` over both of its flanks, and whether it ``is_spike``."""
+    before, after = F.col("before.wind_mph"), F.col("after.wind_mph")
+    flanked = before.isNotNull() & after.isNotNull()
+    excess = F.col("wind_mph") - F.greatest(before, after)
+    return with_flanks(readings).withColumns(
+        {
+            "before_mph": before,
+            "after_mph": after,
+            "excess_mph": to_tenths(excess),
+            # Rounding is slow, and the plain comparison spares nearly all readings from it.
+            "is_spike": flanked & (excess > SPIKE_MPH) & (to_tenths(excess) > SPIKE_MPH),
+        }
     )
 
 
@@ -46,7 +50,8 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wind_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find single readings far above those on both sides, the usual cause of false alerts."""
-    return spikes(clean_readings(read_table(spark, data_dir, "wind_history"))).select(
+    readings = with_spikes(clean_readings(read_table(spark, data_dir, "wind_history")))
+    return readings.where("is_spike").select(
         "station_id",
         wall_time(F.col("second")).alias("reading_time"),
         "wind_mph",

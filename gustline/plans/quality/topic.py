@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import DAY, HOUR, slot_number, utc_day
+from gustline.functions.clock import DAY, utc_day
 from gustline.functions.numbers import bitmap_bit, bitmap_word, floor_div
 from gustline.operators.joins import skew_join
 from gustline.operators.messages import ARRIVAL, wind_readings
@@ -63,7 +63,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "wind_messages")
     pair, position = ["consumer", "msg_partition"], F.col("last_offset")
 
-    in_order = BlockedOrder(pair, COMMIT_ORDER, slot_number(F.col("committed_at"), HOUR))
+    in_order = BlockedOrder.by_instant(pair, COMMIT_ORDER)
     committed = (
         in_order.with_previous(commits, position, "previous")
         .groupBy(*pair)

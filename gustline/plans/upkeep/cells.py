@@ -10,7 +10,7 @@ from gustline.functions.wind import alert_flag
 from gustline.operators.cells import CELL, FAMILY, as_text, utf8_text, visible_cells
 from gustline.operators.joins import skew_join
 from gustline.operators.rows import top_per_key, union_all
-from gustline.session import cached, work_folder
+from gustline.session import cached, materialize, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources import files
 from gustline.sources.external_store import FolderWriter, folder_contents, send_cells
@@ -103,16 +103,16 @@ def reconcile_history_cells(
 
     work = work_folder(spark, work_dir)
     with cached(_verdicts(winds, cells)) as keys:
-        unsettled = keys.where(F.col("verdict") != "agreeing")
-        only_cells = unsettled.where(F.col("verdict") == "cells_only")
-        repairs = union_all([skew_join(winds.distinct(), unsettled, HISTORY_KEY), only_cells])
-        publish(repairs, f"{work}/repairs")
+        unsettled, has_rivals = keys.where(F.col("verdict") != "agreeing"), F.col("winds") > 1
+        with_rivals = materialize(unsettled.where(has_rivals).drop("wind_mph"))
+        rivals = skew_join(winds, with_rivals, HISTORY_KEY).distinct()
+        publish(unsettled.where(~has_rivals).unionByName(rivals).drop("winds"), f"{work}/repairs")
         counts = (F.count_if(F.col("verdict") == name).alias(name) for name in _VERDICTS)
         return publish(keys.groupBy("station_id").agg(*counts), f"{work}/counts")
 
 
 def _verdicts(winds: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each key of either store with its ``verdict`` and its ``cell_value``, if it has one."""
+    """Each key's ``verdict``, its ``cell_value``, and the number and top of its history winds."""
     in_history, in_cells = F.bool_or("in_history"), F.count("cell_value") > 0
     verdict = (
         F.when(F.bool_or("in_both"), "agreeing")
@@ -133,5 +133,10 @@ def _verdicts(winds: DataFrame, cells: DataFrame) -> DataFrame:
             F.max("cell_value").alias("cell_value"),
         )
         .groupBy(*HISTORY_KEY)
-        .agg(verdict.alias("verdict"), F.max("cell_value").alias("cell_value"))
+        .agg(
+            verdict.alias("verdict"),
+            F.max("cell_value").alias("cell_value"),
+            F.max(F.when(F.col("in_history"), F.col("wind_mph"))).alias("wind_mph"),
+            F.count_if("in_history").alias("winds"),
+        )
     )

@@ -9,6 +9,18 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings that make the jobs faster and change no result.
+TUNING = {
+    # Unlike the older INT96 form, this one has the statistics that let scans skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a small cached micro-batch shrink to a few tasks, and so be written as a few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Caches here are read a few times and dropped; compressing them doubles the time to fill them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Joins hash instead of sorting when every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def build_session(
     name: str = "gustline", master: str | None = None, config: dict[str, str] | None = None
@@ -18,17 +30,20 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
-        # Unlike the older INT96 form, this one has the statistics that let scans skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # Lets a small cached micro-batch shrink to a few tasks, and so be written as a few files.
-        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Recording the Python call site of every expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    builder = SparkSession.builder.appName(name).config(map=defaults | (config or {}))
+    builder = SparkSession.builder.appName(name).config(map=defaults | TUNING | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune(spark: SparkSession) -> None:
+    """Apply ``TUNING`` to a session, except for the settings that its owner has chosen."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -68,6 +83,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def sized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, but computed at once, so that joins are planned with its true size."""
+    with cached(frame):
+        frame.count()
+        yield frame
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so that executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.operators.joins import join_on, skew_join
-from gustline.operators.rows import last_per_key, no_rows
+from gustline.operators.rows import no_rows
 from gustline.sources import files
 from gustline.sources.lookups import Extent, narrowed
 
@@ -131,7 +131,10 @@ class UpsertFolder:
     def _newest(self, changes: DataFrame, before: int | None) -> DataFrame:
         if before is not None:
             changes = changes.where(F.col("version") < before)
-        newest = last_per_key(changes, self._log.keys, ["version"])
+        # Column by column, this is a hash aggregation. Changes of one key and version are equal.
+        values = (name for name in changes.columns if name not in self._log.keys)
+        picks = (F.max_by(name, "version").alias(name) for name in values)
+        newest = changes.groupBy(*self._log.keys).agg(*picks).select(*changes.columns)
         return newest.where(~F.col("removed")).drop("version", "removed")
 
 

@@ -11,6 +11,7 @@ from gustline.operators.joins import join_on, skew_join
 from gustline.operators.messages import MESSAGE_ID
 from gustline.operators.rows import no_rows, union_all
 from gustline.schemas import TABLES
+from gustline.session import sized
 from gustline.settings import Settings
 from gustline.sources import files
 from gustline.sources.lookups import Extent, narrowed
@@ -71,15 +72,25 @@ class HistoryTable:
         extent = Extent.of(with_key_day(rows), "key_day", "local_time")
         return narrowed(self.read().where(extent.holds("key_day", "local_time")), rows, HISTORY_KEY)
 
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows whose key is not stored, which includes all without a time."""
+        keys = self.near(rows).select(*HISTORY_KEY).dropna(subset="local_time").distinct()
+        return skew_join(rows, keys, HISTORY_KEY, "left_anti")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. An insert goes by position, so they are put in the table's column order."""
         complete = _completed(rows).withColumn("localtime", F.col("local_time"))
         complete.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
 
     def append_new(self, flagged: DataFrame, run_id: str) -> None:
-        """Add the messages whose key was not stored before their batch."""
-        new = new_messages(flagged, self.near(flagged), run_id)
-        self.append(new.withColumn("run_id", F.lit(run_id)))
+        """Add the messages, of any number of batches, whose key was new in their batch."""
+        stored = self.near(flagged)
+        with sized(contested_keys(flagged, stored, run_id)) as owners:
+            claimed = skew_join(flagged, owners, HISTORY_KEY, "left")
+            admitted = claimed.where(F.coalesce("owner", "batch_id") == F.col("batch_id"))
+            written = stored.where(F.col("run_id") == run_id).select(*MESSAGE_ID)
+            new = join_on(admitted, written, MESSAGE_ID, "left_anti")
+            self.append(new.withColumn("run_id", F.lit(run_id)))
 
 
 def open_history(spark: SparkSession, data_dir: str, work: str, settings: Settings) -> HistoryTable:
@@ -95,16 +106,16 @@ def history_view(spark: SparkSession, data_dir: str) -> HistoryTable:
     return HistoryTable(spark, name)
 
 
-def new_messages(flagged: DataFrame, stored: DataFrame, run_id: str) -> DataFrame:
-    """The messages that a consumer's run has yet to store, for any number of batches at once.
+def contested_keys(flagged: DataFrame, stored: DataFrame, run_id: str) -> DataFrame:
+    """The few keys that more than one batch claims, each with the batch that is its ``owner``.
 
     A key belongs to the first batch that brings it, and all of that batch's rows with the key are
-    stored. A row without a time has no key, so nothing keeps it out.
+    stored. What other runs have stored comes before all batches. A row without a time has no key.
     """
     own = F.col("run_id") == run_id
     stored_in = F.when(own, F.col("batch_id")).otherwise(_BEFORE_ALL_BATCHES).alias("stored_in")
     claims = [flagged.select(*HISTORY_KEY, "batch_id"), stored.select(*HISTORY_KEY, stored_in)]
-    owners = (
+    return (
         union_all(claims)
         .where(F.col("local_time").isNotNull())
         .groupBy(*HISTORY_KEY)
@@ -113,16 +124,9 @@ def new_messages(flagged: DataFrame, stored: DataFrame, run_id: str) -> DataFram
             F.min("batch_id").alias("first"),
             F.max("batch_id").alias("last"),
         )
-        # Most keys come in one batch only, and need not be looked up again.
         .where((F.col("owner") != F.col("first")) | (F.col("owner") != F.col("last")))
         .select(*HISTORY_KEY, "owner")
     )
-    admitted = (
-        skew_join(flagged, owners, HISTORY_KEY, "left")
-        .where(F.col("owner").isNull() | (F.col("owner") == F.col("batch_id")))
-        .drop("owner")
-    )
-    return join_on(admitted, stored.where(own).select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
 
 
 def with_key_day(rows: DataFrame) -> DataFrame:

@@ -6,16 +6,10 @@ from pyspark.sql import functions as F
 from gustline.operators.cells import as_text, to_puts
 from gustline.operators.messages import ARRIVAL, MESSAGE_ID, flagged_messages
 from gustline.operators.rows import union_all
-from gustline.session import work_folder
+from gustline.session import materialize, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.cell_store import CellStore
-from gustline.sources.history import (
-    HISTORY_COLUMNS,
-    HISTORY_KEY,
-    HistoryTable,
-    history_view,
-    new_messages,
-)
+from gustline.sources.history import HISTORY_COLUMNS, HISTORY_KEY, HistoryTable, history_view
 from gustline.sources.outbox import Outbox
 from gustline.stages.decoding import flagged_readings
 from gustline.streaming.consumers.history import history_consumer
@@ -37,9 +31,8 @@ def unstored_messages(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The messages whose key the history lacks, as if the whole topic were one batch."""
-    messages = flagged_readings(spark, data_dir, settings).withColumn("batch_id", F.lit(0))
-    new = new_messages(messages, history_view(spark, data_dir).read(), run_id="inspection")
-    return new.select(*MESSAGE_ID, *HISTORY_COLUMNS)
+    messages = materialize(flagged_readings(spark, data_dir, settings))
+    return history_view(spark, data_dir).missing(messages).select(*MESSAGE_ID, *HISTORY_COLUMNS)
 
 
 def appended_history(

@@ -16,6 +16,7 @@ from gustline.streaming.jobs import MicroBatch
 from gustline.streaming.subscription import subscribe
 
 _PAUSES = "station_id bigint, ready bigint, muted bigint"
+_CELL_MICROS = MICROS // 10
 
 
 def pause_periods(high: DataFrame, pauses: DataFrame, pause_seconds: int) -> DataFrame:
@@ -29,7 +30,8 @@ def pause_periods(high: DataFrame, pauses: DataFrame, pause_seconds: int) -> Dat
     at, period = F.col("at"), floor_div(F.col("at"), pause).alias("period")
     timed = high.withColumn("at", F.unix_micros("broker_ts"))
     eligible = skew_join(timed, pauses, ["station_id"], "left").where(at >= F.coalesce("ready", at))
-    chosen = spaced_events(eligible, pause).select("station_id", period, at.alias("alert_at"))
+    spaced = spaced_events(eligible, pause, _CELL_MICROS)
+    chosen = spaced.select("station_id", period, at.alias("alert_at"))
 
     periods = (
         skew_join(timed.select("*", period), chosen, ["station_id", "period"], "left")

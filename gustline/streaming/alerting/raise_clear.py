@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import MINUTE, slot_number, wall_time
+from gustline.functions.clock import wall_time
 from gustline.operators.joins import skew_join
 from gustline.operators.messages import ARRIVAL, timed_readings
 from gustline.operators.sequences import BlockedOrder
@@ -14,11 +14,10 @@ from gustline.streaming.jobs import MicroBatch
 from gustline.streaming.subscription import subscribe
 
 _NOTICE = "notice_no bigint, notice string, reading_time timestamp_ntz, wind_mph double"
-_BLOCK_SECONDS = 10 * MINUTE
 
 
 def _in_arrival_order() -> BlockedOrder:
-    return BlockedOrder(["station_id"], ARRIVAL, slot_number(F.col("broker_ts"), _BLOCK_SECONDS))
+    return BlockedOrder.by_instant(["station_id"], ARRIVAL)
 
 
 def turning_points(decisive: DataFrame, sent: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def stream_alert_raise_clear(
     wind = F.col("wind_mph")
     readings = timed_readings(source.messages()).withColumn("windy", wind > settings.threshold_mph)
     decisive = readings.where(F.col("windy") | (wind < clear_below_mph))
-    source.job(decisive, notify, skip_handled=True).run()
+    source.job(decisive, notify, condense=source.without_repeats, skip_handled=True).run()
     return outbox.read().select(
         "station_id", "notice_no", "notice", "broker_ts", "reading_time", "wind_mph"
     )

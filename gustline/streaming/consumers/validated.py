@@ -8,8 +8,8 @@ from gustline.functions.payloads import decode_payload
 from gustline.functions.wind import alert_flag, is_plausible
 from gustline.operators.joins import skew_join
 from gustline.operators.messages import ARRIVAL, MESSAGE_ID
-from gustline.operators.rows import first_per_key, union_all, with_computed
-from gustline.session import cached, work_folder
+from gustline.operators.rows import union_all, with_computed
+from gustline.session import sized, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.history import HISTORY_KEY, open_history
 from gustline.sources.topics import MessageFolder
@@ -32,26 +32,34 @@ def with_faults(messages: DataFrame) -> DataFrame:
     return judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
-def with_outcomes(valid: DataFrame, stored: DataFrame) -> DataFrame:
-    """Tell of each valid message whether its key is held by itself, another message or neither.
-
-    The ``outcome`` is ``stored``, ``duplicate`` or ``known`` respectively. It is the same before
-    and after the message has been stored, so a replay comes to the same verdicts.
-    """
+def key_holders(valid: DataFrame, stored: DataFrame) -> DataFrame:
+    """The few keys of valid messages that have a rival, each with the message that holds it."""
     claim = [*HISTORY_KEY, *MESSAGE_ID]
     # A stored row has no time of arrival, which puts it before all new messages.
     claims = union_all([valid.select(*claim, "broker_ts"), stored.select(*claim)])
-    holders = first_per_key(claims, HISTORY_KEY, ARRIVAL).select(
-        *HISTORY_KEY,
-        F.struct(*MESSAGE_ID).alias("holder"),
-        F.col("broker_ts").isNull().alias("in_table"),
+    contested = (F.count("*") > 1) & (F.count("broker_ts") > 0)
+    return (
+        claims.groupBy(*HISTORY_KEY)
+        .agg(F.min(F.struct(*ARRIVAL)).alias("holder"), contested.alias("contested"))
+        .where("contested")
+        .drop("contested")
     )
+
+
+def with_outcomes(valid: DataFrame, holders: DataFrame) -> DataFrame:
+    """Tell of each valid message whether its key is held by itself, another message or neither.
+
+    The ``outcome`` is ``stored``, ``duplicate`` or ``known`` respectively. It is the same before
+    and after the message is ``in_table``, so a replay comes to the same verdicts.
+    """
+    holder = F.coalesce("holder", F.struct(*ARRIVAL))
     outcome = (
-        F.when(F.col("holder.msg_offset").isNull(), "known")
-        .when(F.col("holder") == F.struct(*MESSAGE_ID), "stored")
+        F.when(holder["msg_offset"].isNull(), "known")
+        .when(holder.dropFields("broker_ts") == F.struct(*MESSAGE_ID), "stored")
         .otherwise("duplicate")
     )
-    return skew_join(valid, holders, HISTORY_KEY).withColumn("outcome", outcome).drop("holder")
+    verdict = {"outcome": outcome, "in_table": holder["broker_ts"].isNull()}
+    return skew_join(valid, holders, HISTORY_KEY, "left").withColumns(verdict).drop("holder")
 
 
 def consume_validated_history(
@@ -70,7 +78,8 @@ def consume_validated_history(
         bad = batch.rows.where(F.col("reason").isNotNull())
         valid = batch.rows.where(F.col("reason").isNull()).drop("reason", "payload")
         quarantine.insert_missing(bad)
-        with cached(with_outcomes(valid, history.near(valid))) as judged:
+        with sized(key_holders(valid, history.near(valid))) as holders:
+            judged = with_outcomes(valid, holders)
             outcomes.insert_missing(union_all([judged, bad.withColumnRenamed("reason", "outcome")]))
             new = judged.where((F.col("outcome") == "stored") & ~F.col("in_table"))
             flag = alert_flag(F.col("wind_mph"), settings.threshold_mph)

@@ -95,14 +95,15 @@ def stream_match_polls(
     unmatched = unmatched_polls(spark, work, settings)
 
     def match(batch: MicroBatch) -> None:
-        events.insert_missing(batch.rows)
-        touched = events.matching(batch.rows.select(*_STAMP).distinct(), _STAMP)
-        with cached(matched_polls(touched, within_seconds)) as results:
+        new = events.missing(batch.rows)
+        earlier = events.matching(batch.rows.select(*_STAMP).distinct(), _STAMP)
+        with cached(matched_polls(new.unionByName(earlier), within_seconds)) as results:
             polls.upsert(results, batch.number)
             overdue_at = F.timestamp_micros(F.col("at") + within_seconds * MICROS)
             waiting = results.where(F.col("matches") == 0)
             waiting = waiting.select("poll_id", *_STAMP, overdue_at.alias("overdue_at"))
             unmatched.replace(unmatched.matching(results, batch.number), waiting, batch.number)
+        events.append(new)
 
     responses = stream_table(spark, data_dir, "poll_responses", settings.batch_limit)
     both = stamped_events(responses, source.messages(), settings.zone, within_seconds)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.session import cached
+from gustline.session import cached, tune
 from gustline.settings import Settings
 from gustline.streaming.ledger import Ledger
 
@@ -83,6 +83,8 @@ class StreamJob:
         return writer.trigger(processingTime=f"{interval} seconds").start()
 
     def _on_trigger(self, rows: DataFrame, number: int) -> None:
+        # A stream has its own copy of the session, so this leaves the caller's as it is.
+        tune(rows.sparkSession)
         run_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if self.output_mode != "append":
             self.handle(MicroBatch(rows, run_id, number))

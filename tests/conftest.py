@@ -1,7 +1,7 @@
 """The session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -28,6 +28,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def nothing_left_running(spark: SparkSession) -> Iterator[None]:
+    """A stream would fill the executors' memory if each micro-batch left something cached."""
+    yield
+    assert not spark.streams.active
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 @pytest.fixture(scope="session")
 def recorded() -> str:
     """The recorded tables of about 150 stations."""
@@ -53,9 +61,22 @@ def work(tmp_path: Path) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+def configured(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """A function that changes Spark's settings until the test ends."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcast(configured: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
     """Plan as on a large cluster, where nothing fits a broadcast and hot keys are salted."""
     monkeypatch.setattr("gustline.operators.joins.HOT_ROWS", 20)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})

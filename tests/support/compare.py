@@ -1,13 +1,13 @@
 """Comparing results as bags of rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gustline.schemas import TABLES
 from gustline.statements import statement
@@ -29,6 +29,15 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], toleran
     assert len(actual) == len(expected), (actual[len(expected) :][:3], expected[len(actual) :][:3])
 
 
+def assert_maps(
+    spark: SparkSession, function: Callable[[Column], Column], kind: str, cases: Mapping
+) -> None:
+    """Assert that a column function turns each key, of Spark type ``kind``, into its value."""
+    inputs = spark.createDataFrame(zip(cases), f"value {kind}")
+    outputs = [output for (output,) in inputs.select(function(inputs.value)).collect()]
+    assert dict(zip(cases, outputs)) == cases
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -40,6 +49,11 @@ def query(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def stated_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
+    """Some columns of what the SQL statement of that name gives."""
+    return rows_of(query(data_dir, statement(name)), *columns)
+
+
 def assert_as_stated(result: DataFrame, name: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows of the SQL statement of that name."""
     actual, expected = result.toArrow(), query(data_dir, statement(name))
