@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from gustline.catalog import JOBS
 from gustline.config import Config, load_config
-from gustline.session import build_session
+from gustline.session import build_session, scratch_tables
 from gustline.settings import DEFAULTS
 
 # The settings that have an option, which takes precedence over the configuration file.
@@ -98,8 +98,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[options["job"]]
     offered = options | {"settings": settings, "notifier": config.notifier}
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
-    result = job(build_session(f"gustline {options['job']}", config=config.spark), **taken)
-    if "output" in options:
-        result.write.parquet(options["output"])
-    else:
-        result.show(truncate=False)
+    with scratch_tables():
+        result = job(build_session(f"gustline {options['job']}", config=config.spark), **taken)
+        if "output" in options:
+            result.write.parquet(options["output"])
+        else:
+            result.show(truncate=False)

@@ -60,11 +60,10 @@ def cube_of(one: Column, side: float) -> Column:
     return F.struct(*(F.floor(one[axis] / side).alias(axis) for axis in AXES))
 
 
-def cubes_near(one: Column, side: float) -> Column:
-    """The eight cubes that hold every point within half a side of this one."""
-    choices = []
-    for axis in AXES:
-        first = F.floor(one[axis] / side - 0.5)
-        choices.append((first.alias(axis), (first + 1).alias(axis)))
-    xs, ys, zs = choices
-    return F.array(*(F.struct(x, y, z) for x in xs for y in ys for z in zs))
+def cubes_within(one: Column, side: float, reach: float) -> Column:
+    """The cubes, eight at most, that hold every point within a ``reach`` of up to half a side."""
+    xs, ys, zs = (
+        [F.floor((one[axis] + offset) / side).alias(axis) for offset in (-reach, reach)]
+        for axis in AXES
+    )
+    return F.array_distinct(F.array(*(F.struct(x, y, z) for x in xs for y in ys for z in zs)))

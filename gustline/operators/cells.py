@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.numbers import double_text
+from gustline.functions.numbers import double_text, plain_decimal
+from gustline.operators.messages import ARRIVAL
 from gustline.operators.rows import last_per_key
 
 FAMILY = "cf"
 CELL = ("station_id", "row_key", "cell_family", "qualifier")
+# A put without a message has no arrival, so it precedes all that have one.
+PUT_ORDER = (*ARRIVAL, "put_seq")
 
 
 def value_bytes(value: Column, kind: str) -> Column:
@@ -17,6 +20,12 @@ def value_bytes(value: Column, kind: str) -> Column:
     return (double_text(value) if kind == "double" else value.cast("string")).cast("binary")
 
 
+def cell_number(value: Column) -> Column:
+    """A cell's value if it is a plain decimal or ``NaN``; otherwise null."""
+    text = value.cast("string")
+    return F.when(text == "NaN", float("nan")).otherwise(plain_decimal(text))
+
+
 def to_puts(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One put per row and measure, keyed by ``local_time``. A null key or value puts nothing."""
     kinds = dict(rows.dtypes)
@@ -32,11 +41,18 @@ def to_puts(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ())
     return puts.where(F.col("cell_value").isNotNull())
 
 
-def visible_cells(puts: DataFrame, order: Sequence[str] = ("put_seq",)) -> DataFrame:
+def visible_cells(puts: DataFrame, order: Sequence[str] = PUT_ORDER) -> DataFrame:
     """Each cell with the value of its last put."""
     return last_per_key(puts.select(*CELL, "cell_value", *order), CELL, order).drop(*order)
 
 
+def wind_cells(puts: DataFrame) -> DataFrame:
+    """The visible wind of each ``station_id`` and ``local_time``, as ``cell_value``."""
+    winds = puts.where((F.col("cell_family") == FAMILY) & (F.col("qualifier") == "wind_mph"))
+    local_time = F.col("row_key").cast("string").alias("local_time")
+    return visible_cells(winds).select("station_id", local_time, "cell_value")
+
+
 def as_text(cells: DataFrame) -> DataFrame:
     """Cells with their keys and values readable."""
     return cells.withColumns({name: utf8_text(F.col(name)) for name in ("row_key", "cell_value")})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions import geo
 from gustline.operators.joins import skew_join
-from gustline.operators.proximity import CROWD, grid_side
+from gustline.operators.proximity import CROWD, grid_side, probed_cubes
 from gustline.operators.rows import top_per_key, union_all
 from gustline.session import materialize
 
@@ -59,12 +59,11 @@ def _trial_radii(positions: DataFrame, radius_m: float, crowd: int) -> list[floa
 
 
 def _closest(positions: DataFrame, candidates: DataFrame, radius_m: float, count: int) -> DataFrame:
-    side = grid_side(radius_m)
-    probes = positions.withColumn("cube", F.explode(geo.cubes_near(F.col("point"), side)))
+    probes = positions.withColumn("cube", probed_cubes(radius_m))
     targets = candidates.select(
         F.col("station_id").alias("neighbour_id"),
         F.col("point").alias("other"),
-        geo.cube_of(F.col("point"), side).alias("cube"),
+        geo.cube_of(F.col("point"), grid_side(radius_m)).alias("cube"),
     )
     metres = geo.distance(F.col("point"), F.col("other"))
     in_reach = (

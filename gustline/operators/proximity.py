@@ -35,6 +35,13 @@ def grid_side(radius_m: float) -> float:
     return 2.001 * geo.chord_of(radius_m)
 
 
+def probed_cubes(radius_m: float) -> Column:
+    """A row for each cube of that grid which the radius around a ``point`` can reach into."""
+    side = grid_side(radius_m)
+    # A little more than the radius, for rounding, and a little less than half a side.
+    return F.explode(geo.cubes_within(F.col("point"), side, 0.4999 * side))
+
+
 @dataclass(frozen=True)
 class Neighbourhoods:
     """Every station's surroundings, the station itself included, with each neighbour in them once.
@@ -63,11 +70,24 @@ class Neighbourhoods:
         from_singles = self.singles.join(offered, "other_id").drop("other_id")
         return from_singles.unionByName(skew_join(self.crowds, summed, ["crowd"]).drop("crowd"))
 
-    def pairs(self) -> DataFrame:
-        """``station_id`` and each ``other_id`` near it, for results that have a row per pair."""
-        others = self.members.withColumnRenamed("station_id", "other_id")
-        listed = self.singles.unionByName(skew_join(self.crowds, others, ["crowd"]).drop("crowd"))
-        return listed.where(F.col("station_id") != F.col("other_id"))
+    def shared(self) -> tuple[DataFrame, "Neighbourhoods"]:
+        """Let one station stand for all that have the same surroundings, as those of a crowd do.
+
+        Returns each ``station_id`` with its ``stand_in``, and the surroundings of the stand-ins.
+        """
+        entries = F.sort_array(F.collect_list(F.struct("other_id", "crowd")))
+        described = materialize(
+            union_all([self.singles, self.crowds])
+            .groupBy("station_id")
+            .agg(F.sha2(F.to_json(entries), 256).alias("digest"))
+        )
+        lowest = described.groupBy("digest").agg(F.min("station_id").alias("stand_in"))
+        chosen = lowest.select(F.col("stand_in").alias("station_id"))
+        singles, crowds = (
+            table.join(chosen, "station_id", "left_semi") for table in (self.singles, self.crowds)
+        )
+        stand_ins = skew_join(described, lowest, ["digest"]).drop("digest")
+        return stand_ins, Neighbourhoods(singles, crowds, self.members)
 
     def links(self, nodes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Edges ``one`` - ``other`` that connect what all pairs of neighbours would connect.
@@ -103,7 +123,7 @@ def neighbourhoods(
     side = grid_side(radius_m)
     placed = placed.select("station_id", "point", *among)
     targets = placed.withColumn("cube", geo.cube_of(point, side))
-    probes = placed.withColumn("cube", F.explode(geo.cubes_near(point, side)))
+    probes = placed.withColumn("cube", probed_cubes(radius_m))
     nobody = no_rows(placed.sparkSession, _STATION_CROWD)
     singles, crowds, members = [], [nobody], [nobody]
 

@@ -8,6 +8,8 @@ from gustline.plans.alerts.audits import audit_past_alerts, missed_high_wind, th
 from gustline.plans.alerts.context import alert_weather_context
 from gustline.plans.alerts.delivery import alert_delivery_report, deliver_pending_alerts
 from gustline.plans.alerts.digest import recipient_daily_digest
+from gustline.plans.alerts.pressure import pressure_falls
+from gustline.plans.alerts.skill import alert_skill
 from gustline.plans.climate.daily import wind_daily_rollup, windiest_stations
 from gustline.plans.climate.series import (
     high_wind_episodes,
@@ -24,7 +26,7 @@ from gustline.plans.ingest.archive import (
     observations_to_cells,
 )
 from gustline.plans.ingest.documents import load_saved_responses, parse_observations
-from gustline.plans.ingest.republish import republish_history
+from gustline.plans.ingest.republish import republish_history, republish_lost_polls
 from gustline.plans.ingest.requests import build_request_urls
 from gustline.plans.ingest.stamps import stamp_station_time
 from gustline.plans.models.exposure import station_exposure_factors
@@ -51,10 +53,12 @@ from gustline.plans.upkeep.cells import (
 )
 from gustline.plans.upkeep.history import compact_history, reflag_history, rekey_history_utc
 from gustline.plans.upkeep.preview import preview_newest_readings
+from gustline.plans.upkeep.repairs import repair_history_times, restore_history_from_cells
 from gustline.plans.upkeep.retention import downsample_old_history
 
 __all__ = [
     "alert_delivery_report",
+    "alert_skill",
     "alert_weather_context",
     "approx_delay_percentiles",
     "approx_stored_key_filter",
@@ -87,14 +91,18 @@ __all__ = [
     "parse_observations",
     "poll_health_hourly",
     "predict_high_wind_onset",
+    "pressure_falls",
     "preview_newest_readings",
     "recipient_daily_digest",
     "reconcile_history_cells",
     "reflag_history",
     "rekey_history_utc",
+    "repair_history_times",
     "republish_history",
+    "republish_lost_polls",
     "resample_wind",
     "response_schema_drift",
+    "restore_history_from_cells",
     "rolling_wind",
     "stamp_station_time",
     "station_completeness",

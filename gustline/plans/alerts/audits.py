@@ -15,6 +15,7 @@ from gustline.operators.rows import drop_repeats
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.history import HISTORY_KEY
 from gustline.sources.tables import read_table
+from gustline.sources.topics import read_messages
 
 STALE_AFTER_SECONDS = 10 * MINUTE
 
@@ -23,7 +24,7 @@ def missed_high_wind(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List high wind that raises no alert because only a batch's newest reading is tested."""
-    messages = flagged_messages(read_table(spark, data_dir, "wind_messages"), settings)
+    messages = flagged_messages(read_messages(spark, data_dir, settings), settings)
     high_wind = F.when(is_high(F.col("wind_mph"), settings.threshold_mph), F.col("wind_mph"))
     reading = F.struct(
         F.col("wind_mph").alias("newest_mph"), F.col("local_time").alias("newest_time")

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from gustline.operators.bloom import BloomFilter
 from gustline.operators.messages import decode
 from gustline.session import work_folder
+from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import publish
 from gustline.sources.history import HISTORY_KEY
 from gustline.sources.tables import read_table
+from gustline.sources.topics import read_messages
 
 
 def approx_stored_key_filter(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Tell of each key on the topic whether the history may hold it, from a saved Bloom filter.
 
@@ -23,5 +25,5 @@ def approx_stored_key_filter(
     built = BloomFilter.build(stored, key_hash)
     saved = BloomFilter(publish(built.table, f"{work_folder(spark, work_dir)}/key_filter"))
 
-    incoming = decode(read_table(spark, data_dir, "wind_messages")).dropna(subset="local_time")
+    incoming = decode(read_messages(spark, data_dir, settings)).dropna(subset="local_time")
     return saved.probe(incoming.select(*HISTORY_KEY).distinct(), key_hash, "maybe_stored")

@@ -11,6 +11,7 @@ from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import publish
 from gustline.sources.tables import read_table
+from gustline.sources.topics import read_messages
 
 # A KLL sketch of this size misplaces a quantile by about 0.15% of the rows at most.
 _KLL_SIZE = 2048
@@ -50,7 +51,7 @@ def approx_delay_percentiles(
 ) -> DataFrame:
     """Estimate per hour how long readings take from the producer to the broker."""
     percents = (50, 95, 99)
-    messages = decode(read_table(spark, data_dir, "wind_messages"))
+    messages = decode(read_messages(spark, data_dir, settings))
     once = messages.select(*ARRIVAL, "local_time").distinct()
     estimates = F.percentile_approx(
         F.col("delay").cast("double"), [percent / 100 for percent in percents], _ACCURACY

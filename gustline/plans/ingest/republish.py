@@ -1,14 +1,22 @@
-"""Publishing the stored history again."""
+"""Publishing readings again: the whole history, or the polls that were lost on the way."""
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.session import work_folder
+from gustline.functions.clock import MICROS, MINUTE
+from gustline.operators.joins import skew_join
+from gustline.operators.messages import decode
+from gustline.operators.polls import POLL_ORDER, stamped_readings
+from gustline.operators.rows import drop_repeats
+from gustline.session import materialize, work_folder
 from gustline.settings import DEFAULTS, Settings
+from gustline.sources.folders import publish
+from gustline.sources.history import HISTORY_KEY
+from gustline.sources.lookups import narrowed
 from gustline.sources.tables import read_table
-from gustline.sources.topics import output_topic
+from gustline.sources.topics import output_topic, read_messages
 
 
 def republish_history(
@@ -23,3 +31,30 @@ def republish_history(
     readings = read_table(spark, data_dir, "wind_history").select(*reading).distinct()
     topic.publish(readings.withColumn("sent_at", F.current_timestamp()), reading, uuid.uuid4().hex)
     return topic.read().select("station_id", F.col("payload").cast("string"))
+
+
+def republish_lost_polls(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    grace_seconds: int = 10 * MINUTE,
+) -> DataFrame:
+    """Publish the answered polls again whose station and time never appeared on the topic.
+
+    A poll from before the oldest retained message cannot be judged, and one within the grace of the
+    newest may still be on its way. Returns the polls that were published.
+    """
+    work = work_folder(spark, work_dir)
+    messages = read_messages(spark, data_dir, settings)
+    arrived = F.unix_micros("broker_ts")
+    oldest, newest = messages.agg(F.min(arrived), F.max(arrived) - grace_seconds * MICROS).first()
+    responses = read_table(spark, data_dir, "poll_responses")
+    judged = responses.where(F.unix_micros("polled_at").between(oldest, newest))
+
+    polls = materialize(drop_repeats(stamped_readings(judged, settings.zone)))
+    keys = narrowed(decode(messages), polls, HISTORY_KEY).select(*HISTORY_KEY).distinct()
+    lost = publish(skew_join(polls, keys, HISTORY_KEY, "left_anti"), f"{work}/lost_polls")
+    resent = lost.withColumn("sent_at", F.current_timestamp())
+    output_topic(spark, work, settings).publish(resent, POLL_ORDER, uuid.uuid4().hex)
+    return lost

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import HOUR, wall_time
 from gustline.functions.numbers import to_tenths
+from gustline.operators.correlation import lagged_correlations
+from gustline.operators.joins import skew_join
 from gustline.operators.proximity import (
     NEIGHBOUR_RADIUS_M,
     Neighbourhoods,
@@ -24,21 +26,29 @@ LEAST_CORRELATION = 0.7
 def with_neighbours_median(hourly: DataFrame, value: str, around: Neighbourhoods) -> DataFrame:
     """Add how many ``neighbours`` have a ``value`` that hour, and their lower ``median_mph``.
 
-    A station receives a histogram of each crowd rather than a row per member, and takes itself out.
+    A crowd comes as a histogram rather than as a row per member. Equal surroundings are ranked only
+    once, with all their stations in them; taking one out moves the median by one place at most.
     """
+    stand_ins, distinct = around.shared()
     offers = hourly.withColumns({"other": F.col(value), "count": F.lit(1)})
     station_hour = Window.partitionBy(*STATION_HOUR)
-    itself = (F.col(value) <= F.col("other")).cast("int")
-    return (
-        around.gather(offers, ["hour", "other"], ["count"])
-        .join(hourly, list(STATION_HOUR))
+
+    def middle(places_up: int) -> Column:
+        reached = 2 * (F.col("rank") - places_up) >= F.col("neighbours")
+        return F.min(F.when(reached, F.col("other")))
+
+    middles = (
+        distinct.gather(offers, ["hour", "other"], ["count"])
         .withColumn("neighbours", F.sum("count").over(station_hour) - 1)
-        .withColumn("rank", F.sum("count").over(station_hour.orderBy("other")) - itself)
-        .where(2 * F.col("rank") >= F.col("neighbours"))
-        .groupBy(*STATION_HOUR, value, "neighbours")
-        .agg(F.min("other").alias("median_mph"))
+        .withColumn("rank", F.sum("count").over(station_hour.orderBy("other")))
         .where(F.col("neighbours") > 0)
+        .groupBy(*STATION_HOUR, "neighbours")
+        .agg(middle(0).alias("lower"), middle(1).alias("upper"))
+        .withColumnRenamed("station_id", "stand_in")
     )
+    median = F.when(F.col(value) > F.col("lower"), F.col("lower")).otherwise(F.col("upper"))
+    compared = skew_join(hourly.join(stand_ins, "station_id"), middles, ["stand_in", "hour"])
+    return compared.select(*hourly.columns, "neighbours", median.alias("median_mph"))
 
 
 def neighbour_check(
@@ -65,35 +75,13 @@ def neighbour_check(
 def upwind_stations(
     spark: SparkSession, data_dir: str, radius_m: float = NEIGHBOUR_RADIUS_M
 ) -> DataFrame:
-    """Find the neighbours whose hourly peak foretells a station's peak an hour later.
-
-    Any pair of neighbours can be in the result, so each has to be correlated. Stations with too
-    few hours, or with only one wind, are left out before they are paired.
-    """
-    peaks = materialize(hourly_peaks(read_table(spark, data_dir, "wind_history")))
-
-    def varies(name: str) -> Column:
-        return F.min(name) < F.max(name)
-
-    enough = F.count("*") >= LEAST_MATCHED_HOURS
-    usable = peaks.groupBy("station_id").agg((enough & varies("peak_mph")).alias("usable"))
-    placed = placed_stations(read_table(spark, data_dir, "stations"))
-    candidates = materialize(placed.join(usable.where("usable"), "station_id"))
-    pairs = neighbourhoods(candidates, radius_m).pairs().withColumnRenamed("other_id", "leader_id")
-    leading = peaks.select(
-        F.col("station_id").alias("leader_id"),
-        (F.col("hour") + HOUR).alias("hour"),
-        F.col("peak_mph").alias("leader_mph"),
-    )
-    # Unlike ``corr``, this does not fail on a constant series.
-    correlation = F.try_divide(
-        F.covar_pop("leader_mph", "peak_mph"), F.stddev_pop("leader_mph") * F.stddev_pop("peak_mph")
-    )
-    comparable = enough & varies("peak_mph") & varies("leader_mph")
-    return (
-        pairs.join(leading, "leader_id")
-        .join(peaks, list(STATION_HOUR))
-        .groupBy("station_id", "leader_id")
-        .agg(F.count("*").alias("hours"), F.when(comparable, correlation).alias("correlation"))
-        .where(F.col("correlation") > LEAST_CORRELATION)
+    """Find the neighbours whose hourly peak foretells a station's peak an hour later."""
+    peaks = hourly_peaks(read_table(spark, data_dir, "wind_history"))
+    return lagged_correlations(
+        peaks.withColumnRenamed("peak_mph", "value"),
+        placed_stations(read_table(spark, data_dir, "stations")),
+        radius_m=radius_m,
+        lag=HOUR,
+        least_hours=LEAST_MATCHED_HOURS,
+        above=LEAST_CORRELATION,
     )

@@ -12,11 +12,14 @@ from gustline.session import materialize
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.commits import COMMIT_ORDER
 from gustline.sources.tables import read_table
+from gustline.sources.topics import read_messages
 
 _WORDS_PER_BLOCK = 2**16
 
 
-def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check every partition for holes in its offsets and for messages delivered twice.
 
     Offsets are packed into 64-bit words before the shuffle. A hole is then a run of zeros inside a
@@ -27,7 +30,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     digits, base = F.bin("bits"), F.col("word") * 64
     inner_holes = F.regexp_extract_all(digits, F.lit("(0+)1"))
     words = (
-        read_table(spark, data_dir, "wind_messages")
+        read_messages(spark, data_dir, settings)
         .groupBy("msg_partition", bitmap_word(offset).alias("word"))
         .agg(F.bit_or(bitmap_bit(offset)).alias("bits"), F.count("*").alias("rows"))
         .withColumns(
@@ -57,10 +60,10 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how far each consumer is behind in each partition, and how often it has rewound."""
     commits = read_table(spark, data_dir, "offset_commits")
-    messages = read_table(spark, data_dir, "wind_messages")
+    messages = read_messages(spark, data_dir, settings)
     pair, position = ["consumer", "msg_partition"], F.col("last_offset")
 
     in_order = BlockedOrder.by_instant(pair, COMMIT_ORDER)
@@ -100,7 +103,7 @@ def station_completeness(
 
     Polls are expected only while the topic was receiving anything that day.
     """
-    messages = read_table(spark, data_dir, "wind_messages")
+    messages = read_messages(spark, data_dir, settings)
     period, arrived = F.col("poll_seconds"), F.col("broker_ts")
     stations = read_table(spark, data_dir, "stations").select(
         "station_id", F.when(period >= 1, period).otherwise(settings.poll_seconds).alias("period")

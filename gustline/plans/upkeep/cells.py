@@ -5,14 +5,25 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.numbers import plain_decimal, unless_nan
+from gustline.functions.numbers import unless_nan
 from gustline.functions.wind import alert_flag
-from gustline.operators.cells import CELL, FAMILY, as_text, utf8_text, visible_cells
+from gustline.operators.cells import (
+    CELL,
+    FAMILY,
+    PUT_ORDER,
+    as_text,
+    cell_number,
+    utf8_text,
+    visible_cells,
+    wind_cells,
+)
 from gustline.operators.joins import skew_join
+from gustline.operators.messages import ARRIVAL
 from gustline.operators.rows import top_per_key, union_all
 from gustline.session import cached, materialize, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources import files
+from gustline.sources.cell_store import read_puts
 from gustline.sources.external_store import FolderWriter, folder_contents, send_cells
 from gustline.sources.folders import publish
 from gustline.sources.history import HISTORY_KEY
@@ -22,22 +33,16 @@ _MEASURES = ("wind_mph", "gust_mph", "humidity")
 _VERDICTS = ("agreeing", "differing", "history_only", "cells_only")
 
 
-def cell_number(value: Column) -> Column:
-    """A cell's value if it is a plain decimal or ``NaN``; otherwise null."""
-    text = value.cast("string")
-    return F.when(text == "NaN", float("nan")).otherwise(plain_decimal(text))
-
-
 def compact_cells(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, versions: int = 2
 ) -> DataFrame:
     """Rewrite the keyed store, sorted by cell, with only the newest versions of each cell."""
     if versions < 1:
         raise ValueError("Compaction must keep at least the visible version of each cell")
-    puts = read_table(spark, data_dir, "wind_cells")
-    kept = top_per_key(puts, CELL, [F.desc("put_seq")], versions, "version_no")
+    puts = read_puts(spark, data_dir)
+    kept = top_per_key(puts, CELL, [F.desc(name) for name in PUT_ORDER], versions, "version_no")
     path = f"{work_folder(spark, work_dir)}/cells"
-    return as_text(publish(kept.orderBy(*CELL, "version_no"), path))
+    return as_text(publish(kept.orderBy(*CELL, "version_no"), path)).drop(*ARRIVAL)
 
 
 def cells_to_readings(
@@ -48,11 +53,11 @@ def cells_to_readings(
     A visible value that is not a plain decimal is null; an older version never stands in for it.
     """
     numbers = (
-        F.max_by("number", F.when(F.col("qualifier") == name, F.col("put_seq"))).alias(name)
+        F.max_by("number", F.when(F.col("qualifier") == name, F.struct(*PUT_ORDER))).alias(name)
         for name in _MEASURES
     )
     return (
-        read_table(spark, data_dir, "wind_cells")
+        read_puts(spark, data_dir)
         .where(F.col("cell_family") == FAMILY)
         .withColumn("number", cell_number(F.col("cell_value")))
         .groupBy("station_id", "row_key")
@@ -76,7 +81,7 @@ def export_cells_to_store(
     """
     store = f"{work_folder(spark, work_dir)}/store"
     connect = partial(FolderWriter, files.full_address(spark, store))
-    send_cells(visible_cells(read_table(spark, data_dir, "wind_cells")), connect)
+    send_cells(visible_cells(read_puts(spark, data_dir)), connect)
     return folder_contents(spark, store).select(
         utf8_text(F.col("store_key")).alias("store_key"),
         "cell_family",
@@ -95,11 +100,7 @@ def reconcile_history_cells(
     """
     winds = read_table(spark, data_dir, "wind_history").select(*HISTORY_KEY, "wind_mph")
     winds = winds.where(F.col("local_time").isNotNull() & F.col("wind_mph").isNotNull())
-    puts = read_table(spark, data_dir, "wind_cells")
-    wind_puts = puts.where((F.col("cell_family") == FAMILY) & (F.col("qualifier") == "wind_mph"))
-    cells = visible_cells(wind_puts).select(
-        "station_id", F.col("row_key").cast("string").alias("local_time"), "cell_value"
-    )
+    cells = wind_cells(read_puts(spark, data_dir))
 
     work = work_folder(spark, work_dir)
     with cached(_verdicts(winds, cells)) as keys:

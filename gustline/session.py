@@ -4,11 +4,14 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.sources import files
+
 # Settings that make the jobs faster and change no result.
 TUNING = {
     # Unlike the older INT96 form, this one has the statistics that let scans skip row groups.
@@ -21,6 +24,8 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+_scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
+
 
 def build_session(
     name: str = "gustline", master: str | None = None, config: dict[str, str] | None = None
@@ -68,9 +73,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     whereas a checkpoint keeps the estimate of its plan, which explodes in a loop of joins.
     """
     spark = frame.sparkSession
-    path = work_folder(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    written = files.write_new(frame, f"{shared_folder(spark)}/gustline")
+    if scope := _scratch.get():
+        scope.callback(written.discard)
+    return spark.read.schema(frame.schema).parquet(written.path)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """At the end of the block, remove the tables that ``materialize`` has written within it."""
+    with ExitStack() as scope:
+        scope.callback(_scratch.reset, _scratch.set(scope))
+        yield
 
 
 @contextmanager

@@ -5,13 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators.cells import visible_cells
-from gustline.operators.messages import ARRIVAL
 from gustline.schemas import TABLES
 from gustline.sources import files
+from gustline.sources.tables import table_path
 
 _SCHEMA = f"{TABLES['wind_cells']}, broker_ts timestamp, msg_partition int, msg_offset bigint"
-# A put without a message has no arrival, so it precedes all that have one.
-_PUT_ORDER = (*ARRIVAL, "put_seq")
 
 
 @dataclass(frozen=True)
@@ -35,4 +33,9 @@ class CellStore:
 
     def visible(self) -> DataFrame:
         """Each cell with the value of its last put."""
-        return visible_cells(files.read_folder(self.spark, self.path, _SCHEMA), _PUT_ORDER)
+        return visible_cells(files.read_folder(self.spark, self.path, _SCHEMA))
+
+
+def read_puts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's ``wind_cells``, with the arrival of the puts that a consumer has added."""
+    return spark.read.schema(_SCHEMA).parquet(table_path(data_dir, "wind_cells"))

@@ -60,17 +60,29 @@ def stream_files(spark: SparkSession, path: str, schema: str, limit: int | None)
 
 
 class WrittenFolder:
-    """A folder that ``write_once`` has just created. No other folder can be discarded."""
+    """A folder that this module has just created. No other folder can be discarded."""
 
     def __init__(self, system: JavaObject, location: JavaObject) -> None:
         self._system = system
         self._location = location
 
+    @property
+    def path(self) -> str:
+        """Where the folder lies."""
+        return self._location.toString()
+
     def discard(self) -> None:
         """Remove the folder."""
         self._system.delete(self._location, True)
 
 
+def write_new(rows: DataFrame, parent: str, partition_by: Sequence[str] = ()) -> WrittenFolder:
+    """Write Parquet to a new folder, with a name of its own, inside ``parent``."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return WrittenFolder(*_locate(rows.sparkSession, path))
+
+
 def write_once(
     rows: DataFrame,
     path: str,
@@ -86,8 +98,7 @@ def write_once(
     system, location = _locate(spark, path)
     if system.exists(location):
         return None
-    staging = f"{location.getParent().toString()}/_staging/{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(staging)
+    staging = write_new(rows, f"{location.getParent().toString()}/_staging", partition_by).path
     if check:
         check(spark.read.schema(rows.schema).parquet(staging))
     if not system.rename(_locate(spark, staging)[1], location):

@@ -1,6 +1,7 @@
 """The system's input tables. Each is ``NAME.parquet``, a file or a folder, in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gustline.schemas import TABLES
 from gustline.sources.files import stream_files
@@ -12,8 +13,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table under its fixed schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """A whole table under its fixed schema, without the columns by which it may be split."""
+    schema = StructType.fromDDL(TABLES[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
 def stream_table(

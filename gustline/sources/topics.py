@@ -17,7 +17,7 @@ from gustline.schemas import TABLES
 from gustline.settings import Settings
 from gustline.sources import files
 from gustline.sources.folders import DatedFolder, conformed
-from gustline.sources.tables import table_path
+from gustline.sources.tables import read_table, table_path
 
 _SCHEMA = TABLES["wind_messages"]
 _KAFKA_SCHEME = "kafka://"
@@ -212,6 +212,14 @@ def input_topic(spark: SparkSession, data_dir: str, settings: Settings) -> Topic
     return FolderTopic(spark, table_path(data_dir, "wind_messages"))
 
 
+def read_messages(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """All that the input topic retains. Unlike a new topic, a missing table is an error."""
+    if settings.topic:
+        return input_topic(spark, data_dir, settings).read()
+    return read_table(spark, data_dir, "wind_messages")
+
+
 def output_topic(spark: SparkSession, work: str, settings: Settings) -> Topic:
     """The topic that the settings name, or else one in the job's work folder."""
-    return open_topic(spark, settings.topic or f"{work}/topic", settings.topic_options)
+    address = settings.topic or table_path(work, "wind_messages")
+    return open_topic(spark, address, settings.topic_options)

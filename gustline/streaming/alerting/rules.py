@@ -1,18 +1,25 @@
 """Alerts for many recipients, each by their own stations, thresholds and periods."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gustline.functions.clock import MINUTE, slot_number
 from gustline.operators.joins import skew_join
 from gustline.operators.messages import ARRIVAL, wind_readings
-from gustline.operators.rows import first_per_key
-from gustline.session import work_folder
+from gustline.operators.rows import drop_repeats, first_per_key
+from gustline.session import materialize, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import DatedFolder
 from gustline.sources.history import with_key_day
 from gustline.sources.tables import read_table
 from gustline.streaming.subscription import subscribe
 
+# A station with more rules than this has them narrowed down before any reading is tested.
+FEW_RULES = 16
+
+_STATION_MINUTE = ("station_id", "minute")
 _KEY = ("recipient", "station_id", "local_time")
 _OUTBOX = """recipient string, station_id bigint, local_time string, wind_mph double,
     broker_ts timestamp, rule_id bigint, key_day date"""
@@ -20,22 +27,70 @@ _OUTBOX = """recipient string, station_id bigint, local_time string, wind_mph do
 
 def routed_alerts(readings: DataFrame, rules: DataFrame, default_mph: float) -> DataFrame:
     """One alert per recipient, station and local time, from the first reading that matches."""
-    distinct_rules = rules.groupBy(
-        "station_id",
-        F.lower(F.trim("recipient")).alias("recipient"),
-        F.coalesce("threshold_mph", F.lit(default_mph)).alias("threshold_mph"),
-        "valid_from",
-        "valid_to",
-    ).agg(F.min("rule_id").alias("rule_id"))
-    arrived = F.col("broker_ts")
-    matches = skew_join(readings, distinct_rules, ["station_id"]).where(
-        (arrived >= F.col("valid_from"))
-        & (F.col("valid_to").isNull() | (arrived < F.col("valid_to")))
-        & (F.col("wind_mph") > F.col("threshold_mph"))
+    rules = rules.withColumns(
+        {
+            "recipient": F.lower(F.trim("recipient")),
+            "threshold_mph": F.coalesce("threshold_mph", F.lit(default_mph)),
+        }
     )
+    popular = rules.groupBy("station_id").count().where(F.col("count") > FEW_RULES).drop("count")
+    if popular.isEmpty():
+        matches = _matches(readings, rules, ["station_id"])
+    else:
+        popular = materialize(popular)
+        other_rules = skew_join(rules, popular, ["station_id"], "left_anti")
+        ordinary = _matches(readings, other_rules, ["station_id"])
+        watched = skew_join(readings, popular, ["station_id"], "left_semi")
+        minute = slot_number(F.col("broker_ts"), MINUTE)
+        watched = materialize(drop_repeats(watched).withColumn("minute", minute))
+        narrowed = _matches(watched, _rules_by_minute(rules, watched), _STATION_MINUTE)
+        matches = ordinary.unionByName(narrowed)
     return first_per_key(matches, _KEY, [*ARRIVAL, "rule_id"])
 
 
+def _in_force(first: Column, last: Column) -> Column:
+    """Whether a rule is valid at some instant from ``first`` to ``last``."""
+    valid_to = F.col("valid_to")
+    return (F.col("valid_from") <= last) & (valid_to.isNull() | (first < valid_to))
+
+
+def _matches(readings: DataFrame, rules: DataFrame, keys: Sequence[str]) -> DataFrame:
+    arrived = F.col("broker_ts")
+    return (
+        skew_join(readings, rules, keys)
+        .where(_in_force(arrived, arrived) & (F.col("wind_mph") > F.col("threshold_mph")))
+        .select(*_KEY, "wind_mph", *ARRIVAL, "rule_id")
+    )
+
+
+def _rules_by_minute(rules: DataFrame, readings: DataFrame) -> DataFrame:
+    """For each minute with readings, only the rules that can be the lowest to match one of them.
+
+    Nearly all rules that are valid in a minute are so throughout. Of those, a recipient needs only
+    the ones whose id is lower than that of every more sensitive one.
+    """
+    first, last = F.col("first"), F.col("last")
+    minutes = readings.groupBy(*_STATION_MINUTE).agg(
+        F.min("broker_ts").alias("first"),
+        F.max("broker_ts").alias("last"),
+        F.max("wind_mph").alias("peak_mph"),
+    )
+    # Each minute turns into many rows, so these few are spread over all tasks.
+    spread = minutes.repartition(rules.sparkSession.sparkContext.defaultParallelism, "minute")
+    alike = [*_STATION_MINUTE, "recipient", "valid_from", "valid_to"]
+    lowest_so_far = F.min("rule_id").over(Window.partitionBy(*alike).orderBy("threshold_mph"))
+    return materialize(
+        skew_join(spread, rules, ["station_id"])
+        .where(_in_force(first, last) & (F.col("peak_mph") > F.col("threshold_mph")))
+        .withColumn("valid_from", F.greatest("valid_from", first))
+        .withColumn("valid_to", F.when(F.col("valid_to") <= last, F.col("valid_to")))
+        .groupBy(*alike, "threshold_mph")
+        .agg(F.min("rule_id").alias("rule_id"))
+        .withColumn("needed", F.col("rule_id") == lowest_so_far)
+        .where("needed")
+    )
+
+
 def route_alerts_by_rule(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

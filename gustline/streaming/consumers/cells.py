@@ -6,11 +6,10 @@ from gustline.operators.cells import as_text, to_puts, visible_cells
 from gustline.operators.messages import ARRIVAL
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.cell_store import CellStore
+from gustline.sources.cell_store import CellStore, read_puts
 from gustline.sources.external_store import Connect, send_cells
 from gustline.sources.notifiers import Notifier
 from gustline.sources.outbox import Outbox
-from gustline.sources.tables import read_table
 from gustline.streaming.alerting.newest import alerting_consumer
 from gustline.streaming.jobs import MicroBatch, StreamJob
 from gustline.streaming.subscription import Subscription, subscribe
@@ -46,7 +45,7 @@ def consume_to_cells(
     work = work_folder(spark, work_dir)
     cells = CellStore(spark, settings.cell_table or f"{work}/cells")
     if not settings.cell_table:
-        cells.seed(read_table(spark, data_dir, "wind_cells"))
+        cells.seed(read_puts(spark, data_dir))
     source = subscribe(spark, data_dir, work, settings)
     cells_consumer(source, cells, Outbox(spark, work, notifier), mirror).run()
     return as_text(cells.visible())

@@ -71,11 +71,12 @@ def stream_drop_resends(
 
     def forward(batch: MicroBatch) -> None:
         remembered = memory.read(before=batch.number)
-        both = union_all([batch.rows.withColumn("new", period), remembered.withColumn("old", period)])
-        earliest, latest_before, latest = both.agg(F.min("new"), F.max("old"), F.max(period)).first()
+        both = union_all([batch.rows, remembered.withColumn("old", period)])
+        new = F.when(F.col("old").isNull(), period)
+        earliest, previous, latest = both.agg(F.min(new), F.max("old"), F.max(period)).first()
         due = originals(batch.rows, remembered, within_seconds)
-        if latest_before is not None and earliest < latest_before - 1:
-            due = _unless_forwarded(due, period < latest_before - 1, clean.read())
+        if previous is not None and earliest < previous - 1:
+            due = _unless_forwarded(due, period < previous - 1, clean.read())
         clean.append(due, batch.token)
         memory.publish(both.where(period > latest - _PERIODS_REMEMBERED), batch.number)
 

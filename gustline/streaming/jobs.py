@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.session import cached, tune
+from gustline.session import cached, scratch_tables, tune
 from gustline.settings import Settings
 from gustline.streaming.ledger import Ledger
 
@@ -89,7 +89,7 @@ class StreamJob:
         if self.output_mode != "append":
             self.handle(MicroBatch(rows, run_id, number))
             return
-        with ExitStack() as caches:
+        with scratch_tables(), ExitStack() as caches:
             rows = caches.enter_context(cached(self.condense(rows) if self.condense else rows))
             if self.ledger and not self.ledger.is_new():
                 rows = caches.enter_context(cached(self.ledger.unseen(rows, number)))

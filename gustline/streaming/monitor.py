@@ -12,7 +12,7 @@ from gustline.sources.cell_store import CellStore
 from gustline.sources.history import HistoryTable
 from gustline.sources.notifiers import Notifier
 from gustline.sources.outbox import Outbox
-from gustline.sources.tables import stream_table
+from gustline.sources.tables import stream_table, table_path
 from gustline.sources.topics import output_topic
 from gustline.streaming.consumers.cells import cells_consumer
 from gustline.streaming.consumers.history import history_consumer
@@ -31,13 +31,14 @@ def monitor_end_to_end(
     """Run the system from weather responses to alerts, history and cells.
 
     Each of the three jobs keeps its own progress. A topic or store that the settings do not name
-    starts empty in the work folder. Returns, per station, what the stores hold.
+    starts empty in the work folder, which the batch jobs can then take as their data folder.
+    Returns, per station, what the stores hold.
     """
     work = work_folder(spark, work_dir)
     topic = output_topic(spark, work, settings)
     outbox = Outbox(spark, work, notifier)
-    history = HistoryTable.open(spark, f"{work}/history", settings.history_table)
-    cells = CellStore(spark, settings.cell_table or f"{work}/cells")
+    history = HistoryTable.open(spark, table_path(work, "wind_history"), settings.history_table)
+    cells = CellStore(spark, settings.cell_table or table_path(work, "wind_cells"))
 
     responses = stream_table(spark, data_dir, "poll_responses", settings.batch_limit)
     producing = producer(responses, topic, f"{work}/producer", settings)

@@ -12,7 +12,7 @@ from gustline.schemas import TABLES
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources import files
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_table, table_path
 from gustline.sources.topics import Topic, open_topic, output_topic
 from gustline.sources.weather_service import (
     LiveService,
@@ -31,8 +31,8 @@ _RESPONSES = f"{TABLES['poll_responses']}, error_text string"
 class Poller:
     """Asks the service for the weather of every listed station and publishes the winds.
 
-    A call cannot be repeated with the same result, so a cycle's answers are first saved in
-    ``folder``. A cycle that runs again after a failure publishes from there.
+    A call cannot be repeated with the same result, so a cycle's answers are first saved as the
+    ``poll_responses`` of ``folder``. A cycle that runs again after a failure publishes from there.
     """
 
     data_dir: str
@@ -49,7 +49,7 @@ class Poller:
         answers = self.service.answer(requests, self.settings.headers, at).withColumns(
             {"polled_at": at, "poll_id": F.xxhash64("station_id", at)}
         )
-        files.write_once(answers, f"{self.folder}/responses/{token}")
+        files.write_once(answers, self._saved(token))
         readings = self.polls(token).where("answered").withColumnRenamed("polled_at", "sent_at")
         preview(readings.select("station_id", "wind_mph", "local_time"), self.settings)
         self.topic.publish(readings, ["station_id"], token)
@@ -69,12 +69,11 @@ class Poller:
         times = ticks.select(F.unix_micros(now).alias("micros"))
         return StreamJob(times, poll, self.folder, self.settings, self.settings.poll_seconds)
 
-    def responses(self, token: str = "") -> DataFrame:
+    def responses(self, token: str | None = None) -> DataFrame:
         """The saved answers of one cycle, or of all, as rows of ``poll_responses``."""
-        path = f"{self.folder}/responses/{token}"
-        return files.read_folder(self.topic.spark, path, _RESPONSES, recursiveFileLookup="true")
+        return files.read_folder(self.topic.spark, self._saved(token), _RESPONSES)
 
-    def polls(self, token: str = "") -> DataFrame:
+    def polls(self, token: str | None = None) -> DataFrame:
         """What each call of one cycle, or of all, came to."""
         answered = F.col("body").isNotNull()
         stamp = clock_text(F.col("polled_at"), self.settings.zone)
@@ -87,6 +86,10 @@ class Poller:
             F.when(answered, stamp).alias("local_time"),
         )
 
+    def _saved(self, token: str | None) -> str:
+        table = table_path(self.folder, "poll_responses")
+        return f"{table}/cycle={token}" if token else table
+
 
 def poll_live_service(
     spark: SparkSession,
@@ -112,7 +115,8 @@ def rehearsal_poller(
     """A poller that needs no network: it is answered from recordings and publishes to a folder."""
     work = work_folder(spark, work_dir)
     service = RecordedService(read_table(spark, data_dir, "poll_responses"))
-    return Poller(data_dir, service, open_topic(spark, f"{work}/topic"), work, settings)
+    topic = open_topic(spark, table_path(work, "wind_messages"))
+    return Poller(data_dir, service, topic, work, settings)
 
 
 def poll_stations_once(
@@ -131,7 +135,7 @@ def poll_stations_once(
     poller = rehearsal_poller(spark, data_dir, work_dir, settings)
     if service:
         poller = replace(poller, service=service)
-    token = f"cycle-{seconds_of(at)}"
+    token = f"at-{seconds_of(at)}"
     poller.cycle(F.timestamp_seconds(F.lit(seconds_of(at))), token)
     return poller.polls(token).drop("polled_at")
 

@@ -27,7 +27,8 @@ def test_instants_of_a_whole_year(spark, zone):
     for second in YEAR:
         time = datetime.fromtimestamp(second, UTC).replace(tzinfo=ZoneInfo(zone))
         earlier, later = (time.replace(fold=fold).timestamp() for fold in (0, 1))
-        expected.append((time.strftime(FORM), *((earlier, later) if earlier <= later else [None] * 2)))
+        instants = (earlier, later) if earlier <= later else (None, None)
+        expected.append((time.strftime(FORM), *instants))
     texts = spark.createDataFrame([row[:1] for row in expected], "local_time string")
     assert rows_of(with_instants(texts, zone), "local_time", "earlier", "later") == expected
 

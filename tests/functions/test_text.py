@@ -1,4 +1,4 @@
-"""Payloads, documents, numbers and addresses as text. All corrupt input is made up for the tests."""
+"""Payloads, documents, numbers and addresses as text. Corrupt input is made up for the tests."""
 
 import math
 from urllib.parse import unquote_plus
@@ -34,10 +34,10 @@ def test_decoding(spark):
     assert_maps(spark, lambda text: decode_payload(text.cast("binary")), "string", cases)
 
 
-@in_few_large_examples
-@given(st.lists(st.tuples(st.text("0123456789.-e ", max_size=5), st.text('07 :-"\\é')), min_size=40))
-def test_the_short_cut_agrees_with_the_parser(spark, parts):
-    texts = [f'{{"wind_mph":1{wind},"localtime":"{time:0<19.19}"}}' for wind, time in parts]
+def test_the_short_cut_agrees_with_the_parser_whichever_sign_is_changed(spark):
+    usual = f'{{"wind_mph":18.15,"localtime":"{TIME}"}}'
+    signs = ["", *'0.-e,: "\\\né']
+    texts = [usual[:at] + sign + usual[at + 1 :] for at in range(len(usual) + 1) for sign in signs]
     payloads = spark.createDataFrame([(text.encode(),) for text in texts], "payload binary")
     agree = decode_payload(F.col("payload")).eqNullSafe(parse_payload(F.col("payload")))
     assert payloads.where(~agree).collect() == []

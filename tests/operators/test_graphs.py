@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.operators.components import connected_components
+from gustline.operators.correlation import lagged_correlations
 from gustline.operators.nearest import nearest_neighbours
 from gustline.operators.proximity import neighbourhoods, placed_stations
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 
 RADIUS_M = 5000.0
 
@@ -47,7 +48,9 @@ def metres(positions) -> np.ndarray:
 def test_neighbourhoods_hold_each_pair_once_without_listing_crowds(placed, metres):
     around = neighbourhoods(placed, RADIUS_M, crowd=8)
     expected = list(map(tuple, np.argwhere(metres <= RADIUS_M)))
-    assert rows_of(around.pairs()) == expected
+    names = placed.withColumns({"other": F.col("station_id"), "times": F.lit(1)})
+    pairs = around.gather(names, ["other"], ["times"]).where("station_id != other")
+    assert rows_of(pairs) == [(*pair, 1) for pair in expected]
     assert around.singles.count() + around.crowds.count() < len(expected) / 2
 
 
@@ -61,6 +64,27 @@ def test_nearest_neighbours_in_a_crowd(placed, metres):
     assert rows_of(nearest_neighbours(placed, 3, RADIUS_M, crowd=30)) == expected
 
 
+def test_correlations_are_complete_across_tiles(spark, placed, metres):
+    draw = np.random.default_rng(1)
+    values = (np.sin(np.arange(30) / 3) + draw.normal(0, 0.4, (len(metres), 30))).round(1)
+    values[:5], values[:5, 0] = 0.1, 150.0
+    values[draw.random(values.shape) < 0.15] = np.nan
+    expected = []
+    for station, leader in np.argwhere(metres <= RADIUS_M):
+        both = np.stack([values[station, 1:], values[leader, :-1]])
+        both = both[:, ~np.isnan(both).any(axis=0)]
+        if both.shape[1] >= 20 and np.ptp(both, axis=1).all() and np.corrcoef(both)[0, 1] > 0.7:
+            expected.append((station, leader, both.shape[1], np.corrcoef(both)[0, 1]))
+
+    rows = [(*at, values.item(*at)) for at in np.argwhere(~np.isnan(values)).tolist()]
+    hourly = spark.createDataFrame(rows, "station_id bigint, hour bigint, value double")
+    found = lagged_correlations(
+        hourly, placed, radius_m=RADIUS_M, lag=1, least_hours=20, above=0.7, part_size=16
+    )
+    assert len(expected) > 1000
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     nodes = random.Random(0).sample(range(-(2**40), 2**40), 1302)
     chain, star, pair = nodes[:1000], nodes[1000:1300], nodes[1300:]

@@ -70,4 +70,5 @@ def test_exact_percentile(frame, series, percent):
         (key, int(np.sort(values)[-(-len(values) * percent // 100) - 1]))
         for key, _, values in per_key(series)
     ]
-    assert_same_rows(rows_of(exact_percentile(frame, ["station_id"], "value", percent, "p")), expected)
+    found = exact_percentile(frame, ["station_id"], "value", percent, "percentile")
+    assert_same_rows(rows_of(found), expected)

@@ -34,7 +34,8 @@ def test_wind_percentiles(spark, tables):
             for day in (time.date(), None):
                 winds[countries.get(station), day].append(wind)
     for country, day, count, *estimates in rows_of(plans.approx_wind_percentiles(spark, tables)):
-        assert_quantiles(winds.pop((country, day)), count, dict(zip((0.5, 0.9, 0.99), estimates)), 0.01)
+        by_share = dict(zip((0.5, 0.9, 0.99), estimates))
+        assert_quantiles(winds.pop((country, day)), count, by_share, 0.01)
     assert not winds
 
 

@@ -37,7 +37,8 @@ def test_weibull_fit(spark, awkward):
     for station, winds in readings.groupby("station_id")["wind_mph"]:
         if len(winds) >= 30 and winds.nunique() >= 5:
             shape, scale = weibull_by_bisection(winds.to_numpy())
-            expected.append((station, len(winds), shape, scale, scale * math.log(100) ** (1 / shape)))
+            p99 = scale * math.log(100) ** (1 / shape)
+            expected.append((station, len(winds), shape, scale, p99))
     assert len(expected) > 40
     assert_same_rows(rows_of(plans.weibull_wind_fit(spark, awkward)), expected, 1e-8)
 
@@ -129,8 +130,8 @@ def test_gust_estimates_beat_a_fixed_factor(spark, recorded):
     estimates = plans.impute_missing_gusts(spark, recorded).toPandas().dropna()
     learned = known_gusts(recorded, CUT).query("learned")
     baseline = estimates["wind_mph"] * learned["gust"].sum() / learned["wind"].sum()
-    errors = [(guess - estimates["gust_mph"]).abs().mean() for guess in (estimates["estimated_mph"], baseline)]
-    assert errors[0] <= 0.8 * errors[1]
+    gust = estimates["gust_mph"]
+    assert (estimates["estimated_mph"] - gust).abs().mean() <= 0.8 * (baseline - gust).abs().mean()
 
 
 def test_unknown_gusts_are_filled_and_marked(spark, awkward, work):

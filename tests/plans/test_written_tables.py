@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from gustline import plans
+from gustline.schemas import TABLES
 from gustline.settings import Settings
 from gustline.sources.history import HistoryTable
+from gustline.sources.topics import open_topic
 from tests.support.compare import assert_as_stated, query, rows_of
 from tests.support.faults import Stopped, run_despite_stops, stopping_after
-from tests.support.tables import DataFolder, reading
+from tests.support.tables import DataFolder, at, message, payload, reading, response
 
 
 def count(data_dir: str, rows: str) -> int:
@@ -44,9 +46,28 @@ def test_reflagging_keeps_every_row_and_is_done_after_one_run(spark, awkward, wo
     assert flags[0] + flags[1] == count(awkward, "wind_history")
 
 
-def test_a_second_backfill_inserts_nothing(spark, awkward, work):
-    inserted = plans.backfill_history(spark, awkward, work).count()
-    assert inserted > 0 and plans.backfill_history(spark, awkward, work).isEmpty()
+def test_repairing_times_keeps_every_row_and_is_done_after_one_run(spark, awkward, work):
+    assert not plans.repair_history_times(spark, awkward, work).isEmpty()
+    assert plans.repair_history_times(spark, awkward, work).isEmpty()
+    assert newest(spark, work, "history").count() == count(awkward, "wind_history")
+
+
+def test_a_republished_poll_is_no_longer_lost(spark, data, work):
+    data.add("poll_responses", [response(1, 4, at(60), 9.0)])
+    topic = open_topic(spark, f"{work}/topic")
+    others = [message(offset, at(3600 * offset), b"") for offset in (0, 1)]
+    topic.append(spark.createDataFrame(others, TABLES["wind_messages"]), "earlier")
+    for expected in ([(1,)], []):
+        lost = plans.republish_lost_polls(spark, data.path, work, Settings(topic=topic.path))
+        assert rows_of(lost, "poll_id") == expected
+    resent = topic.read().where("station_id = 4")
+    assert rows_of(resent, "payload") == [(payload(9.0, "2024-01-01 10:01:00"),)]
+
+
+@pytest.mark.parametrize("job", [plans.backfill_history, plans.restore_history_from_cells])
+def test_filling_holes_again_inserts_nothing(spark, awkward, work, job):
+    inserted = job(spark, awkward, work).count()
+    assert inserted > 0 and job(spark, awkward, work).isEmpty()
     history = HistoryTable.open(spark, f"{work}/history").read()
     assert history.count() == count(awkward, "wind_history") + inserted
 
@@ -78,7 +99,8 @@ def test_validation_puts_each_document_in_one_table(spark, awkward, work):
     plans.validate_observations(spark, awkward, work)
     clean, bad = (rows_of(newest(spark, work, name), "poll_id") for name in ("clean", "quarantine"))
     assert clean and bad
-    assert sorted(clean + bad) == rows_of(query(awkward, "SELECT DISTINCT poll_id FROM observations"))
+    polls = query(awkward, "SELECT DISTINCT poll_id FROM observations")
+    assert sorted(clean + bad) == rows_of(polls)
 
 
 @pytest.mark.parametrize("job", [plans.observations_to_cells, plans.compact_cells])

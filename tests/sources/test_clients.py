@@ -1,4 +1,4 @@
-"""The clients of mail, weather service and keyed store. Hosts and logins are made up for the tests."""
+"""Clients for mail, weather and cells. All hosts and logins are made up for the tests."""
 
 import io
 import smtplib

@@ -5,7 +5,7 @@ from functools import partial
 from gustline import streaming
 from gustline.settings import DEFAULTS
 from gustline.streaming.hygiene.matching import unmatched_polls
-from tests.support.compare import query, rows_of
+from tests.support.compare import rows_of, stated_rows
 from tests.support.tables import at, london, message, payload
 
 HOUR = 3600
@@ -68,5 +68,5 @@ def test_every_message_lands_in_exactly_one_lane(spark, awkward, work):
     streaming.stream_late_readings(spark, awkward, work)
     lanes = [f"{work}/{name}" for name in ("timely", "diverted", "undated")]
     landed = spark.read.parquet(*lanes, recursiveFileLookup=True)
-    expected = query(awkward, "SELECT DISTINCT msg_partition, msg_offset, payload FROM wind_messages")
-    assert rows_of(landed, *expected.column_names) == rows_of(expected)
+    columns = ("msg_partition", "msg_offset", "payload")
+    assert rows_of(landed, *columns) == stated_rows(awkward, "decoded_messages", *columns)

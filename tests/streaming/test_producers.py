@@ -12,7 +12,7 @@ from gustline.settings import Settings
 from gustline.sources.topics import open_topic
 from gustline.sources.weather_service import LiveService
 from tests.support.compare import rows_of
-from tests.support.tables import at, payload
+from tests.support.tables import at, payload, response
 
 ship_with_tasks(__name__)
 
@@ -55,7 +55,7 @@ def test_a_cycle_publishes_every_answer_once_and_goes_on_after_a_failure(spark,
         (1, True, 429, None, stamp),
         (2, False, None, None, None),
     ]
-    published = open_topic(spark, f"{work}/topic").read()
+    published = open_topic(spark, f"{work}/wind_messages.parquet").read()
     assert rows_of(published, "station_id", "payload") == [
         (0, payload(9.0, stamp)),
         (1, payload(None, stamp)),
@@ -67,11 +67,11 @@ def test_the_live_poller_repeats_its_cycle_until_stopped(spark, data, work):
     folder = data.add("stations", STATIONS)
     polls = streaming.poll_live_service(spark, folder, work, SETTINGS, LiveService(service))
     assert polls.where("wind_mph = 9").select("polled_at").distinct().count() >= 2
-    assert open_topic(spark, f"{work}/topic").read().count() >= 4
+    assert open_topic(spark, f"{work}/wind_messages.parquet").read().count() >= 4
 
 
 def test_a_consumer_reads_what_the_producer_has_published(spark, data, tmp_path):
-    poll = {"poll_id": 1, "station_id": 4, "polled_at": at(0), "body": '{"current":{"wind_mph":9}}'}
+    poll = response(1, 4, at(0), 9.0)
     folder = data.add("poll_responses", [poll, poll, poll | {"poll_id": 2, "body": None}])
     settings = Settings(topic=str(tmp_path / "topic"), zone="Asia/Tokyo")
     streaming.produce_wind_messages(spark, folder, settings=settings)
@@ -82,8 +82,8 @@ def test_a_consumer_reads_what_the_producer_has_published(spark, data, tmp_path)
 
 
 def test_the_whole_system_runs_live(spark, data, work):
-    poll = {"poll_id": 1, "station_id": 4, "polled_at": at(0), "body": '{"current":{"wind_mph":9}}'}
+    folder = data.add("poll_responses", [response(1, 4, at(0), 9.0)])
     stop_streams_when(spark, lambda: len(list(Path(work).glob("*/groups/*/*/commits/0"))) == 3)
     settings = Settings(live=True, poll_seconds=1, trigger_seconds=1)
-    accounts = streaming.monitor_end_to_end(spark, data.add("poll_responses", [poll]), work, settings)
+    accounts = streaming.monitor_end_to_end(spark, folder, work, settings)
     assert rows_of(accounts) == [(4, 1, 1, 1, 1, 1, 9.0)]

@@ -43,7 +43,9 @@ def instalments(data: DataFolder, parts: int, within_slots: bool = False) -> Ite
     data.add_all({name: rows for name, rows in tables.items() if name not in STREAMED})
     cuts = {name: _cuts(tables[name], time, parts, within_slots) for name, time in STREAMED.items()}
     for part in range(parts):
-        yield data.add_all({name: tables[name][at[part] : at[part + 1]] for name, at in cuts.items()})
+        for name, places in cuts.items():
+            data.add(name, tables[name][places[part] : places[part + 1]])
+        yield data.path
 
 
 def _cuts(rows: list[dict], time: str, parts: int, within_slots: bool) -> list[int]:

@@ -195,10 +195,11 @@ class _Maker(random.Random):
             content = payload("NaN" if wind != wind else wind, self.stamp(instant))
             sent.append((instant, self.station(), self.sometimes(0.08, _BAD_PAYLOADS, content)))
         for poll in self.sample(responses, 300):
-            instant = poll["polled_at"]
-            sent.append((instant, poll["station_id"], payload(self.choice(_WINDS), london(instant))))
+            instant, station = poll["polled_at"], poll["station_id"]
+            sent.append((instant, station, payload(self.choice(_WINDS), london(instant))))
         pauses = [0, -1e-6, 0.3, 3, 599.9, 600, 600.000001, 1200]
-        sent += [(at(self.choice(pauses), time), *rest) for time, *rest in self.choices(sent, k=600)]
+        resent = self.choices(sent, k=600)
+        sent += [(at(self.choice(pauses), time), *rest) for time, *rest in resent]
 
         rows, ends = [], {0: 0, 3: 2**40 - 100, 9: -70}
         for instant, station, content in sorted(sent, key=lambda row: row[0]):
@@ -221,7 +222,9 @@ class _Maker(random.Random):
         ]
 
     def history(self) -> list[dict]:
-        rows = [reading(self.station(), self.wind(), self.stamp(self.instant())) for _ in range(1500)]
+        rows = [
+            reading(self.station(), self.wind(), self.stamp(self.instant())) for _ in range(1500)
+        ]
         for station in [*range(12, 40, 2), *range(95, 230, 6)]:
             lead = self.randrange(3)
             for hour in self.sample(range(-30, 6), 33):
@@ -288,5 +291,5 @@ class _Maker(random.Random):
                 "valid_from": self.instant(hours=6),
                 "valid_to": self.sometimes(0.4, [None], self.instant()),
             }
-            for rule_id in self.sample(range(200), 40)
+            for rule_id in self.sample(range(200), 100)
         ]

@@ -76,3 +76,9 @@ def reading(station: int | None, wind: float | None, local_time: str | None) ->
     """A row of ``wind_history``."""
     flag = int(wind is not None and not wind <= 8)
     return {"station_id": station, "wind_mph": wind, "local_time": local_time, "is_alert": flag}
+
+
+def response(poll_id: int, station: int, polled_at: datetime, wind: float) -> dict:
+    """A row of ``poll_responses``."""
+    body = json.dumps({"current": {"wind_mph": wind}})
+    return {"poll_id": poll_id, "station_id": station, "polled_at": polled_at, "body": body}

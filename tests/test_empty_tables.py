@@ -1,7 +1,5 @@
 """A new deployment has no rows yet, which must fail no job."""
 
-from pathlib import Path
-
 import pytest
 
 from gustline import plans, streaming
@@ -9,17 +7,16 @@ from gustline.catalog import JOBS
 from gustline.schemas import TABLES
 from tests.support.tables import DataFolder
 
-TABLE_JOBS = sorted({*plans.__all__, *streaming.__all__} - {"load_saved_responses"})
-ENDLESS = "poll_live_service"
+# One of these reads files instead of tables, and the other never ends.
+LEFT_OUT = {"load_saved_responses", "poll_live_service"}
 ROWS_WITHOUT_INPUT = {"threshold_backtest": 7, "approx_distinct_keys": 1}
 
 
 @pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory) -> str:
-    folder: Path = tmp_path_factory.mktemp("empty")
-    return DataFolder(folder).add_all({name: [] for name in TABLES})
+    return DataFolder(tmp_path_factory.mktemp("empty")).add_all({name: [] for name in TABLES})
 
 
-@pytest.mark.parametrize("name", [name for name in TABLE_JOBS if name != ENDLESS])
+@pytest.mark.parametrize("name", sorted({*plans.__all__, *streaming.__all__} - LEFT_OUT))
 def test_job_runs_without_input(spark, empty, name):
     assert len(JOBS[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
