@@ -1,14 +1,19 @@
 """Equi-joins in which null is a key like any other and a hot key does not pile up in one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more than this share of the rows is salted, so there are at most 1000 such keys.
+# Keys are counted in this many hash buckets, so counting shuffles little however many there are.
+_BUCKETS = 2**16
+# A bucket with more than this share of the rows is salted, so there are at most 1000 of them.
 HOT_SHARE = 0.001
 # Fewer rows than this are no burden to a task, whatever their share.
 HOT_ROWS = 1000
+# Salts fall on partitions at random, so each gets only a part of a partition's fair share.
+_SALTS_PER_PARTITION = 8
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -28,19 +33,20 @@ def skew_join(
     """``join_on`` for ``rows`` in which one key may be very frequent.
 
     A lookup within the session's broadcast threshold is broadcast. Beyond it, one pass over the
-    keys finds the hot ones; their rows are spread over all shuffle partitions and only their
+    keys finds the hot ones. Their rows are split in proportion to their share, and only their
     lookup rows are copied. If ``rows`` are costly to compute, ``keys_like`` can name a plain table
     with about the same keys for that pass.
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    hot = hot_key_hashes(rows if keys_like is None else keys_like, keys)
+    typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS))
+    hot = _salts_of_hot_buckets(rows if keys_like is None else keys_like, bucket)
     if not hot:
         return join_on(rows, lookup, keys, how)
 
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    salts = F.when(key_hash.isin(hot), ways).otherwise(1)
+    per_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(bucket.isin(list(hot)), per_bucket[bucket.cast("int")]).otherwise(1)
     # The salt depends on the row alone, so a task that runs again sends it to the same place.
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -53,11 +59,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the frequent keys, from a sketch of fixed size."""
-    most = round(1 / HOT_SHARE)
-    frequent = F.expr(f"approx_top_k(key_hash, {most}, {10 * most})")
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    total, candidates = hashes.agg(F.count("*"), frequent).first()
-    least = max(HOT_SHARE * total, HOT_ROWS)
-    return [key_hash for key_hash, count in candidates if count > least]
+def _salts_of_hot_buckets(rows: DataFrame, bucket: Column) -> dict[int, int]:
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    by_size = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)
+    total, largest = sizes.agg(F.sum("count"), F.slice(by_size, 1, round(1 / HOT_SHARE))).first()
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        number: math.ceil(salts * size / total)
+        for size, number in largest
+        if size > max(total / salts, HOT_SHARE * total, HOT_ROWS)
+    }

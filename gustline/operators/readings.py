@@ -72,6 +72,17 @@ def wind_figures(threshold_mph: float) -> list[Column]:
     ]
 
 
+def own_figures(threshold_mph: float) -> list[Column]:
+    """The ``wind_figures`` of a single reading, which need no aggregation."""
+    wind = F.col("wind_mph")
+    return [
+        F.lit(1).cast("bigint").alias("readings"),
+        (wind > threshold_mph).cast("bigint").alias("high_readings"),
+        wind.alias("total_mph"),
+        wind.alias("max_mph"),
+    ]
+
+
 def merged_figures() -> list[Column]:
     """The aggregates that combine several rows of ``wind_figures``."""
     sums = [F.sum(name).alias(name) for name in ("readings", "high_readings", "total_mph")]

@@ -16,7 +16,7 @@ from gustline.sources.topics import read_messages
 # A KLL sketch of this size misplaces a quantile by about 0.15% of the rows at most.
 _KLL_SIZE = 2048
 # ``percentile_approx`` misplaces a quantile by at most the rows divided by this.
-_ACCURACY = 10_000
+_ACCURACY = 2_000
 
 
 def approx_wind_percentiles(

@@ -3,9 +3,8 @@
 import math
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,11 +121,14 @@ def predict_high_wind_onset(
 
     second, end = F.unix_seconds("polled_at"), seconds_of(training_end)
     training = examples.where(second + horizon_seconds < end).withColumn("label", F.col("onset"))
-    regression = LogisticRegression(regParam=0.001, weightCol="weight", tol=1e-4)
+    # With so few features, this Newton solver needs far fewer passes than gradient steps would.
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=0.001, weightCol="weight", tol=0.01
+    )
     model = fit_and_save(regression, with_prior(training, len(features), 0.0, 1.0), work)
 
     chances = model.transform(examples.where(second >= end)).select(
-        "poll_id", "station_id", "onset", vector_to_array("probability")[1].alias("probability")
+        "poll_id", "station_id", "onset", F.col("prediction").alias("probability")
     )
     ranking = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="onset")
     quality = {

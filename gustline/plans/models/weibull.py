@@ -44,7 +44,7 @@ def fit_weibull(depths: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
 
 
 def weibull_wind_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each station's wind distribution, to judge a site and to set its own alert level.
+    """Fit each station's wind distribution, to assess a site and to set its own alert level.
 
     The likelihood depends only on how often each wind occurs, so Spark reduces the readings to a
     histogram of bounded size, and the fit works on that.

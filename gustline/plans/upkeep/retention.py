@@ -12,6 +12,7 @@ from gustline.operators.readings import (
     STATION_HOUR,
     clean_readings,
     mean_of_figures,
+    own_figures,
     reading_hour,
     wind_figures,
 )
@@ -44,7 +45,6 @@ def downsample_old_history(
     work = work_folder(spark, work_dir)
     versions = history_versions(spark, data_dir, work)
     summaries = DatedFolder(spark, f"{work}/summaries", _SUMMARIES, STATION_HOUR, "day", "hour")
-    figures = wind_figures(settings.threshold_mph)
 
     history = versions.read()
     timed = with_second(history)
@@ -53,13 +53,14 @@ def downsample_old_history(
     if not timed.where(~valid | (second < cut)).isEmpty():
         version = versions.next_version()
         old = clean_readings(history).where(second < cut)
-        hours = old.groupBy("station_id", reading_hour()).agg(*figures)
+        hours = old.groupBy("station_id", reading_hour()).agg(*wind_figures(settings.threshold_mph))
         summaries.insert_missing(hours.withColumn("day", day_of(F.col("hour"))))
         files.write_once(timed.where(~valid).drop("second"), f"{work}/quarantine/version={version}")
         versions.publish(timed.where(valid & (second >= cut)), version)
 
     by_hour = summaries.read().withColumnRenamed("hour", "second")
-    by_reading = clean_readings(versions.read()).groupBy("station_id", second).agg(*figures)
+    recent = clean_readings(versions.read())
+    by_reading = recent.select("station_id", second, *own_figures(settings.threshold_mph))
     return _at_grain(by_hour, "hour").unionByName(_at_grain(by_reading, "reading"))
 
 

@@ -69,6 +69,12 @@ class DatedFolder:
         days = reader.parquet(*(f"{self.path}/{name}" for name in names))
         return days.where(extent.holds(self.day, self.time)).select(*empty.columns)
 
+    def near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the stored rows that share ``keys`` with one of ``rows``, without a shuffle."""
+        if self.is_new():
+            return self.read()
+        return narrowed(self.around(rows), rows, keys)
+
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that share ``keys`` with one of ``rows``, which hold each key once."""
         if self.is_new():
@@ -79,8 +85,8 @@ class DatedFolder:
         """Those of the rows whose key is not stored."""
         if self.is_new():
             return rows
-        stored = narrowed(self.around(rows), rows, self.keys)
-        return join_on(rows, stored.select(*self.keys).distinct(), self.keys, "left_anti")
+        stored = self.near(rows, self.keys).select(*self.keys).distinct()
+        return join_on(rows, stored, self.keys, "left_anti")
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored. ``rows`` must hold each key once."""
@@ -110,6 +116,10 @@ class UpsertFolder:
         """The rows, as they were before a version, within the extent of ``rows``."""
         return self._newest(self._log.around(rows), before)
 
+    def near(self, rows: DataFrame, before: int) -> DataFrame:
+        """At least the rows of ``matching``, for callers that go on to group by the key."""
+        return self._newest(self._log.near(rows, self._log.keys), before)
+
     def matching(self, rows: DataFrame, before: int) -> DataFrame:
         """The rows, as they were before a version, that share their key with one of ``rows``."""
         return self._newest(self._log.matching(rows, self._log.keys), before)

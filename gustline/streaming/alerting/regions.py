@@ -48,7 +48,7 @@ def stream_region_warnings(
 ) -> DataFrame:
     """Warn each region for each hour in which at least three stations, and most, were windy.
 
-    An hour is judged when the stream has moved past it, or has ended, so its warning is written
+    An hour is settled when the stream has moved past it, or has ended, so its warning is written
     once. Should more of its readings come after all, the warning is corrected or withdrawn.
     """
     source = subscribe(spark, data_dir, work_folder(spark, work_dir), settings)
@@ -57,7 +57,7 @@ def stream_region_warnings(
     warnings = UpsertFolder(spark, f"{source.folder}/warnings", _WARNINGS, *layout)
     open_hour = source.state("open_hour", "day date, hour_start timestamp")
 
-    def judge(hours: DataFrame, version: int) -> None:
+    def settle(hours: DataFrame, version: int) -> None:
         due = region_warnings(peaks.around(hours), settings.threshold_mph)
         warnings.replace(warnings.around(hours, before=version), due, version)
 
@@ -67,12 +67,12 @@ def stream_region_warnings(
         touched = batch.rows.select("day", "hour_start").union(open_hour.read(before=batch.number))
         with cached(touched.distinct()) as hours:
             latest = open_hour.publish(hours.orderBy(F.desc("hour_start")).limit(1), batch.number)
-            judge(hours.join(latest, "hour_start", "left_anti"), 2 * batch.number)
+            settle(hours.join(latest, "hour_start", "left_anti"), 2 * batch.number)
 
     def finish() -> None:
         last_batch = open_hour.newest_version()
         if last_batch is not None:
-            judge(open_hour.read(), 2 * last_batch + 1)
+            settle(open_hour.read(), 2 * last_batch + 1)
 
     readings = wind_readings(source.messages()).select("station_id", "wind_mph", "broker_ts")
     source.job(readings, collect_peaks, condense=station_peaks, finish=finish).run()

@@ -43,7 +43,7 @@ def stream_late_readings(
     )
     lane = F.when(undated, "undated").when(reason.isNull(), "timely").otherwise("diverted")
 
-    def judge(messages: DataFrame) -> DataFrame:
+    def with_lanes(messages: DataFrame) -> DataFrame:
         decoded = decode(source.without_repeats(messages))
         timed = with_age(decoded, "broker_ts", settings.zone, "delay_seconds")
         return timed.withColumns({"reason": reason, "lane": lane}).drop("wind_mph", "second")
@@ -52,5 +52,5 @@ def stream_late_readings(
         for name, folder in lanes.items():
             folder.insert_missing(batch.rows.where(F.col("lane") == name))
 
-    source.job(source.messages().drop("topic", "ts_type"), sort_out, condense=judge).run()
+    source.job(source.messages().drop("topic", "ts_type"), sort_out, condense=with_lanes).run()
     return lanes["diverted"].read().drop("broker_ts", "arrival_day", "payload")

@@ -1,12 +1,12 @@
 """An hourly wind summary that starts from the history and follows the topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import day_of, wall_time
 from gustline.operators.messages import ARRIVAL, timed_readings
 from gustline.operators.readings import STATION_HOUR, clean_readings, reading_hour
-from gustline.operators.rows import first_per_key
+from gustline.operators.rows import first_per_key, union_all
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import DatedFolder, UpsertFolder
@@ -36,8 +36,10 @@ def refresh_hourly_summary(
 
     def refresh(batch: MicroBatch) -> None:
         counted.insert_missing(batch.rows)
-        touched = counted.matching(batch.rows.select(*STATION_HOUR, "day").distinct(), STATION_HOUR)
-        summary.upsert(_summarised(touched, settings.threshold_mph), batch.number)
+        hours = batch.rows.select(*STATION_HOUR, "day", F.lit(True).alias("new"))
+        marked = union_all([counted.near(hours, STATION_HOUR), hours])
+        totals = _summarised(marked, settings.threshold_mph, F.bool_or("new").alias("touched"))
+        summary.upsert(totals.where("touched"), batch.number)
 
     source.job(timed_readings(source.messages()), refresh, condense=_first_arrivals).run()
     hours = summary.read().withColumn("hour", wall_time(F.col("hour")))
@@ -52,11 +54,12 @@ def _dated(readings: DataFrame) -> DataFrame:
     return readings.select("*", reading_hour(), day_of(F.col("second")).alias("day"))
 
 
-def _summarised(readings: DataFrame, threshold_mph: float) -> DataFrame:
+def _summarised(readings: DataFrame, threshold_mph: float, *further: Column) -> DataFrame:
     return readings.groupBy(*STATION_HOUR, "day").agg(
-        F.count("*").alias("readings"),
+        F.count("wind_mph").alias("readings"),
         F.count_if(F.col("wind_mph") > threshold_mph).alias("high_readings"),
         F.min("wind_mph").alias("min_mph"),
         F.avg("wind_mph").alias("mean_mph"),
         F.max("wind_mph").alias("max_mph"),
+        *further,
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import day_of, wall_seconds, wall_time
+from gustline.functions.clock import day_of, wall_time
 from gustline.operators.messages import timed_readings
-from gustline.operators.readings import mean_of_figures, merged_figures, wind_figures
-from gustline.session import cached, work_folder
+from gustline.operators.readings import mean_of_figures, merged_figures, own_figures
+from gustline.operators.rows import union_all
+from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import UpsertFolder
 from gustline.streaming.jobs import MicroBatch
@@ -34,17 +35,10 @@ def stream_sliding_wind(
     windows = UpsertFolder(spark, f"{source.folder}/windows", _WINDOWS, _KEY, "day", "start")
 
     def add(batch: MicroBatch) -> None:
-        start = wall_seconds(F.col("window.start"))
-        figures = (
-            batch.rows.withColumn("time", wall_time(F.col("second")))
-            .groupBy("station_id", F.window("time", length, slide))
-            .agg(*wind_figures(settings.threshold_mph))
-            .withColumns({"start": start, "day": day_of(start)})
-            .drop("window")
-        )
-        with cached(figures):
-            both = figures.unionByName(windows.matching(figures, before=batch.number))
-            windows.upsert(both.groupBy(*_KEY).agg(*merged_figures()), batch.number)
+        new = _in_windows(batch.rows, length, slide, settings.threshold_mph)
+        both = union_all([new.withColumn("new", F.lit(True)), windows.near(new, batch.number)])
+        totals = both.groupBy(*_KEY).agg(*merged_figures(), F.bool_or("new").alias("changed"))
+        windows.upsert(totals.where("changed"), batch.number)
 
     readings = timed_readings(source.messages())
     source.job(readings, add, condense=source.without_repeats, skip_handled=True).run()
@@ -56,3 +50,14 @@ def stream_sliding_wind(
         mean_of_figures(),
         "max_mph",
     )
+
+
+def _in_windows(readings: DataFrame, length: str, slide: str, threshold_mph: float) -> DataFrame:
+    """Each reading's figures, once for every window that holds it."""
+    start = F.unix_seconds("window.start")
+    return (
+        readings.withColumn("time", F.timestamp_seconds("second"))
+        .select("station_id", F.window("time", length, slide), *own_figures(threshold_mph))
+        .withColumns({"start": start, "day": day_of(start)})
+        .drop("window")
+    )

@@ -15,7 +15,7 @@ from gustline.statements import statement
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with instants as UTC times without a zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     values = (table[name].to_pylist() for name in columns or table.column_names)
     return _sorted(zip(*values))
 
@@ -54,13 +54,17 @@ def stated_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return rows_of(query(data_dir, statement(name)), *columns)
 
 
-def assert_as_stated(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_as_stated(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows of the SQL statement of that name."""
-    actual, expected = result.toArrow(), query(data_dir, statement(name))
+    actual, expected = _as_table(result), query(data_dir, statement(name))
     assert _columns(actual) == _columns(expected)
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def described(kind: pa.DataType) -> str:
         if pa.types.is_timestamp(kind):

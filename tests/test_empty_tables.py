@@ -3,8 +3,8 @@
 import pytest
 
 from gustline import plans, streaming
-from gustline.catalog import JOBS
 from gustline.schemas import TABLES
+from tests.support.parallel import run_selected_jobs
 from tests.support.tables import DataFolder
 
 # One of these reads files instead of tables, and the other never ends.
@@ -13,10 +13,11 @@ ROWS_WITHOUT_INPUT = {"threshold_backtest": 7, "approx_distinct_keys": 1}
 
 
 @pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory) -> str:
-    return DataFolder(tmp_path_factory.mktemp("empty")).add_all({name: [] for name in TABLES})
+def empty_runs(request, spark, tmp_path_factory):
+    empty = DataFolder(tmp_path_factory.mktemp("empty")).add_all({name: [] for name in TABLES})
+    return run_selected_jobs(request, spark, empty)
 
 
 @pytest.mark.parametrize("name", sorted({*plans.__all__, *streaming.__all__} - LEFT_OUT))
-def test_job_runs_without_input(spark, empty, name):
-    assert len(JOBS[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_runs_without_input(empty_runs, name):
+    assert empty_runs[name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

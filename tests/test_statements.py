@@ -5,13 +5,19 @@ import pytest
 from gustline.catalog import JOBS
 from gustline.statements import statement_files
 from tests.support.compare import assert_as_stated
+from tests.support.parallel import run_selected_jobs
 
 STATED = sorted(JOBS.keys() & statement_files().keys())
 
 
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward):
+    return run_selected_jobs(request, spark, awkward)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward, name):
-    assert_as_stated(JOBS[name](spark, awkward), name, awkward)
+def test_on_awkward_tables(awkward_runs, awkward, name):
+    assert_as_stated(awkward_runs[name].result(), name, awkward)
 
 
 @pytest.mark.parametrize(
