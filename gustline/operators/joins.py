@@ -47,8 +47,9 @@ def skew_join(
 
     per_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.when(bucket.isin(list(hot)), per_bucket[bucket.cast("int")]).otherwise(1)
-    # The salt depends on the row alone, so a task that runs again sends it to the same place.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # Unlike a random salt, this one is the same when a task runs again. Its partition separates
+    # the copies of one row.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 

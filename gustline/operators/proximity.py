@@ -67,7 +67,7 @@ class Neighbourhoods:
             .groupBy("crowd", *by)
             .agg(*(F.sum(name).alias(name) for name in sums))
         )
-        from_singles = self.singles.join(offered, "other_id").drop("other_id")
+        from_singles = skew_join(self.singles, offered, ["other_id"]).drop("other_id")
         return from_singles.unionByName(skew_join(self.crowds, summed, ["crowd"]).drop("crowd"))
 
     def shared(self) -> tuple[DataFrame, "Neighbourhoods"]:

@@ -35,6 +35,8 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        # One micro-batch has more plans than the default holds, so each would compile them anew.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -54,10 +54,11 @@ class DatedFolder:
         return not files.exists(self.spark, self.path)
 
     def around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows within the extent of ``rows``. Other days' files are not even listed."""
-        if self.is_new():
-            return self.read()
-        extent = Extent.of(rows, self.day, self.time)
+        """The stored rows within the extent of ``rows``."""
+        return self.read() if self.is_new() else self.within(Extent.of(rows, self.day, self.time))
+
+    def within(self, extent: Extent) -> DataFrame:
+        """The stored rows within an extent. Other days' files are not even listed."""
         if extent.ranges is None:
             return self.read()
         wanted = {f"{self.day}={date or _NO_DAY}" for date in extent.ranges}

@@ -39,6 +39,10 @@ class Extent:
 
         return cls({date: (bound(first), bound(last)) for date, first, last in found})
 
+    def is_empty(self) -> bool:
+        """Whether there were no rows."""
+        return self.ranges == {}
+
     def holds(self, day: str, time: str) -> Column:
         """A filter for the rows within the extent, which prunes both folders and row groups."""
 

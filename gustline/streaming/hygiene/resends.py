@@ -9,6 +9,7 @@ from gustline.operators.messages import ARRIVAL, MESSAGE_ID
 from gustline.operators.rows import union_all
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
+from gustline.sources.lookups import narrowed
 from gustline.sources.topics import FolderTopic
 from gustline.streaming.jobs import MicroBatch
 from gustline.streaming.subscription import subscribe
@@ -76,7 +77,9 @@ def stream_drop_resends(
         earliest, previous, latest = both.agg(F.min(new), F.max("old"), F.max(period)).first()
         due = originals(batch.rows, remembered, within_seconds)
         if previous is not None and earliest < previous - 1:
-            due = _unless_forwarded(due, period < previous - 1, clean.read())
+            is_old = period < previous - 1
+            forwarded = narrowed(_with_content(clean.read()), batch.rows.where(is_old), _CONTENT)
+            due = _unless_forwarded(due, is_old, forwarded)
         clean.append(due, batch.token)
         memory.publish(both.where(period > latest - _PERIODS_REMEMBERED), batch.number)
 
@@ -91,6 +94,6 @@ def _with_content(messages: DataFrame) -> DataFrame:
 
 def _unless_forwarded(due: DataFrame, is_old: Column, forwarded: DataFrame) -> DataFrame:
     """Drop the old messages whose content had been forwarded by the time that they arrived."""
-    firsts = _with_content(forwarded).groupBy(*_CONTENT).agg(F.min("broker_ts").alias("since"))
+    firsts = forwarded.groupBy(*_CONTENT).agg(F.min("broker_ts").alias("since"))
     known = is_old & (F.col("since") <= F.col("broker_ts"))
     return join_on(due, firsts, _CONTENT, "left").where(~F.coalesce(known, F.lit(False)))

@@ -21,8 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
-        # On tables this small, compiling code takes longer than running it.
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # On tables this small, optimizing code takes longer than running it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("tests", "local[4]", config)

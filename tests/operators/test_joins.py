@@ -38,6 +38,14 @@ def test_a_hot_key_is_spread_over_tasks(spark, rows, lookup, configured):
     assert sizes.agg(F.max("count")).first()[0] < 300
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_copies_of_one_row_are_spread_too(spark, lookup, configured):
+    configured({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    copies = spark.range(3000, numPartitions=30).select(F.lit(7).alias("key"))
+    tasks = skew_join(copies, lookup, ["key"]).select(F.spark_partition_id())
+    assert tasks.distinct().count() > 10
+
+
 def test_only_a_small_frame_fits_a_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

@@ -1,6 +1,6 @@
 """Repeatable writes to plain Parquet folders."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -52,6 +52,13 @@ def test_a_key_is_inserted_once_and_looked_up_in_its_own_day(spark, work, table)
     assert f"day={TUESDAY}" in file
 
 
+def test_rows_of_very_many_days_are_looked_up_in_the_whole_table(spark, work, table):
+    folder = DatedFolder(spark, work, SCHEMA, ["key"], "day", "key")
+    rows = [(number, MONDAY + timedelta(number), "") for number in range(150)]
+    folder.append(table(rows[0], rows[-1]))
+    assert rows_of(folder.missing(table(*rows))) == rows[1:-1]
+
+
 def test_upserts_can_be_repeated_and_read_as_they_were(spark, work, table):
     folder = UpsertFolder(spark, work, SCHEMA, ["key"], "day", "key")
     folder.upsert(table((1, MONDAY, "a"), (2, MONDAY, "b")), version=0)
