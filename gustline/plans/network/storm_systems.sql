@@ -1,9 +1,9 @@
--- uses: hourly_winds, station_distances
+-- uses: hourly_winds, placed_stations, station_distances
 WITH RECURSIVE high AS MATERIALIZED (
     SELECT h.*, row_number() OVER (ORDER BY hour_start, station_id) AS id
     FROM hourly_winds h
-    JOIN stations USING (station_id)
-    WHERE peak_mph > 8 AND abs(lat) <= 90 AND abs(lon) <= 180
+    JOIN placed_stations USING (station_id)
+    WHERE peak_mph > 8
 ), links AS MATERIALIZED (
     SELECT a.id, b.id AS other
     FROM high a

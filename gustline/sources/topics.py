@@ -61,6 +61,7 @@ class FolderTopic:
         self.path = path
         self._partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._next_offsets = [0] * self._partitions
+        self._last_micros: int | None = None
         self._uncounted = path
 
     def read(self) -> DataFrame:
@@ -70,14 +71,19 @@ class FolderTopic:
         return files.stream_files(self.spark, self.path, _SCHEMA, limit)
 
     def publish(self, readings: DataFrame, order: Sequence[str], token: str) -> None:
+        self._read_ends()
         # Ranges of the sending order keep partitions even however busy one station is, and make
-        # the order of arrival (time, partition, offset) equal to the order of sending.
-        dealt = readings.repartitionByRange(self._partitions, "sent_at", *order)
-        first_offset = F.get(F.lit(self._count_offsets()), F.spark_partition_id())
+        # the order of arrival (time, partition, offset) equal to the order of sending. For that,
+        # readings of the instant at which the previous call ended must go to the last partition.
+        is_new_instant = ~F.unix_micros("sent_at").eqNullSafe(self._last_micros)
+        place = F.when(is_new_instant, F.struct("sent_at", *order))
+        dealt = readings.repartitionByRange(self._partitions, place.desc_nulls_first())
+        partition = self._partitions - 1 - F.spark_partition_id()
+        first_offset = F.get(F.lit(self._next_offsets), partition)
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         messages = dealt.sortWithinPartitions("sent_at", *order).select(
             (first_offset + row_in_task).alias("msg_offset"),
-            F.spark_partition_id().alias("msg_partition"),
+            partition.alias("msg_partition"),
             "station_id",
             encode_payload(F.col("wind_mph"), F.col("local_time")).alias("payload"),
             F.col("sent_at").alias("broker_ts"),
@@ -95,19 +101,21 @@ class FolderTopic:
     def _segment(self, token: str) -> str:
         return f"{self.path}/segment={token}"
 
-    def _count_offsets(self) -> list[int]:
-        """Each partition's next offset. After the first call, only the last segment is read."""
-        if files.exists(self.spark, self._uncounted):
-            ends = (
-                FolderTopic(self.spark, self._uncounted)
-                .read()
-                .where(F.col("msg_partition").between(0, self._partitions - 1))
-                .groupBy("msg_partition")
-                .agg(F.max("msg_offset") + 1)
-            )
-            for partition, end in ends.collect():
-                self._next_offsets[partition] = max(self._next_offsets[partition], end)
-        return self._next_offsets
+    def _read_ends(self) -> None:
+        """Note where and when the topic ends. After the first call, one segment is read."""
+        if not files.exists(self.spark, self._uncounted):
+            return
+        ends = (
+            FolderTopic(self.spark, self._uncounted)
+            .read()
+            .where(F.col("msg_partition").between(0, self._partitions - 1))
+            .groupBy("msg_partition")
+            .agg(F.max("msg_offset") + 1, F.max(F.unix_micros("broker_ts")))
+            .collect()
+        )
+        for partition, end, _ in ends:
+            self._next_offsets[partition] = max(self._next_offsets[partition], end)
+        self._last_micros = max((micros for *_, micros in ends), default=self._last_micros)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import MINUTE, slot_number
 from gustline.operators.joins import skew_join
 from gustline.operators.messages import ARRIVAL, wind_readings
-from gustline.operators.rows import drop_repeats, first_per_key
+from gustline.operators.rows import first_per_key
 from gustline.session import materialize, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import DatedFolder
@@ -16,7 +16,7 @@ from gustline.sources.history import with_key_day
 from gustline.sources.tables import read_table
 from gustline.streaming.subscription import subscribe
 
-# A station with more rules than this has them narrowed down before any reading is tested.
+# Beyond this many rules, a station's rules and readings are both thinned out before they meet.
 FEW_RULES = 16
 
 _STATION_MINUTE = ("station_id", "minute")
@@ -38,13 +38,12 @@ def routed_alerts(readings: DataFrame, rules: DataFrame, default_mph: float) ->
         matches = _matches(readings, rules, ["station_id"])
     else:
         popular = materialize(popular)
-        other_rules = skew_join(rules, popular, ["station_id"], "left_anti")
-        ordinary = _matches(readings, other_rules, ["station_id"])
+        few = skew_join(rules, popular, ["station_id"], "left_anti")
         watched = skew_join(readings, popular, ["station_id"], "left_semi")
-        minute = slot_number(F.col("broker_ts"), MINUTE)
-        watched = materialize(drop_repeats(watched).withColumn("minute", minute))
-        narrowed = _matches(watched, _rules_by_minute(rules, watched), _STATION_MINUTE)
-        matches = ordinary.unionByName(narrowed)
+        contenders = materialize(_contenders(watched, rules))
+        matches = _matches(readings, few, ["station_id"]).unionByName(
+            _matches(contenders, _rules_by_minute(rules, contenders), _STATION_MINUTE)
+        )
     return first_per_key(matches, _KEY, [*ARRIVAL, "rule_id"])
 
 
@@ -63,6 +62,27 @@ def _matches(readings: DataFrame, rules: DataFrame, keys: Sequence[str]) -> Data
     )
 
 
+def _contenders(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Only the readings that can be the first to match a rule, each with its ``minute``.
+
+    Within a second in which no rule begins, these are the ones windier than all before them.
+    """
+    begin = F.unix_seconds("valid_from").alias("second")
+    beginnings = rules.select("station_id", begin, F.lit(True).alias("begins")).distinct()
+    timed = readings.withColumn("second", F.unix_seconds("broker_ts"))
+    marked = skew_join(timed, beginnings, ["station_id", "second"], "left").withColumn(
+        "moment", F.when(F.col("begins"), F.col("broker_ts"))
+    )
+    rivals = ["station_id", "local_time", "second", "moment"]
+    windiest_yet = F.max("wind_mph").over(Window.partitionBy(*rivals).orderBy(*ARRIVAL))
+    return (
+        first_per_key(marked, [*rivals, "wind_mph"], ARRIVAL)
+        .withColumn("leads", F.col("wind_mph") == windiest_yet)
+        .where("leads")
+        .select(*readings.columns, slot_number(F.col("broker_ts"), MINUTE).alias("minute"))
+    )
+
+
 def _rules_by_minute(rules: DataFrame, readings: DataFrame) -> DataFrame:
     """For each minute with readings, only the rules that can be the lowest to match one of them.
 

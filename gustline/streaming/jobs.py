@@ -132,7 +132,8 @@ def _running(jobs: Sequence[StreamJob], live: bool) -> Iterator[list[StreamingQu
         yield queries
     finally:
         for query in queries:
-            if query.isActive:
+            # A live query that another thread is stopping is inactive before its batch has ended.
+            if live or query.isActive:
                 query.stop()
 
 

@@ -16,7 +16,7 @@ def readings(spark, start: int, end: int):
         F.nullif(F.col("id") % 3, F.lit(0)).alias("station_id"),
         F.col("id").cast("double").alias("wind_mph"),
         F.lit("t").alias("local_time"),
-        F.timestamp_seconds(F.floor(F.col("id") / 25)).alias("sent_at"),
+        F.timestamp_seconds(F.floor(F.col("id") / 40)).alias("sent_at"),
     )
 
 
