@@ -39,6 +39,7 @@ def lagged_correlations(
 
     Gives ``station_id``, ``leader_id``, the number of matched ``hours`` and Pearson's
     ``correlation``, for pairs with at least ``least_hours`` and a correlation above ``above``.
+    A station travels as one value per hour, 8,760 for a year, however often it reports.
     """
     reach = geo.chord_of(radius_m)
     series = materialize(

@@ -79,29 +79,27 @@ def merge_observation_archive(
     archive = VersionedFolder(spark, f"{work}/archive", read_table(spark, data_dir, "observations"))
     responses = _as_observations(read_table(spark, data_dir, "poll_responses"))
     archived, epoch = F.col("archived"), F.col("obs_current.last_updated_epoch")
-    both = union_all([archive.read().withColumn("archived", F.lit(True)), responses])
-
-    with cached(both) as candidates:
-        reason = F.when(F.col("unreadable"), "unreadable").otherwise("no_epoch")
-        set_aside = candidates.where(epoch.isNull()).withColumn("reason", reason).drop("unreadable")
-        publish(drop_repeats(set_aside), f"{work}/quarantine")
-
-        row = F.struct("poll_id", "polled_at", "obs_location", "obs_current", archived)
-        outcome = F.when(archived, "kept").when(F.col("known"), "updated").otherwise("inserted")
-        winners = (
-            candidates.where(epoch.isNotNull())
-            .groupBy("station_id", epoch)
-            .agg(
-                F.max_by(row, F.struct(*POLL_ORDER, archived)).alias("row"),
-                F.bool_or(archived).alias("known"),
-            )
-            .select("station_id", "row.*", "known")
+    candidates = union_all([archive.read().withColumn("archived", F.lit(True)), responses])
+
+    reason = F.when(F.col("unreadable"), "unreadable").otherwise("no_epoch")
+    set_aside = candidates.where(epoch.isNull()).withColumn("reason", reason).drop("unreadable")
+    row = F.struct("poll_id", "polled_at", "obs_location", "obs_current", archived)
+    winners = (
+        candidates.where(epoch.isNotNull())
+        .groupBy("station_id", epoch)
+        .agg(
+            F.max_by(row, F.struct(*POLL_ORDER, archived)).alias("row"),
+            F.bool_or(archived).alias("known"),
         )
-        with cached(winners):
-            archive.publish(winners)
-            fields = (f"obs_current.{name}" for name in ("wind_mph", "gust_mph", "temp_c"))
-            report = ("station_id", epoch, "poll_id", *fields, outcome.alias("outcome"))
-            return publish(winners.select(*report), f"{work}/merges")
+        .select("station_id", "row.*", "known")
+    )
+    outcome = F.when(archived, "kept").when(F.col("known"), "updated").otherwise("inserted")
+    fields = (f"obs_current.{name}" for name in ("wind_mph", "gust_mph", "temp_c"))
+    with cached(responses), cached(winners):
+        publish(drop_repeats(set_aside), f"{work}/quarantine")
+        archive.publish(winners)
+        report = winners.select("station_id", epoch, "poll_id", *fields, outcome.alias("outcome"))
+        return publish(report, f"{work}/merges")
 
 
 def _as_observations(responses: DataFrame) -> DataFrame:

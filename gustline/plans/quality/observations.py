@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gustline.functions.numbers import unless_nan
 from gustline.functions.wind import KPH_PER_MPH, is_plausible
 from gustline.operators.polls import POSSIBLE_RANGES
-from gustline.session import cached, work_folder
+from gustline.session import work_folder
 from gustline.sources.folders import publish
 from gustline.sources.tables import read_table
 
@@ -42,9 +42,9 @@ def validate_observations(
 ) -> DataFrame:
     """Split the archive into a clean table and a quarantine. Returns a row per broken rule."""
     work = work_folder(spark, work_dir)
-    observations = read_table(spark, data_dir, "observations").dropDuplicates(["poll_id"])
-    sound = F.size("broken_rules") == 0
-    with cached(observations.withColumn("broken_rules", broken_rules())) as checked:
-        publish(checked.where(sound).drop("broken_rules"), f"{work}/clean")
-        quarantine = publish(checked.where(~sound), f"{work}/quarantine")
+    checked = read_table(spark, data_dir, "observations").withColumn("broken_rules", broken_rules())
+    is_sound = F.size("broken_rules") == 0
+    sound, faulty = checked.where(is_sound).drop("broken_rules"), checked.where(~is_sound)
+    publish(sound.dropDuplicates(["poll_id"]), f"{work}/clean")
+    quarantine = publish(faulty.dropDuplicates(["poll_id"]), f"{work}/quarantine")
     return quarantine.select("poll_id", "station_id", F.explode("broken_rules").alias("rule_name"))

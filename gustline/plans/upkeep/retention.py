@@ -52,7 +52,9 @@ def downsample_old_history(
     valid = F.coalesce(usable, F.lit(False))
     if not timed.where(~valid | (second < cut)).isEmpty():
         version = versions.next_version()
-        old = clean_readings(history).where(second < cut)
+        # Compared as text, the cut-off reaches the scan.
+        cut_text = wall_time(F.lit(cut)).cast("string")
+        old = clean_readings(history.where(F.col("local_time") < cut_text))
         hours = old.groupBy("station_id", reading_hour()).agg(*wind_figures(settings.threshold_mph))
         summaries.insert_missing(hours.withColumn("day", day_of(F.col("hour"))))
         files.write_once(timed.where(~valid).drop("second"), f"{work}/quarantine/version={version}")

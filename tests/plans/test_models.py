@@ -63,18 +63,22 @@ def test_exposure_in_one_task_and_across_the_cluster(spark, awkward, most_rows_p
     assert_same_rows(rows_of(exposures), exposures_by_least_squares(awkward), 1e-8)
 
 
-def test_the_forecast_covers_all_examples_and_beats_persistence(spark, recorded, work):
-    forecasts = plans.forecast_wind(spark, recorded, work).toArrow()
+def test_the_forecast_covers_all_examples_among_awkward_rows(spark, awkward):
+    forecasts = plans.forecast_wind(spark, awkward).toArrow()
     examples = f"""
         WITH hours AS ({statement("hourly_winds")})
         SELECT h.station_id, h.hour_start, b.mean_mph AS base_mph, h.mean_mph AS actual_mph
         FROM hours h JOIN hours b
             ON b.station_id = h.station_id AND b.hour_start = h.hour_start - INTERVAL 3 HOUR
         WHERE h.hour_start >= '{CUT}'"""
-    expected = query(recorded, examples)
+    expected = query(awkward, examples)
     assert_same_rows(rows_of(forecasts, *expected.column_names), rows_of(expected))
+    assert all(0 <= wind <= 200 for wind in forecasts["predicted_mph"].to_pylist())
 
-    levels = np.log1p(forecasts.to_pandas()[["predicted_mph", "base_mph", "actual_mph"]])
+
+def test_the_forecast_beats_persistence(spark, recorded, work):
+    forecasts = plans.forecast_wind(spark, recorded, work).toPandas()
+    levels = np.log1p(forecasts[["predicted_mph", "base_mph", "actual_mph"]])
     model, baseline, _ = np.sqrt((levels.sub(levels["actual_mph"], axis=0) ** 2).mean(skipna=False))
     assert model <= 0.98 * baseline
     assert_same_rows(rows_of(spark.read.parquet(f"{work}/quality/version-*")), [(model, baseline)])
@@ -164,6 +168,24 @@ def test_regimes_are_tight_and_well_separated(spark, recorded, work):
     assert dict(rows_of(profiles, "regime", "observations")) == regime.value_counts().to_dict()
 
 
+def test_planted_regimes_are_found_among_unusable_rows(spark, data):
+    noise = np.random.default_rng(0)
+    kinds = [(wind, temp) for wind in (2, 30) for temp in (-20, 5, 30)]
+
+    def observed(poll_id: int, **changed) -> dict:
+        wind, temp = noise.normal(kinds[poll_id % 6], 0.2)
+        usual = {"wind_mph": wind, "temp_c": temp, "humidity": 50, "cloud": 0, "pressure_mb": 1000}
+        poll = {"poll_id": poll_id, "station_id": 1, "polled_at": at(poll_id)}
+        return poll | {"obs_current": usual | changed}
+
+    usable = [observed(poll_id) for poll_id in range(300)]
+    odd = [observed(300, wind_mph=math.nan), observed(301, humidity=255), observed(302, cloud=None)]
+    folder = data.add("observations", [*usable, *usable[:9], *odd])
+    assigned = rows_of(plans.cluster_weather_regimes(spark, folder), "poll_id", "regime")
+    assert sorted(regime for _, regime in assigned[:6]) == list(range(6))
+    assert assigned == [(poll_id, assigned[poll_id % 6][1]) for poll_id in range(300)]
+
+
 def test_stations_with_planted_faults_rank_first(spark, data):
     noise = np.random.default_rng(0)
     faults = {
