@@ -1,6 +1,7 @@
 """Equi-joins in which null is a key like any other and a hot key does not pile up in one task."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ HOT_SHARE = 0.001
 HOT_ROWS = 1000
 # Salts fall on partitions at random, so each gets only a part of a partition's fair share.
 _SALTS_PER_PARTITION = 8
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -49,7 +51,8 @@ def skew_join(
     salts = F.when(bucket.isin(list(hot)), per_bucket[bucket.cast("int")]).otherwise(1)
     # Unlike a random salt, this one is the same when a task runs again. Its partition separates
     # the copies of one row.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    hashable = (name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -3,9 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
 
 
@@ -89,6 +91,27 @@ def scratch_tables() -> Iterator[None]:
         yield
 
 
+def materialize_only(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of several steps, and remove the tables that led to it."""
+    outside = copy_context()
+    with scratch_tables():
+        return outside.run(materialize, compute())
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees each action's shuffle files as soon as the action ends.
+
+    Otherwise they stay until some garbage collection, and a job of many steps needs disk for all.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached while several actions use it."""
