@@ -188,10 +188,8 @@ def _pack_partition(
 ) -> Iterator[pa.RecordBatch]:
     def documents() -> Iterator[Piece]:
         for batch in small_batches(batches):
-            tokenize = encoder.get().encode
-            for number, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = tokenize(text) + ending
-                yield Piece(number, 0, len(ids) // ID_BYTES, ids)
+            for number, ids in zip(batch["doc_id"].to_pylist(), encoder.get().encode(batch["text"])):
+                yield Piece(number, 0, len(ids) // ID_BYTES + 1, ids + ending)
 
     def sequence(number: int, window: list[Piece]) -> dict:
         *offsets, size = accumulate((piece.length for piece in window), initial=0)

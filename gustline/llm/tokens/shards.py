@@ -111,7 +111,7 @@ def _write_shard(
     index, documents, tokens = [], 0, 0
     with create_file(f"{folder}/{name}") as file:
         for batch in chain([first], batches):
-            encoded = [tokenize(text) + ending for text in batch["text"].to_pylist()]
+            encoded = [document + ending for document in tokenize(batch["text"])]
             ids = np.frombuffer(b"".join(encoded), "<u4")
             lengths = np.array([len(document) // ID_BYTES for document in encoded])
             unnamed = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)

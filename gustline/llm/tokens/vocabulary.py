@@ -2,10 +2,14 @@
 
 import os
 import re
+import string
 import struct
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -16,13 +20,12 @@ ship_with_tasks(__name__)
 
 ID_BYTES = 4
 # A shortcut is taken only with a tokenizer that agrees with it on this text.
-PROBE = "It's  a naïve,\tUnusually odd\n\n   TEST:  1234 re-encodings don't 🙂 differ?\n Été ꙮꙮ "
+PROBE = "It's  a naïve,\tUnusually odd\n\n   TEST:  1234 re-encodings don't 🙂 differ?\nNo\n Été ꙮꙮ "
 
 _CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 24
 _LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
-_PLAIN_WORD = re.compile(rf"([{_LETTERS}]++)([\x00-\x7f].*|)", re.DOTALL)
-_WORD_BREAK = re.compile(r" (?<=\S )")
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,6 +38,13 @@ def id_bytes(*ids: int) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings end to end, and the offsets at which they begin and the last ends."""
+    _, offsets, content = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 class WordCache(dict):
     """The results of a function of words, in bounded memory.
 
@@ -55,12 +65,29 @@ class WordCache(dict):
             self[word] = value
         return value
 
+    def map_words(
+        self, texts: pa.Array, find_breaks: Callable[[np.ndarray], np.ndarray], kind: pa.DataType
+    ) -> pa.ListArray:
+        """The results for each text's words, which begin at the bytes that ``find_breaks`` marks.
+
+        Only the distinct words of the batch become Python objects.
+        """
+        content, offsets = _flat_bytes(texts)
+        is_break = np.append(find_breaks(content), True)
+        is_break[offsets] = True
+        breaks = np.flatnonzero(is_break).astype(np.int32)
+        buffers = pa.py_buffer(breaks), pa.py_buffer(content)
+        words = pa.StringArray.from_buffers(len(breaks) - 1, *buffers).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        results = pa.array(list(map(self.__getitem__, distinct)), kind)
+        return pa.ListArray.from_arrays(breaks.searchsorted(offsets), results.take(words.indices))
+
 
 class Encoder:
     """The ids that the ``tokenizers`` library gives without added special tokens, as bytes.
 
     Byte-level tokenizers never merge across the start of a word, nor a letter with a sign. The
-    library is therefore asked only once for each distinct word, and for a word's leading letters
+    library is therefore asked only once for each distinct word, and for a word of plain letters
     only its merging model runs. A tokenizer of another kind is given each text whole.
     """
 
@@ -70,36 +97,52 @@ class Encoder:
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
         self._spelling = {ord(letter): self._spell(letter) for letter in _LETTERS}
-        self._space = self._spell(" a")[:-1]
-        self._words = WordCache(self._after_space)
-        self._endings = WordCache(self._whole, _CACHED_WORDS // 8)
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._spelling[ord(" ")] = self._spell(" a")[:-1]
+        self._words = WordCache(self._word)
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        signs = set(string.punctuation).difference(*added)
+        self._is_sign = np.array([chr(byte) in signs for byte in range(256)])
         probe = PROBE + "".join(f"a {token} a{token}a " for token in added)
-        self.works_by_words = self._by_words(probe) == self._whole(probe)
+        self.works_by_words = self._by_words(pa.array([probe]))[0].as_py() == self._whole(probe)
 
     @classmethod
     def on_workers(cls, spark: SparkSession, path: str) -> WorkerLocal["Encoder"]:
         """Share a tokenizer file, which the executors then need not have."""
         return WorkerLocal(spark, cls, Path(path).read_bytes())
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        return self._by_words(text) if self.works_by_words else self._whole(text)
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each whole text."""
+        if self.works_by_words:
+            return self._by_words(texts).to_pylist()
+        return [self._whole(text) for text in texts.to_pylist()]
 
     def _whole(self, text: str) -> bytes:
         return id_bytes(*self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _by_words(self, text: str) -> bytes:
-        words = iter(_WORD_BREAK.split(text))
-        return self._whole(next(words)) + b"".join(map(self._words.__getitem__, words))
-
-    def _after_space(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            return self._whole(" " + word)
-        letters, ending = plain.groups()
-        tokens = self._merge(self._space + letters.translate(self._spelling))
-        return id_bytes(*[token.id for token in tokens]) + self._endings[ending]
+    def _by_words(self, texts: pa.Array) -> pa.Array:
+        return pc.binary_join(self._words.map_words(texts, self._breaks, pa.binary()), b"")
+
+    def _breaks(self, content: np.ndarray) -> np.ndarray:
+        """Where it is certain that a new token begins. Missing such a place does no harm."""
+        padded = np.append(np.zeros(3, np.uint8), content)
+        third, second, last = (padded[at : at + len(content)] for at in range(3))
+        # Beyond ASCII, white space begins with the byte C2, or with one from E1 to E3.
+        after_visible = (last > 0x20) & (second != 0xC2) & (third - 0xE1 > 2)
+        # All characters that begin with C3 are letters, but for the two that end with 97 and B7.
+        after_letter = ((last | 0x20) - ord("a") < 26) | (second == 0xC3) & (last | 0x20 != 0xB7)
+        ends_line = after_visible & (content == ord("\n"))
+        return (
+            after_visible & (content == ord(" "))
+            | after_letter & self._is_sign[content]
+            | ends_line
+            | np.roll(ends_line, 1) & (((content | 0x20) - ord("a") < 26) | (content == 0xC3))
+        )
+
+    def _word(self, word: str) -> bytes:
+        if not _PLAIN_WORD.fullmatch(word):
+            return self._whole(word)
+        return id_bytes(*[token.id for token in self._merge(word.translate(self._spelling))])
 
     def _spell(self, text: str) -> str:
         """A text as the merging model sees it."""

@@ -7,6 +7,7 @@ from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,7 +26,7 @@ from tests.support.compare import assert_same_rows, rows_of
 WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 FRAGMENTS = [
     *" " * 8,
-    *"\n\t\r\x0b\x1c\x85\xa0 ᠎́▁'.,;!1½aZéßİΣ漢🙂",
+    *"\n\t\r\x0b\x1c\x85\xa0 ᠎́▁'.,;!1½×÷\u3000aZéßİΣ漢🙂",
     *"the The 's 'll 'T <|endoftext|> <|startoftext|> <s> <0x0A>".split(),
     " " * 17,
 ]
@@ -49,10 +50,11 @@ def ids_of(name: str, text: str | None) -> list[int]:
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 @settings(deadline=None, max_examples=600)
-@given(TEXTS)
-def test_encoding_by_words_gives_the_ids_of_the_whole_text(name, text):
+@given(st.lists(TEXTS, min_size=1))
+def test_encoding_by_words_gives_the_ids_of_the_whole_texts(name, texts):
     assert own(name).works_by_words
-    assert own(name).encode(text) == id_bytes(*ids_of(name, text))
+    expected = [id_bytes(*ids_of(name, text)) for text in texts]
+    assert own(name).encode(pa.array(["before", *texts])[1:]) == expected
 
 
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
@@ -60,7 +62,7 @@ def test_a_tokenizer_of_another_kind_gets_whole_texts():
     definition["pre_tokenizer"]["add_prefix_space"] = True
     encoder, text = Encoder(json.dumps(definition).encode()), "One, two and three."
     assert not encoder.works_by_words
-    assert encoder.encode(text) == id_bytes(*ids_of(BYTES, " " + text))
+    assert encoder.encode(pa.array([text])) == [id_bytes(*ids_of(BYTES, " " + text))]
 
 
 def test_a_full_cache_keeps_its_early_words():
