@@ -1,11 +1,12 @@
 """Token counts under a SentencePiece BPE model, without producing any ids."""
 
-import re
 from collections.abc import Iterator, Mapping
 from functools import partial
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,7 +20,6 @@ from gustline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-_WORD_BREAK = re.compile(f"{_SPACE}(?<=[^{_SPACE}]{_SPACE})")
 
 
 def count_tokens(docs: DataFrame, model: str) -> DataFrame:
@@ -70,8 +70,9 @@ def count_merges(word: str, ranks: Mapping[str, float]) -> int:
 class PieceCounter:
     """Counts a text's tokens as its initial symbols minus their merges.
 
-    A character of the vocabulary is one symbol, and any other is one for each of its bytes. No
-    piece reaches across the start of a word, so each distinct word is merged only once.
+    A character of the vocabulary is one symbol, and any other is one for each of its bytes. A text
+    falls into words wherever no piece has its two neighbouring bytes side by side, and each distinct
+    word is merged only once.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -79,23 +80,32 @@ class PieceCounter:
         reserved = (library.is_control, library.is_unknown, library.is_byte)
         self._normalize = library.normalize
         self._ranks = {
-            library.id_to_piece(piece): -library.get_score(piece)
+            library.id_to_piece(piece).replace(_SPACE, " "): -library.get_score(piece)
             for piece in range(library.get_piece_size())
             if not any(is_reserved(piece) for is_reserved in reserved)
         }
         self._known = {ord(piece): None for piece in self._ranks if len(piece) == 1}
-        self._words = WordCache(lambda word: self._count_word(_SPACE + word))
+        self._words = WordCache(self._count_word)
+        # By the byte before and the byte after. Those from 80 to BF continue a character.
+        self._separates = np.ones((256, 256), bool)
+        self._separates[:, 0x80:0xC0] = False
+        for pair in {pair for piece in self._ranks for pair in pairwise(piece.encode())}:
+            self._separates[pair] = False
 
         unranked = (piece for piece, rank in self._ranks.items() if rank == 0)
         probes = [PROBE, *PROBE.split(), *unranked]
-        agrees = all(self.count(text) == len(library.encode(text)) for text in probes)
-        if not agrees or any(map(_WORD_BREAK.search, self._ranks)):
-            raise ValueError("Only word-wise BPE models with byte fallback can be counted")
+        if self.count(probes).tolist() != [len(library.encode(text)) for text in probes]:
+            raise ValueError("Only BPE models with byte fallback can be counted")
 
-    def count(self, text: str) -> int:
-        """The number of tokens in a whole text."""
-        words = iter(_WORD_BREAK.split(self._normalize(text)))
-        return self._count_word(next(words)) + sum(map(self._words.__getitem__, words))
+    def count(self, texts: list[str]) -> np.ndarray:
+        """The number of tokens in each whole text."""
+        normalized = pa.array([self._normalize(text).replace(_SPACE, " ") for text in texts])
+        per_word = self._words.map_words(normalized, self._breaks, pa.int64())
+        so_far = np.append(0, np.cumsum(per_word.values.to_numpy()))
+        return np.diff(so_far[per_word.offsets.to_numpy()])
+
+    def _breaks(self, content: np.ndarray) -> np.ndarray:
+        return self._separates[np.roll(content, 1), content]
 
     def _count_word(self, word: str) -> int:
         unknown = word.translate(self._known)
@@ -107,11 +117,10 @@ def _count_batches(
     counter: WorkerLocal[PieceCounter], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        counts = map(counter.get().count, batch["text"].to_pylist())
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
-                "n_tokens": pa.array(counts, pa.int64()),
+                "n_tokens": counter.get().count(batch["text"].to_pylist()),
             }
         )

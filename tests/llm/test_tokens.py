@@ -79,9 +79,9 @@ def test_the_lowest_rank_merges_first_and_then_the_leftmost():
 
 
 @settings(deadline=None, max_examples=600)
-@given(TEXTS)
-def test_symbols_less_merges_is_the_number_of_tokens(text):
-    assert own(PIECES).count(text) == len(library(PIECES).encode(text))
+@given(st.lists(TEXTS, min_size=1))
+def test_symbols_less_merges_is_the_number_of_tokens(texts):
+    assert own(PIECES).count(texts).tolist() == [len(library(PIECES).encode(it)) for it in texts]
 
 
 def test_every_row_is_counted(spark, any_corpus):
