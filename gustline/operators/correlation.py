@@ -1,8 +1,9 @@
 """Correlating the hourly series of nearby stations without making a row per pair.
 
-Any two neighbours can be correlated, so a crowd needs work in its square. That work is done as
-matrix products: the stations of an area are dealt into parts, each task takes one part as followers
-and one as leaders, and only the pairs that are wanted ever leave it.
+Stations meet in cubes twice as wide as the radius, which on even ground makes about five times the
+pairs that are in range. Any two neighbours can be correlated, so a crowd needs work in its square.
+That is done as matrix products: a crowded cube's stations are dealt into parts, each task takes one
+part as followers and one as leaders, and only the pairs that are wanted ever leave it.
 """
 
 import numpy as np
@@ -18,8 +19,6 @@ ship_with_tasks(__name__)
 
 STATIONS_PER_PART = 256
 
-# In areas this wide, few stations are near enough to a border to be copied across it.
-_RADII_PER_AREA = 40
 # A variance below this share of the sum of squares is the rounding error of a constant series.
 _NOISE = 1e-12
 _PAIRS = "station_id bigint, leader_id bigint, hours bigint, correlation double"
@@ -60,24 +59,35 @@ def lagged_correlations(
         found = ids[0][one], ids[1][other], hours[one, other].astype(int), correlation[one, other]
         return pd.DataFrame(dict(enumerate(found)))
 
-    tiles = _tiled(series, reach, part_size).groupBy("area", "row", "column")
+    tiles = tiled(series, reach, part_size).groupBy("cube", "row", "column")
     return tiles.applyInPandas(correlate, _PAIRS)
 
 
-def _tiled(series: DataFrame, reach: float, part_size: int) -> DataFrame:
-    """Copy each station along a row of tiles as a follower, and along a column as a leader."""
-    point, side = F.col("point"), _RADII_PER_AREA * max(reach, 1.0)
-    roles = series.withColumns({"area": geo.cube_of(point, side), "leads": F.lit(False)}).union(
+def tiled(series: DataFrame, reach: float, part_size: int) -> DataFrame:
+    """Copy each station as a follower to its own cube, and as a leader to each within its reach.
+
+    Within a cube, a follower goes along one row of tiles and a leader along one column.
+    """
+    point, leads, side = F.col("point"), F.col("leads"), 2 * max(reach, 1.0)
+    roles = series.withColumns({"cube": geo.cube_of(point, side), "leads": F.lit(False)}).union(
         series.select("*", F.explode(geo.cubes_within(point, side, reach)), F.lit(True))
     )
-    parts = roles.groupBy("area").agg(F.ceil(F.count_if("leads") / part_size).alias("parts"))
-    own, other = F.pmod(F.xxhash64("station_id"), "parts"), F.col("other")
+    followers, leaders = F.count_if(~leads), F.count_if(leads)
+    cubes = roles.groupBy("cube").agg(
+        F.ceil(followers / part_size).alias("rows"),
+        F.ceil(leaders / part_size).alias("columns"),
+        ((followers > 0) & (leaders > 1)).alias("has_pairs"),
+    )
+
+    def parts(count: str, takes_all: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("station_id"), count))
+        return F.explode(F.when(takes_all, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(own))
+
     return (
-        skew_join(roles, parts, ["area"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("row", F.when(F.col("leads"), other).otherwise(own))
-        .withColumn("column", F.when(F.col("leads"), own).otherwise(other))
-        .select("area", "row", "column", "leads", "station_id", "point.*", "hour", "value")
+        skew_join(roles, cubes.where("has_pairs"), ["cube"])
+        .withColumn("row", parts("rows", leads))
+        .withColumn("column", parts("columns", ~leads))
+        .select("cube", "row", "column", "leads", "station_id", "point.*", "hour", "value")
     )
 
 

@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,35 +26,72 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that hold more than a fair share of some rows. One pass finds them for a whole job.
+
+    Attributes:
+        bucket: The hash bucket of a row's key.
+        parts: For each bucket with a hot key, into how many parts its rows must be split.
+    """
+
+    bucket: Column
+    parts: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Count the rows' keys."""
+        typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+        bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS)).cast("int")
+        sizes = rows.groupBy(bucket.alias("bucket")).count()
+        by_size = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)
+        total, top = sizes.agg(F.sum("count"), F.slice(by_size, 1, round(1 / HOT_SHARE))).first()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = _SALTS_PER_PARTITION * partitions
+        parts = {
+            number: math.ceil(salts * size / total)
+            for size, number in top
+            if size > max(total / salts, HOT_SHARE * total, HOT_ROWS)
+        }
+        return cls(bucket, parts)
+
+    def is_hot(self) -> Column:
+        """Whether a row's key is hot."""
+        return self.bucket.isin(list(self.parts)) if self.parts else F.lit(False)
+
+    def salts(self) -> Column:
+        """Into how many parts the rows with a row's key must be split."""
+        per_bucket = F.map_from_arrays(F.lit(list(self.parts)), F.lit(list(self.parts.values())))
+        return F.when(self.is_hot(), per_bucket[self.bucket]).otherwise(1)
+
+
 def skew_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """``join_on`` for ``rows`` in which one key may be very frequent.
 
     A lookup within the session's broadcast threshold is broadcast. Beyond it, one pass over the
     keys finds the hot ones. Their rows are split in proportion to their share, and only their
     lookup rows are copied. If ``rows`` are costly to compute, ``keys_like`` can name a plain table
-    with about the same keys for that pass.
+    with about the same keys for that pass, or the hot keys if they are known.
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
-    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS))
-    hot = _salts_of_hot_buckets(rows if keys_like is None else keys_like, bucket)
-    if not hot:
+    hot = rows if keys_like is None else keys_like
+    if not isinstance(hot, HotKeys):
+        hot = HotKeys.of(hot, keys)
+    if not hot.parts:
         return join_on(rows, lookup, keys, how)
 
-    per_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    salts = F.when(bucket.isin(list(hot)), per_bucket[bucket.cast("int")]).otherwise(1)
     # Unlike a random salt, this one is the same when a task runs again. Its partition separates
     # the copies of one row.
     hashable = (name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), hot.salts()))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts() - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -61,15 +99,3 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def _salts_of_hot_buckets(rows: DataFrame, bucket: Column) -> dict[int, int]:
-    sizes = rows.groupBy(bucket.alias("bucket")).count()
-    by_size = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)
-    total, largest = sizes.agg(F.sum("count"), F.slice(by_size, 1, round(1 / HOT_SHARE))).first()
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        number: math.ceil(salts * size / total)
-        for size, number in largest
-        if size > max(total / salts, HOT_SHARE * total, HOT_ROWS)
-    }

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import slot_number
-from gustline.operators.joins import join_on
+from gustline.operators.joins import HotKeys, join_on
 from gustline.session import materialize
 
 # This spreads a key over 8,640 blocks a day, which is also few enough for their ends to meet.
@@ -21,16 +21,22 @@ _BLOCK_SECONDS = 10
 
 @dataclass(frozen=True)
 class BlockedOrder:
-    """Rows in ascending ``order`` per ``keys``. Only equal rows may tie within a key."""
+    """Rows in ascending ``order`` per ``keys``. Only equal rows may tie within a key.
+
+    Attributes:
+        is_cut: Which keys can have more than one block, if not all.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     block: Column
+    is_cut: Column | None = None
 
     @classmethod
-    def by_instant(cls, keys: Sequence[str], order: Sequence[str]) -> "BlockedOrder":
-        """An order whose first column is a timestamp, cut into blocks of a few seconds."""
-        return cls(keys, order, slot_number(F.col(order[0]), _BLOCK_SECONDS))
+    def by_instant(cls, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> "BlockedOrder":
+        """An order that begins with a timestamp. Only hot keys are cut, into a few seconds each."""
+        slot = slot_number(F.col(order[0]), _BLOCK_SECONDS)
+        return cls(keys, order, F.when(hot.is_hot(), slot).otherwise(0), hot.is_hot())
 
     def with_previous(self, frame: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the preceding row's ``value``, however far back it lies; null for the first row."""
@@ -43,6 +49,8 @@ class BlockedOrder:
             }
         )
         at_edge = F.col("_opens") | F.col("_closes")
+        if self.is_cut is not None:
+            at_edge &= self.is_cut
         in_order = Window.partitionBy(*self.keys).orderBy(*self.order, F.desc("_opens"))
         across = F.lag(value).over(in_order)
         edges = linked.where(at_edge).withColumn(

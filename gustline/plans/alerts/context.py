@@ -1,17 +1,17 @@
 """The weather that was known when an alert was raised."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import HOUR, MICROS
-from gustline.operators.joins import skew_join
+from gustline.functions.clock import HOUR, MICROS, MINUTE, slot_number
+from gustline.operators.joins import HotKeys, skew_join
 from gustline.operators.polls import POLL_ORDER
 from gustline.operators.rows import union_all
-from gustline.operators.sequences import BlockedOrder
 from gustline.sources.tables import read_table
 
 CONTEXT_SECONDS = 2 * HOUR
 
+_BLOCK_SECONDS = MINUTE
 _FIELDS = {
     "gust_mph": "obs_current.gust_mph",
     "wind_dir": "obs_current.wind_dir",
@@ -24,28 +24,36 @@ def alert_weather_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each alert its city and its station's last observation of the two hours before.
 
     This as-of join pairs nothing. Alerts and observations form one timeline per station, along
-    which the latest observation is carried forward.
+    which the latest observation is carried forward. A hot station's timeline is cut into blocks, and
+    each block's last observation is copied to the later ones that it can still explain.
     """
     alerts = read_table(spark, data_dir, "alert_outbox").select(
         "alert_id", "station_id", F.col("raised_at").alias("at")
     )
     weather = F.struct(*POLL_ORDER, *(F.col(path).alias(name) for name, path in _FIELDS.items()))
-    observations = (
-        read_table(spark, data_dir, "observations")
-        .where(F.col("obs_current").isNotNull())
-        .groupBy("station_id", F.col("polled_at").alias("at"))
-        .agg(F.max(weather).alias("weather"))
+    observed = read_table(spark, data_dir, "observations").where(F.col("obs_current").isNotNull())
+    observations = observed.select(
+        "station_id", F.col("polled_at").alias("at"), weather.alias("weather")
     )
+    hot = HotKeys.of(union_all([alerts, observations]), ["station_id"])
+    block = F.when(hot.is_hot(), slot_number(F.col("at"), _BLOCK_SECONDS)).alias("block")
+    later = F.sequence(F.col("block") + 1, F.col("block") + CONTEXT_SECONDS // _BLOCK_SECONDS)
+    copies = (
+        observations.where(hot.is_hot())
+        .groupBy("station_id", block)
+        .agg(F.max("at").alias("at"), F.max("weather").alias("weather"))
+        .withColumn("block", F.explode(later))
+    )
+    events = union_all([alerts.select("*", block), observations.select("*", block), copies])
     # An observation has no alert id, which puts it before the alerts of the same instant.
-    timeline = BlockedOrder.by_instant(["station_id"], ["at", "alert_id"])
-    events = union_all([alerts, observations])
-    carried = timeline.with_running_max(events, F.col("weather"), "known")
+    timeline = Window.partitionBy("station_id", "block").orderBy("at", "alert_id")
+    carried = events.withColumn("known", F.max("weather").over(timeline))
     age = F.unix_micros("at") - F.unix_micros("known.polled_at")
     context = F.when(age <= CONTEXT_SECONDS * MICROS, F.col("known"))
     explained = carried.where(F.col("alert_id").isNotNull()).select(
         "alert_id", "station_id", *(context[name].alias(name) for name in ("poll_id", *_FIELDS))
     )
     cities = read_table(spark, data_dir, "stations").select("station_id", "city")
-    return skew_join(explained, cities, ["station_id"], "left", keys_like=alerts).select(
+    return skew_join(explained, cities, ["station_id"], "left", keys_like=hot).select(
         "alert_id", "station_id", "city", "poll_id", *_FIELDS
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import DAY, utc_day
 from gustline.functions.numbers import bitmap_bit, bitmap_word, floor_div
-from gustline.operators.joins import skew_join
+from gustline.operators.joins import HotKeys, skew_join
 from gustline.operators.messages import ARRIVAL, wind_readings
 from gustline.operators.sequences import BlockedOrder
 from gustline.session import materialize
@@ -66,7 +66,7 @@ def consumer_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     messages = read_messages(spark, data_dir, settings)
     pair, position = ["consumer", "msg_partition"], F.col("last_offset")
 
-    in_order = BlockedOrder.by_instant(pair, COMMIT_ORDER)
+    in_order = BlockedOrder.by_instant(pair, COMMIT_ORDER, HotKeys.of(commits, pair))
     committed = (
         in_order.with_previous(commits, position, "previous")
         .groupBy(*pair)
@@ -83,19 +83,35 @@ def consumer_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         )
     )
     waiting = (
-        skew_join(messages.select(*ARRIVAL), positions, ["msg_partition"])
-        .where(position.isNull() | (F.col("msg_offset") > position))
-        .groupBy(*pair, bitmap_word(F.col("msg_offset")))
-        .agg(
-            F.bit_count(F.bit_or(bitmap_bit(F.col("msg_offset")))).alias("messages"),
-            F.min("broker_ts").alias("oldest"),
-        )
+        positions.join(_unread_stretches(messages, positions), "msg_partition")
+        .where(position.isNull() | (F.col("above") >= position))
         .groupBy(*pair)
         .agg(F.sum("messages").alias("lag_messages"), F.min("oldest").alias("oldest_waiting"))
     )
     return positions.join(waiting, pair, "left").fillna(0, ["rewinds", "lag_messages"])
 
 
+def _unread_stretches(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The ``messages`` that some consumer lacks, counted by the last position that they lie above."""
+    offset = F.col("msg_offset")
+    marks = positions.groupBy("msg_partition").agg(
+        F.collect_set("last_offset").alias("marks"),
+        F.bool_or(F.col("last_offset").isNull()).alias("never_read"),
+    )
+    return (
+        skew_join(messages.select(*ARRIVAL), marks, ["msg_partition"])
+        .withColumn("above", F.array_max(F.filter("marks", lambda mark: mark < offset)))
+        .where(F.col("never_read") | (offset > F.array_min("marks")))
+        .groupBy("msg_partition", "above", bitmap_word(offset))
+        .agg(
+            F.bit_count(F.bit_or(bitmap_bit(offset))).alias("messages"),
+            F.min("broker_ts").alias("oldest"),
+        )
+        .groupBy("msg_partition", "above")
+        .agg(F.sum("messages").alias("messages"), F.min("oldest").alias("oldest"))
+    )
+
+
 def station_completeness(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

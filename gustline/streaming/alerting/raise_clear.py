@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import wall_time
-from gustline.operators.joins import skew_join
+from gustline.operators.joins import HotKeys, skew_join
 from gustline.operators.messages import ARRIVAL, timed_readings
 from gustline.operators.sequences import BlockedOrder
 from gustline.session import cached, work_folder
@@ -16,18 +16,15 @@ from gustline.streaming.subscription import subscribe
 _NOTICE = "notice_no bigint, notice string, reading_time timestamp_ntz, wind_mph double"
 
 
-def _in_arrival_order() -> BlockedOrder:
-    return BlockedOrder.by_instant(["station_id"], ARRIVAL)
-
-
-def turning_points(decisive: DataFrame, sent: DataFrame) -> DataFrame:
+def turning_points(decisive: DataFrame, sent: DataFrame, hot: HotKeys) -> DataFrame:
     """The readings that change their station's state, each with the notices ``sent`` before.
 
     A reading beyond either threshold settles the state whatever it was. So there is no state
     machine to run: such a reading turns the state if it disagrees with the preceding one.
     """
-    known = skew_join(decisive, sent, ["station_id"], "left").fillna({"sent": 0})
-    linked = _in_arrival_order().with_previous(known, F.col("windy"), "was_windy")
+    known = skew_join(decisive, sent, ["station_id"], "left", hot).fillna({"sent": 0})
+    in_arrival = BlockedOrder.by_instant(["station_id"], ARRIVAL, hot)
+    linked = in_arrival.with_previous(known, F.col("windy"), "was_windy")
     return linked.where(F.coalesce("was_windy", F.col("sent") % 2 == 1) != F.col("windy"))
 
 
@@ -50,11 +47,11 @@ def stream_alert_raise_clear(
     counts = source.state("notices_sent", "station_id bigint, sent bigint")
 
     def notify(batch: MicroBatch) -> None:
-        sent = counts.read(before=batch.number)
-        with cached(turning_points(batch.rows, sent)) as turns:
-            notices = _in_arrival_order().with_row_number(turns, "place")
+        sent, hot = counts.read(before=batch.number), HotKeys.of(batch.rows, ["station_id"])
+        in_arrival = BlockedOrder.by_instant(["station_id"], ARRIVAL, hot)
+        with cached(turning_points(batch.rows, sent, hot)) as turns:
             outbox.insert_missing(
-                notices.withColumns(
+                in_arrival.with_row_number(turns, "place").withColumns(
                     {
                         "notice_no": F.col("sent") + F.col("place"),
                         "notice": F.when(F.col("windy"), "raise").otherwise("clear"),

@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gustline.operators.components import connected_components
-from gustline.operators.correlation import lagged_correlations
+from gustline.operators.correlation import lagged_correlations, tiled
 from gustline.operators.nearest import nearest_neighbours
 from gustline.operators.proximity import neighbourhoods, placed_stations
 from tests.support.compare import assert_same_rows, rows_of
@@ -85,6 +86,17 @@ def test_correlations_are_complete_across_tiles(spark, placed, metres):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_on_even_ground_few_more_pairs_are_correlated_than_are_in_range(spark):
+    lat, lon = np.random.default_rng(2).uniform((45, 0), (54, 14), (8000, 2)).T
+    grid = spark.createDataFrame(pa.table({"station_id": range(8000), "lat": lat, "lon": lon}))
+    series = placed_stations(grid).selectExpr("station_id", "point", "0 AS hour", "0 AS value")
+    tiles = tiled(series, RADIUS_M, 256).groupBy("cube", "row", "column")
+    pairs = tiles.agg((F.count_if("leads") * F.count_if(~F.col("leads"))).alias("pairs"))
+    points = np.array(rows_of(series.select("point.*")))
+    in_range = sum((np.linalg.norm(points - it, axis=1) <= RADIUS_M).sum() - 1 for it in points)
+    assert in_range < pairs.agg(F.sum("pairs")).first()[0] < 6 * in_range
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     nodes = random.Random(0).sample(range(-(2**40), 2**40), 1302)
     chain, star, pair = nodes[:1000], nodes[1000:1300], nodes[1300:]

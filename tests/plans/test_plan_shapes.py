@@ -7,6 +7,8 @@ import pytest
 
 from gustline import plans
 from gustline.catalog import JOBS
+from gustline.operators.joins import HotKeys
+from gustline.operators.sequences import BlockedOrder
 
 REPORTS = [name for name in plans.__all__ if "work_dir" not in signature(JOBS[name]).parameters]
 
@@ -36,3 +38,30 @@ def test_only_the_needed_fields_of_a_document_are_read(plan_of):
 
 def test_the_offset_audit_reads_no_payload(plan_of):
     assert "payload" not in plan_of("topic_offset_audit")
+
+
+def exchanges(plan: str) -> list[str]:
+    """The columns that go into each shuffle."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
+def test_alerts_meet_their_weather_in_one_shuffle_and_one_of_block_ends(plan_of):
+    assert len(exchanges(plan_of("alert_weather_context"))) <= 2
+
+
+def test_messages_are_condensed_before_they_meet_the_consumers(plan_of):
+    shuffled = exchanges(plan_of("consumer_lag"))
+    assert len(shuffled) == 3 and not any("msg_offset" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("name", ["decoded_readings", "flagged_readings", "parsed_payloads"])
+def test_payloads_are_decoded_before_the_only_shuffle(plan_of, name):
+    (shuffled,) = exchanges(plan_of(name))
+    assert "payload" not in shuffled
+
+
+def test_without_a_hot_station_readings_find_their_predecessor_in_one_shuffle(spark, capsys):
+    rows = spark.range(9).selectExpr("id AS station_id", "timestamp_seconds(id) AS at")
+    order = BlockedOrder.by_instant(["station_id"], ["at"], HotKeys.of(rows, ["station_id"]))
+    order.with_previous(rows, rows.at, "previous").explain("formatted")
+    assert len(exchanges(capsys.readouterr().out)) == 1
