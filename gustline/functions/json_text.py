@@ -5,12 +5,15 @@ together. Here the text is parsed as the first item of a list that ends with a m
 reaches the marker as the second item only if the text was exactly one complete value.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gustline.schemas import Fields, struct_of
 
-_MARK = "_end_of_text"
+# Random, so that no text can bring a marker of its own.
+_MARK = f"_end_{secrets.token_hex(8)}"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

@@ -53,8 +53,11 @@ def republish_lost_polls(
     judged = responses.where(F.unix_micros("polled_at").between(oldest, newest))
 
     polls = materialize(drop_repeats(stamped_readings(judged, settings.zone)))
-    keys = narrowed(decode(messages), polls, HISTORY_KEY).select(*HISTORY_KEY).distinct()
+    topic = output_topic(spark, work, settings)
+    # Unless both are one topic, what an earlier run has sent is not among the messages.
+    sent = messages if settings.topic else messages.unionByName(topic.read())
+    keys = narrowed(decode(sent), polls, HISTORY_KEY).select(*HISTORY_KEY).distinct()
     lost = publish(skew_join(polls, keys, HISTORY_KEY, "left_anti"), f"{work}/lost_polls")
     resent = lost.withColumn("sent_at", F.current_timestamp())
-    output_topic(spark, work, settings).publish(resent, POLL_ORDER, uuid.uuid4().hex)
+    topic.publish(resent, POLL_ORDER, uuid.uuid4().hex)
     return lost

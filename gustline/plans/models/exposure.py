@@ -1,111 +1,167 @@
 """Separating how exposed each site is from the weather of its region.
 
 The model is ``y = level of the region's hour + bias of the station``, with a ridge penalty on the
-biases. For given biases the best level is an hour's mean, and putting that in leaves one linear
-system per region: ``bias + centred(bias) = centred(y)``, where ``centred`` sums over a station's
-hours how far its value is from each hour's mean. Conjugate gradients solve it. No eigenvalue of
-the system is below 1, so the length of the residual bounds the error of the biases.
+biases. For given levels, a station's best bias is the sum of ``y - level`` over its n hours, divided
+by n + 1. Putting that in leaves one linear system per region, with one unknown per hour:
+``unexplained(level) = unexplained(y)``, where ``unexplained`` sums over an hour's stations what is
+left of a value once each station's best bias for it is taken off.
+
+Conjugate gradients solve all regions side by side. A region's vectors have one entry per hour
+however many stations it has, so they fit one row, and a step takes one small shuffle. The stations
+themselves stay where they are.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.operators.joins import skew_join
+from gustline.operators.joins import HotKeys, skew_join
 from gustline.operators.readings import hourly_means
-from gustline.session import materialize, ship_with_tasks
+from gustline.operators.rows import union_all
+from gustline.session import materialize, materialize_only, ship_with_tasks
 from gustline.sources.tables import read_table
 
 ship_with_tasks(__name__)
 
-_REGION = ("country", "region_name")
-_TOLERANCE = 1e-9
+STATIONS_PER_TILE = 256
 
+_TOLERANCE = 1e-9
+_VECTORS = ("reporting", "level", "residual", "direction")
+_STATE = ", ".join(
+    [
+        "region bigint, hours array<bigint>, solved boolean, stiffness double",
+        *(f"{name} array<double>" for name in _VECTORS),
+    ]
+)
+
+
+def station_exposure_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate by what factor each station is windier than its region in the same hours."""
+    history, stations = (read_table(spark, data_dir, name) for name in ("wind_history", "stations"))
+    biases = materialize_only(lambda: _solve(materialize(_tiles(history, stations))))
+    return biases.select("station_id", "hours", F.exp("bias").alias("exposure"))
 
-def station_exposure_factors(
-    spark: SparkSession, data_dir: str, most_rows_per_task: int = 250_000
-) -> DataFrame:
-    """Estimate by what factor each station is windier than its region in the same hours.
 
-    A region of up to ``most_rows_per_task`` station hours is solved within one task. Larger ones
-    are solved together across the cluster.
-    """
-    regions = read_table(spark, data_dir, "stations").select("station_id", *_REGION).dropna()
-    cells = materialize(
-        hourly_means(read_table(spark, data_dir, "wind_history"))
-        .join(regions, "station_id")
-        .select(*_REGION, "station_id", "hour", F.log1p("mean_mph").alias("y"))
-    )
-    large = materialize(
-        cells.groupBy(*_REGION).count().where(F.col("count") > most_rows_per_task).drop("count")
+def _tiles(history: DataFrame, stations: DataFrame) -> DataFrame:
+    """Some stations of one ``region`` per row, as arrays of ``station_id``, ``hour`` and ``y``."""
+    names = ["country", "region_name"]
+    listed = stations.select("station_id", *names).dropna()
+    regions = listed.groupBy(*names).agg(
+        F.min("station_id").alias("region"), F.ceil(F.count("*") / STATIONS_PER_TILE).alias("tiles")
     )
-    biases = (
-        skew_join(cells, large, _REGION, "left_anti")
-        .groupBy(*_REGION)
-        .applyInPandas(solve_in_memory, "station_id bigint, hours bigint, bias double")
+    dealt = skew_join(listed, regions, names).select(
+        "station_id", "region", F.pmod(F.xxhash64("station_id"), "tiles").alias("tile")
     )
-    if not large.isEmpty():
-        spread_out = materialize(skew_join(cells, large, _REGION, "left_semi"))
-        biases = biases.unionByName(solve_on_cluster(spread_out))
-    return biases.select("station_id", "hours", F.exp("bias").alias("exposure"))
-
-
-def solve_in_memory(cells: pd.DataFrame) -> pd.DataFrame:
-    """The ``hours`` and ``bias`` of each station of one region."""
-    station, station_ids = pd.factorize(cells["station_id"])
-    hour, _ = pd.factorize(cells["hour"])
-    hours, reporting = np.bincount(station), np.bincount(hour)
-
-    def centred(values: np.ndarray) -> np.ndarray:
-        return np.bincount(station, values - (np.bincount(hour, values) / reporting)[hour])
-
-    bias = np.zeros(len(station_ids))
-    residual = centred(cells["y"].to_numpy())
-    direction = residual / (hours + 1)
-    energy = residual @ direction
-    while np.linalg.norm(residual) > _TOLERANCE:
-        pushed = direction + centred(direction[station])
-        step = energy / (direction @ pushed)
-        bias, residual = bias + step * direction, residual - step * pushed
-        energy, energy_before = residual @ (residual / (hours + 1)), energy
-        direction = residual / (hours + 1) + energy / energy_before * direction
-    return pd.DataFrame({"station_id": station_ids, "hours": hours, "bias": bias})
-
-
-def solve_on_cluster(cells: DataFrame) -> DataFrame:
-    """The same as ``solve_in_memory``, for regions of any size, with the vectors as columns."""
-    residual, direction = F.col("residual"), F.col("direction")
-    scaled = residual / (F.col("hours") + 1)
-    state = materialize(_centred(cells, F.col("y"), "residual"))
-    state = state.withColumns({"bias": F.lit(0.0), "direction": scaled})
-    energy, length = _energy_and_length(state, scaled)
-    while length > _TOLERANCE:
-        along = cells.join(state.select("station_id", direction), "station_id")
-        state = materialize(
-            state.join(_centred(along, direction, "centred").drop("hours"), "station_id")
-        )
-        pushed = direction + F.col("centred")
-        step = energy / state.agg(F.sum(direction * pushed)).first()[0]
-        state = state.withColumns(
-            {"bias": F.col("bias") + step * direction, "residual": residual - step * pushed}
-        ).drop("centred")
-        energy_before = energy
-        energy, length = _energy_and_length(state, scaled)
-        state = state.withColumn("direction", scaled + energy / energy_before * direction)
-    return state.select("station_id", "hours", "bias")
-
-
-def _centred(cells: DataFrame, value: Column, name: str) -> DataFrame:
-    region_hour = [*_REGION, "hour"]
-    levels = cells.groupBy(*region_hour).agg(F.avg(value).alias("level"))
+    cell = F.struct("station_id", "hour", F.log1p("mean_mph").alias("y"))
     return (
-        skew_join(cells, materialize(levels), region_hour)
-        .groupBy("station_id")
-        .agg(F.count("*").alias("hours"), F.sum(value - F.col("level")).alias(name))
+        hourly_means(history)
+        .join(dealt, "station_id")
+        .groupBy("region", "tile")
+        .agg(F.collect_list(cell).alias("cells"))
+        .select("region", "cells.station_id", "cells.hour", "cells.y")
     )
 
 
-def _energy_and_length(state: DataFrame, scaled: Column) -> tuple[float, float]:
-    residual = F.col("residual")
-    return tuple(state.agg(F.sum(residual * scaled), F.sqrt(F.sum(residual * residual))).first())
+def _solve(tiles: DataFrame) -> DataFrame:
+    hot = HotKeys.of(tiles, ["region"])
+    sums = tiles.mapInPandas(_first_sums, _STATE)
+    state, unsolved = _counted(sums.groupBy("region").applyInPandas(_start, _STATE))
+    while unsolved:
+        open_regions = state.where("NOT solved").select("region", "hours", "direction")
+        pushed = skew_join(tiles, open_regions, ["region"], keys_like=hot).mapInPandas(
+            _push, "region bigint, pushed array<double>"
+        )
+        by_region = union_all([state, pushed]).groupBy("region")
+        state, unsolved = _counted(by_region.applyInPandas(_step, _STATE))
+    levels = skew_join(tiles, state.select("region", "hours", "level"), ["region"], keys_like=hot)
+    return levels.mapInPandas(_biases, "station_id bigint, hours bigint, bias double")
+
+
+def _counted(state: DataFrame) -> tuple[DataFrame, int]:
+    """The state as a table, and the number of unsolved regions, in one action."""
+    written = Observation()
+    state = materialize(state.observe(written, F.count_if(~F.col("solved")).alias("unsolved")))
+    return state, written.get.get("unsolved", 0)
+
+
+def _unexplained(tile: tuple, values: np.ndarray, hours: np.ndarray) -> np.ndarray:
+    """A tile's part of ``unexplained`` for each of the sorted ``hours``, given a value per cell."""
+    _, station, counts = np.unique(tile.station_id, return_inverse=True, return_counts=True)
+    bias = np.bincount(station, values) / (counts + 1)
+    return np.bincount(hours.searchsorted(tile.hour), values - bias[station], len(hours))
+
+
+def _first_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each tile's part of its region's state at the start, over the tile's own hours."""
+
+    def part(tile: tuple) -> dict:
+        hours, reporting = np.unique(tile.hour, return_counts=True)
+        return {
+            "region": tile.region,
+            "hours": hours,
+            "solved": False,
+            "stiffness": _unexplained(tile, np.ones(len(tile.y)), hours).sum(),
+            "reporting": reporting.astype(float),
+            "level": None,
+            "residual": _unexplained(tile, tile.y, hours),
+            "direction": None,
+        }
+
+    for tiles in batches:
+        yield pd.DataFrame(map(part, tiles.itertuples()))
+
+
+def _start(parts: pd.DataFrame) -> pd.DataFrame:
+    hours, places = np.unique(np.concatenate(parts["hours"]), return_inverse=True)
+    state = {name: np.zeros(len(hours)) for name in _VECTORS}
+    for name in ("reporting", "residual"):
+        state[name] += np.bincount(places, np.concatenate(parts[name]))
+    state |= {"region": parts["region"][0], "hours": hours, "stiffness": parts["stiffness"].sum()}
+    return _turned(state, energy_before=np.inf)
+
+
+def _push(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each tile's part of ``unexplained(direction)``, added up per region."""
+    for tiles in batches:
+        sums = dict.fromkeys(tiles["region"], 0)
+        for tile in tiles.itertuples():
+            along = tile.direction[tile.hours.searchsorted(tile.hour)]
+            sums[tile.region] += _unexplained(tile, along, tile.hours)
+        yield pd.DataFrame(sums.items(), columns=["region", "pushed"])
+
+
+def _step(rows: pd.DataFrame) -> pd.DataFrame:
+    """One step of conjugate gradients, from a region's state and the parts of ``pushed``."""
+    (state,) = rows[rows["pushed"].isna()].drop(columns="pushed").to_dict("records")
+    pushed, energy = sum(rows["pushed"].dropna()), state["residual"] @ _scaled(state)
+    length = 0 if state["solved"] else energy / (state["direction"] @ pushed)
+    state["level"] = state["level"] + length * state["direction"]
+    state["residual"] = state["residual"] - length * pushed
+    return _turned(state, energy or np.inf)
+
+
+def _scaled(state: dict) -> np.ndarray:
+    """The preconditioned residual. A shift of all levels meets only the penalty's ``stiffness``."""
+    return state["residual"] / state["reporting"] + state["residual"].sum() / state["stiffness"]
+
+
+def _turned(state: dict, energy_before: float) -> pd.DataFrame:
+    """The state with its next direction. It is solved when no bias can be off by the tolerance."""
+    residual, scaled = state["residual"], _scaled(state)
+    direction = scaled + residual @ scaled / energy_before * state["direction"]
+    solved = np.linalg.norm(residual) * np.sqrt(len(residual) + 1) <= _TOLERANCE
+    return pd.DataFrame([state | {"direction": direction, "solved": solved}])
+
+
+def _biases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for tiles in batches:
+        parts = []
+        for tile in tiles.itertuples():
+            ids, station, hours = np.unique(tile.station_id, return_inverse=True, return_counts=True)
+            above = np.bincount(station, tile.y - tile.level[tile.hours.searchsorted(tile.hour)])
+            parts.append((ids, hours, above / (hours + 1)))
+        columns = map(np.concatenate, zip(*parts))
+        yield pd.DataFrame(dict(zip(("station_id", "hours", "bias"), columns)))

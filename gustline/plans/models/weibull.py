@@ -37,6 +37,8 @@ def fit_weibull(depths: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
         mean = np.average(depths, weights=weights)
         excess = mean_depth - mean - 1 / shape
         step = excess / (np.average((depths - mean) ** 2, weights=weights) + shape**-2)
+        if not math.isfinite(step):
+            raise ValueError("Depths must be finite and must not all be zero")
         low, high = (shape, high) if excess < 0 else (low, shape)
         if min(abs(step), high - low) <= _TOLERANCE * shape:
             return shape, weights.sum() ** (1 / shape)
@@ -66,9 +68,12 @@ def weibull_wind_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((F.col("readings") >= LEAST_READINGS) & (F.col("winds") >= LEAST_DISTINCT_WINDS))
     )
     station = ["station_id", "readings", "top_mph"]
+    top, wind = F.col("top_mph"), F.col("wind_mph")
+    # The first form keeps its digits for winds near the top, and the second cannot overflow.
+    near_top, far_below = F.log1p((top - wind) / wind), F.log(top) - F.log(wind)
     pooled = (
         skew_join(histogram, stations, ["station_id"])
-        .withColumn("depth", F.log1p((F.col("top_mph") - F.col("wind_mph")) / F.col("wind_mph")))
+        .withColumn("depth", F.when(2 * wind > top, near_top).otherwise(far_below))
         .groupBy(*station, F.floor(F.log(depth) * _BINS_PER_LOG_UNIT))
         .agg((F.sum(depth * count) / F.sum(count)).alias("depth"), F.sum(count).alias("count"))
         .groupBy(*station)

@@ -28,6 +28,7 @@ def test_decoding(spark):
         f'{{"wind_mph":8.1,"localtime":"{TIME}"}} x': None,
         '{"wind_mph":9.5}{"wind_mph":9.5}': None,
         '{"wind_mph":9.5},{"wind_mph":9.5}': None,
+        '{"wind_mph":9.5},{"_end_of_text":true}] junk': None,
         '[{"wind_mph":9.5}]': None,
         "": None,
     }

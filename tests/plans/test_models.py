@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from gustline import plans
+from gustline.plans.models.weibull import fit_weibull
 from gustline.statements import statement
 from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.tables import at, london, reading
@@ -57,10 +58,24 @@ def exposures_by_least_squares(data_dir: str) -> list[tuple]:
     return expected
 
 
-@pytest.mark.parametrize("most_rows_per_task", [250_000, 300])
-def test_exposure_in_one_task_and_across_the_cluster(spark, awkward, most_rows_per_task):
-    exposures = plans.station_exposure_factors(spark, awkward, most_rows_per_task)
-    assert_same_rows(rows_of(exposures), exposures_by_least_squares(awkward), 1e-8)
+@pytest.mark.parametrize("stations_per_tile", [256, 3])
+def test_exposure_is_the_least_squares_fit(spark, awkward, monkeypatch, stations_per_tile):
+    monkeypatch.setattr("gustline.plans.models.exposure.STATIONS_PER_TILE", stations_per_tile)
+    group = f"exposure in tiles of {stations_per_tile}"
+    spark.sparkContext.setJobGroup(group, group)
+    exposures = rows_of(plans.station_exposure_factors(spark, awkward))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) < 70
+    assert_same_rows(exposures, exposures_by_least_squares(awkward), 1e-8)
+
+
+def test_a_vanishing_wind_neither_overflows_nor_stalls_the_weibull_fit(spark, data):
+    winds = [1e-310, *(1.0 + number % 9 for number in range(39))]
+    rows = [reading(1, wind, f"2024-01-01 10:{at:02d}:00") for at, wind in enumerate(winds)]
+    ((shape,),) = rows_of(plans.weibull_wind_fit(spark, data.add("wind_history", rows)), "shape")
+    logs = np.log(winds)
+    assert np.average(logs, weights=np.exp(shape * logs)) - logs.mean() == pytest.approx(1 / shape)
+    with pytest.raises(ValueError, match="finite"), np.errstate(all="ignore"):
+        fit_weibull(np.array([0, 1, np.inf]), np.ones(3))
 
 
 def test_the_forecast_covers_all_examples_among_awkward_rows(spark, awkward):
