@@ -28,7 +28,8 @@ _SETTING_OPTIONS = {
     "trigger_seconds": (int, "the time between micro-batches"),
     "recipient": (str, "who gets the alerts"),
     "preview_rows": (int, "how many rows of each micro-batch to print"),
-    "batch_limit": (int, "the most files or messages in a micro-batch"),
+    "batch_limit": (int, "about how many messages of a backlog are handled at once"),
+    "idle_seconds": (int, "how much longer than a slot a silent partition is waited for"),
 }
 # A job's own parameters become options if they have one of these types.
 _OPTION_FORMS: dict[Any, dict[str, Any]] = {
@@ -96,7 +97,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gustline").setLevel(logging.INFO)
     job = JOBS[options["job"]]
-    offered = options | {"settings": settings, "notifier": config.notifier}
+    offered = options | {"settings": settings, "notifier": config.notifier, "mirror": config.mirror}
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     with scratch_tables():
         result = job(build_session(f"gustline {options['job']}", config=config.spark), **taken)

@@ -1,15 +1,18 @@
-"""The configuration file: settings, mail server and Spark options in TOML."""
+"""The configuration file: settings, mail server, keyed store and Spark options in TOML."""
 
 import os
+import pkgutil
 import tomllib
 from dataclasses import dataclass, field
+from functools import partial
 from string import Template
 from typing import Any
 
 from gustline.settings import DEFAULTS, Settings
+from gustline.sources.external_store import Connect
 from gustline.sources.notifiers import Notifier, SmtpNotifier
 
-_SECTIONS = {"settings", "mail", "spark"}
+_SECTIONS = {"settings", "mail", "mirror", "spark"}
 
 
 @dataclass(frozen=True)
@@ -20,11 +23,14 @@ class Config:
         settings: From the section ``[settings]``.
         notifier: From ``[mail]``, which holds the fields of ``SmtpNotifier``. Without that section
             no mail is sent.
+        mirror: From ``[mirror]``, whose ``writer`` names a ``CellWriter`` as ``module:Class``. The
+            section's other entries are its arguments.
         spark: From ``[spark]``, whose quoted keys are Spark's own.
     """
 
     settings: Settings = DEFAULTS
     notifier: Notifier | None = None
+    mirror: Connect | None = None
     spark: dict[str, str] = field(default_factory=dict)
 
 
@@ -36,9 +42,15 @@ def load_config(path: str) -> Config:
         raise ValueError(f"Unknown sections in {path}: {', '.join(sorted(unknown))}")
     try:
         notifier = SmtpNotifier(**sections["mail"]) if "mail" in sections else None
-        return Config(Settings(**sections.get("settings", {})), notifier, sections.get("spark", {}))
-    except TypeError as error:
+        mirror = _connector(**sections["mirror"]) if "mirror" in sections else None
+        settings = Settings(**sections.get("settings", {}))
+    except (TypeError, ImportError, AttributeError) as error:
         raise ValueError(f"Wrong entries in {path}: {error}") from error
+    return Config(settings, notifier, mirror, sections.get("spark", {}))
+
+
+def _connector(writer: str, **arguments: Any) -> Connect:
+    return partial(pkgutil.resolve_name(writer), **arguments)
 
 
 def _expanded(value: Any) -> Any:

@@ -11,10 +11,15 @@ continues a streak, or else the very first event of some later cell. That allows
 
 No task's share depends on the number of rows. With times in microseconds, cells of 0.1 s and half
 an hour's pause, a day gives a lane at most 4.8 million times and a walk at most 864,000 streaks.
+The walk reads them as a stream and remembers only when the current pause ends.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +28,6 @@ from gustline.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_STREAKS = "array<struct<first: bigint, last: bigint>>"
-
 
 def spaced_events(events: DataFrame, pause: int, cell: int) -> DataFrame:
     """The chosen ones among events, each a ``station_id`` and an integer time ``at``."""
@@ -54,11 +57,8 @@ def spaced_events(events: DataFrame, pause: int, cell: int) -> DataFrame:
         .select("station_id", F.inline(F.arrays_zip("ends.first", "ends.last")))
         .union(lanes.where(lone).select("station_id", only, only))
     )
-    happening = materialize(
-        streaks.groupBy("station_id")
-        .agg(F.sort_array(F.collect_list(F.struct(first, last))).alias("streaks"))
-        .select("station_id", F.inline(_walk(F.col("streaks"), pause)))
-    )
+    in_time = streaks.repartition("station_id").sortWithinPartitions("station_id", "first")
+    happening = materialize(in_time.mapInArrow(partial(_walk, pause), streaks.schema))
     return (
         happening.where(first < last)
         .groupBy("station_id", lane(first))
@@ -95,11 +95,13 @@ def _streak_events(times: np.ndarray, starts: np.ndarray, pause: int, cell: int)
     return times[np.unique(steps)]
 
 
-def _walk(streaks: Column, pause: int) -> Column:
+def _walk(pause: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sorted streaks that happen: each that begins a pause or more after the last one ended."""
-
-    def consider(taken: Column, streak: Column) -> Column:
-        too_soon = streak["first"] < F.try_element_at(taken, F.lit(-1))["last"] + pause
-        return F.when(too_soon, taken).otherwise(F.concat(taken, F.array(streak)))
-
-    return F.aggregate(streaks, F.array().cast(_STREAKS), consider)
+    current = ready = None
+    for batch in batches:
+        happens = []
+        for station, first, last in zip(*(column.to_numpy().tolist() for column in batch.columns)):
+            happens.append(station != current or first >= ready)
+            if happens[-1]:
+                current, ready = station, last + pause
+        yield batch.filter(pa.array(happens, pa.bool_()))

@@ -23,8 +23,14 @@ from gustline.operators.rows import top_per_key, union_all
 from gustline.session import cached, materialize, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources import files
-from gustline.sources.cell_store import read_puts
-from gustline.sources.external_store import FolderWriter, folder_contents, send_cells
+from gustline.sources.cell_store import read_puts, with_row_day
+from gustline.sources.external_store import (
+    Connect,
+    FolderWriter,
+    folder_contents,
+    send_cells,
+    with_store_key,
+)
 from gustline.sources.folders import publish
 from gustline.sources.history import HISTORY_KEY
 from gustline.sources.tables import read_table
@@ -36,13 +42,14 @@ _VERDICTS = ("agreeing", "differing", "history_only", "cells_only")
 def compact_cells(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, versions: int = 2
 ) -> DataFrame:
-    """Rewrite the keyed store, sorted by cell, with only the newest versions of each cell."""
+    """Rewrite the keyed store, split by day and sorted, with only each cell's newest versions."""
     if versions < 1:
         raise ValueError("Compaction must keep at least the visible version of each cell")
     puts = read_puts(spark, data_dir)
     kept = top_per_key(puts, CELL, [F.desc(name) for name in PUT_ORDER], versions, "version_no")
     path = f"{work_folder(spark, work_dir)}/cells"
-    return as_text(publish(kept.orderBy(*CELL, "version_no"), path)).drop(*ARRIVAL)
+    in_order = with_row_day(kept).orderBy("key_day", *CELL, "version_no")
+    return as_text(publish(in_order, path, ["key_day"])).drop("key_day", *ARRIVAL)
 
 
 def cells_to_readings(
@@ -73,16 +80,21 @@ def cells_to_readings(
 
 
 def export_cells_to_store(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, mirror: Connect | None = None
 ) -> DataFrame:
-    """Push the visible cells to a keyed store, here a folder, and return what it then holds.
+    """Push the visible cells to a keyed store, and return them as it holds them.
 
-    For a real store, give ``send_cells`` the visible cells and a writer for that store.
+    The store is the configured ``mirror``, or else a folder in the work folder.
     """
-    store = f"{work_folder(spark, work_dir)}/store"
-    connect = partial(FolderWriter, files.full_address(spark, store))
-    send_cells(visible_cells(read_puts(spark, data_dir)), connect)
-    return folder_contents(spark, store).select(
+    cells = visible_cells(read_puts(spark, data_dir))
+    if mirror:
+        send_cells(cells, mirror)
+        held = with_store_key(cells)
+    else:
+        store = f"{work_folder(spark, work_dir)}/store"
+        send_cells(cells, partial(FolderWriter, files.full_address(spark, store)))
+        held = folder_contents(spark, store)
+    return held.select(
         utf8_text(F.col("store_key")).alias("store_key"),
         "cell_family",
         "qualifier",

@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 
@@ -70,14 +70,14 @@ def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/gustline/{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once, into a table in the shared folder.
 
     The result survives the loss of executors and has no lineage. It also has a measured size,
     whereas a checkpoint keeps the estimate of its plan, which explodes in a loop of joins.
     """
     spark = frame.sparkSession
-    written = files.write_new(frame, f"{shared_folder(spark)}/gustline")
+    written = files.write_new(frame, f"{shared_folder(spark)}/gustline", partition_by)
     if scope := _scratch.get():
         scope.callback(written.discard)
     return spark.read.schema(frame.schema).parquet(written.path)

@@ -31,7 +31,9 @@ class Settings:
         body: An alert's text.
         preview_rows: How many rows of each micro-batch are printed; 0 prints none.
         live: Whether streams run until stopped. Otherwise they end when they have caught up.
-        batch_limit: The most files (of a folder) or messages (of a broker) in one micro-batch.
+        batch_limit: About how many messages are handled at once. A larger backlog is worked off in
+            order of arrival and in whole slots, so this changes no result.
+        idle_seconds: How much longer than a slot a live stream waits for a silent partition.
     """
 
     topic: str | None = None
@@ -51,9 +53,10 @@ class Settings:
     preview_rows: int = 20
     live: bool = False
     batch_limit: int | None = None
+    idle_seconds: int = 4
 
     def __post_init__(self) -> None:
-        for name in ("poll_seconds", "trigger_seconds", "batch_limit"):
+        for name in ("poll_seconds", "trigger_seconds", "batch_limit", "idle_seconds"):
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")

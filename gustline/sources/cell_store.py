@@ -1,23 +1,28 @@
 """The keyed consumer's store."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gustline.functions.clock import leading_day
 from gustline.operators.cells import visible_cells
 from gustline.schemas import TABLES
 from gustline.sources import files
 from gustline.sources.tables import table_path
 
 _SCHEMA = f"{TABLES['wind_cells']}, broker_ts timestamp, msg_partition int, msg_offset bigint"
+_DAY = "key_day"
 
 
 @dataclass(frozen=True)
 class CellStore:
     """A last-write-wins table of cells, with keys and values as UTF-8 bytes.
 
-    An upsert only appends. Each put carries the arrival of its message as its version, so neither
-    a repeated write nor a replay of old messages can change what is visible.
+    An upsert only appends, to the folder of the row key's day. Each put carries the arrival of its
+    message as its version, so neither a repeated write nor a replay can change what is visible.
     """
 
     spark: SparkSession
@@ -25,17 +30,37 @@ class CellStore:
 
     def seed(self, puts: DataFrame) -> None:
         """Start the store with earlier puts, ordered by ``put_seq``, unless it has been started."""
-        files.write_once(puts, self.path)
+        files.write_once(with_row_day(puts), self.path, [_DAY])
 
     def upsert(self, puts: DataFrame) -> None:
         """Add puts, each with the arrival of the message that it came from."""
-        puts.write.mode("append").parquet(self.path)
+        with_row_day(puts).write.mode("append").partitionBy(_DAY).parquet(self.path)
 
-    def visible(self) -> DataFrame:
-        """Each cell with the value of its last put."""
-        return visible_cells(files.read_folder(self.spark, self.path, _SCHEMA))
+    def visible(self, days: Collection[date] | None = None) -> DataFrame:
+        """Each cell with the value of its last put; with ``days``, reading only their folders."""
+        if days is None:
+            options = {"recursiveFileLookup": "true"}
+            return visible_cells(files.read_folder(self.spark, self.path, _SCHEMA, **options))
+        wanted = {f"{_DAY}={day}" for day in days}
+        # A store that was taken over as plain files has those beside the days' folders.
+        paths = [
+            f"{self.path}/{name}"
+            for name in files.children(self.spark, self.path)
+            if name in wanted or not name.startswith((f"{_DAY}=", "_", "."))
+        ]
+        puts = with_row_day(_read(self.spark, *paths))
+        return visible_cells(puts.where(F.col(_DAY).isin(list(days))))
 
 
 def read_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's ``wind_cells``, with the arrival of the puts that a consumer has added."""
-    return spark.read.schema(_SCHEMA).parquet(table_path(data_dir, "wind_cells"))
+    return _read(spark, table_path(data_dir, "wind_cells"))
+
+
+def with_row_day(puts: DataFrame) -> DataFrame:
+    """Add ``key_day``, the date in the row key, by which a store is split."""
+    return puts.withColumn(_DAY, leading_day(F.col("row_key").cast("string")))
+
+
+def _read(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.schema(_SCHEMA).parquet(*paths, recursiveFileLookup=True)

@@ -34,11 +34,14 @@ class CellWriter(Protocol):
 Connect = Callable[[], CellWriter]
 
 
-def send_cells(cells: DataFrame, connect: Connect) -> int:
-    """Put every cell and return their number. Each task opens and closes its own connection.
+def with_store_key(cells: DataFrame) -> DataFrame:
+    """Add the store's single key: the station, if there is one, then a bar, then the row key."""
+    prefix = F.concat_ws("", F.col("station_id").cast("string"), F.lit("|")).cast("binary")
+    return cells.withColumn("store_key", F.concat(prefix, "row_key"))
 
-    The store has a single key: the station, if there is one, then a bar, then the row key.
-    """
+
+def send_cells(cells: DataFrame, connect: Connect) -> int:
+    """Put every cell and return their number. Each task opens and closes its own connection."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = 0
@@ -48,9 +51,7 @@ def send_cells(cells: DataFrame, connect: Connect) -> int:
                 sent += batch.num_rows
         yield pa.record_batch({"sent": [sent]})
 
-    prefix = F.concat_ws("", F.col("station_id").cast("string"), F.lit("|")).cast("binary")
-    keyed = cells.withColumn("store_key", F.concat(prefix, "row_key"))
-    counts = keyed.select(*_CELL, "cell_value").mapInArrow(send, "sent bigint")
+    counts = with_store_key(cells).select(*_CELL, "cell_value").mapInArrow(send, "sent bigint")
     return counts.agg(F.sum("sent")).first()[0] or 0
 
 

@@ -2,12 +2,15 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators.rows import no_rows
 
+_NOTE = "note.txt"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -49,14 +52,13 @@ def read_folder(spark: SparkSession, path: str, schema: str, **options: str) ->
     return spark.read.schema(schema).options(**options).parquet(path).select(*empty.columns)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, limit: int | None) -> DataFrame:
-    """A Parquet file, or a growing folder, as a stream of at most ``limit`` files at a time."""
+def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file, or a growing folder, as a stream."""
     system, location = _locate(spark, path)
     if system.isFile(location):
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         path = f"{location.getParent().toString()}/{{{location.getName()}}}"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    return (reader.option("maxFilesPerTrigger", limit) if limit else reader).parquet(path)
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
 class WrittenFolder:
@@ -101,6 +103,29 @@ def write_once(
     staging = write_new(rows, f"{location.getParent().toString()}/_staging", partition_by).path
     if check:
         check(spark.read.schema(rows.schema).parquet(staging))
+    return _put_in_place(spark, staging, path)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> WrittenFolder:
+    """Create a new folder that holds a short text, all at once and without a Spark job."""
+    staging = f"{path.rpartition('/')[0]}/_staging/{uuid.uuid4().hex}"
+    system, location = _locate(spark, f"{staging}/{_NOTE}")
+    with closing(system.create(location)) as file:
+        file.write(text.encode())
+    return _put_in_place(spark, staging, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that ``write_note`` has put in a folder; None if there is no such folder."""
+    system, location = _locate(spark, f"{path}/{_NOTE}")
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def _put_in_place(spark: SparkSession, staging: str, path: str) -> WrittenFolder:
+    system, location = _locate(spark, path)
     if not system.rename(_locate(spark, staging)[1], location):
         raise OSError(f"Could not rename {staging} to {path}")
     return WrittenFolder(system, location)

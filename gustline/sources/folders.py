@@ -206,10 +206,14 @@ class VersionedFolder:
         written = files.write_once(rows, self._folder(version), partition_by, check)
         if written and self._keep:
             self._written.append(written)
-            if len(self._written) > self._keep:
-                self._written.popleft().discard()
+            self.trim(self._keep)
         return self._read(version)
 
+    def trim(self, keep: int) -> None:
+        """Discard all but the newest of the versions that this object has kept."""
+        while len(self._written) > keep:
+            self._written.popleft().discard()
+
     def _folder(self, version: int) -> str:
         return f"{self._path}/{self._PREFIX}{version:08d}"
 

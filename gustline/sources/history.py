@@ -82,14 +82,19 @@ class HistoryTable:
         complete = _completed(rows).withColumn("localtime", F.col("local_time"))
         complete.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
 
-    def append_new(self, flagged: DataFrame, run_id: str) -> None:
-        """Add the messages, of any number of batches, whose key was new in their batch."""
+    def append_new(self, flagged: DataFrame, run_id: str, may_be_stored: bool = True) -> None:
+        """Add the messages, of any number of batches, whose key was new in their batch.
+
+        If the caller knows that none of these very messages ``may_be_stored``, the table is read
+        once instead of twice.
+        """
         stored = self.near(flagged)
         with sized(contested_keys(flagged, stored, run_id)) as owners:
             claimed = skew_join(flagged, owners, HISTORY_KEY, "left")
-            admitted = claimed.where(F.coalesce("owner", "batch_id") == F.col("batch_id"))
-            written = stored.where(F.col("run_id") == run_id).select(*MESSAGE_ID)
-            new = join_on(admitted, written, MESSAGE_ID, "left_anti")
+            new = claimed.where(F.coalesce("owner", "batch_id") == F.col("batch_id"))
+            if may_be_stored:
+                written = stored.where(F.col("run_id") == run_id).select(*MESSAGE_ID)
+                new = join_on(new, written, MESSAGE_ID, "left_anti")
             self.append(new.withColumn("run_id", F.lit(run_id)))
 
 

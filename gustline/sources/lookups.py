@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from gustline.operators.joins import fits_broadcast, join_on
 
-_MOST_DAYS = 100
+_MOST_DAYS = 20_000
+# Beyond this many days, a filter names the days but not the range of times within each.
+_MOST_RANGES = 100
 
 
 @dataclass(frozen=True)
@@ -18,7 +20,7 @@ class Extent:
     """The days that some rows fall on and, within each, their first and last time.
 
     One range for a whole batch would prune nothing, because a single wrong clock stretches it over
-    decades. ``ranges`` is None for rows of very many days, whose extent is taken to be everything.
+    decades. ``ranges`` is None for rows that fill decades, whose extent is taken to be everything.
     """
 
     ranges: dict[str | None, tuple[Column, Column]] | None
@@ -51,11 +53,13 @@ class Extent:
                 return F.col(day).isNull()
             return (F.col(day) == F.lit(date).cast("date")) & F.col(time).between(first, last)
 
+        if self.ranges and len(self.ranges) > _MOST_RANGES:
+            return F.col(day).cast("string").isin(list(self.ranges)) | F.col(day).isNull()
         return self.any_day(within)
 
     def any_day(self, test: Callable[[str | None, Column, Column], Column]) -> Column:
-        """Whether a test of a date, its first time and its last time holds for some day."""
-        if self.ranges is None:
+        """Whether a test of a date, its first time and its last time may hold for some day."""
+        if self.ranges is None or len(self.ranges) > _MOST_RANGES:
             return F.lit(True)
         return reduce(or_, (test(date, *ends) for date, ends in self.ranges.items()), F.lit(False))
 

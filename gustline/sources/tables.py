@@ -18,8 +18,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, limit: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream, which also brings the files that are added later."""
-    return stream_files(spark, table_path(data_dir, name), TABLES[name], limit)
+    return stream_files(spark, table_path(data_dir, name), TABLES[name])

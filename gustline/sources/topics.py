@@ -40,8 +40,8 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All retained messages."""
 
-    def stream(self, limit: int | None = None) -> DataFrame:
-        """The messages from the earliest on, in micro-batches of a size up to ``limit``."""
+    def stream(self) -> DataFrame:
+        """The messages from the earliest on. Each trigger fetches all that are new."""
 
     def publish(self, readings: DataFrame, order: Sequence[str], token: str) -> None:
         """Send ``station_id``, ``wind_mph`` and ``local_time``, taken at ``sent_at``.
@@ -67,8 +67,8 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return files.read_folder(self.spark, self.path, _SCHEMA, recursiveFileLookup="true")
 
-    def stream(self, limit: int | None = None) -> DataFrame:
-        return files.stream_files(self.spark, self.path, _SCHEMA, limit)
+    def stream(self) -> DataFrame:
+        return files.stream_files(self.spark, self.path, _SCHEMA)
 
     def publish(self, readings: DataFrame, order: Sequence[str], token: str) -> None:
         self._read_ends()
@@ -139,15 +139,15 @@ class KafkaTopic:
         reader = self.spark.read.format("kafka").options(**self.read_options())
         return from_kafka_rows(reader.load())
 
-    def stream(self, limit: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.read_options(limit))
+    def stream(self) -> DataFrame:
+        reader = self.spark.readStream.format("kafka").options(**self.read_options())
         return from_kafka_rows(reader.load())
 
     def publish(self, readings: DataFrame, order: Sequence[str], token: str) -> None:
         writer = to_kafka_rows(readings.sortWithinPartitions("sent_at", *order)).write
         writer.format("kafka").options(**self._connection(), topic=self.name).mode("append").save()
 
-    def read_options(self, limit: int | None = None) -> dict[str, str]:
+    def read_options(self) -> dict[str, str]:
         """The connector's options for reading from the earliest offset."""
         options = {
             "subscribe": self.name,
@@ -155,8 +155,6 @@ class KafkaTopic:
             # Lets several tasks share a partition that a busy station fills.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
-        if limit:
-            options["maxOffsetsPerTrigger"] = str(limit)
         return options | self._connection()
 
     def _connection(self) -> dict[str, str]:

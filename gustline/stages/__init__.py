@@ -23,7 +23,6 @@ from gustline.stages.producing import (
     outgoing_readings,
     parsed_documents,
     poll_stamps,
-    polled_answers,
     published_messages,
 )
 from gustline.stages.storing import (
@@ -57,7 +56,6 @@ __all__ = [
     "parsed_payloads",
     "payload_texts",
     "poll_stamps",
-    "polled_answers",
     "posted_alerts",
     "published_messages",
     "put_bytes",

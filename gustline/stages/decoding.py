@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.functions.clock import slot_number
 from gustline.functions.payloads import decode_payload
-from gustline.operators.messages import MESSAGE_ID, decode, flagged_messages
-from gustline.operators.rows import drop_repeats, with_computed
+from gustline.operators.messages import ARRIVAL, MESSAGE_ID, decode, flagged_messages
+from gustline.operators.rows import drop_repeats, union_all, with_computed
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources import files
@@ -19,16 +20,15 @@ from gustline.streaming.jobs import MicroBatch
 from gustline.streaming.subscription import subscribe
 
 
-def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded topic with each message once."""
-    return drop_repeats(read_table(spark, data_dir, "wind_messages"))
+def _recorded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "wind_messages")
 
 
 def flagged_readings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each message's reading with its alert flag and its batch."""
-    return flagged_messages(distinct_messages(spark, data_dir), settings)
+    return drop_repeats(flagged_messages(_recorded_topic(spark, data_dir), settings))
 
 
 def subscribed_messages(
@@ -45,28 +45,43 @@ def subscribed_messages(
 def payload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's bytes as text; null if they are not UTF-8."""
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    return distinct_messages(spark, data_dir).select(*MESSAGE_ID, text.alias("payload"))
+    return drop_repeats(_recorded_topic(spark, data_dir).select(*MESSAGE_ID, text.alias("payload")))
 
 
 def parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each payload is one JSON object, and what it holds under the message schema."""
     reading = decode_payload(F.col("payload"))
-    return with_computed(distinct_messages(spark, data_dir), "reading", reading).select(
-        *MESSAGE_ID, F.col("reading").isNotNull().alias("readable"), "reading.*"
-    )
+    parsed = with_computed(_recorded_topic(spark, data_dir), "reading", reading)
+    readable = F.col("reading").isNotNull().alias("readable")
+    return drop_repeats(parsed.select(*MESSAGE_ID, readable, "reading.*"))
 
 
 def decoded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's station with its payload's fields as columns."""
-    return decode(distinct_messages(spark, data_dir)).select("station_id", "wind_mph", "local_time")
+    decoded = decode(_recorded_topic(spark, data_dir))
+    readings = decoded.select(*MESSAGE_ID, "station_id", "wind_mph", "local_time")
+    return drop_repeats(readings).drop(*MESSAGE_ID)
 
 
 def occupied_batches(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The batches that hold any message, with their sizes. Consumers skip all others."""
-    batches = flagged_readings(spark, data_dir, settings).groupBy("batch_id")
-    return batches.agg(F.count("*").alias("messages"))
+    """The batches that reach a consumer's handler, with their sizes. Empty ones never do.
+
+    The stream is caught up twice, and the second time its trigger finds nothing. If that got through
+    to the handler, it would show as a row of 0 messages.
+    """
+    source = subscribe(spark, data_dir, work_folder(spark, work_dir), replace(settings, live=False))
+    slot = slot_number(F.col("broker_ts"), settings.trigger_seconds).alias("batch_id")
+
+    def count(batch: MicroBatch) -> None:
+        sizes = batch.rows.groupBy(slot).agg(F.count("*").alias("messages"))
+        nothing = batch.rows.agg(F.count("*").alias("messages")).where("messages = 0")
+        files.write_once(union_all([sizes, nothing]), f"{source.folder}/sizes/token={batch.token}")
+
+    for _ in range(2):
+        source.job(source.messages().select(*ARRIVAL), count, condense=source.without_repeats).run()
+    return files.read_folder(spark, f"{source.folder}/sizes", "batch_id bigint, messages bigint")
 
 
 def triggered_readings(
@@ -99,7 +114,7 @@ def restart_deliveries(
 
     for run, group in runs.items():
         source = subscribe(spark, data_dir, work, replace(settings, group=group, live=False))
-        positions = source.messages().select(*MESSAGE_ID)
+        positions = source.messages().select(*ARRIVAL)
         source.job(positions, partial(count, run), condense=source.without_repeats).run()
     schema = ", ".join(["msg_partition int", *(f"{run} bigint" for run in runs)])
     partitions = files.read_folder(spark, f"{work}/counts", schema).groupBy("msg_partition")

@@ -16,8 +16,7 @@ from gustline.settings import DEFAULTS, Settings
 from gustline.sources.tables import read_table
 from gustline.sources.topics import open_topic
 from gustline.sources.weather_service import RecordedService, station_requests
-from gustline.streaming.jobs import catch_up
-from gustline.streaming.producers.polling import REHEARSAL_START, rehearsal_poller
+from gustline.streaming.producers.polling import REHEARSAL_START
 
 
 def _readings(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -43,21 +42,6 @@ def fetched_answers(
     return answers.select("station_id", "http_status", "body")
 
 
-def polled_answers(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    at: datetime = REHEARSAL_START,
-    cycles: int = 2,
-) -> DataFrame:
-    """The answers that the polling stream saves over some cycles against the recorded service."""
-    poller = rehearsal_poller(spark, data_dir, work_dir, settings)
-    for _ in range(cycles):
-        catch_up(poller.job(rehearse_from=at))
-    return poller.responses().select("station_id", "polled_at", "http_status", "body")
-
-
 def parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of every answer, read under the fixed document schema."""
     bodies = read_table(spark, data_dir, "poll_responses").select("poll_id", "body").dropna()

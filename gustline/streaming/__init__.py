@@ -21,11 +21,7 @@ from gustline.streaming.hygiene.matching import stream_match_polls
 from gustline.streaming.hygiene.resends import stream_drop_resends
 from gustline.streaming.hygiene.silence import stream_silent_stations
 from gustline.streaming.monitor import monitor_end_to_end
-from gustline.streaming.producers.polling import (
-    poll_live_service,
-    poll_stations_once,
-    rehearse_polling,
-)
+from gustline.streaming.producers.polling import poll_live_service, poll_stations_once
 from gustline.streaming.producers.responses import produce_wind_messages
 from gustline.streaming.summaries.current import stream_current_wind
 from gustline.streaming.summaries.hourly import refresh_hourly_summary
@@ -46,7 +42,6 @@ __all__ = [
     "produce_wind_messages",
     "raise_wind_alerts",
     "refresh_hourly_summary",
-    "rehearse_polling",
     "replay_topic_backlog",
     "resume_history_consumer",
     "route_alerts_by_rule",

@@ -75,5 +75,5 @@ def stream_region_warnings(
             settle(open_hour.read(), 2 * last_batch + 1)
 
     readings = wind_readings(source.messages()).select("station_id", "wind_mph", "broker_ts")
-    source.job(readings, collect_peaks, condense=station_peaks, finish=finish).run()
+    source.job(readings, collect_peaks, in_order=False, condense=station_peaks, finish=finish).run()
     return warnings.read().drop("day")

@@ -11,6 +11,7 @@ from gustline.settings import DEFAULTS, Settings
 from gustline.sources import files
 from gustline.sources.tables import read_table
 from gustline.sources.topics import MessageFolder
+from gustline.streaming.jobs import MicroBatch
 from gustline.streaming.subscription import subscribe
 
 LEAST_ROWS = 30
@@ -58,6 +59,9 @@ def stream_unusual_wind(
         scored = skew_join(readings, profiles, ["station_id"]).withColumn("score", score)
         return source.without_repeats(scored.where(F.abs("score") > deviations))
 
+    def flag(batch: MicroBatch) -> None:
+        flags.insert_missing(batch.rows)
+
     winds = wind_readings(source.messages()).drop("local_time")
-    source.job(winds, lambda batch: flags.insert_missing(batch.rows), condense=unusual).run()
+    source.job(winds, flag, in_order=False, condense=unusual).run()
     return flags.read().drop("broker_ts", "arrival_day")

@@ -30,5 +30,5 @@ def archive_decoded_topic(
         archive.insert_missing(decode(batch.rows).withColumn("is_alert", flag))
 
     messages = source.messages().drop("topic", "ts_type")
-    source.job(messages, land, condense=source.without_repeats).run()
+    source.job(messages, land, in_order=False, condense=source.without_repeats).run()
     return archive.read().drop("broker_ts", "payload")

@@ -52,5 +52,6 @@ def stream_late_readings(
         for name, folder in lanes.items():
             folder.insert_missing(batch.rows.where(F.col("lane") == name))
 
-    source.job(source.messages().drop("topic", "ts_type"), sort_out, condense=with_lanes).run()
+    messages = source.messages().drop("topic", "ts_type")
+    source.job(messages, sort_out, in_order=False, condense=with_lanes).run()
     return lanes["diverted"].read().drop("broker_ts", "arrival_day", "payload")

@@ -95,7 +95,7 @@ def stream_match_polls(
     unmatched = unmatched_polls(spark, work, settings)
 
     def match(batch: MicroBatch) -> None:
-        new = events.missing(batch.rows)
+        new = events.missing(batch.rows.drop("arrival"))
         earlier = events.matching(batch.rows.select(*_STAMP).distinct(), _STAMP)
         with cached(matched_polls(new.unionByName(earlier), within_seconds)) as results:
             polls.upsert(results, batch.number)
@@ -105,9 +105,10 @@ def stream_match_polls(
             unmatched.replace(unmatched.matching(results, batch.number), waiting, batch.number)
         events.append(new)
 
-    responses = stream_table(spark, data_dir, "poll_responses", settings.batch_limit)
+    responses = stream_table(spark, data_dir, "poll_responses")
     both = stamped_events(responses, source.messages(), settings.zone, within_seconds)
-    source.job(both, match, condense=drop_repeats).run()
+    timed = both.withColumn("arrival", F.timestamp_micros("at"))
+    source.job(timed, match, arrival="arrival", in_order=False, condense=drop_repeats).run()
     return polls.read().drop("stamp", "day")
 
 

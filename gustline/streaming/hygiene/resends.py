@@ -1,15 +1,13 @@
 """Forwarding the topic without the copies that producers send when they retry."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import MICROS, MINUTE, slot_number
-from gustline.operators.joins import join_on
 from gustline.operators.messages import ARRIVAL, MESSAGE_ID
 from gustline.operators.rows import union_all
-from gustline.session import work_folder
+from gustline.session import cached, work_folder
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources.lookups import narrowed
 from gustline.sources.topics import FolderTopic
 from gustline.streaming.jobs import MicroBatch
 from gustline.streaming.subscription import subscribe
@@ -19,8 +17,6 @@ _CONTENT = ("station_id", "payload", "alone")
 _GROUPS = """station_id bigint, payload binary,
     alone struct<msg_partition: int, msg_offset: bigint>, period bigint,
     first struct<broker_ts: timestamp, msg_partition: int, msg_offset: bigint>, last_at bigint"""
-# The latest period, the one that it looks back into, and one more for partitions that lag.
-_PERIODS_REMEMBERED = 3
 
 
 def copy_groups(messages: DataFrame, within_seconds: int) -> DataFrame:
@@ -31,7 +27,7 @@ def copy_groups(messages: DataFrame, within_seconds: int) -> DataFrame:
     """
     period = slot_number(F.col("broker_ts"), within_seconds).alias("period")
     return (
-        _with_content(messages)
+        messages.withColumn("alone", F.when(F.col("payload").isNull(), F.struct(*MESSAGE_ID)))
         .groupBy(*_CONTENT, period)
         .agg(
             F.min(F.struct(*ARRIVAL)).alias("first"),
@@ -62,38 +58,20 @@ def stream_drop_resends(
 ) -> DataFrame:
     """Forward each message to a clean topic, unless the same one arrived shortly before.
 
-    The job remembers only the last half hour or so. A message that is older still is looked up in
-    the clean topic instead, so that its content is neither lost nor forwarded twice.
+    Messages are handled in order of arrival, so the job need only remember the last
+    ``within_seconds``.
     """
     source = subscribe(spark, data_dir, work_folder(spark, work_dir), settings)
     clean = FolderTopic(spark, f"{source.folder}/clean_topic")
     memory = source.state("recent", _GROUPS)
-    period = F.col("period")
 
     def forward(batch: MicroBatch) -> None:
         remembered = memory.read(before=batch.number)
-        both = union_all([batch.rows, remembered.withColumn("old", period)])
-        new = F.when(F.col("old").isNull(), period)
-        earliest, previous, latest = both.agg(F.min(new), F.max("old"), F.max(period)).first()
-        due = originals(batch.rows, remembered, within_seconds)
-        if previous is not None and earliest < previous - 1:
-            is_old = period < previous - 1
-            forwarded = narrowed(_with_content(clean.read()), batch.rows.where(is_old), _CONTENT)
-            due = _unless_forwarded(due, is_old, forwarded)
-        clean.append(due, batch.token)
-        memory.publish(both.where(period > latest - _PERIODS_REMEMBERED), batch.number)
+        with cached(copy_groups(batch.rows, within_seconds)) as groups:
+            clean.append(originals(groups, remembered, within_seconds), batch.token)
+            both = union_all([groups, remembered])
+            oldest_needed = both.agg(F.max("last_at")).first()[0] - within_seconds * MICROS
+            memory.publish(both.where(F.col("last_at") >= oldest_needed), batch.number)
 
-    messages = source.messages().drop("topic", "ts_type")
-    source.job(messages, forward, condense=lambda rows: copy_groups(rows, within_seconds)).run()
+    source.job(source.messages().drop("topic", "ts_type"), forward, skip_handled=True).run()
     return clean.read().select(*MESSAGE_ID, "station_id", "broker_ts")
-
-
-def _with_content(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("alone", F.when(F.col("payload").isNull(), F.struct(*MESSAGE_ID)))
-
-
-def _unless_forwarded(due: DataFrame, is_old: Column, forwarded: DataFrame) -> DataFrame:
-    """Drop the old messages whose content had been forwarded by the time that they arrived."""
-    firsts = forwarded.groupBy(*_CONTENT).agg(F.min("broker_ts").alias("since"))
-    known = is_old & (F.col("since") <= F.col("broker_ts"))
-    return join_on(due, firsts, _CONTENT, "left").where(~F.coalesce(known, F.lit(False)))

@@ -41,26 +41,28 @@ def stream_silent_stations(
 
     def watch(batch: MicroBatch) -> None:
         seen_before = stations.read(before=batch.number)
-        seen = (
-            batch.rows.withColumnsRenamed({"start": "first_seen", "end": "last_seen"})
-            .unionByName(seen_before)
-            .groupBy("station_id")
-            .agg(F.min("first_seen").alias("first_seen"), F.max(last_seen).alias("last_seen"))
-        )
-        now = stations.publish(seen, batch.number).agg(F.max(last_seen)).first()[0]
-
+        spans = batch.rows.withColumnsRenamed({"start": "first_seen", "end": "last_seen"})
+        seen = spans.unionByName(seen_before).groupBy("station_id")
+        ends = F.min("first_seen").alias("first_seen"), F.max(last_seen).alias("last_seen")
+        stations.publish(seen.agg(*ends), batch.number)
+        times = F.min("start"), F.max(last_seen), F.greatest(F.max("end"), F.max(last_seen))
+        since, then, now = map(F.lit, union_all([batch.rows, seen_before]).agg(*times).first())
+
+        # Nothing changes for a station unless it has sent something or has just become overdue.
+        overdue = seen_before.where((last_seen >= then - patience) & (last_seen < now - patience))
+        concerned = union_all([batch.rows, overdue]).select("station_id")
         # Besides the open silences, a lagging partition can also break up closed ones.
-        since = F.lit(batch.rows.agg(F.min("start")).first()[0])
         still_matters = (F.col("back_day") >= _day(since)) & (back_at > since)
-        old = silences.read(F.col("back_day").isNull() | still_matters, before=batch.number)
-        alive = batch.rows.unionByName(_between_silences(old, seen_before))
+        recent = silences.read(F.col("back_day").isNull() | still_matters, before=batch.number)
+        old, known = (it.join(concerned, "station_id", "left_semi") for it in (recent, seen_before))
+        alive = batch.rows.unionByName(_between_silences(old, known))
         new = _gaps(merge_spans(alive.dropna(subset="station_id"), patience)).where(
             back_at.isNotNull() | (now - last_seen > patience)
         )
         silences.replace(old, new.withColumn("back_day", _day(back_at)), batch.number)
 
     arrivals = source.messages().select("station_id", "broker_ts")
-    source.job(arrivals, watch, condense=signs_of_life).run()
+    source.job(arrivals, watch, in_order=False, condense=signs_of_life).run()
     instants = (F.timestamp_micros(name).alias(name) for name in ("last_seen", "back_at"))
     return silences.read().select("station_id", *instants)
 

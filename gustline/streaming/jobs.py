@@ -6,8 +6,8 @@ rows in one task. Spark may run a micro-batch again after a failure, so every wr
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,22 +15,25 @@ from pyspark.sql.streaming import StreamingQuery
 from gustline.session import cached, scratch_tables, tune
 from gustline.settings import Settings
 from gustline.streaming.ledger import Ledger
+from gustline.streaming.sequencer import Sequencer, with_heartbeat
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one trigger.
+    """The rows that are handled together.
 
     Attributes:
         run_id: Stays the same across restarts, and changes when saved progress is given up.
-        number: Counts the run's micro-batches from 0.
+        number: Rises from each of the run's micro-batches to the next.
+        is_retry: Whether an earlier attempt at it may have written something.
     """
 
     rows: DataFrame
     run_id: str
     number: int
+    is_retry: bool = True
 
     @property
     def token(self) -> str:
@@ -48,6 +51,7 @@ class StreamJob:
     Attributes:
         folder: Where the job keeps its progress.
         interval_seconds: The time between live triggers, if not the settings' ``trigger_seconds``.
+        sequencer: Deals the rows into micro-batches. Without it, each trigger's rows are one.
         condense: Applied to each micro-batch before it is cached, for example to drop repeats.
         ledger: Drops the rows that an earlier micro-batch has brought.
         finish: Completes whatever was waiting for more data, when a bounded run has caught up.
@@ -59,6 +63,7 @@ class StreamJob:
     settings: Settings
     interval_seconds: int | None = None
     output_mode: str = "append"
+    sequencer: Sequencer | None = None
     condense: Step | None = None
     ledger: Ledger | None = None
     finish: Callable[[], None] | None = None
@@ -72,8 +77,9 @@ class StreamJob:
 
     def start(self, live: bool) -> StreamingQuery:
         """Start in the background, at a fixed rate or for just what the stream holds now."""
+        stream = with_heartbeat(self.stream) if self.sequencer else self.stream
         writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
+            stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_trigger)
         )
@@ -88,17 +94,27 @@ class StreamJob:
         run_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if self.output_mode != "append":
             self.handle(MicroBatch(rows, run_id, number))
-            return
+        elif self.sequencer is None:
+            self._handle_cached(MicroBatch(rows, run_id, number))
+        else:
+            with closing(self.sequencer.batches(rows, number)) as batches:
+                for part, *identity in batches:
+                    self._handle_cached(MicroBatch(part, run_id, *identity))
+
+    def _handle_cached(self, batch: MicroBatch) -> None:
         with scratch_tables(), ExitStack() as caches:
-            rows = caches.enter_context(cached(self.condense(rows) if self.condense else rows))
-            if self.ledger and not self.ledger.is_new():
-                rows = caches.enter_context(cached(self.ledger.unseen(rows, number)))
+            rows = self.condense(batch.rows) if self.condense else batch.rows
+            rows = caches.enter_context(cached(rows))
             # Counting fills the cache, which gives later plans the true size of the batch.
-            if rows.count() == 0:
+            size, may_repeat = self.ledger.size_up(rows) if self.ledger else (rows.count(), False)
+            if may_repeat:
+                rows = caches.enter_context(cached(self.ledger.unseen(rows, batch.number)))
+                size = rows.count()
+            if size == 0:
                 return
-            self.handle(MicroBatch(rows, run_id, number))
+            self.handle(replace(batch, rows=rows))
             if self.ledger:
-                self.ledger.record(rows, number)
+                self.ledger.record(rows, batch.number)
 
 
 def progress_folder(work: str, settings: Settings) -> str:

@@ -1,6 +1,6 @@
 """Making repeated rows count once, however far apart they come and without a watermark."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import utc_day
@@ -8,7 +8,8 @@ from gustline.functions.numbers import bitmap_bit, bitmap_word
 from gustline.sources.folders import DatedFolder
 
 _WORD = ("day", "lane", "word")
-_WORDS = "day date, lane int, word bigint, bits bigint, batch bigint"
+_WORDS = "day date, lane int, word bigint, bits bigint, latest bigint, batch bigint"
+_NEVER = -(2**63)
 
 
 class Ledger:
@@ -24,6 +25,8 @@ class Ledger:
         self, spark: SparkSession, path: str, number: str, instant: str, lane: str | None = None
     ) -> None:
         self._words = DatedFolder(spark, path, _WORDS, _WORD, "day", "word")
+        self._micros = F.unix_micros(instant)
+        self._latest = _NEVER if self._words.is_new() else None
         self._place = {
             "day": utc_day(F.col(instant)),
             "lane": F.col(lane) if lane else F.lit(0),
@@ -31,9 +34,12 @@ class Ledger:
             "bit": bitmap_bit(F.col(number)),
         }
 
-    def is_new(self) -> bool:
-        """Whether no row has been recorded yet."""
-        return self._words.is_new()
+    def size_up(self, rows: DataFrame) -> tuple[int, bool]:
+        """The number of rows, and whether any is old enough to have been recorded."""
+        if self._latest is None:
+            (self._latest,) = self._words.read().agg(F.max("latest")).fillna(_NEVER).first()
+        size, earliest = rows.agg(F.count("*"), F.min(self._micros)).collect()[0]
+        return size, size > 0 and earliest <= self._latest
 
     def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
         """The rows that no micro-batch before this one has recorded."""
@@ -45,5 +51,8 @@ class Ledger:
 
     def record(self, rows: DataFrame, batch: int) -> None:
         """Note the rows of a micro-batch as handled."""
-        words = rows.withColumns(self._place).groupBy(*_WORD).agg(F.bit_or("bit").alias("bits"))
-        self._words.append(words.withColumn("batch", F.lit(batch)))
+        by_word, written = rows.withColumns(self._place).groupBy(*_WORD), Observation()
+        words = by_word.agg(F.bit_or("bit").alias("bits"), F.max(self._micros).alias("latest"))
+        observed = words.observe(written, F.max("latest").alias("latest"))
+        self._words.append(observed.withColumn("batch", F.lit(batch)))
+        self._latest = max(self._latest, written.get["latest"])

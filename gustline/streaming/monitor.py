@@ -1,7 +1,5 @@
 """The whole system: the producer and both consumers, joined by nothing but the topic."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +38,11 @@ def monitor_end_to_end(
     history = HistoryTable.open(spark, table_path(work, "wind_history"), settings.history_table)
     cells = CellStore(spark, settings.cell_table or table_path(work, "wind_cells"))
 
-    responses = stream_table(spark, data_dir, "poll_responses", settings.batch_limit)
+    responses = stream_table(spark, data_dir, "poll_responses")
     producing = producer(responses, topic, f"{work}/producer", settings)
-    # The files of one published batch are not ordered in time, so consumers take them together.
-    consuming = replace(settings, batch_limit=None)
     consumers = [
-        history_consumer(Subscription(topic, f"{work}/table_consumer", consuming), history, outbox),
-        cells_consumer(Subscription(topic, f"{work}/keyed_consumer", consuming), cells, outbox),
+        history_consumer(Subscription(topic, f"{work}/table_consumer", settings), history, outbox),
+        cells_consumer(Subscription(topic, f"{work}/keyed_consumer", settings), cells, outbox),
     ]
     if settings.live:
         follow(producing, *consumers)

@@ -1,6 +1,6 @@
 """Polling every station's weather, once or at a fixed rate."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,7 @@ from gustline.sources.weather_service import (
     WeatherService,
     station_requests,
 )
-from gustline.streaming.jobs import MicroBatch, StreamJob, catch_up, follow, preview
+from gustline.streaming.jobs import MicroBatch, StreamJob, follow, preview
 
 REHEARSAL_START = datetime(2024, 10, 27, 1, 30, tzinfo=UTC)
 
@@ -54,19 +54,15 @@ class Poller:
         preview(readings.select("station_id", "wind_mph", "local_time"), self.settings)
         self.topic.publish(readings, ["station_id"], token)
 
-    def job(self, rehearse_from: datetime | None = None) -> StreamJob:
-        """One cycle per trigger, by the real clock or by one that starts at ``rehearse_from``."""
+    def job(self) -> StreamJob:
+        """One cycle per trigger."""
         spark = self.topic.spark
         ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        now = F.current_timestamp()
-        if rehearse_from:
-            elapsed = F.col("value") * self.settings.poll_seconds
-            now = F.timestamp_seconds(elapsed + seconds_of(rehearse_from))
 
         def poll(batch: MicroBatch) -> None:
             self.cycle(F.timestamp_micros(F.lit(batch.rows.first().micros)), batch.token)
 
-        times = ticks.select(F.unix_micros(now).alias("micros"))
+        times = ticks.select(F.unix_micros(F.current_timestamp()).alias("micros"))
         return StreamJob(times, poll, self.folder, self.settings, self.settings.poll_seconds)
 
     def responses(self, token: str | None = None) -> DataFrame:
@@ -109,16 +105,6 @@ def poll_live_service(
     return poller.polls()
 
 
-def rehearsal_poller(
-    spark: SparkSession, data_dir: str, work_dir: str | None, settings: Settings
-) -> Poller:
-    """A poller that needs no network: it is answered from recordings and publishes to a folder."""
-    work = work_folder(spark, work_dir)
-    service = RecordedService(read_table(spark, data_dir, "poll_responses"))
-    topic = open_topic(spark, table_path(work, "wind_messages"))
-    return Poller(data_dir, service, topic, work, settings)
-
-
 def poll_stations_once(
     spark: SparkSession,
     data_dir: str,
@@ -132,28 +118,10 @@ def poll_stations_once(
     Each answered call is published to a topic in the work folder, whatever its status. Returns
     what each station's call came to.
     """
-    poller = rehearsal_poller(spark, data_dir, work_dir, settings)
-    if service:
-        poller = replace(poller, service=service)
+    work = work_folder(spark, work_dir)
+    service = service or RecordedService(read_table(spark, data_dir, "poll_responses"))
+    topic = open_topic(spark, table_path(work, "wind_messages"))
+    poller = Poller(data_dir, service, topic, work, settings)
     token = f"at-{seconds_of(at)}"
     poller.cycle(F.timestamp_seconds(F.lit(seconds_of(at))), token)
     return poller.polls(token).drop("polled_at")
-
-
-def rehearse_polling(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    at: datetime = REHEARSAL_START,
-    cycles: int = 3,
-) -> DataFrame:
-    """Run some cycles of the endless polling stream against the recorded responses.
-
-    This is the stream of ``poll_live_service``, tried out without a network or a broker.
-    Returns the published messages.
-    """
-    poller = rehearsal_poller(spark, data_dir, work_dir, settings)
-    for _ in range(cycles):
-        catch_up(poller.job(rehearse_from=at))
-    return poller.topic.read().select("station_id", "broker_ts", F.col("payload").cast("string"))

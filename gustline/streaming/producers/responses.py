@@ -11,6 +11,7 @@ from gustline.sources.tables import stream_table
 from gustline.sources.topics import Topic, output_topic
 from gustline.streaming.jobs import MicroBatch, StreamJob, preview, progress_folder
 from gustline.streaming.ledger import Ledger
+from gustline.streaming.sequencer import Sequencer
 
 
 def producer(responses: DataFrame, topic: Topic, work: str, settings: Settings) -> StreamJob:
@@ -21,13 +22,14 @@ def producer(responses: DataFrame, topic: Topic, work: str, settings: Settings)
         preview(readings.select("station_id", "wind_mph", "local_time"), settings)
         topic.publish(readings, ["poll_id"], batch.token)
 
-    folder = progress_folder(work, settings)
+    folder, stamped = progress_folder(work, settings), stamped_readings(responses, settings.zone)
     return StreamJob(
-        stamped_readings(responses, settings.zone),
+        stamped,
         publish,
         folder,
         settings,
         interval_seconds=settings.poll_seconds,
+        sequencer=Sequencer(stamped, folder, settings, "polled_at", partition=None),
         condense=drop_repeats,
         ledger=Ledger(topic.spark, f"{folder}/handled", "poll_id", "polled_at"),
     )
@@ -43,6 +45,6 @@ def produce_wind_messages(
     """
     work = work_folder(spark, work_dir)
     topic = output_topic(spark, work, settings)
-    responses = stream_table(spark, data_dir, "poll_responses", settings.batch_limit)
+    responses = stream_table(spark, data_dir, "poll_responses")
     producer(responses, topic, work, settings).run()
     return topic.read().select("station_id", F.col("payload").cast("string"))

@@ -1,7 +1,7 @@
 """One job's reading of the topic: its progress, and the state that belongs to that progress."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +11,10 @@ from gustline.sources.folders import VersionedFolder
 from gustline.sources.topics import Topic, input_topic
 from gustline.streaming.jobs import MicroBatch, Step, StreamJob, progress_folder
 from gustline.streaming.ledger import Ledger
+from gustline.streaming.sequencer import Sequencer
 
-_STATE_VERSIONS_KEPT = 10
+# A micro-batch that runs again needs the version before its own.
+_STATE_VERSIONS_KEPT = 2
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,7 @@ class Subscription:
     topic: Topic
     work: str
     settings: Settings
+    _states: list[VersionedFolder] = field(default_factory=list, init=False)
 
     @property
     def folder(self) -> str:
@@ -30,46 +33,74 @@ class Subscription:
 
     def messages(self) -> DataFrame:
         """The stream of messages."""
-        return self.topic.stream(self.settings.batch_limit)
+        return self.topic.stream()
 
     def without_repeats(self, rows: DataFrame) -> DataFrame:
         """A micro-batch with each message once. That of a broker needs no shuffle for it."""
         return drop_repeats(rows) if self.topic.repeats_rows else rows
 
     def state(self, name: str, schema: str) -> VersionedFolder:
-        """A table that each micro-batch reads from before its own number and publishes under it."""
+        """A table that each micro-batch reads from before its own number and publishes under it.
+
+        A run that has caught up leaves only the last of the versions that it has written.
+        """
         path = f"{self.folder}/{name}"
-        return VersionedFolder(self.topic.spark, path, schema, keep=_STATE_VERSIONS_KEPT)
+        self._states.append(VersionedFolder(self.topic.spark, path, schema, _STATE_VERSIONS_KEPT))
+        return self._states[-1]
 
     def job(
         self,
         stream: DataFrame,
         handle: Callable[[MicroBatch], None],
         *,
-        output_mode: str = "append",
+        arrival: str = "broker_ts",
+        in_order: bool = True,
         condense: Step | None = None,
         skip_handled: bool = False,
         finish: Callable[[], None] | None = None,
     ) -> StreamJob:
-        """The job that handles a stream derived from ``messages``.
+        """The job that handles a stream derived from ``messages``, slot by slot.
 
-        With ``skip_handled``, a message that an earlier micro-batch has brought is left out.
+        Args:
+            arrival: The stream's column with the time of arrival.
+            in_order: Whether a live run waits for the slowest partition. A job that corrects its
+                results when rows come out of order need not.
+            skip_handled: Whether to leave out a message that an earlier micro-batch has brought.
         """
         ledger = None
         if skip_handled and self.topic.repeats_rows:
             path = f"{self.folder}/handled"
-            ledger = Ledger(self.topic.spark, path, "msg_offset", "broker_ts", "msg_partition")
+            ledger = Ledger(self.topic.spark, path, "msg_offset", arrival, "msg_partition")
+        partition = "msg_partition" if in_order else None
+
+        def finish_and_tidy() -> None:
+            if finish:
+                finish()
+            self._tidy()
+
         return StreamJob(
             stream,
             handle,
             self.folder,
             self.settings,
-            output_mode=output_mode,
+            sequencer=Sequencer(stream, self.folder, self.settings, arrival, partition),
             condense=condense,
             ledger=ledger,
-            finish=finish,
+            finish=finish_and_tidy,
         )
 
+    def aggregate_job(
+        self, aggregate: DataFrame, handle: Callable[[MicroBatch], None], mode: str
+    ) -> StreamJob:
+        """The job that handles a streaming aggregate of ``messages`` in an output ``mode``."""
+        return StreamJob(
+            aggregate, handle, self.folder, self.settings, output_mode=mode, finish=self._tidy
+        )
+
+    def _tidy(self) -> None:
+        for state in self._states:
+            state.trim(keep=1)
+
 
 def subscribe(spark: SparkSession, data_dir: str, work: str, settings: Settings) -> Subscription:
     """Subscribe to the topic that the settings name, or else to the data folder's."""

@@ -9,16 +9,45 @@ from gustline.operators.messages import ARRIVAL, timed_readings
 from gustline.operators.rows import last_per_key
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
+from gustline.sources import files
 from gustline.sources.folders import VersionedFolder
 from gustline.streaming.jobs import MicroBatch
 from gustline.streaming.subscription import subscribe
 
-_VERSIONS_KEPT = 10
+_VERSIONS_KEPT = 2
+_CHANGES_PER_VERSION = 50
 _NEWNESS = ("second", *ARRIVAL)
 _CURRENT = """station_id bigint, second bigint, wind_mph double,
     broker_ts timestamp, msg_partition int, msg_offset bigint"""
 
 
+class CurrentWinds:
+    """Each station's newest reading: a version of the whole table, and the changes since.
+
+    An upsert writes only its own stations. Now and then the changes are folded into a new version,
+    so that readers never have many of them to merge.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._versions = VersionedFolder(spark, path, _CURRENT, keep=_VERSIONS_KEPT)
+
+    def read(self) -> DataFrame:
+        """One row per station."""
+        changes = files.read_folder(self._spark, self._changes(), _CURRENT)
+        return last_per_key(changes.unionByName(self._versions.read()), ["station_id"], _NEWNESS)
+
+    def upsert(self, batch: MicroBatch) -> None:
+        """Add readings, which replace only older ones."""
+        batch.rows.write.mode("append").parquet(self._changes())
+        if (batch.number + 1) % _CHANGES_PER_VERSION == 0:
+            self._versions.publish(self.read())
+
+    def _changes(self) -> str:
+        return f"{self._path}/changes-{self._versions.next_version():08d}"
+
+
 def stream_current_wind(
     spark: SparkSession,
     data_dir: str,
@@ -33,16 +62,12 @@ def stream_current_wind(
     the table by time as well, so it does not step back during a replay.
     """
     work = work_folder(spark, work_dir)
-    table = VersionedFolder(spark, f"{work}/current", _CURRENT, keep=_VERSIONS_KEPT)
+    table = CurrentWinds(spark, f"{work}/current")
     source = subscribe(spark, data_dir, work, settings)
-
-    def upsert(batch: MicroBatch) -> None:
-        table.publish(last_per_key(batch.rows.unionByName(table.read()), ["station_id"], _NEWNESS))
-
     readings = timed_readings(source.messages())
     credible = readings.where(F.col("second") <= F.unix_seconds("broker_ts") + most_ahead_seconds)
     newest = last_per_key(credible, ["station_id"], _NEWNESS)
-    source.job(newest, upsert, output_mode="update").run()
+    source.aggregate_job(newest, table.upsert, "update").run()
     return table.read().select(
         "station_id",
         wall_time(F.col("second")).alias("reading_time"),

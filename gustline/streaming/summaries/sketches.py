@@ -70,5 +70,5 @@ def _keep_current(aggregate: DataFrame, source: Subscription) -> DataFrame:
     def save(batch: MicroBatch) -> None:
         table.publish(batch.rows)
 
-    source.job(aggregate, save, output_mode="complete").run()
+    source.aggregate_job(aggregate, save, "complete").run()
     return table.read()

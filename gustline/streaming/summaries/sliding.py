@@ -1,13 +1,16 @@
 """Each station's wind figures over sliding windows."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import day_of, wall_time
+from gustline.functions.clock import HOUR, MINUTE, day_of, wall_time
+from gustline.functions.numbers import floor_to
 from gustline.operators.messages import timed_readings
 from gustline.operators.readings import mean_of_figures, merged_figures, own_figures
 from gustline.operators.rows import union_all
-from gustline.session import work_folder
+from gustline.session import cached, work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.folders import UpsertFolder
 from gustline.streaming.jobs import MicroBatch
@@ -23,8 +26,8 @@ def stream_sliding_wind(
     data_dir: str,
     work_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    length: str = "60 minutes",
-    slide: str = "15 minutes",
+    length_seconds: int = HOUR,
+    slide_seconds: int = 15 * MINUTE,
 ) -> DataFrame:
     """Keep each station's count, mean and peak of wind per sliding window of reading time.
 
@@ -35,13 +38,15 @@ def stream_sliding_wind(
     windows = UpsertFolder(spark, f"{source.folder}/windows", _WINDOWS, _KEY, "day", "start")
 
     def add(batch: MicroBatch) -> None:
-        new = _in_windows(batch.rows, length, slide, settings.threshold_mph)
-        both = union_all([new.withColumn("new", F.lit(True)), windows.near(new, batch.number)])
-        totals = both.groupBy(*_KEY).agg(*merged_figures(), F.bool_or("new").alias("changed"))
-        windows.upsert(totals.where("changed"), batch.number)
+        width = math.gcd(length_seconds, slide_seconds)
+        with cached(_panes(batch.rows, width, settings.threshold_mph)) as panes:
+            new = _in_windows(panes, length_seconds, slide_seconds)
+            both = union_all([new.withColumn("new", F.lit(True)), windows.near(new, batch.number)])
+            totals = both.groupBy(*_KEY).agg(*merged_figures(), F.bool_or("new").alias("changed"))
+            windows.upsert(totals.where("changed"), batch.number)
 
-    readings = timed_readings(source.messages())
-    source.job(readings, add, condense=source.without_repeats, skip_handled=True).run()
+    readings, once = timed_readings(source.messages()), source.without_repeats
+    source.job(readings, add, in_order=False, condense=once, skip_handled=True).run()
     return windows.read().select(
         "station_id",
         wall_time(F.col("start")).alias("window_start"),
@@ -52,12 +57,16 @@ def stream_sliding_wind(
     )
 
 
-def _in_windows(readings: DataFrame, length: str, slide: str, threshold_mph: float) -> DataFrame:
-    """Each reading's figures, once for every window that holds it."""
+def _panes(readings: DataFrame, width: int, threshold_mph: float) -> DataFrame:
+    """Each station's figures per pane, a stretch of time in which no window begins or ends."""
+    pane = F.timestamp_seconds(floor_to(F.col("second"), width)).alias("pane")
+    figures = readings.select("station_id", pane, *own_figures(threshold_mph))
+    return figures.groupBy("station_id", "pane").agg(*merged_figures())
+
+
+def _in_windows(panes: DataFrame, length_seconds: int, slide_seconds: int) -> DataFrame:
+    """Each pane's figures, once for every window that holds it."""
+    window = F.window("pane", f"{length_seconds} seconds", f"{slide_seconds} seconds")
     start = F.unix_seconds("window.start")
-    return (
-        readings.withColumn("time", F.timestamp_seconds("second"))
-        .select("station_id", F.window("time", length, slide), *own_figures(threshold_mph))
-        .withColumns({"start": start, "day": day_of(start)})
-        .drop("window")
-    )
+    placed = panes.select("*", window).withColumns({"start": start, "day": day_of(start)})
+    return placed.drop("window", "pane")

@@ -57,7 +57,8 @@ def stream_high_wind_sessions(
         spells.replace(old, new.withColumn("end_day", day_of(F.col("end"))), batch.number)
 
     high = timed_readings(source.messages()).where(F.col("wind_mph") > settings.threshold_mph)
-    source.job(high, extend, condense=source.without_repeats, skip_handled=True).run()
+    once = source.without_repeats
+    source.job(high, extend, in_order=False, condense=once, skip_handled=True).run()
     return spells.read().select(
         "station_id",
         wall_time(F.col("start")).alias("start_time"),

@@ -41,6 +41,8 @@ def nothing_left_running(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def recorded() -> str:
     """The recorded tables of about 150 stations."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -52,11 +52,12 @@ def test_a_key_is_inserted_once_and_looked_up_in_its_own_day(spark, work, table)
     assert f"day={TUESDAY}" in file
 
 
-def test_rows_of_very_many_days_are_looked_up_in_the_whole_table(spark, work, table):
+def test_rows_of_very_many_days_are_still_looked_up_by_day(spark, work, table):
     folder = DatedFolder(spark, work, SCHEMA, ["key"], "day", "key")
     rows = [(number, MONDAY + timedelta(number), "") for number in range(150)]
-    folder.append(table(rows[0], rows[-1]))
+    folder.append(table(rows[0], rows[-1], (-1, MONDAY - timedelta(1), "")))
     assert rows_of(folder.missing(table(*rows))) == rows[1:-1]
+    assert len(folder.around(table(*rows)).inputFiles()) == 2
 
 
 def test_upserts_can_be_repeated_and_read_as_they_were(spark, work, table):

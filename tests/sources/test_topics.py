@@ -41,12 +41,11 @@ def test_readings_pass_through_the_connectors_rows(spark):
 def test_a_broker_is_read_from_its_earliest_offset(spark):
     # The hosts and the password are made up for the test.
     topic = open_topic(spark, "kafka://a:9092,b:9092/wind", {"kafka.ssl.key.password": "sesame"})
-    assert topic.read_options(limit=500).items() >= {
+    assert topic.read_options().items() >= {
         ("kafka.bootstrap.servers", "a:9092,b:9092"),
         ("kafka.ssl.key.password", "sesame"),
         ("subscribe", "wind"),
         ("startingOffsets", "earliest"),
-        ("maxOffsetsPerTrigger", "500"),
     }
     assert "sesame" not in repr(topic)
     with pytest.raises(ValueError, match="kafka://SERVERS/TOPIC"):

@@ -1,12 +1,17 @@
 """The consumers on one small story whose outcome is worked out by hand."""
 
+import re
+from datetime import date
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from gustline import streaming
+from gustline.operators.cells import as_text
 from gustline.settings import Settings
+from gustline.sources.cell_store import CellStore
 from gustline.sources.external_store import FolderWriter, folder_contents
 from gustline.sources.history import HISTORY_COLUMNS, HistoryTable
 from gustline.sources.outbox import Outbox
@@ -72,13 +77,29 @@ def test_a_notifier_failure_is_logged_and_stops_nothing(spark, story, work, capl
     assert "2 alerts could not be sent" in caplog.text
 
 
-def test_a_broken_outbox_does_not_stop_storage(spark, story, monkeypatch, caplog):
-    def refuse(*_) -> None:
-        raise OSError("The outbox is full")
+def test_the_preview_begins_with_the_newest_reading(spark, story, capsys):
+    streaming.consume_to_history(spark, story, settings=Settings(preview_rows=1))
+    assert re.findall(r"2024-01-01 \S{8}", capsys.readouterr().out) == [minute(4)]
 
-    monkeypatch.setattr(Outbox, "post", refuse)
-    assert_same_rows(rows_of(streaming.consume_to_history(spark, story)), HISTORY)
+
+def test_a_broken_outbox_neither_stops_storage_nor_loses_alerts(spark, story, work, caplog):
+    consume = partial(streaming.consume_to_history, spark, story, work, Settings(batch_limit=6))
+    with patch.object(Outbox, "post", side_effect=OSError("The outbox is full")):
+        assert_same_rows(rows_of(consume()), HISTORY)
     assert "The outbox is full" in caplog.text
+    for _ in range(2):
+        assert_same_rows(rows_of(consume()), HISTORY)
+        assert rows_of(Outbox(spark, work).alerts.read(), "wind_mph", "local_time") == ALERTS
+    assert Outbox(spark, work).attempts.read().count() == len(ALERTS)
+
+
+def test_the_keyed_store_reads_only_the_days_that_are_asked_for(spark, story, data, work):
+    data.add("wind_messages", [message(9, at(60), payload(1.0, "2024-01-02 00:00:00"))])
+    streaming.consume_to_cells(spark, story, work)
+    first_day = CellStore(spark, f"{work}/cells").visible([date(2024, 1, 1)])
+    assert rows_of(as_text(first_day), "row_key", "cell_value") == CELLS
+    assert all("2024-01-01" in file for file in first_day.inputFiles())
+    assert CellStore(spark, f"{work}/cells").visible([date(2023, 1, 1)]).isEmpty()
 
 
 def test_threshold_and_trigger_are_settings(spark, story):

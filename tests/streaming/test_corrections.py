@@ -61,7 +61,7 @@ def test_a_poll_is_listed_as_unmatched_until_its_message_comes(spark, data, work
 def test_the_memory_of_resends_does_not_grow_with_the_stream(spark, data, work):
     folder = data.add("wind_messages", [sent(n, 600 * n, 1.0) for n in range(100)])
     assert streaming.stream_drop_resends(spark, folder, work).count() == 100
-    assert spark.read.parquet(f"{work}/groups/main/recent/version-*").count() == 3
+    assert spark.read.parquet(f"{work}/groups/main/recent/version-*").count() == 2
 
 
 def test_every_message_lands_in_exactly_one_lane(spark, awkward, work):

@@ -1,9 +1,6 @@
 """Polling, publishing, and running without end."""
 
 import json
-import threading
-import time
-from collections.abc import Callable
 from pathlib import Path
 
 from gustline import streaming
@@ -12,6 +9,7 @@ from gustline.settings import Settings
 from gustline.sources.topics import open_topic
 from gustline.sources.weather_service import LiveService
 from tests.support.compare import rows_of
+from tests.support.faults import stop_streams_when
 from tests.support.tables import at, payload, response
 
 ship_with_tasks(__name__)
@@ -32,17 +30,6 @@ def service(request, headers) -> tuple[int, str]:
     }[request["url"]]
 
 
-def stop_streams_when(spark, done: Callable[[], bool]) -> None:
-    def watch() -> None:
-        deadline = time.monotonic() + 120
-        while not done() and time.monotonic() < deadline:
-            time.sleep(0.1)
-        for query in spark.streams.active:
-            query.stop()
-
-    threading.Thread(target=watch, daemon=True).start()
-
-
 def test_a_cycle_publishes_every_answer_once_and_goes_on_after_a_failure(spark, data, work):
     folder = data.add_all({"stations": STATIONS, "poll_responses": []})
     for _ in range(2):
@@ -83,7 +70,7 @@ def test_a_consumer_reads_what_the_producer_has_published(spark, data, tmp_path)
 
 def test_the_whole_system_runs_live(spark, data, work):
     folder = data.add("poll_responses", [response(1, 4, at(0), 9.0)])
-    stop_streams_when(spark, lambda: len(list(Path(work).glob("*/groups/*/*/commits/0"))) == 3)
+    stop_streams_when(spark, lambda: len(list(Path(work).glob("*/groups/*/handled/_SUCCESS"))) == 3)
     settings = Settings(live=True, poll_seconds=1, trigger_seconds=1)
     accounts = streaming.monitor_end_to_end(spark, folder, work, settings)
     assert rows_of(accounts) == [(4, 1, 1, 1, 1, 1, 9.0)]

@@ -1,4 +1,4 @@
-"""No stream's result depends on where it was cut into micro-batches, stopped or replayed."""
+"""No stream's result depends on where it was stopped, or on whether it was replayed."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -37,22 +37,22 @@ RESUMABLE = [
 ]
 
 
-def instalments(data: DataFolder, parts: int, within_slots: bool = False) -> Iterator[str]:
+def instalments(data: DataFolder, parts: int) -> Iterator[str]:
     """Fill the data folder, with one more part of the streamed tables at each step."""
     tables = awkward_tables()
     data.add_all({name: rows for name, rows in tables.items() if name not in STREAMED})
-    cuts = {name: _cuts(tables[name], time, parts, within_slots) for name, time in STREAMED.items()}
+    cuts = {name: _cuts(tables[name], time, parts) for name, time in STREAMED.items()}
     for part in range(parts):
         for name, places in cuts.items():
             data.add(name, tables[name][places[part] : places[part + 1]])
         yield data.path
 
 
-def _cuts(rows: list[dict], time: str, parts: int, within_slots: bool) -> list[int]:
+def _cuts(rows: list[dict], time: str, parts: int) -> list[int]:
     slots = [row[time].timestamp() // 5 for row in rows]
     places, latest = [], slots[0]
     for place, slot in enumerate(slots):
-        if slot == latest if within_slots else slot > latest:
+        if slot > latest:
             places.append(place)
         latest = max(latest, slot)
     return [0, *(places[len(places) * part // parts] for part in range(1, parts)), len(rows)]
@@ -68,23 +68,6 @@ def test_a_stop_after_any_write_loses_and_repeats_nothing(spark, data, work, nam
     assert_as_stated(run(), name, data.path)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "consume_to_history",
-        "monitor_end_to_end",
-        "raise_wind_alerts",
-        "stream_alert_cooldown",
-        "stream_drop_resends",
-        "stream_region_warnings",
-        "stream_silent_stations",
-    ],
-)
-def test_a_batch_limit_may_cut_a_slot_in_two(spark, data, name):
-    *_, folder = instalments(data, parts=3, within_slots=True)
-    assert_as_stated(JOBS[name](spark, folder, settings=Settings(batch_limit=1)), name, folder)
-
-
 @pytest.mark.parametrize(
     "name",
     [

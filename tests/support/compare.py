@@ -9,7 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from gustline.schemas import TABLES
 from gustline.statements import statement
 
 
@@ -41,11 +40,9 @@ def assert_maps(
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -1,12 +1,14 @@
-"""Stopping a job between two of its writes."""
+"""Stopping a job: between two of its writes, or once it has done something."""
 
+import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from itertools import count
 from unittest.mock import patch
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Stopped(Exception):
@@ -46,3 +48,16 @@ def run_despite_stops(job: Callable[[], object]) -> int:
                 raise
         else:
             return stops
+
+
+def stop_streams_when(spark: SparkSession, done: Callable[[], bool]) -> None:
+    """From the background, stop all live streams as soon as ``done``, or after two minutes."""
+
+    def watch() -> None:
+        deadline = time.monotonic() + 120
+        while not done() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+
+    threading.Thread(target=watch, daemon=True).start()

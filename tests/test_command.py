@@ -9,6 +9,7 @@ from gustline import cli
 from gustline.catalog import JOBS
 from gustline.config import load_config
 from gustline.session import materialize, scratch_tables, shared_folder
+from gustline.sources.external_store import folder_contents
 from tests.support.compare import rows_of
 from tests.support.tables import reading
 
@@ -36,6 +37,16 @@ def test_an_option_overrides_the_file(spark, data, work, config, monkeypatch):
     assert rows_of(spark.read.parquet(f"{work}/result")) == [(1, 9.0, "a", 1, 0)]
 
 
+def test_the_file_can_name_an_external_keyed_store(spark, data, work, config, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_, **__: spark)
+    put = {"station_id": 4, "row_key": b"t", "cell_family": "cf", "qualifier": "wind_mph"}
+    folder = data.add("wind_cells", [put | {"put_seq": 1, "cell_value": b"8.0"}])
+    store, writer = Path(work, "external").as_uri(), "gustline.sources.external_store:FolderWriter"
+    file = config(f'[mirror]\nwriter = "{writer}"\nfolder = "{store}"')
+    cli.main(["export_cells_to_store", "--data", folder, "--work", work, "--config", file])
+    assert rows_of(folder_contents(spark, store)) == [(b"4|t", "cf", "wind_mph", b"8.0")]
+
+
 def test_secrets_come_from_the_environment(config, monkeypatch):
     # The key and the mail server are made up for the test.
     monkeypatch.setenv("WEATHER_KEY", "sesame")
@@ -51,6 +62,7 @@ def test_secrets_come_from_the_environment(config, monkeypatch):
     [
         ("[setting]", "Unknown sections"),
         ("[settings]\nthreshold = 3", "Wrong entries"),
+        ('[mirror]\nwriter = "no_such_module:Writer"', "Wrong entries"),
         ("[settings]\ntrigger_seconds = 0", "at least 1"),
         ('[settings]\nzone = "${NO_SUCH_VARIABLE}"', "is not set"),
     ],
