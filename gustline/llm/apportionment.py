@@ -27,7 +27,7 @@ def capped_targets(budget: float, weights: Sequence[float], caps: Sequence[int])
 
 
 def sainte_lague(blocks: int, claims: Sequence[float], caps: Sequence[int]) -> list[int]:
-    """Give block after block to the highest ``claim / (2 * blocks held + 1)`` that is below its cap.
+    """Give each block to the highest ``claim / (2 * blocks held + 1)`` that is below its cap.
 
     Ties go to the first. Nobody holds fewer when there are more blocks to give, so the differences
     between growing totals are quotas too. The blocks that are certain are given at once, which

@@ -63,8 +63,8 @@ def drop_exact_copies(
 
     Only texts that may have a copy are shuffled, and each task sends each of them just once.
     """
-    whole_row = F.struct("*").alias("row")
-    rows = docs.select(doc_id(), tie_breaker(docs), whole_row, whole_text(), *_outline(prefix_chars))
+    packed = F.struct("*").alias("row")
+    rows = docs.select(doc_id(), tie_breaker(docs), packed, whole_text(), *_outline(prefix_chars))
     survivors = _Survivors.among(materialize(rows.select("length", "prefix")), filter_words)
     marked = survivors.mark(rows)
     hashed = marked.where("survives").select("doc_id", "tie", "row", text_digest())

@@ -32,7 +32,7 @@ def near_links(vectors: DataFrame, cutoff: float) -> DataFrame:
     followers = _in_blocks(materialize(anchors), "anchor")
     first = _verify(_anchor_tiles(followers), vectors, cutoff)
 
-    linked = first.distinct().select("node", F.col("root").alias("anchor"), F.lit(True).alias("hit"))
+    linked = first.distinct().selectExpr("node", "root AS anchor", "true AS hit")
     in_core = F.col("hit").isNotNull() | (F.col("node") == F.col("anchor"))
     sides = followers.join(linked, ["node", "anchor"], "left").select(
         "node", "size", F.struct("anchor", in_core.alias("core")).alias("side")

@@ -54,7 +54,7 @@ class Recipe:
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(*weights, self.volume) < 0:
-            raise ValueError("There must be weights, and neither they nor the volume can be negative")
+            raise ValueError("Weights are needed, and neither they nor the volume can be negative")
         sizes = (self.most_epochs, self.block_size, self.shard_size)
         if any(size is not None and size < 1 for size in sizes):
             raise ValueError("most_epochs, block_size and shard_size must be at least 1")
@@ -73,7 +73,7 @@ class Mix:
     Attributes:
         block_size: The size of every block.
         quotas: Each ``shard`` takes ``blocks`` blocks of a ``source``, from its ``first_block`` on.
-        spans: Each ``shard`` holds ``length`` words from ``start`` of ``doc_id``, in some ``epoch``.
+        spans: Each ``shard`` holds ``length`` words from ``start`` of ``doc_id``, in an ``epoch``.
         documents: For each input row: ``doc_id``, ``source``, ``size``, its source's
             ``source_size`` and ``target``, and the words ``taken`` from it, repeats counted.
     """

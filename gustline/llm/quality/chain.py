@@ -35,7 +35,7 @@ class ChainModel:
 def fit_chain(
     features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float
 ) -> ChainModel:
-    """The model of greatest conditional likelihood, less ``penalty`` times half its squared norm."""
+    """The model of greatest log likelihood, less ``penalty`` times half its squared norm."""
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         value, gradient = negative_log_likelihood(parameters, features, labels, lengths)

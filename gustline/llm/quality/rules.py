@@ -58,7 +58,7 @@ class Policy:
         return _mask(self.rules)
 
     def rejects(self) -> Column:
-        """Whether a ledger row fails the policy. It is an error if the row lacks one of the rules."""
+        """Whether a ledger row fails the policy. A row that lacks one of its rules is an error."""
         complete = F.col("evaluated_rules").bitwiseAND(self.mask) == self.mask
         problem = F.lit(f"The ledger lacks a rule of policy {self.version}; evaluate it again")
         rejected = F.col("failed_rules").bitwiseAND(self.mask) != 0

@@ -71,8 +71,8 @@ class PieceCounter:
     """Counts a text's tokens as its initial symbols minus their merges.
 
     A character of the vocabulary is one symbol, and any other is one for each of its bytes. A text
-    falls into words wherever no piece has its two neighbouring bytes side by side, and each distinct
-    word is merged only once.
+    falls into words wherever no piece has its two neighbouring bytes side by side, and each
+    distinct word is merged only once.
     """
 
     def __init__(self, model: bytes) -> None:

@@ -188,7 +188,8 @@ def _pack_partition(
 ) -> Iterator[pa.RecordBatch]:
     def documents() -> Iterator[Piece]:
         for batch in small_batches(batches):
-            for number, ids in zip(batch["doc_id"].to_pylist(), encoder.get().encode(batch["text"])):
+            encoded = encoder.get().encode(batch["text"])
+            for number, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 yield Piece(number, 0, len(ids) // ID_BYTES + 1, ids + ending)
 
     def sequence(number: int, window: list[Piece]) -> dict:

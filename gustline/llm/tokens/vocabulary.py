@@ -20,7 +20,9 @@ ship_with_tasks(__name__)
 
 ID_BYTES = 4
 # A shortcut is taken only with a tokenizer that agrees with it on this text.
-PROBE = "It's  a naïve,\tUnusually odd\n\n   TEST:  1234 re-encodings don't 🙂 differ?\nNo\n Été ꙮꙮ "
+PROBE = (
+    "It's  a naïve,\tUnusually odd\n\n   TEST:  1234 re-encodings don't 🙂 differ?\nNo\n Été ꙮꙮ "
+)
 
 _CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 24
@@ -39,7 +41,7 @@ def id_bytes(*ids: int) -> bytes:
 
 
 def _flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings end to end, and the offsets at which they begin and the last ends."""
+    """The bytes of all strings end to end, and where each begins and the last one ends."""
     _, offsets, content = values.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

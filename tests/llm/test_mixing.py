@@ -17,7 +17,7 @@ from tests.llm.corpora import CLASHING, ODD, frame, stored_documents
 from tests.support.compare import assert_same_rows, rows_of
 
 SKEWED = [(n, "w " * (1 + n * 7 % 90), "aabc"[n % 4] if n % 25 else None) for n in range(600)]
-RECIPE = Recipe({"a": 1, "b": 2, None: 5}, volume=0.8, most_epochs=3, block_size=50, shard_size=2000)
+RECIPE = Recipe({"a": 1, "b": 2, None: 5}, 0.8, most_epochs=3, block_size=50, shard_size=2000)
 
 
 def reshared_targets(sizes: list[int]) -> list[float]:

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np

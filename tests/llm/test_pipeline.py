@@ -2,7 +2,6 @@
 
 import zlib
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -58,7 +57,7 @@ def test_odd_rows_pass_all_stages_and_a_stopped_run_goes_on(spark, odd, work, mo
 
     assert {it for (it,) in rows_of(pieces, "doc_id")} == {None, -(2**63), 1, 2, 8, 2**63 - 1}
     for name, _ in stages[:-1]:
-        assert spark.read.parquet(str(Path(work, name))).dtypes == read_corpus_table(spark, odd).dtypes
+        assert spark.read.parquet(f"{work}/{name}").dtypes == read_corpus_table(spark, odd).dtypes
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, empty):

@@ -26,8 +26,9 @@ def junk(words: int, seed: int) -> str:
 
 def labellings(features: np.ndarray) -> dict[tuple, float]:
     """The probability of every labelling of one chain."""
+    *weights, agreement = PARAMETERS
     scores = {
-        labels: np.exp(features @ PARAMETERS[:-1] @ labels + PARAMETERS[-1] * (np.diff(labels) == 0).sum())
+        labels: np.exp(features @ weights @ labels + agreement * (np.diff(labels) == 0).sum())
         for labels in product((0, 1), repeat=len(features))
     }
     return {labels: score / sum(scores.values()) for labels, score in scores.items()}
@@ -60,7 +61,7 @@ def test_the_likelihood_and_its_gradient():
     value, gradient = negative_log_likelihood(PARAMETERS, SAMPLE, LABELS, LENGTHS)
     chances = [labellings(rows)[tuple(it)] for rows, it in zip(chains(SAMPLE), chains(LABELS))]
     assert value == pytest.approx(-np.log(chances).sum())
-    slopes = [(loss(PARAMETERS + step) - loss(PARAMETERS - step)) / 2e-6 for step in np.eye(4) / 1e6]
+    slopes = [(loss(PARAMETERS + by) - loss(PARAMETERS - by)) / 2e-6 for by in np.eye(4) / 1e6]
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 

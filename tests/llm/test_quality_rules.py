@@ -104,7 +104,7 @@ def test_ablations_equal_applying_each_changed_policy(ledger):
     for rule in RULES:
         bit = 1 << rule.bit
         failing = [mask for mask, _ in rows if mask & bit]
-        flips = [words for mask, words in rows if bool(mask & policy) != bool(mask & (policy ^ bit))]
+        flips = [size for mask, size in rows if bool(mask & policy) != bool(mask & (policy ^ bit))]
         counts = bool(policy & bit), len(failing), len(flips), sum(flips)
         expected.append((rule.name, *counts, reduce(and_, failing), reduce(or_, failing)))
     assert rows_of(rule_ablations(ledger)) == sorted(expected)

@@ -149,7 +149,7 @@ def test_odd_records_have_defined_derivatives(spark):
     described = [json.loads(it) for _, it in rows_of(derived, "refers_to", "metadata") if it]
     reasons = [about.get("not_converted") for about in described]
     assert reasons == [None] * 4 + ["media type image/png", "damaged compressed content", None]
-    assert (described[0]["block_digest"], described[0]["block_digest_ok"]) == (digest(b"bare"), None)
+    assert described[0].items() >= {("block_digest", digest(b"bare")), ("block_digest_ok", None)}
     assert len(set(derived["record_id"].to_pylist())) == derived.num_rows - 2
 
 
