@@ -90,8 +90,9 @@ def skew_join(
     # Unlike a random salt, this one is the same when a task runs again. Its partition separates
     # the copies of one row.
     hashable = (name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), hot.salts()))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts() - 1)))
+    salts = hot.salts()
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -24,8 +24,8 @@ def alert_weather_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each alert its city and its station's last observation of the two hours before.
 
     This as-of join pairs nothing. Alerts and observations form one timeline per station, along
-    which the latest observation is carried forward. A hot station's timeline is cut into blocks, and
-    each block's last observation is copied to the later ones that it can still explain.
+    which the latest observation is carried forward. A hot station's timeline is cut into blocks,
+    and each block's last observation is copied to the later ones that it can still explain.
     """
     alerts = read_table(spark, data_dir, "alert_outbox").select(
         "alert_id", "station_id", F.col("raised_at").alias("at")

@@ -1,8 +1,8 @@
 """Separating how exposed each site is from the weather of its region.
 
 The model is ``y = level of the region's hour + bias of the station``, with a ridge penalty on the
-biases. For given levels, a station's best bias is the sum of ``y - level`` over its n hours, divided
-by n + 1. Putting that in leaves one linear system per region, with one unknown per hour:
+biases. For given levels, a station's best bias is the sum of ``y - level`` over its n hours,
+divided by n + 1. Putting that in leaves one linear system per region, with one unknown per hour:
 ``unexplained(level) = unexplained(y)``, where ``unexplained`` sums over an hour's stations what is
 left of a value once each station's best bias for it is taken off.
 
@@ -160,7 +160,7 @@ def _biases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for tiles in batches:
         parts = []
         for tile in tiles.itertuples():
-            ids, station, hours = np.unique(tile.station_id, return_inverse=True, return_counts=True)
+            ids, _, station, hours = np.unique_all(tile.station_id)
             above = np.bincount(station, tile.y - tile.level[tile.hours.searchsorted(tile.hour)])
             parts.append((ids, hours, above / (hours + 1)))
         columns = map(np.concatenate, zip(*parts))

@@ -92,7 +92,7 @@ def consumer_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def _unread_stretches(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The ``messages`` that some consumer lacks, counted by the last position that they lie above."""
+    """The ``messages`` that some consumer lacks, counted by the position just below them."""
     offset = F.col("msg_offset")
     marks = positions.groupBy("msg_partition").agg(
         F.collect_set("last_offset").alias("marks"),

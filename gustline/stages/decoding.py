@@ -68,8 +68,8 @@ def occupied_batches(
 ) -> DataFrame:
     """The batches that reach a consumer's handler, with their sizes. Empty ones never do.
 
-    The stream is caught up twice, and the second time its trigger finds nothing. If that got through
-    to the handler, it would show as a row of 0 messages.
+    The stream is caught up twice, and the second time its trigger finds nothing. If that got
+    through to the handler, it would show as a row of 0 messages.
     """
     source = subscribe(spark, data_dir, work_folder(spark, work_dir), replace(settings, live=False))
     slot = slot_number(F.col("broker_ts"), settings.trigger_seconds).alias("batch_id")

@@ -16,7 +16,7 @@ from time import time
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import slot_number
+from gustline.functions.clock import DAY, slot_number
 from gustline.functions.numbers import floor_div
 from gustline.session import cached, materialize, scratch_tables
 from gustline.settings import Settings
@@ -61,7 +61,12 @@ class Sequencer:
     """
 
     def __init__(
-        self, stream: DataFrame, folder: str, settings: Settings, instant: str, partition: str | None
+        self,
+        stream: DataFrame,
+        folder: str,
+        settings: Settings,
+        instant: str,
+        partition: str | None,
     ) -> None:
         self._spark = stream.sparkSession
         self._folder = folder
@@ -141,11 +146,11 @@ def with_heartbeat(stream: DataFrame) -> DataFrame:
 
 
 def _parts(rows: DataFrame, cuts: list[int]) -> Iterator[DataFrame]:
-    """The rows between the cuts. They are written once, split by time, so that each reads its own."""
+    """The rows between the cuts. They are written split by time, so each part reads its own."""
     if not cuts:
         yield rows
         return
-    width = median_low([stop - start for start, stop in pairwise(cuts)] or [abs(cuts[0]) + 1])
+    width = median_low([stop - start for start, stop in pairwise(cuts)] or [DAY])
     slot, period = F.col("_slot"), F.col("_period")
     spooled = materialize(rows.withColumn("_period", floor_div(slot, width)), ["_period"])
     for start, stop in pairwise([None, *cuts, None]):

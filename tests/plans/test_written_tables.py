@@ -66,7 +66,8 @@ def test_a_republished_poll_is_no_longer_lost(spark, data, work):
 
 def test_a_lost_poll_goes_only_once_to_a_topic_in_the_work_folder(spark, data, work):
     others = [message(offset, at(3600 * offset), None) for offset in range(2)]
-    folder = data.add_all({"poll_responses": [response(1, 4, at(60), 9.0)], "wind_messages": others})
+    data.add("poll_responses", [response(1, 4, at(60), 9.0)])
+    folder = data.add("wind_messages", others)
     for expected in ([(1,)], []):
         assert rows_of(plans.republish_lost_polls(spark, folder, work), "poll_id") == expected
     assert open_topic(spark, f"{work}/wind_messages.parquet").read().count() == 1

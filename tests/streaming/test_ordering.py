@@ -61,7 +61,7 @@ def limited_runs(spark, scattered):
 
 @pytest.fixture
 def trigger(spark, work, monkeypatch) -> Callable:
-    """Hands pairs of partition and second to a restarted live stream; gives its batches' seconds."""
+    """Hands pairs of partition and second to a restarted live stream, and gives its batches."""
 
     def fetch(number: int, now: float, *rows: tuple[int, int], **settings) -> list[list[int]]:
         monkeypatch.setattr("gustline.streaming.sequencer.time", lambda: now)
