@@ -1,6 +1,6 @@
 """Correlating the hourly series of nearby stations without making a row per pair.
 
-Stations meet in cubes twice as wide as the radius, which on even ground makes about five times the
+Stations meet in cubes twice as wide as the radius, which on even ground makes about six times the
 pairs that are in range. Any two neighbours can be correlated, so a crowd needs work in its square.
 That is done as matrix products: a crowded cube's stations are dealt into parts, each task takes one
 part as followers and one as leaders, and only the pairs that are wanted ever leave it.

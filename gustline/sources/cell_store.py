@@ -30,11 +30,11 @@ class CellStore:
 
     def seed(self, puts: DataFrame) -> None:
         """Start the store with earlier puts, ordered by ``put_seq``, unless it has been started."""
-        files.write_once(with_row_day(puts), self.path, [_DAY])
+        files.write_once(_with_day(puts), self.path, [_DAY])
 
     def upsert(self, puts: DataFrame) -> None:
         """Add puts, each with the arrival of the message that it came from."""
-        with_row_day(puts).write.mode("append").partitionBy(_DAY).parquet(self.path)
+        _with_day(puts).write.mode("append").partitionBy(_DAY).parquet(self.path)
 
     def visible(self, days: Collection[date] | None = None) -> DataFrame:
         """Each cell with the value of its last put; with ``days``, reading only their folders."""
@@ -48,7 +48,7 @@ class CellStore:
             for name in files.children(self.spark, self.path)
             if name in wanted or not name.startswith((f"{_DAY}=", "_", "."))
         ]
-        puts = with_row_day(_read(self.spark, *paths))
+        puts = _with_day(_read(self.spark, *paths))
         return visible_cells(puts.where(F.col(_DAY).isin(list(days))))
 
 
@@ -57,7 +57,7 @@ def read_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "wind_cells"))
 
 
-def with_row_day(puts: DataFrame) -> DataFrame:
+def _with_day(puts: DataFrame) -> DataFrame:
     """Add ``key_day``, the date in the row key, by which a store is split."""
     return puts.withColumn(_DAY, leading_day(F.col("row_key").cast("string")))
 

@@ -94,7 +94,8 @@ def test_on_even_ground_few_more_pairs_are_correlated_than_are_in_range(spark):
     pairs = tiles.agg((F.count_if("leads") * F.count_if(~F.col("leads"))).alias("pairs"))
     points = np.array(rows_of(series.select("point.*")))
     in_range = sum((np.linalg.norm(points - it, axis=1) <= RADIUS_M).sum() - 1 for it in points)
-    assert in_range < pairs.agg(F.sum("pairs")).first()[0] < 6 * in_range
+    between_different_stations = pairs.agg(F.sum("pairs")).first()[0] - len(points)
+    assert in_range < between_different_stations < 6 * in_range
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
