@@ -117,7 +117,10 @@ def parse_page(markup: str) -> Page:
 
 
 def _plain(text: str) -> str:
-    return " ".join(_unescape(text).split())
+    text = _unescape(text)
+    # Of all white space only the plain blank is printable, so most lines need no splitting.
+    is_tidy = text.isprintable() and "  " not in text
+    return text.strip() if is_tidy else " ".join(text.split())
 
 
 def _unescape(text: str) -> str:

@@ -103,8 +103,8 @@ def _derive(header: str, block: bytes) -> Iterator[dict]:
     contents = {"metadata": ("application/json", described)}
     if text is not None:
         contents["conversion"] = ("text/plain; charset=utf-8", text)
-    origin = uuid.uuid5(uuid.NAMESPACE_URL, header + metadata["block_digest"])
-    ids = {kind: f"<urn:uuid:{uuid.uuid5(origin, kind)}>" for kind in contents}
+    origin = header + metadata["block_digest"]
+    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, origin + kind).urn}>" for kind in contents}
 
     for kind, (content_type, content) in contents.items():
         derived = content.encode(errors="replace")

@@ -130,8 +130,7 @@ def _write_file(
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for address in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
-        with io.BufferedReader(open_file(address), _BATCH_BYTES) as file:
-            stream = gzip.GzipFile(fileobj=file) if file.peek(2).startswith(_GZIP_MAGIC) else file
+        with io.BufferedReader(_unpacked(open_file(address)), _BATCH_BYTES) as stream:
             for header, block in _parse_records(stream, address):
                 held.append({"header": header, "block": block})
                 size += len(header) + len(block)
@@ -142,6 +141,12 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(held)
 
 
+def _unpacked(file: pa.NativeFile) -> pa.NativeFile:
+    is_packed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    file.seek(0)
+    return pa.CompressedInputStream(file, "gzip") if is_packed else file
+
+
 def _parse_records(stream: BinaryIO, address: str) -> Iterator[tuple[str, bytes]]:
     while version := stream.readline():
         if not version.strip():

@@ -105,6 +105,13 @@ def test_a_plain_file_is_read_and_one_that_is_cut_off_is_refused(spark, tmp_path
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_a_packed_file_that_is_cut_off_is_refused(spark, tmp_path):
+    member = gzip.compress(b"WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
+    (tmp_path / "cut.warc.gz").write_bytes(member + member[:12])
+    with pytest.raises(PythonException, match="Truncated"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
 def test_derivatives_keep_their_source_and_name_each_other(spark, tmp_path):
     block = http(PAGE.encode(), "Set-Cookie: a", "Set-Cookie: b")
     payload_digest = f"sha256:{hashlib.sha256(PAGE.encode()).hexdigest()}"
