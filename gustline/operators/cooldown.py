@@ -2,106 +2,78 @@
 
 Every choice depends on the one before, yet a busy station's events must not go through one task.
 So time is cut into short cells, and cells that lie whole pauses apart form a lane. A pause ends in
-the lane in which it began. The next choice is therefore either in that lane's next cell, which
-continues a streak, or else the very first event of some later cell. That allows three passes:
+the lane in which it began. The next choice is therefore either in that lane's next cell, or else
+the very first event of some later cell. That allows two passes:
 
-1. Each lane works out where the streak would end that starts at each of its cells.
-2. Per station, a walk over one streak per cell finds the streaks that really happen.
-3. Each lane lists the events of those.
+1. Each lane keeps its candidates: the first event of each cell, and all that could follow from one.
+2. Per station, a walk over the candidates makes the choices. It meets every event that a walk over
+   all of them would choose, so it chooses the same.
 
 No task's share depends on the number of rows. With times in microseconds, cells of 0.1 s and half
-an hour's pause, a day gives a lane at most 4.8 million times and a walk at most 864,000 streaks.
-The walk reads them as a stream and remembers only when the current pause ends.
+an hour's pause, a day gives a lane at most 4.8 million times, and its nth cell has at most n
+candidates. The walk reads them as a stream and remembers only when the current pause ends.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.numbers import floor_div
-from gustline.session import materialize, ship_with_tasks
+from gustline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_EVENTS = "station_id bigint, at bigint"
+
 
 def spaced_events(events: DataFrame, pause: int, cell: int) -> DataFrame:
     """The chosen ones among events, each a ``station_id`` and an integer time ``at``."""
+    by_station = candidate_events(events, pause, cell).repartition("station_id")
+    in_time = by_station.sortWithinPartitions("station_id", "at")
+    return in_time.mapInArrow(partial(_walk, pause), _EVENTS)
+
+
+def candidate_events(events: DataFrame, pause: int, cell: int) -> DataFrame:
+    """The distinct events that may be chosen, whatever happens outside their own lane."""
     if pause < cell or pause % cell:
         raise ValueError(f"A pause of {pause} is not a whole number of cells of {cell}")
-    first, last = F.col("first"), F.col("last")
-
-    def lane(at: Column) -> Column:
-        return floor_div(F.pmod(at, F.lit(pause)), cell).alias("lane")
-
-    @F.pandas_udf("first array<bigint>, last array<bigint>")
-    def streaks_of(lanes: pd.Series) -> pd.DataFrame:
-        found = [_streak_ends(times, pause, cell) for times in lanes]
-        return pd.DataFrame(found, columns=["first", "last"])
-
-    @F.pandas_udf("array<bigint>")
-    def events_of(lanes: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([_streak_events(*one, pause, cell) for one in zip(lanes, starts)])
-
-    by_lane = events.groupBy("station_id", lane(F.col("at")))
-    lanes = materialize(by_lane.agg(F.sort_array(F.collect_set("at")).alias("times")))
-    # Most lanes hold one event, which is a streak by itself and need not go through Python.
-    lone, only = F.size("times") == 1, F.col("times")[0]
-    streaks = (
-        lanes.where(~lone)
-        .select("station_id", streaks_of("times").alias("ends"))
-        .select("station_id", F.inline(F.arrays_zip("ends.first", "ends.last")))
-        .union(lanes.where(lone).select("station_id", only, only))
-    )
-    in_time = streaks.repartition("station_id").sortWithinPartitions("station_id", "first")
-    happening = materialize(in_time.mapInArrow(partial(_walk, pause), streaks.schema))
-    return (
-        happening.where(first < last)
-        .groupBy("station_id", lane(first))
-        .agg(F.collect_list(first).alias("starts"))
-        .join(lanes, ["station_id", "lane"])
-        .select("station_id", F.explode(events_of("times", "starts")).alias("at"))
-        .union(happening.where(first == last).select("station_id", first))
-    )
-
-
-def _successors(times: np.ndarray, pause: int, cell: int) -> np.ndarray:
-    """For each of a lane's sorted times, the index of the next in its streak, or else its own."""
-    ready = times + pause
-    found = np.searchsorted(times, ready)
-    beyond_cell = np.searchsorted(times, (ready // cell + 1) * cell)
-    return np.where(found < beyond_cell, found, np.arange(len(times)))
-
-
-def _streak_ends(times: np.ndarray, pause: int, cell: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first time in each cell, and the last time of the streak that starts there."""
-    following = _successors(times, pause, cell)
-    starts = ends = np.unique(times // cell, return_index=True)[1]
-    while not np.array_equal(ends, further := following[ends]):
-        ends = further
-    return times[starts], times[ends]
-
-
-def _streak_events(times: np.ndarray, starts: np.ndarray, pause: int, cell: int) -> np.ndarray:
-    """All times of the streaks that begin at ``starts``."""
-    following = _successors(times, pause, cell)
-    steps = [np.searchsorted(times, starts)]
-    while not np.array_equal(steps[-1], further := following[steps[-1]]):
-        steps.append(further)
-    return times[np.unique(steps)]
+    station, at = (F.col(name).cast("bigint") for name in ("station_id", "at"))
+    by_lane = events.groupBy(station.alias("station_id"), floor_div(F.pmod(at, F.lit(pause)), cell))
+    lanes = by_lane.agg(F.sort_array(F.collect_set(at)).alias("times"))
+    return lanes.select("station_id", "times").mapInArrow(partial(_thin_lanes, cell), _EVENTS)
+
+
+def _thin_lanes(cell: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The candidates of many lanes at once, whose occupied cells are laid end to end."""
+    for lanes in batches:
+        lane = pc.list_parent_indices(lanes["times"]).to_numpy()
+        times = pc.list_flatten(lanes["times"]).to_numpy()
+        opens_cell = (np.diff(lane, prepend=-1) != 0) | (np.diff(times // cell, prepend=0) != 0)
+        places = np.cumsum(opens_cell) * cell + times % cell
+        following = places.searchsorted(places + cell)
+        in_lane = following < lane.searchsorted(lane, side="right")
+
+        kept, reached = opens_cell, np.flatnonzero(opens_cell)
+        while len(reached):
+            reached = following[reached[in_lane[reached]]]
+            reached = reached[~kept[reached]]
+            kept[reached] = True
+        stations = lanes["station_id"].take(lane[kept])
+        yield pa.record_batch({"station_id": stations, "at": times[kept]})
 
 
 def _walk(pause: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sorted streaks that happen: each that begins a pause or more after the last one ended."""
+    """Of sorted events, each that comes a pause or more after its station's last chosen one."""
     current = ready = None
     for batch in batches:
-        happens = []
-        for station, first, last in zip(*(column.to_numpy().tolist() for column in batch.columns)):
-            happens.append(station != current or first >= ready)
-            if happens[-1]:
-                current, ready = station, last + pause
-        yield batch.filter(pa.array(happens, pa.bool_()))
+        chosen = []
+        for station, at in zip(*(column.to_numpy().tolist() for column in batch.columns)):
+            chosen.append(station != current or at >= ready)
+            if chosen[-1]:
+                current, ready = station, at + pause
+        yield batch.filter(pa.array(chosen, pa.bool_()))

@@ -4,10 +4,11 @@ import random
 from itertools import accumulate, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.operators.cooldown import spaced_events
+from gustline.operators.cooldown import candidate_events, spaced_events
 from gustline.operators.quantiles import exact_percentile
 from gustline.operators.sequences import BlockedOrder, with_global_rank
 from tests.support.compare import assert_same_rows, rows_of
@@ -64,6 +65,18 @@ def test_spaced_events_are_those_of_a_plain_loop(frame, series, pause, cell):
     assert rows_of(spaced_events(frame.dropna(), pause, cell)) == expected
 
 
+def test_a_busy_station_sends_few_of_its_events_to_the_walk(spark):
+    times = sorted(random.Random(3).sample(range(-50_000, 50_000), 30_000))
+    events = spark.createDataFrame(pa.table({"station_id": [1] * len(times), "at": times}))
+    expected = times[:1]
+    for time in times:
+        if time - expected[-1] >= 10_000:
+            expected.append(time)
+    assert rows_of(spaced_events(events, 10_000, 1000)) == [(1, time) for time in expected]
+    lanes = cells_per_lane = 10
+    assert candidate_events(events, 10_000, 1000).count() <= lanes * sum(range(cells_per_lane + 1))
+
+
 @pytest.mark.parametrize("percent", [1, 50, 95, 100])
 def test_exact_percentile(frame, series, percent):
     expected = [
