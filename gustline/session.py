@@ -4,10 +4,11 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.sources import files
@@ -130,6 +131,20 @@ def sized(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], None]) -> Iterator[Callable[[], None]]:
+    """Run a step beside the block, which gets a function that waits for the step.
+
+    An action on a small batch spends most of its time being planned and committed, with the
+    executors idle. The block never ends before the step does, and fails if either fails. The step
+    keeps the caller's job group, so stopping a stream cancels it too.
+    """
+    with ThreadPoolExecutor(1) as helper:
+        outcome = helper.submit(copy_context().run, inheritable_thread_target(spark)(step))
+        yield outcome.result
+    outcome.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so that executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,6 +1,8 @@
 """The history: a catalog table of readings in which the first batch to bring a key wins."""
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,8 +84,16 @@ class HistoryTable:
         complete = _completed(rows).withColumn("localtime", F.col("local_time"))
         complete.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
 
-    def append_new(self, flagged: DataFrame, run_id: str, may_be_stored: bool = True) -> None:
-        """Add the messages, of any number of batches, whose key was new in their batch.
+    def append_new(self, flagged: DataFrame, run_id: str) -> None:
+        """Add the ``new_rows`` of some messages."""
+        with self.new_rows(flagged, run_id) as new:
+            self.append(new)
+
+    @contextmanager
+    def new_rows(
+        self, flagged: DataFrame, run_id: str, may_be_stored: bool = True
+    ) -> Iterator[DataFrame]:
+        """The rows to add for the messages, of any batches, whose key was new in their batch.
 
         If the caller knows that none of these very messages ``may_be_stored``, the table is read
         once instead of twice.
@@ -95,7 +105,7 @@ class HistoryTable:
             if may_be_stored:
                 written = stored.where(F.col("run_id") == run_id).select(*MESSAGE_ID)
                 new = join_on(new, written, MESSAGE_ID, "left_anti")
-            self.append(new.withColumn("run_id", F.lit(run_id)))
+            yield new.withColumn("run_id", F.lit(run_id))
 
 
 def open_history(spark: SparkSession, data_dir: str, work: str, settings: Settings) -> HistoryTable:

@@ -1,5 +1,7 @@
 """The keyed consumer: alert on each batch, then upsert one wind cell per station and time."""
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators.cells import as_text, to_puts, visible_cells
@@ -20,13 +22,15 @@ def cells_consumer(
 ) -> StreamJob:
     """The consumer of a topic into a keyed table, and into an external store if one is given."""
 
-    def store(batch: MicroBatch) -> None:
-        puts = to_puts(batch.rows, ["wind_mph"], keep=ARRIVAL)
+    def wind_puts(batch: MicroBatch) -> AbstractContextManager[DataFrame]:
+        return nullcontext(to_puts(batch.rows, ["wind_mph"], keep=ARRIVAL))
+
+    def store(puts: DataFrame) -> None:
         cells.upsert(puts)
         if mirror:
             send_cells(visible_cells(puts, ARRIVAL), mirror)
 
-    return alerting_consumer(source, outbox, store)
+    return alerting_consumer(source, outbox, wind_puts, store)
 
 
 def consume_to_cells(

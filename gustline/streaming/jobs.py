@@ -6,13 +6,13 @@ rows in one task. Spark may run a micro-batch again after a failure, so every wr
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.session import cached, scratch_tables, tune
+from gustline.session import cached, materialize, meanwhile, scratch_tables, tune
 from gustline.settings import Settings
 from gustline.streaming.ledger import Ledger
 from gustline.streaming.sequencer import Sequencer, with_heartbeat
@@ -45,8 +45,8 @@ class MicroBatch:
 class StreamJob:
     """A stream and what to do with each of its micro-batches.
 
-    In append mode ``handle`` gets cached rows, and is not called without any. The output of a
-    streaming aggregate is handed over as it is, and must be read exactly once.
+    In append mode ``handle`` gets rows that are cheap to read again, and is not called without any.
+    The output of a streaming aggregate is handed over as it is, and must be read exactly once.
 
     Attributes:
         folder: Where the job keeps its progress.
@@ -102,19 +102,24 @@ class StreamJob:
                     self._handle_cached(MicroBatch(part, run_id, *identity))
 
     def _handle_cached(self, batch: MicroBatch) -> None:
-        with scratch_tables(), ExitStack() as caches:
-            rows = self.condense(batch.rows) if self.condense else batch.rows
-            rows = caches.enter_context(cached(rows))
+        condensed = self.condense(batch.rows) if self.condense else batch.rows
+        with scratch_tables(), cached(condensed) as rows:
             # Counting fills the cache, which gives later plans the true size of the batch.
             size, may_repeat = self.ledger.size_up(rows) if self.ledger else (rows.count(), False)
             if may_repeat:
-                rows = caches.enter_context(cached(self.ledger.unseen(rows, batch.number)))
+                # A table, since Spark drops a cache when the ledger behind it is written to.
+                rows = materialize(self.ledger.unseen(rows, batch.number))
                 size = rows.count()
             if size == 0:
                 return
-            self.handle(replace(batch, rows=rows))
-            if self.ledger:
-                self.ledger.record(rows, batch.number)
+            with self._recording(rows, batch.number):
+                self.handle(replace(batch, rows=rows))
+
+    def _recording(self, rows: DataFrame, number: int) -> AbstractContextManager:
+        """The record need not wait: another attempt ignores what stands under its own number."""
+        if self.ledger is None:
+            return nullcontext()
+        return meanwhile(rows.sparkSession, lambda: self.ledger.record(rows, number))
 
 
 def progress_folder(work: str, settings: Settings) -> str:

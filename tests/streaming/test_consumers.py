@@ -3,9 +3,11 @@
 import re
 from datetime import date
 from functools import partial
+from threading import Event
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gustline import streaming
@@ -15,6 +17,7 @@ from gustline.sources.cell_store import CellStore
 from gustline.sources.external_store import FolderWriter, folder_contents
 from gustline.sources.history import HISTORY_COLUMNS, HistoryTable
 from gustline.sources.outbox import Outbox
+from gustline.streaming.jobs import progress_folder
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import at, message, payload
 
@@ -93,6 +96,34 @@ def test_a_broken_outbox_neither_stops_storage_nor_loses_alerts(spark, story, wo
     assert Outbox(spark, work).attempts.read().count() == len(ALERTS)
 
 
+@pytest.mark.parametrize(
+    ("consume", "store"),
+    [
+        (streaming.consume_to_history, (HistoryTable, "append")),
+        (streaming.consume_to_cells, (CellStore, "upsert")),
+    ],
+)
+def test_nothing_is_stored_before_a_slow_outbox_has_answered(spark, story, consume, store):
+    stored, stored_early = Event(), []
+    with (
+        patch.object(Outbox, "post", side_effect=lambda _: stored_early.append(stored.wait(3))),
+        patch.object(*store, side_effect=lambda _: stored.set()),
+    ):
+        consume(spark, story)
+    assert stored.is_set() and stored_early == [False]
+
+
+def test_a_batch_that_was_recorded_but_not_stored_is_handled_again(spark, story, work):
+    with (
+        patch.object(HistoryTable, "append", side_effect=OSError("The table is locked")),
+        pytest.raises(StreamingQueryException, match="The table is locked"),
+    ):
+        streaming.consume_to_history(spark, story, work)
+    assert not spark.read.parquet(f"{progress_folder(work, Settings())}/handled").isEmpty()
+    assert_same_rows(rows_of(streaming.consume_to_history(spark, story, work)), HISTORY)
+    assert Outbox(spark, work).attempts.read().count() == len(ALERTS)
+
+
 def test_the_keyed_store_reads_only_the_days_that_are_asked_for(spark, story, data, work):
     data.add("wind_messages", [message(9, at(60), payload(1.0, "2024-01-02 00:00:00"))])
     streaming.consume_to_cells(spark, story, work)
