@@ -63,29 +63,38 @@ def _matching(lines: Column, pattern: str) -> Column:
 
 
 def _words_in_repeated_phrases(words: Column) -> Column:
-    """Phrases are compared as text, and sorted only if one of them does repeat."""
+    """Hashes find the few phrases that may repeat, and only those are compared as text."""
 
-    def covered(phrases: Column) -> Column:
-        some_repeat = F.size(F.array_distinct(phrases)) < F.size(phrases)
-        return F.when(some_repeat, let(_repeated_places(phrases), _covered_words)).otherwise(0)
+    def phrase(place: Column) -> list[Column]:
+        return [words[place + ahead] for ahead in range(_PHRASE_WORDS)]
 
-    firsts = F.sequence(F.lit(1), F.size(words) - (_PHRASE_WORDS - 1))
-    phrases = F.transform(firsts, lambda at: F.concat_ws(" ", F.slice(words, at, _PHRASE_WORDS)))
-    return F.when(F.size(words) > _PHRASE_WORDS, let(phrases, covered)).otherwise(0)
+    def covered(hashes: Column) -> Column:
+        suspects = _places_of_repeats(F.transform(hashes, _entry))
+        spelled = F.transform(suspects, lambda at: _entry(F.concat_ws(" ", *phrase(at)), at))
+        repeated = F.sort_array(_places_of_repeats(spelled))
+        some_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(some_repeat, let(repeated, _covered_words)).otherwise(0)
 
+    places = F.sequence(F.lit(0), F.size(words) - _PHRASE_WORDS)
+    all_hashes = F.transform(places, lambda place: F.xxhash64(*phrase(place)))
+    return F.when(F.size(words) > _PHRASE_WORDS, let(all_hashes, covered)).otherwise(0)
 
-def _repeated_places(phrases: Column) -> Column:
-    """The ascending positions of the phrases that occur more than once."""
+
+def _entry(key: Column, place: Column) -> Column:
+    return F.struct(key.alias("key"), place.alias("place"))
+
+
+def _places_of_repeats(entries: Column) -> Column:
+    """The places of the entries whose key occurs more than once."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
         def repeats(entry: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1)["phrase"], F.get(ordered, at + 1)["phrase"]
-            return (entry["phrase"] == before) | (entry["phrase"] == after)
+            before, after = F.get(ordered, at - 1)["key"], F.get(ordered, at + 1)["key"]
+            return (entry["key"] == before) | (entry["key"] == after)
 
         return F.filter(ordered, repeats)["place"]
 
-    placed = F.transform(phrases, lambda it, at: F.struct(it.alias("phrase"), at.alias("place")))
-    return F.sort_array(let(F.sort_array(placed), with_equal_neighbour))
+    return let(F.sort_array(entries), with_equal_neighbour)
 
 
 def _covered_words(places: Column) -> Column:

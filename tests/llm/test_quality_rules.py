@@ -8,6 +8,7 @@ from operator import and_, or_
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from gustline.llm import queries
 from gustline.llm.corpus import read_corpus_table
@@ -70,6 +71,13 @@ def test_measurements_by_brute_force(spark):
     assert measured == [(number, *base_measures(text or "")) for number, text in enumerate(texts)]
 
 
+def test_phrases_with_equal_hashes_repeat_only_if_their_words_do(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda first, *_: F.length(first))
+    texts = [CLEAN, FAULTY["repeated_phrases"]]
+    measured = rows_of(build_ledger(corpus(spark, texts)), "doc_id", "n_repeat_words")
+    assert measured == [(0, 0), (1, base_measures(texts[1])[-1])]
+
+
 def test_verdicts_are_as_stated(spark, any_corpus):
     assert_as_stated(queries.quality_verdicts(spark, any_corpus), "quality_verdicts", any_corpus)
 
