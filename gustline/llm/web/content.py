@@ -4,9 +4,12 @@ import codecs
 import html
 import re
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from gustline.llm.web.warc import first_values, parse_fields
+import pyarrow as pa
+
+from gustline.llm.web.warc import GZIP_MAGIC, first_values, parse_fields
 from gustline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -14,6 +17,9 @@ ship_with_tasks(__name__)
 # A compressed body that unpacks to more than this is taken for an attack, and reported as such.
 MOST_INFLATED_BYTES = 2**28
 
+_BYTES_PER_READ = 2**20
+# Content encodings that zlib does not know, and their names in Arrow.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
 _STATUS = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _CHUNK = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
@@ -24,6 +30,16 @@ _BYTE_ORDER_MARKS = {
     codecs.BOM_UTF16_LE: "utf-16",
     codecs.BOM_UTF16_BE: "utf-16",
 }
+# Character sets that pages name, and the wider ones that they are really written in.
+_WIDER_CHARSETS = {
+    "ascii": "cp1252",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "shift_jis": "cp932",
+}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Whatever is left open ends with the page, so that no part of it is scanned twice.
@@ -75,19 +91,19 @@ def decode_payload(response: Response) -> str:
     """The payload as text. Raises ``ValueError`` if its compression cannot be undone.
 
     The character set comes from a byte order mark, the header or the page's start, or is UTF-8.
+    Its name is read as browsers read it. A gzip body that a crawler has cut off gives what it has.
     """
     headers, content = first_values(response.headers), response.payload
     if "chunked" in headers.get("transfer-encoding", "").lower():
         content = _join_chunks(content)
-    coding = headers.get("content-encoding", "").lower()
-    if coding in ("gzip", "x-gzip", "deflate"):
-        content = _inflate(content)
-    elif coding not in ("", "identity"):
-        raise ValueError(f"unsupported content encoding {coding}")
+    for coding in reversed(headers.get("content-encoding", "").lower().split(",")):
+        content = _decompress(content, coding.strip())
 
     marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
-    start = content[:_CHARSET_SEARCH_BYTES].decode("latin-1")
-    for charset in marked + _CHARSET.findall(f"{headers.get('content-type', '')} {start}"):
+    in_page = _charsets(content[:_CHARSET_SEARCH_BYTES].decode("latin-1"))
+    # A page whose own claim can be read byte by byte is not in wide characters, whatever it claims.
+    credible = (name for name in in_page if not name.startswith(("utf-16", "utf-32")))
+    for charset in [*marked, *_charsets(headers.get("content-type", "")), *credible]:
         try:
             return content.decode(charset, "replace")
         except (LookupError, UnicodeError):
@@ -146,14 +162,52 @@ def _join_chunks(content: bytes) -> bytes:
     return b"".join(chunks) if chunks else content
 
 
-def _inflate(content: bytes) -> bytes:
-    with_any_header, without_header = zlib.MAX_WBITS | 32, -zlib.MAX_WBITS
-    for form in (with_any_header, without_header):
+def _charsets(text: str) -> Iterator[str]:
+    """The known character sets that a text names."""
+    for label in _CHARSET.findall(text):
         try:
-            inflated = zlib.decompressobj(form).decompress(content, MOST_INFLATED_BYTES + 1)
-        except zlib.error:
+            name = codecs.lookup(label).name
+        except LookupError:
+            continue
+        yield _WIDER_CHARSETS.get(name, name)
+
+
+def _decompress(content: bytes, coding: str) -> bytes:
+    if coding in ("", "identity"):
+        return content
+    if coding in _ARROW_CODECS:
+        attempts = [_read_stream(content, _ARROW_CODECS[coding])]
+    elif coding in ("gzip", "x-gzip", "deflate"):
+        with_any_header, without_header = zlib.MAX_WBITS | 32, -zlib.MAX_WBITS
+        attempts = [_inflate(content, with_any_header), _inflate(content, without_header)]
+    else:
+        raise ValueError(f"unsupported content encoding {coding}")
+    for parts in attempts:
+        try:
+            return _join_plausible(parts)
+        except (OSError, zlib.error):
             continue
-        if len(inflated) > MOST_INFLATED_BYTES:
-            raise ValueError("compressed content is implausibly large")
-        return inflated
     raise ValueError("damaged compressed content")
+
+
+def _inflate(content: bytes, form: int) -> Iterator[bytes]:
+    """What each member holds, since gzip allows several in a row."""
+    while content:
+        member = zlib.decompressobj(form)
+        yield member.decompress(content, MOST_INFLATED_BYTES + 1)
+        content = member.unused_data if member.unused_data.startswith(GZIP_MAGIC) else b""
+
+
+def _read_stream(content: bytes, codec: str) -> Iterator[bytes]:
+    with pa.CompressedInputStream(pa.BufferReader(content), codec) as stream:
+        while part := stream.read(_BYTES_PER_READ):
+            yield part
+
+
+def _join_plausible(parts: Iterator[bytes]) -> bytes:
+    joined = bytearray()
+    for part in parts:
+        joined += part
+        if len(joined) > MOST_INFLATED_BYTES:
+            raise ValueError("compressed content is implausibly large")
+    return bytes(joined)

@@ -30,8 +30,8 @@ from gustline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 RECORD = "header string, block binary"
+GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 2**22
-_GZIP_MAGIC = b"\x1f\x8b"
 _FIELD = re.compile(r"^([^\s:]+)[ \t]*:([^\r\n]*)", re.MULTILINE)
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _LINE_BREAKS = re.compile(r"[\r\n]+")
@@ -142,7 +142,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpacked(file: pa.NativeFile) -> pa.NativeFile:
-    is_packed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    is_packed = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
     file.seek(0)
     return pa.CompressedInputStream(file, "gzip") if is_packed else file
 

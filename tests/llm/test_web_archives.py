@@ -5,6 +5,7 @@ import hashlib
 import json
 import zlib
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,6 +35,12 @@ def http(payload: bytes, *headers: str) -> bytes:
     return "\r\n".join(["HTTP/1.1 200 OK", *headers, "", ""]).encode() + payload
 
 
+def packed(content: bytes, *codecs: str) -> bytes:
+    for codec in codecs:
+        content = pa.compress(content, codec, asbytes=True)
+    return content
+
+
 def response(number: int, block: bytes | None, **more: str) -> tuple[str, bytes | None]:
     fields = {
         "WARC-Type": "response",
@@ -71,12 +78,46 @@ def test_no_markup_is_too_broken(parts):
         http("café".encode(), "Transfer-Encoding: chunked"),
         http(gzip.compress("café".encode(), mtime=0), "Content-Encoding: gzip"),
         http(zlib.compress("café".encode(), wbits=-15), "Content-Encoding: deflate"),
+        http(packed(b"caf", "gzip") + packed("é".encode(), "gzip"), "Content-Encoding: gzip"),
+        http(packed("café".encode(), "gzip") + b"\r\n", "Content-Encoding: gzip"),
+        http(packed("café".encode(), "gzip")[:-6], "Content-Encoding: gzip"),
+        http(packed("café".encode(), "brotli"), "Content-Encoding: br"),
+        http(packed("café".encode(), "gzip", "zstd"), "Content-Encoding: gzip, ZSTD"),
     ],
 )
 def test_a_payload_is_decoded_however_it_was_sent(block):
     assert decode_payload(parse_response(block)) == "café"
 
 
+@pytest.mark.parametrize(
+    ("text", "written_in", "named"),
+    [
+        ("“5 €”", "cp1252", "ISO-8859-1"),
+        ("①番", "cp932", "Shift_JIS"),
+        ("風速", "gb18030", "gb2312"),
+        ("café", "utf-8", "utf-16"),
+    ],
+)
+def test_a_character_set_is_read_as_browsers_read_it(text, written_in, named):
+    page = f'<meta charset="{named}">{text}'
+    assert decode_payload(parse_response(http(page.encode(written_in)))) == page
+
+
+@pytest.mark.parametrize(
+    ("content", "coding", "reason"),
+    [
+        (packed(bytes(60), "gzip") * 2, "gzip", "implausibly large"),
+        (packed(bytes(101), "brotli"), "br", "implausibly large"),
+        (b"not zstd", "zstd", "damaged"),
+        (b"anything", "compress", "unsupported"),
+    ],
+)
+def test_a_payload_that_cannot_be_unpacked_says_why(monkeypatch, content, coding, reason):
+    monkeypatch.setattr("gustline.llm.web.content.MOST_INFLATED_BYTES", 100)
+    with pytest.raises(ValueError, match=reason):
+        decode_payload(parse_response(http(content, f"Content-Encoding: {coding}")))
+
+
 def test_records_survive_a_round_trip_byte_for_byte(spark, tmp_path):
     blocks = [b"", bytes(range(256)) * 30_000, b"\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"]
     records = [response(number, block) for number, block in enumerate(blocks)]
