@@ -94,18 +94,17 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     """
     spark = docs.sparkSession
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
-    row = F.monotonically_increasing_id().alias("row")
-    sized = materialize(docs.select(row, *_identity(), size))
+    sized = materialize(_bundled(docs.select(*_identity(), size)))
 
     budget = _Budget.of(sized, recipe)
     sources = F.broadcast(spark.createDataFrame(budget.sources))
     quotas = spark.range(budget.shards).mapInArrow(
         budget.quotas, "shard bigint, number bigint, first_block bigint, blocks bigint"
     )
-    rows = join_on(sized, sources, ["source"], "inner")
-    spans = _spans(_in_seeded_order(rows, recipe.seed), quotas, budget.block_size)
-    taken = spans.groupBy("row").agg(F.sum("length").alias("taken"))
-    documents = rows.join(taken, "row", "left").withColumn("taken", F.zeroifnull("taken"))
+    bundles = join_on(sized, sources, ["source"], "inner")
+    spans = _spans(_in_seeded_order(bundles, recipe.seed), quotas, budget.block_size)
+    taken = spans.groupBy("bundle", "copy").agg(F.sum("length").alias("taken"))
+    documents = _unbundled(bundles).join(taken, ["bundle", "copy"], "left").fillna(0, "taken")
     return Mix(
         budget.block_size,
         quotas.join(sources, "number").select("shard", "source", "first_block", "blocks"),
@@ -118,7 +117,8 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of ``plan_mix``, with all their columns, each as often as it is taken.
 
     Documents stay whole here. The one in which a source's last block ends is taken if at least half
-    of it lies inside. Of rows that differ only in other columns, one stands for all.
+    of it lies inside. Of rows that differ only in other columns, one stands for all, and one task
+    writes its repeats. Drop exact copies first where one row may occur millions of times.
     """
     taken = plan_mix(docs, recipe).documents.where("taken > 0")
     counts = taken.groupBy(F.struct("doc_id", "source", "text_hash").alias("key")).agg(
@@ -132,6 +132,22 @@ def _identity() -> list[Column]:
     return [doc_id(), source, F.xxhash64(whole_text()).alias("text_hash")]
 
 
+def _bundled(rows: DataFrame) -> DataFrame:
+    """Each partition's equal rows as one numbered ``bundle``, with its ``copies`` and ``words``.
+
+    Equal rows lie together in the seeded order. A mass of them thus reaches the task that orders
+    them as just one row from each partition.
+    """
+    equal = rows.withColumn("origin", F.spark_partition_id()).groupBy("origin", *rows.columns)
+    bundles = equal.agg(F.count("*").alias("copies"), F.sum("size").alias("words"))
+    return bundles.drop("origin").withColumn("bundle", F.monotonically_increasing_id())
+
+
+def _unbundled(bundles: DataFrame) -> DataFrame:
+    """One row for each ``copy``, numbered from 0 within its bundle."""
+    return bundles.withColumn("copy", F.explode(F.expr("sequence(0, copies - 1)")))
+
+
 @dataclass(frozen=True)
 class _Budget:
     """All that is decided per source, before any document is chosen."""
@@ -146,7 +162,7 @@ class _Budget:
     @classmethod
     def of(cls, sized: DataFrame, recipe: Recipe) -> "_Budget":
         totals = sized.groupBy("source").agg(
-            F.sum("size").alias("source_size"), F.count("*").alias("source_rows")
+            F.sum("words").alias("source_size"), F.count("*").alias("source_bundles")
         )
         sources = totals.limit(MOST_SOURCES + 1).toArrow().sort_by("source")
         if sources.num_rows > MOST_SOURCES:
@@ -193,24 +209,25 @@ class _Budget:
             )
 
 
-def _in_seeded_order(rows: DataFrame, seed: int) -> DataFrame:
-    """Add each document's ``position``: the size of those before it in its source.
+def _in_seeded_order(bundles: DataFrame, seed: int) -> DataFrame:
+    """Each document with its ``position``: the size of those before it in its source.
 
     The running sum is taken within slices of the order and then over the slices. A source of n
-    documents has the square root of n of them, so no window is longer than about that.
+    bundles has the square root of n of them, so no window is much longer than that.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 1)
-    drawn = rows.where("size > 0").withColumn("draw", draw)
-    sliced = drawn.withColumn("slice", F.floor(F.col("draw") / 2.0**63 * F.sqrt("source_rows")))
-    slices = sliced.groupBy("number", "slice").agg(F.sum("size").alias("size"))
+    drawn = bundles.where("size > 0").withColumn("draw", draw)
+    sliced = drawn.withColumn("slice", F.floor(F.col("draw") / 2.0**63 * F.sqrt("source_bundles")))
+    slices = sliced.groupBy("number", "slice").agg(F.sum("words").alias("words"))
 
     def size_before(group: list[str], *order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy(*group).orderBy(*order)) - F.col("size")
+        return F.sum("words").over(Window.partitionBy(*group).orderBy(*order)) - F.col("words")
 
     starts = slices.select("number", "slice", size_before(["number"], "slice").alias("slice_start"))
-    within = size_before(["number", "slice"], "draw", "doc_id", "text_hash", "row")
-    placed = sliced.join(starts, ["number", "slice"])
-    return placed.withColumn("position", F.col("slice_start") + within)
+    within = size_before(["number", "slice"], "draw", "doc_id", "text_hash", "bundle")
+    placed = sliced.join(starts, ["number", "slice"]).withColumn("within", within)
+    position = F.expr("slice_start + within + copy * size")
+    return _unbundled(placed.repartition("bundle")).withColumn("position", position)
 
 
 def _spans(placed: DataFrame, quotas: DataFrame, block_size: int) -> DataFrame:

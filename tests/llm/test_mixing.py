@@ -104,6 +104,16 @@ def test_only_the_seed_changes_the_choice(spark):
     assert taken(frame(spark, SKEWED), replace(RECIPE, seed=1)) != first
 
 
+def test_a_mass_of_repeated_rows_is_mixed_alike_however_it_is_partitioned(spark):
+    rows = [*SKEWED, *[(None, "five words in each copy", "copies")] * 300]
+    volume = 2253 / sum(len(text.split()) for _, text, _ in rows)
+    recipe = Recipe({"copies": 1}, volume, most_epochs=2, block_size=1, shard_size=700)
+    for partitions in (1, 7):
+        mix = plan_mix(frame(spark, rows).repartition(partitions), recipe)
+        taken = Counter(rows_of(mix.documents, "taken"))
+        assert taken == {(0,): len(SKEWED), (5,): 149, (8,): 1, (10,): 150}
+
+
 def test_whole_documents_are_dropped_or_repeated_as_planned(spark):
     docs = frame(spark, SKEWED)
     planned = rows_of(plan_mix(docs, RECIPE).documents, "doc_id", "size", "taken")
