@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from functools import partial
+from pathlib import Path
 from threading import Event
 from unittest.mock import patch
 
@@ -113,13 +114,13 @@ def test_nothing_is_stored_before_a_slow_outbox_has_answered(spark, story, consu
     assert stored.is_set() and stored_early == [False]
 
 
-def test_a_batch_that_was_recorded_but_not_stored_is_handled_again(spark, story, work):
+def test_a_batch_that_could_not_be_stored_is_stored_later_and_mailed_once(spark, story, work):
     with (
         patch.object(HistoryTable, "append", side_effect=OSError("The table is locked")),
         pytest.raises(StreamingQueryException, match="The table is locked"),
     ):
         streaming.consume_to_history(spark, story, work)
-    assert not spark.read.parquet(f"{progress_folder(work, Settings())}/handled").isEmpty()
+    assert not Path(progress_folder(work, Settings()), "handled").exists()
     assert_same_rows(rows_of(streaming.consume_to_history(spark, story, work)), HISTORY)
     assert Outbox(spark, work).attempts.read().count() == len(ALERTS)
 
