@@ -10,6 +10,7 @@ from gustline.plans.alerts.delivery import alert_delivery_report, deliver_pendin
 from gustline.plans.alerts.digest import recipient_daily_digest
 from gustline.plans.alerts.pressure import pressure_falls
 from gustline.plans.alerts.skill import alert_skill
+from gustline.plans.alerts.trace import trace_polls_to_mail
 from gustline.plans.climate.daily import wind_daily_rollup, windiest_stations
 from gustline.plans.climate.series import (
     high_wind_episodes,
@@ -40,6 +41,7 @@ from gustline.plans.network.filling import fill_silent_stations
 from gustline.plans.network.neighbours import neighbour_check, upwind_stations
 from gustline.plans.network.stations import merge_duplicate_stations, nearest_stations
 from gustline.plans.network.storms import storm_systems
+from gustline.plans.network.wind_map import hourly_wind_map
 from gustline.plans.quality.drift import response_schema_drift
 from gustline.plans.quality.observations import validate_observations
 from gustline.plans.quality.polls import clock_change_collisions, poll_health_hourly
@@ -55,6 +57,7 @@ from gustline.plans.upkeep.history import compact_history, reflag_history, rekey
 from gustline.plans.upkeep.preview import preview_newest_readings
 from gustline.plans.upkeep.repairs import repair_history_times, restore_history_from_cells
 from gustline.plans.upkeep.retention import downsample_old_history
+from gustline.plans.upkeep.retirement import retire_unlisted_stations
 
 __all__ = [
     "alert_delivery_report",
@@ -80,6 +83,7 @@ __all__ = [
     "fill_silent_stations",
     "forecast_wind",
     "high_wind_episodes",
+    "hourly_wind_map",
     "impute_missing_gusts",
     "load_saved_responses",
     "merge_duplicate_stations",
@@ -103,6 +107,7 @@ __all__ = [
     "resample_wind",
     "response_schema_drift",
     "restore_history_from_cells",
+    "retire_unlisted_stations",
     "rolling_wind",
     "stamp_station_time",
     "station_completeness",
@@ -112,6 +117,7 @@ __all__ = [
     "threshold_backtest",
     "time_above_threshold",
     "topic_offset_audit",
+    "trace_polls_to_mail",
     "upwind_stations",
     "validate_observations",
     "weibull_wind_fit",

@@ -36,9 +36,11 @@ def test_on_recorded_tables(spark, recorded, name):
         "consume_validated_history",
         "consumer_lag",
         "resume_history_consumer",
+        "retire_unlisted_stations",
         "route_alerts_by_rule",
         "station_completeness",
         "stream_alert_raise_clear",
+        "trace_polls_to_mail",
     ],
 )
 def test_when_nothing_fits_a_broadcast(spark, awkward, name):
