@@ -27,7 +27,8 @@ _SETTING_OPTIONS = {
     "poll_seconds": (int, "the time between polling cycles"),
     "trigger_seconds": (int, "the time between micro-batches"),
     "recipient": (str, "who gets the alerts"),
-    "preview_rows": (int, "how many rows of each micro-batch to print"),
+    "preview_rows": (int, "how many rows of each batch to print"),
+    "preview_batches": (int, "how many of a backlog's last batches to print"),
     "batch_limit": (int, "about how many messages of a backlog are handled at once"),
     "idle_seconds": (int, "how much longer than a slot a silent partition is waited for"),
 }

@@ -41,9 +41,14 @@ def to_puts(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ())
     return puts.where(F.col("cell_value").isNotNull())
 
 
+def last_puts(puts: DataFrame, order: Sequence[str] = PUT_ORDER) -> DataFrame:
+    """Each cell's last put, with the columns that order it."""
+    return last_per_key(puts.select(*CELL, "cell_value", *order), CELL, order)
+
+
 def visible_cells(puts: DataFrame, order: Sequence[str] = PUT_ORDER) -> DataFrame:
     """Each cell with the value of its last put."""
-    return last_per_key(puts.select(*CELL, "cell_value", *order), CELL, order).drop(*order)
+    return last_puts(puts, order).drop(*order)
 
 
 def wind_cells(puts: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Compacting, reading back, exporting and cross-checking the keyed store."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from gustline.operators.cells import (
     PUT_ORDER,
     as_text,
     cell_number,
+    last_puts,
     utf8_text,
-    visible_cells,
     wind_cells,
 )
 from gustline.operators.joins import skew_join
@@ -22,15 +20,8 @@ from gustline.operators.messages import ARRIVAL
 from gustline.operators.rows import top_per_key, union_all
 from gustline.session import cached, materialize, work_folder
 from gustline.settings import DEFAULTS, Settings
-from gustline.sources import files
 from gustline.sources.cell_store import read_puts
-from gustline.sources.external_store import (
-    Connect,
-    FolderWriter,
-    folder_contents,
-    send_cells,
-    with_store_key,
-)
+from gustline.sources.external_store import Connect, folder_store, send_cells, stored_cells
 from gustline.sources.folders import publish
 from gustline.sources.history import HISTORY_KEY
 from gustline.sources.tables import read_table
@@ -85,15 +76,9 @@ def export_cells_to_store(
 
     The store is the configured ``mirror``, or else a folder in the work folder.
     """
-    cells = visible_cells(read_puts(spark, data_dir))
-    if mirror:
-        send_cells(cells, mirror)
-        held = with_store_key(cells)
-    else:
-        store = f"{work_folder(spark, work_dir)}/store"
-        send_cells(cells, partial(FolderWriter, files.full_address(spark, store)))
-        held = folder_contents(spark, store)
-    return held.select(
+    connect = mirror or folder_store(spark, work_folder(spark, work_dir))
+    send_cells(last_puts(read_puts(spark, data_dir)), connect)
+    return stored_cells(spark, connect).select(
         utf8_text(F.col("store_key")).alias("store_key"),
         "cell_family",
         "qualifier",

@@ -29,7 +29,8 @@ class Settings:
         recipient: Who gets an alert.
         subject: An alert's subject line.
         body: An alert's text.
-        preview_rows: How many rows of each micro-batch are printed; 0 prints none.
+        preview_rows: How many rows of each batch are printed; 0 prints none.
+        preview_batches: Of a backlog that is handled at once, so many last batches are printed.
         live: Whether streams run until stopped. Otherwise they end when they have caught up.
         batch_limit: About how many messages are handled at once. A larger backlog is worked off in
             order of arrival and in whole slots, so this changes no result.
@@ -51,12 +52,14 @@ class Settings:
     subject: str = "High Wind Alert"
     body: str = "High wind speed detected!"
     preview_rows: int = 20
+    preview_batches: int = 12
     live: bool = False
     batch_limit: int | None = None
     idle_seconds: int = 4
 
     def __post_init__(self) -> None:
-        for name in ("poll_seconds", "trigger_seconds", "batch_limit", "idle_seconds"):
+        intervals = ("poll_seconds", "trigger_seconds", "idle_seconds")
+        for name in (*intervals, "batch_limit", "preview_batches"):
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")

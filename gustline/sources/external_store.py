@@ -4,12 +4,14 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing
+from functools import partial
 from typing import Protocol
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.session import ship_with_tasks
@@ -18,13 +20,21 @@ from gustline.sources import files
 ship_with_tasks(__name__)
 
 _CELL = ("store_key", "cell_family", "qualifier")
+_SIGN_BIT = -(2**63)
 
 
 class CellWriter(Protocol):
     """One connection to a keyed store. A put that is repeated must leave the same cell."""
 
     def put(self, cells: pa.RecordBatch) -> None:
-        """Put each row of ``store_key``, ``cell_family``, ``qualifier`` and ``cell_value``."""
+        """Put each row of ``store_key``, ``cell_family``, ``qualifier`` and ``cell_value``.
+
+        The bytes of ``version`` sort as the messages arrived, and null is least. A put must not
+        replace one of a greater version, as a lagging partition or a replay otherwise would.
+        """
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The visible cells, in the four columns of a put. The frame outlives the connection."""
 
     def close(self) -> None:
         """Release the connection."""
@@ -40,6 +50,15 @@ def with_store_key(cells: DataFrame) -> DataFrame:
     return cells.withColumn("store_key", F.concat(prefix, "row_key"))
 
 
+def _version(cells: DataFrame) -> Column:
+    """The arrival of a cell's message, as bytes in the same order; null if it came from none."""
+    if "broker_ts" not in cells.columns:
+        return F.lit(None).cast("binary")
+    parts = F.unix_micros("broker_ts"), F.col("msg_partition").cast("bigint"), F.col("msg_offset")
+    digits = (F.lpad(F.hex(part.bitwiseXOR(_SIGN_BIT)), 16, "0") for part in parts)
+    return F.unhex(F.concat(*digits))
+
+
 def send_cells(cells: DataFrame, connect: Connect) -> int:
     """Put every cell and return their number. Each task opens and closes its own connection."""
 
@@ -51,15 +70,27 @@ def send_cells(cells: DataFrame, connect: Connect) -> int:
                 sent += batch.num_rows
         yield pa.record_batch({"sent": [sent]})
 
-    counts = with_store_key(cells).select(*_CELL, "cell_value").mapInArrow(send, "sent bigint")
-    return counts.agg(F.sum("sent")).first()[0] or 0
+    puts = with_store_key(cells).select(*_CELL, "cell_value", _version(cells).alias("version"))
+    return puts.mapInArrow(send, "sent bigint").agg(F.sum("sent")).first()[0] or 0
+
+
+def stored_cells(spark: SparkSession, connect: Connect) -> DataFrame:
+    """What a store shows, read back through its writer."""
+    with closing(connect()) as writer:
+        return writer.read(spark)
 
 
 class FolderWriter:
-    """Stands in for an external store: puts go, with their time, to files in a shared folder."""
+    """Stands in for an external store: puts go, with their time, to files in a shared folder.
+
+    Args:
+        address: The folder's URI.
+        table: The name of a folder within it, for a store of several tables.
+    """
 
-    def __init__(self, folder: str) -> None:
-        self._system, self._folder = FileSystem.from_uri(folder)
+    def __init__(self, address: str, table: str | None = None) -> None:
+        self._address = f"{address.rstrip('/')}/{quote(table)}" if table else address
+        self._system, self._folder = FileSystem.from_uri(self._address)
         self._system.create_dir(self._folder)
 
     def put(self, cells: pa.RecordBatch) -> None:
@@ -70,13 +101,21 @@ class FolderWriter:
         pq.write_table(pa.table(stamped), hidden, filesystem=self._system)
         self._system.move(hidden, f"{self._folder}/{name}")
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return folder_contents(spark, unquote(self._address))
+
     def close(self) -> None:
         """Nothing stays open between puts."""
 
 
+def folder_store(spark: SparkSession, work: str) -> Connect:
+    """The store of a job for which none is configured: the folder ``store`` in its work folder."""
+    return partial(FolderWriter, files.full_address(spark, work), "store")
+
+
 def folder_contents(spark: SparkSession, folder: str) -> DataFrame:
-    """What a store written by ``FolderWriter`` holds: the last put of each cell."""
+    """What a store written by ``FolderWriter`` holds: each cell's greatest, last version."""
     schema = """store_key binary, cell_family string, qualifier string,
-        cell_value binary, put_at bigint"""
-    puts = files.read_folder(spark, folder, schema)
-    return puts.groupBy(*_CELL).agg(F.max_by("cell_value", "put_at").alias("cell_value"))
+        cell_value binary, version binary, put_at bigint"""
+    visible = F.max_by("cell_value", F.struct("version", "put_at")).alias("cell_value")
+    return spark.read.schema(schema).parquet(folder).groupBy(*_CELL).agg(visible)

@@ -11,7 +11,8 @@ from gustline.streaming.alerting.regions import stream_region_warnings
 from gustline.streaming.alerting.rules import route_alerts_by_rule
 from gustline.streaming.alerting.unusual import stream_unusual_wind
 from gustline.streaming.consumers.archive import archive_decoded_topic
-from gustline.streaming.consumers.cells import consume_to_cells
+from gustline.streaming.consumers.cells import consume_to_cells, consume_to_external_store
+from gustline.streaming.consumers.display import show_consumer_batches
 from gustline.streaming.consumers.history import consume_to_history
 from gustline.streaming.consumers.replay import replay_topic_backlog
 from gustline.streaming.consumers.resume import resume_history_consumer
@@ -34,6 +35,7 @@ __all__ = [
     "approx_heavy_stations",
     "archive_decoded_topic",
     "consume_to_cells",
+    "consume_to_external_store",
     "consume_to_history",
     "consume_validated_history",
     "monitor_end_to_end",
@@ -45,6 +47,7 @@ __all__ = [
     "replay_topic_backlog",
     "resume_history_consumer",
     "route_alerts_by_rule",
+    "show_consumer_batches",
     "stream_alert_cooldown",
     "stream_alert_raise_clear",
     "stream_current_wind",

@@ -4,12 +4,12 @@ from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators.cells import as_text, to_puts, visible_cells
+from gustline.operators.cells import as_text, last_puts, to_puts, utf8_text
 from gustline.operators.messages import ARRIVAL
 from gustline.session import work_folder
 from gustline.settings import DEFAULTS, Settings
 from gustline.sources.cell_store import CellStore, read_puts
-from gustline.sources.external_store import Connect, send_cells
+from gustline.sources.external_store import Connect, folder_store, send_cells, stored_cells
 from gustline.sources.notifiers import Notifier
 from gustline.sources.outbox import Outbox
 from gustline.streaming.alerting.newest import alerting_consumer
@@ -17,20 +17,21 @@ from gustline.streaming.jobs import MicroBatch, StreamJob
 from gustline.streaming.subscription import Subscription, subscribe
 
 
+def _wind_puts(batch: MicroBatch) -> AbstractContextManager[DataFrame]:
+    return nullcontext(to_puts(batch.rows, ["wind_mph"], keep=ARRIVAL))
+
+
 def cells_consumer(
     source: Subscription, cells: CellStore, outbox: Outbox, mirror: Connect | None = None
 ) -> StreamJob:
     """The consumer of a topic into a keyed table, and into an external store if one is given."""
 
-    def wind_puts(batch: MicroBatch) -> AbstractContextManager[DataFrame]:
-        return nullcontext(to_puts(batch.rows, ["wind_mph"], keep=ARRIVAL))
-
     def store(puts: DataFrame) -> None:
         cells.upsert(puts)
         if mirror:
-            send_cells(visible_cells(puts, ARRIVAL), mirror)
+            send_cells(last_puts(puts, ARRIVAL), mirror)
 
-    return alerting_consumer(source, outbox, wind_puts, store)
+    return alerting_consumer(source, outbox, _wind_puts, store)
 
 
 def consume_to_cells(
@@ -53,3 +54,30 @@ def consume_to_cells(
     source = subscribe(spark, data_dir, work, settings)
     cells_consumer(source, cells, Outbox(spark, work, notifier), mirror).run()
     return as_text(cells.visible())
+
+
+def consume_to_external_store(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    notifier: Notifier | None = None,
+    mirror: Connect | None = None,
+) -> DataFrame:
+    """Consume the topic into an external keyed store alone: alert, then send each reading.
+
+    The store is the configured ``mirror``, or else a folder in the work folder. Puts carry their
+    message's arrival as a version, so the last to arrive wins in whatever order they are sent. A
+    failed put stops the stream before its progress is saved. Returns the cells as text, as they
+    are read back from the store.
+    """
+    work = work_folder(spark, work_dir)
+    connect = mirror or folder_store(spark, work)
+
+    def store(puts: DataFrame) -> None:
+        send_cells(last_puts(puts, ARRIVAL), connect)
+
+    source = subscribe(spark, data_dir, work, settings)
+    alerting_consumer(source, Outbox(spark, work, notifier), _wind_puts, store).run()
+    held = stored_cells(spark, connect)
+    return held.withColumns({name: utf8_text(held[name]) for name in ("store_key", "cell_value")})

@@ -81,9 +81,35 @@ def test_a_notifier_failure_is_logged_and_stops_nothing(spark, story, work, capl
     assert "2 alerts could not be sent" in caplog.text
 
 
-def test_the_preview_begins_with_the_newest_reading(spark, story, capsys):
-    streaming.consume_to_history(spark, story, settings=Settings(preview_rows=1))
-    assert re.findall(r"2024-01-01 \S{8}", capsys.readouterr().out) == [minute(4)]
+@pytest.mark.parametrize("job", [streaming.consume_to_history, streaming.show_consumer_batches])
+def test_each_batch_shows_its_rows_then_its_newest_then_its_alerts(spark, story, capsys, job):
+    job(spark, story, settings=Settings(preview_rows=1))
+    batches = capsys.readouterr().out.split("Batch ")[1:]
+    assert [re.findall(r"2024-01-01 \S{8}|none", batch) for batch in batches] == [
+        [minute(0), minute(1), "none"],
+        [minute(1), minute(3), minute(3)],
+        [minute(0), minute(0), minute(0)],
+        [minute(4), minute(4), "none"],
+    ]
+
+
+def test_a_backlog_is_returned_whole_and_its_last_batches_are_printed(spark, story, capsys):
+    shown = streaming.show_consumer_batches(spark, story, settings=Settings(preview_batches=1))
+    assert [row[1:] for row in rows_of(shown)] == [
+        (2, 1, 8.0, minute(1), 0, 0),
+        (4, 1, 8.1, minute(3), 1, 1),
+        (1, 1, 20.0, minute(0), 1, 1),
+        (2, 1, None, minute(4), 0, 0),
+    ]
+    assert re.findall(r"size (\d+)", capsys.readouterr().out) == ["2"]
+
+
+def test_a_batch_that_a_later_run_completes_is_counted_as_one(spark, data, work):
+    gust = message(0, at(1), payload(12.0, minute(0)))
+    streaming.show_consumer_batches(spark, data.add("wind_messages", [gust]), work)
+    calm = message(0, at(0), payload(3.0, minute(1)), partition=1)
+    shown = streaming.show_consumer_batches(spark, data.add("wind_messages", [calm, gust]), work)
+    assert [row[1:] for row in rows_of(shown)] == [(2, 1, 3.0, minute(1), 0, 0)]
 
 
 def test_a_broken_outbox_neither_stops_storage_nor_loses_alerts(spark, story, work, caplog):

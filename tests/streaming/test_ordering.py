@@ -18,6 +18,7 @@ from tests.support.faults import run_despite_stops, stop_streams_when
 from tests.support.tables import DataFolder, at, london, message, payload
 
 ORDERED = [
+    "consume_to_external_store",
     "consume_to_history",
     "consume_validated_history",
     "monitor_end_to_end",
@@ -25,6 +26,7 @@ ORDERED = [
     "refresh_hourly_summary",
     "resume_history_consumer",
     "route_alerts_by_rule",
+    "show_consumer_batches",
     "stream_alert_cooldown",
     "stream_alert_raise_clear",
     "stream_drop_resends",

@@ -16,6 +16,7 @@ STREAMED = {"wind_messages": "broker_ts", "poll_responses": "polled_at"}
 RESUMABLE = [
     "archive_decoded_topic",
     "consume_to_cells",
+    "consume_to_external_store",
     "consume_to_history",
     "consume_validated_history",
     "produce_wind_messages",
@@ -23,6 +24,7 @@ RESUMABLE = [
     "refresh_hourly_summary",
     "resume_history_consumer",
     "route_alerts_by_rule",
+    "show_consumer_batches",
     "stream_alert_cooldown",
     "stream_alert_raise_clear",
     "stream_current_wind",
@@ -73,6 +75,7 @@ def test_a_stop_after_any_write_loses_and_repeats_nothing(spark, data, work, nam
     [
         "archive_decoded_topic",
         "consume_to_cells",
+        "consume_to_external_store",
         "consume_validated_history",
         "raise_wind_alerts",
         "route_alerts_by_rule",

@@ -42,7 +42,7 @@ def test_the_file_can_name_an_external_keyed_store(spark, data, work, config, mo
     put = {"station_id": 4, "row_key": b"t", "cell_family": "cf", "qualifier": "wind_mph"}
     folder = data.add("wind_cells", [put | {"put_seq": 1, "cell_value": b"8.0"}])
     store, writer = Path(work, "external").as_uri(), "gustline.sources.external_store:FolderWriter"
-    file = config(f'[mirror]\nwriter = "{writer}"\nfolder = "{store}"')
+    file = config(f'[mirror]\nwriter = "{writer}"\naddress = "{store}"')
     cli.main(["export_cells_to_store", "--data", folder, "--work", work, "--config", file])
     assert rows_of(folder_contents(spark, store)) == [(b"4|t", "cf", "wind_mph", b"8.0")]
 
