@@ -43,6 +43,7 @@ from gustline.plans.network.stations import merge_duplicate_stations, nearest_st
 from gustline.plans.network.storms import storm_systems
 from gustline.plans.network.wind_map import hourly_wind_map
 from gustline.plans.quality.drift import response_schema_drift
+from gustline.plans.quality.masts import compare_feeds_with_masts
 from gustline.plans.quality.observations import validate_observations
 from gustline.plans.quality.polls import clock_change_collisions, poll_health_hourly
 from gustline.plans.quality.sensors import stuck_sensors, wind_spikes
@@ -74,6 +75,7 @@ __all__ = [
     "cluster_weather_regimes",
     "compact_cells",
     "compact_history",
+    "compare_feeds_with_masts",
     "consumer_lag",
     "daily_weather_summary",
     "deliver_pending_alerts",

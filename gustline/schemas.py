@@ -95,4 +95,5 @@ TABLES = {
     "alert_rules": """
         rule_id bigint, station_id bigint, recipient string, threshold_mph double,
         valid_from timestamp, valid_to timestamp""",
+    "mast_readings": "sample_id bigint, station_id bigint, local_time string, wind_mph double",
 }

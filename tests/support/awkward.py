@@ -73,6 +73,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "alert_outbox": alerts,
         "mail_attempts": make.attempts(alerts),
         "alert_rules": make.rules(),
+        "mast_readings": make.mast_samples(),
     }
 
 
@@ -293,3 +294,15 @@ class _Maker(random.Random):
             }
             for rule_id in self.sample(range(200), 100)
         ]
+
+    def mast_samples(self) -> list[dict]:
+        rows = [
+            {
+                "sample_id": sample_id,
+                "station_id": self.station(unnamed=0),
+                "local_time": self.sometimes(0.1, _BAD_TIMES, self.stamp(self.instant())),
+                "wind_mph": self.sometimes(0.1, _BAD_WINDS, self.choice(_WINDS)),
+            }
+            for sample_id in range(1500)
+        ]
+        return self.with_repeats(rows)
