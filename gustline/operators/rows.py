@@ -32,6 +32,15 @@ def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return with_fields(frame, F.struct(value.alias(name)))
 
 
+def dealt_anew(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large scan in smaller tasks, ahead of a grouping by nearly unique ``keys``.
+
+    A task that groups as it scans holds every key of its files in memory. The copies of a row that
+    different tasks have read stay apart, so a mass of them does not meet in one task.
+    """
+    return frame.repartition(*keys, F.spark_partition_id())
+
+
 def drop_repeats(frame: DataFrame) -> DataFrame:
     """One of each repeated row. The frame must hold the columns that identify a row.
 

@@ -23,9 +23,12 @@ TUNING = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Joins hash instead of sorting when every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Narrow rows take about ten times their shuffled size in a hash table.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
 
@@ -54,6 +57,21 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def wider_shuffles(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Within the block, shuffles have at least this many partitions. Spark joins the small ones."""
+    before = spark.conf.get(_FIRST_PARTITIONS, None)
+    usual = int(before or spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set(_FIRST_PARTITIONS, max(partitions, usual))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_FIRST_PARTITIONS)
+        else:
+            spark.conf.set(_FIRST_PARTITIONS, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext

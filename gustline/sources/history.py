@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import leading_day
-from gustline.operators.joins import join_on, skew_join
+from gustline.operators.joins import fits_broadcast, join_on, skew_join
 from gustline.operators.messages import MESSAGE_ID
-from gustline.operators.rows import no_rows, union_all
+from gustline.operators.rows import dealt_anew, no_rows, union_all
 from gustline.schemas import TABLES
 from gustline.session import sized
 from gustline.settings import Settings
@@ -129,9 +129,12 @@ def contested_keys(flagged: DataFrame, stored: DataFrame, run_id: str) -> DataFr
     """
     own = F.col("run_id") == run_id
     stored_in = F.when(own, F.col("batch_id")).otherwise(_BEFORE_ALL_BATCHES).alias("stored_in")
-    claims = [flagged.select(*HISTORY_KEY, "batch_id"), stored.select(*HISTORY_KEY, stored_in)]
+    earlier = stored.select(*HISTORY_KEY, stored_in)
+    # Only for a batch that fits a broadcast are the stored rows narrowed to its own few keys.
+    if not fits_broadcast(flagged.select(*HISTORY_KEY)):
+        earlier = dealt_anew(earlier, HISTORY_KEY)
     return (
-        union_all(claims)
+        union_all([flagged.select(*HISTORY_KEY, "batch_id"), earlier])
         .where(F.col("local_time").isNotNull())
         .groupBy(*HISTORY_KEY)
         .agg(

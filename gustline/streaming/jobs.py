@@ -12,13 +12,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.session import cached, scratch_tables, tune
+from gustline.session import cached, scratch_tables, tune, wider_shuffles
 from gustline.settings import Settings
 from gustline.streaming.ledger import Ledger
 from gustline.streaming.sequencer import Sequencer, with_heartbeat
 
 Step = Callable[[DataFrame], DataFrame]
 
+ROWS_PER_TASK = 500_000
+# A task that reads 128 MB of files brings up to ten million messages.
+_TASKS_PER_READER = 8
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -102,19 +106,32 @@ class StreamJob:
                     self._handle_cached(MicroBatch(part, run_id, *identity))
 
     def _handle_cached(self, batch: MicroBatch) -> None:
-        with scratch_tables(), ExitStack() as caches:
-            rows = self.condense(batch.rows) if self.condense else batch.rows
-            rows = caches.enter_context(cached(rows))
-            # Counting fills the cache, which gives later plans the true size of the batch.
-            size, may_repeat = self.ledger.size_up(rows) if self.ledger else (rows.count(), False)
+        spark, ledger = batch.rows.sparkSession, self.ledger
+        with scratch_tables(), ExitStack() as scope:
+            with wider_shuffles(spark, backlog_tasks(batch.rows)):
+                rows = self.condense(batch.rows) if self.condense else batch.rows
+                rows = scope.enter_context(cached(rows))
+                # Counting fills the cache, which gives later plans the true size of the batch.
+                size, may_repeat = ledger.size_up(rows) if ledger else (rows.count(), False)
+            scope.enter_context(wider_shuffles(spark, size // ROWS_PER_TASK))
             if may_repeat:
-                rows = caches.enter_context(cached(self.ledger.unseen(rows, batch.number)))
+                rows = scope.enter_context(cached(ledger.unseen(rows, batch.number)))
                 size = rows.count()
             if size == 0:
                 return
             self.handle(replace(batch, rows=rows))
-            if self.ledger:
-                self.ledger.record(rows, batch.number)
+            if ledger:
+                ledger.record(rows, batch.number)
+
+
+def backlog_tasks(fetched: DataFrame) -> int:
+    """How many tasks should share rows that are not counted yet; 0 if they are too few to matter.
+
+    Spark reads at least a few MB per task, so rows that leave half of the cores idle are few.
+    """
+    readers = fetched.rdd.getNumPartitions()
+    is_backlog = 2 * readers > fetched.sparkSession.sparkContext.defaultParallelism
+    return readers * _TASKS_PER_READER if is_backlog else 0
 
 
 def progress_folder(work: str, settings: Settings) -> str:

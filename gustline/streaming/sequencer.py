@@ -140,7 +140,8 @@ class Sequencer:
 
 def with_heartbeat(stream: DataFrame) -> DataFrame:
     """The same rows, but triggered also when there are no new ones, so that waiting ones go on."""
-    ticks = stream.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+    reader = stream.sparkSession.readStream.format("rate-micro-batch")
+    ticks = reader.options(rowsPerBatch=1, numPartitions=1)
     nothing = (F.lit(None).cast(column.dataType) for column in stream.schema)
     return stream.union(ticks.load().where(F.lit(False)).select(*nothing))
 

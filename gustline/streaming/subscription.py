@@ -5,11 +5,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators.rows import drop_repeats
+from gustline.operators.messages import MESSAGE_ID
+from gustline.operators.rows import dealt_anew, drop_repeats
 from gustline.settings import Settings
 from gustline.sources.folders import VersionedFolder
 from gustline.sources.topics import Topic, input_topic
-from gustline.streaming.jobs import MicroBatch, Step, StreamJob, progress_folder
+from gustline.streaming.jobs import MicroBatch, Step, StreamJob, backlog_tasks, progress_folder
 from gustline.streaming.ledger import Ledger
 from gustline.streaming.sequencer import Sequencer
 
@@ -37,7 +38,9 @@ class Subscription:
 
     def without_repeats(self, rows: DataFrame) -> DataFrame:
         """A micro-batch with each message once. That of a broker needs no shuffle for it."""
-        return drop_repeats(rows) if self.topic.repeats_rows else rows
+        if not self.topic.repeats_rows:
+            return rows
+        return drop_repeats(dealt_anew(rows, MESSAGE_ID) if backlog_tasks(rows) else rows)
 
     def state(self, name: str, schema: str) -> VersionedFolder:
         """A table that each micro-batch reads from before its own number and publishes under it.
