@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from gustline.operators.joins import join_on, skew_join
 from gustline.operators.rows import no_rows
+from gustline.operators.shuffles import spread
 from gustline.sources import files
 from gustline.sources.lookups import Extent, narrowed
 
@@ -111,7 +112,9 @@ class UpsertFolder:
     def read(self, where: Column | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those current before a version. ``where`` may test only keys."""
         changes = self._log.read()
-        return self._newest(changes if where is None else changes.where(where), before)
+        # A key has one change per version, so grouping ahead of the shuffle would save little.
+        wanted = spread(changes, *self._log.keys) if where is None else changes.where(where)
+        return self._newest(wanted, before)
 
     def around(self, rows: DataFrame, before: int) -> DataFrame:
         """The rows, as they were before a version, within the extent of ``rows``."""

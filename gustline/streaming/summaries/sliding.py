@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import HOUR, MINUTE, day_of, wall_time
+from gustline.functions.clock import HOUR, MINUTE, day_of, utc_day, wall_time
 from gustline.functions.numbers import floor_to
+from gustline.operators.joins import fits_broadcast
 from gustline.operators.messages import timed_readings
 from gustline.operators.readings import mean_of_figures, merged_figures, own_figures
 from gustline.operators.rows import union_all
@@ -40,7 +41,8 @@ def stream_sliding_wind(
     def add(batch: MicroBatch) -> None:
         width = math.gcd(length_seconds, slide_seconds)
         with cached(_panes(batch.rows, width, settings.threshold_mph)) as panes:
-            new = _in_windows(panes, length_seconds, slide_seconds)
+            gathered = panes if fits_broadcast(batch.rows) else _by_station_day(panes)
+            new = _in_windows(gathered, length_seconds, slide_seconds)
             both = union_all([new.withColumn("new", F.lit(True)), windows.near(new, batch.number)])
             totals = both.groupBy(*_KEY).agg(*merged_figures(), F.bool_or("new").alias("changed"))
             windows.upsert(totals.where("changed"), batch.number)
@@ -64,6 +66,11 @@ def _panes(readings: DataFrame, width: int, threshold_mph: float) -> DataFrame:
     return figures.groupBy("station_id", "pane").agg(*merged_figures())
 
 
+def _by_station_day(panes: DataFrame) -> DataFrame:
+    """Bring adjacent panes together, so that their copies merge in the task that makes them."""
+    return panes.repartition("station_id", utc_day(F.col("pane")))
+
+
 def _in_windows(panes: DataFrame, length_seconds: int, slide_seconds: int) -> DataFrame:
     """Each pane's figures, once for every window that holds it."""
     window = F.window("pane", f"{length_seconds} seconds", f"{slide_seconds} seconds")
