@@ -12,6 +12,7 @@ from gustline.functions.numbers import floor_div, floor_to
 from gustline.functions.wind import is_plausible
 from gustline.operators.instants import with_second
 from gustline.operators.sequences import BlockedOrder
+from gustline.operators.shuffles import is_large, spread
 
 BLOCK_SECONDS = 6 * HOUR
 # Readings further apart than this say nothing about the wind between them.
@@ -26,12 +27,21 @@ def dated_winds(history: DataFrame) -> DataFrame:
 
 
 def clean_readings(history: DataFrame) -> DataFrame:
-    """One reading per station and time: the windiest usable row."""
-    return (
-        dated_winds(history.where(F.col("station_id").isNotNull()))
-        .groupBy("station_id", "second")
-        .agg(F.max("wind_mph").alias("wind_mph"))
-    )
+    """One reading per station and time: the windiest usable row.
+
+    A large history is grouped in small tasks rather than in those that scan it. Rows of one scan
+    task meet first, so a mass of rivals is never sent to a single task.
+    """
+    winds = dated_winds(history.where(F.col("station_id").isNotNull()))
+    if not is_large(winds):
+        return _windiest(winds)
+    placed = winds.withColumns({"block": reading_block(), "reader": F.spark_partition_id()})
+    return _windiest(_windiest(placed, "block", "reader"), "block").drop("block")
+
+
+def _windiest(winds: DataFrame, *parts: str) -> DataFrame:
+    rivals = spread(winds, "station_id", *parts).groupBy("station_id", *parts, "second")
+    return rivals.agg(F.max("wind_mph").alias("wind_mph"))
 
 
 def reading_hour() -> Column:

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.operators.readings import MAX_GAP_SECONDS, reading_block
+from gustline.operators.shuffles import spread
 
 
-def wind_runs(readings: DataFrame, state: Column) -> DataFrame:
+def wind_runs(readings: DataFrame, state: Column, wanted: Column | None = None) -> DataFrame:
     """One row per maximal run of a station's readings with equal ``state`` and no long gap.
 
     The columns are ``station_id``, ``state``, ``start``, ``end``, ``readings``, ``total_mph``,
@@ -15,7 +16,11 @@ def wind_runs(readings: DataFrame, state: Column) -> DataFrame:
 
     Runs are first formed within blocks of time. Only the first and the last run of a block can go
     on in another one, so at most two rows per block meet in the station's task.
+
+    If only the runs that meet a condition on the first five columns are ``wanted``, the others are
+    left out as soon as they are complete.
     """
+    wanted = F.lit(True) if wanted is None else wanted
     single = readings.select(
         "station_id",
         reading_block().alias("lane"),
@@ -30,7 +35,8 @@ def wind_runs(readings: DataFrame, state: Column) -> DataFrame:
     inside_block = ~F.col("opens_lane") & F.col("next_second").isNotNull()
     pieces = _join_adjacent(single).withColumn("lane", F.when(inside_block, F.col("lane")))
     return (
-        _join_adjacent(pieces)
+        _join_adjacent(pieces.where(~inside_block | wanted))
+        .where(wanted)
         .withColumns({"peak_mph": F.col("peak.wind_mph"), "peak_second": -F.col("peak.earliness")})
         .drop("lane", "opens_lane", "peak")
     )
@@ -45,7 +51,7 @@ def _join_adjacent(pieces: DataFrame) -> DataFrame:
         & (start - F.lag("end").over(in_time) <= MAX_GAP_SECONDS)
         & (F.coalesce(F.lag("next_second").over(in_time), start) == start)
     )
-    linked = pieces.withColumns(
+    linked = spread(pieces, "station_id", "lane").withColumns(
         {
             "run": F.when(continues, 0).otherwise(1),
             "next_second": F.coalesce("next_second", F.lead("start").over(in_time)),

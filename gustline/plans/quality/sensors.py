@@ -16,9 +16,8 @@ SPIKE_MPH = 20.0
 
 def stuck_runs(readings: DataFrame) -> DataFrame:
     """The runs of one unchanging wind that last too long to be weather."""
-    return wind_runs(readings, F.col("wind_mph")).where(
-        (F.col("readings") >= STUCK_READINGS) & (F.col("end") - F.col("start") >= STUCK_SECONDS)
-    )
+    is_long = F.col("end") - F.col("start") >= STUCK_SECONDS
+    return wind_runs(readings, F.col("wind_mph"), (F.col("readings") >= STUCK_READINGS) & is_long)
 
 
 def with_spikes(readings: DataFrame) -> DataFrame:
