@@ -66,8 +66,8 @@ def hourly_peaks(history: DataFrame) -> DataFrame:
 def hourly_means(history: DataFrame) -> DataFrame:
     """``mean_mph`` per station and hour."""
     return (
-        clean_readings(history)
-        .groupBy("station_id", reading_hour())
+        spread(clean_readings(history).select("*", reading_hour()), *STATION_HOUR)
+        .groupBy(*STATION_HOUR)
         .agg(F.avg("wind_mph").alias("mean_mph"))
     )
 

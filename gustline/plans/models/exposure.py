@@ -9,18 +9,24 @@ left of a value once each station's best bias for it is taken off.
 Conjugate gradients solve all regions side by side. A region's vectors have one entry per hour
 however many stations it has, so they fit one row, and a step takes one small shuffle. The stations
 themselves stay where they are.
+
+Most regions are far too small to be worth a row and a Python call of their own. So they travel in
+bundles, whose vectors have a ``slot`` for each region and hour. Each region takes its own steps.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gustline.functions.clock import HOUR
+from gustline.functions.numbers import floor_div
 from gustline.operators.joins import HotKeys, skew_join
 from gustline.operators.readings import hourly_means
 from gustline.operators.rows import union_all
+from gustline.operators.shuffles import spread
 from gustline.session import materialize, materialize_only, ship_with_tasks
 from gustline.sources.tables import read_table
 
@@ -29,10 +35,12 @@ ship_with_tasks(__name__)
 STATIONS_PER_TILE = 256
 
 _TOLERANCE = 1e-9
-_VECTORS = ("reporting", "level", "residual", "direction")
+# Room for every hour of the years 1 to 9999, counted from 1970 in either direction.
+_SLOTS_PER_REGION = 2**28
+_VECTORS = ("stiffness", "reporting", "level", "residual", "direction")
 _STATE = ", ".join(
     [
-        "region bigint, hours array<bigint>, solved boolean, stiffness double",
+        "bundle bigint, slots array<bigint>, solved boolean",
         *(f"{name} array<double>" for name in _VECTORS),
     ]
 )
@@ -46,67 +54,85 @@ def station_exposure_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tiles(history: DataFrame, stations: DataFrame) -> DataFrame:
-    """Some stations of one ``region`` per row, as arrays of ``station_id``, ``hour`` and ``y``."""
+    """Some stations of one ``bundle`` per row, as arrays of ``station_id``, ``slot`` and ``y``."""
+    hour = floor_div(F.col("hour"), HOUR) + _SLOTS_PER_REGION // 2
+    slot = F.col("region").cast("bigint") * _SLOTS_PER_REGION + hour
+    cell = F.struct("station_id", slot.alias("slot"), F.log1p("mean_mph").alias("y"))
+    cells = spread(hourly_means(history), "station_id").join(_dealt(stations), "station_id")
+    return (
+        spread(cells, "bundle", "tile")
+        .groupBy("bundle", "tile")
+        .agg(F.collect_list(cell).alias("cells"))
+        .select("bundle", "cells.station_id", "cells.slot", "cells.y")
+    )
+
+
+def _dealt(stations: DataFrame) -> DataFrame:
+    """Each station's ``bundle``, and the numbers of its ``region`` and its ``tile`` within that."""
     names = ["country", "region_name"]
     listed = stations.select("station_id", *names).dropna()
-    regions = listed.groupBy(*names).agg(
-        F.min("station_id").alias("region"), F.ceil(F.count("*") / STATIONS_PER_TILE).alias("tiles")
-    )
-    dealt = skew_join(listed, regions, names).select(
-        "station_id", "region", F.pmod(F.xxhash64("station_id"), "tiles").alias("tile")
+    bundles = listed.count() // STATIONS_PER_TILE + 1
+    sizes = listed.groupBy(*names).count().withColumn("bundle", F.pmod(F.xxhash64(*names), bundles))
+    in_bundle = Window.partitionBy("bundle")
+    regions = sizes.withColumns(
+        {
+            "region": F.row_number().over(in_bundle.orderBy(*names)),
+            "tiles": F.ceil(F.sum("count").over(in_bundle) / STATIONS_PER_TILE),
+        }
     )
-    cell = F.struct("station_id", "hour", F.log1p("mean_mph").alias("y"))
-    return (
-        hourly_means(history)
-        .join(dealt, "station_id")
-        .groupBy("region", "tile")
-        .agg(F.collect_list(cell).alias("cells"))
-        .select("region", "cells.station_id", "cells.hour", "cells.y")
+    return skew_join(listed, regions, names).select(
+        "station_id", "bundle", "region", F.pmod(F.hash("station_id"), "tiles").alias("tile")
     )
 
 
 def _solve(tiles: DataFrame) -> DataFrame:
-    hot = HotKeys.of(tiles, ["region"])
+    hot = HotKeys.of(tiles, ["bundle"])
     sums = tiles.mapInPandas(_first_sums, _STATE)
-    state, unsolved = _counted(sums.groupBy("region").applyInPandas(_start, _STATE))
+    state, unsolved = _counted(sums.groupBy("bundle").applyInPandas(_start, _STATE))
     while unsolved:
-        open_regions = state.where("NOT solved").select("region", "hours", "direction")
-        pushed = skew_join(tiles, open_regions, ["region"], keys_like=hot).mapInPandas(
-            _push, "region bigint, pushed array<double>"
+        open_bundles = state.where("NOT solved").select("bundle", "slots", "direction")
+        pushed = skew_join(tiles.drop("y"), open_bundles, ["bundle"], keys_like=hot).mapInPandas(
+            _push, "bundle bigint, pushed array<double>"
         )
-        by_region = union_all([state, pushed]).groupBy("region")
-        state, unsolved = _counted(by_region.applyInPandas(_step, _STATE))
-    levels = skew_join(tiles, state.select("region", "hours", "level"), ["region"], keys_like=hot)
+        by_bundle = union_all([state, pushed]).groupBy("bundle")
+        state, unsolved = _counted(by_bundle.applyInPandas(_step, _STATE))
+    levels = skew_join(tiles, state.select("bundle", "slots", "level"), ["bundle"], keys_like=hot)
     return levels.mapInPandas(_biases, "station_id bigint, hours bigint, bias double")
 
 
 def _counted(state: DataFrame) -> tuple[DataFrame, int]:
-    """The state as a table, and the number of unsolved regions, in one action."""
+    """The state as a table, and the number of unsolved bundles, in one action."""
     written = Observation()
     state = materialize(state.observe(written, F.count_if(~F.col("solved")).alias("unsolved")))
     return state, written.get.get("unsolved", 0)
 
 
-def _unexplained(tile: tuple, values: np.ndarray, hours: np.ndarray) -> np.ndarray:
-    """A tile's part of ``unexplained`` for each of the sorted ``hours``, given a value per cell."""
-    _, station, counts = np.unique(tile.station_id, return_inverse=True, return_counts=True)
-    bias = np.bincount(station, values) / (counts + 1)
-    return np.bincount(hours.searchsorted(tile.hour), values - bias[station], len(hours))
+def _stations(tile: tuple) -> np.ndarray:
+    """Each cell's station, numbered from 0. One that is listed in two regions counts as two."""
+    numbers, ids = pd.factorize(tile.station_id)
+    return pd.factorize(tile.slot // _SLOTS_PER_REGION * len(ids) + numbers)[0]
+
+
+def _unexplained(tile: tuple, values: np.ndarray, places: np.ndarray, size: int = 0) -> np.ndarray:
+    """A tile's part of ``unexplained``, given each cell's value and the place of its slot."""
+    station = _stations(tile)
+    bias = np.bincount(station, values) / (np.bincount(station) + 1)
+    return np.bincount(places, values - bias[station], size)
 
 
 def _first_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each tile's part of its region's state at the start, over the tile's own hours."""
+    """Each tile's part of its bundle's state at the start, over the tile's own slots."""
 
     def part(tile: tuple) -> dict:
-        hours, reporting = np.unique(tile.hour, return_counts=True)
+        slots, places, reporting = np.unique(tile.slot, return_inverse=True, return_counts=True)
         return {
-            "region": tile.region,
-            "hours": hours,
+            "bundle": tile.bundle,
+            "slots": slots,
             "solved": False,
-            "stiffness": _unexplained(tile, np.ones(len(tile.y)), hours).sum(),
+            "stiffness": _unexplained(tile, np.ones(len(tile.y)), places),
             "reporting": reporting.astype(float),
             "level": None,
-            "residual": _unexplained(tile, tile.y, hours),
+            "residual": _unexplained(tile, tile.y, places),
             "direction": None,
         }
 
@@ -115,53 +141,68 @@ def _first_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _start(parts: pd.DataFrame) -> pd.DataFrame:
-    hours, places = np.unique(np.concatenate(parts["hours"]), return_inverse=True)
-    state = {name: np.zeros(len(hours)) for name in _VECTORS}
-    for name in ("reporting", "residual"):
+    slots, places = np.unique(np.concatenate(parts["slots"]), return_inverse=True)
+    state = {name: np.zeros(len(slots)) for name in _VECTORS}
+    for name in ("stiffness", "reporting", "residual"):
         state[name] += np.bincount(places, np.concatenate(parts[name]))
-    state |= {"region": parts["region"][0], "hours": hours, "stiffness": parts["stiffness"].sum()}
-    return _turned(state, energy_before=np.inf)
+    state |= {"bundle": parts["bundle"][0], "slots": slots}
+    state["stiffness"] = _region_sums(state, state["stiffness"])
+    return _turned(state, energy_before=np.zeros(len(slots)))
 
 
 def _push(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each tile's part of ``unexplained(direction)``, added up per region."""
+    """Each tile's part of ``unexplained(direction)``, added up per bundle."""
     for tiles in batches:
-        sums = dict.fromkeys(tiles["region"], 0)
+        sums = dict.fromkeys(tiles["bundle"], 0)
         for tile in tiles.itertuples():
-            along = tile.direction[tile.hours.searchsorted(tile.hour)]
-            sums[tile.region] += _unexplained(tile, along, tile.hours)
-        yield pd.DataFrame(sums.items(), columns=["region", "pushed"])
+            places = tile.slots.searchsorted(tile.slot)
+            sums[tile.bundle] += _unexplained(tile, tile.direction[places], places, len(tile.slots))
+        yield pd.DataFrame(sums.items(), columns=["bundle", "pushed"])
 
 
 def _step(rows: pd.DataFrame) -> pd.DataFrame:
-    """One step of conjugate gradients, from a region's state and the parts of ``pushed``."""
+    """One step of conjugate gradients, from a bundle's state and the parts of ``pushed``."""
     (state,) = rows[rows["pushed"].isna()].drop(columns="pushed").to_dict("records")
-    pushed, energy = sum(rows["pushed"].dropna()), state["residual"] @ _scaled(state)
-    length = 0 if state["solved"] else energy / (state["direction"] @ pushed)
+    pushed = sum(rows["pushed"].dropna())
+    energy = _region_sums(state, state["residual"] * _scaled(state))
+    length = _ratio(energy, _region_sums(state, state["direction"] * pushed))
     state["level"] = state["level"] + length * state["direction"]
     state["residual"] = state["residual"] - length * pushed
-    return _turned(state, energy or np.inf)
+    return _turned(state, energy)
+
+
+def _region_sums(state: dict, values: np.ndarray) -> np.ndarray:
+    """For each slot, the sum of the values of all slots of its region."""
+    region = state["slots"] // _SLOTS_PER_REGION
+    return np.bincount(region, values)[region]
+
+
+def _ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:
+    return np.divide(above, below, out=np.zeros(len(above)), where=below != 0)
 
 
 def _scaled(state: dict) -> np.ndarray:
     """The preconditioned residual. A shift of all levels meets only the penalty's ``stiffness``."""
-    return state["residual"] / state["reporting"] + state["residual"].sum() / state["stiffness"]
+    residual = state["residual"]
+    return residual / state["reporting"] + _region_sums(state, residual) / state["stiffness"]
 
 
-def _turned(state: dict, energy_before: float) -> pd.DataFrame:
-    """The state with its next direction. It is solved when no bias can be off by the tolerance."""
+def _turned(state: dict, energy_before: np.ndarray) -> pd.DataFrame:
+    """The state with its next direction. A region rests once its biases are within tolerance."""
     residual, scaled = state["residual"], _scaled(state)
-    direction = scaled + residual @ scaled / energy_before * state["direction"]
-    solved = np.linalg.norm(residual) * np.sqrt(len(residual) + 1) <= _TOLERANCE
-    return pd.DataFrame([state | {"direction": direction, "solved": solved}])
+    energy = _region_sums(state, residual * scaled)
+    hours = _region_sums(state, np.ones(len(residual)))
+    solved = np.sqrt(_region_sums(state, residual**2) * (hours + 1)) <= _TOLERANCE
+    direction = np.where(solved, 0, scaled + _ratio(energy, energy_before) * state["direction"])
+    return pd.DataFrame([state | {"direction": direction, "solved": solved.all()}])
 
 
 def _biases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for tiles in batches:
         parts = []
         for tile in tiles.itertuples():
-            ids, _, station, hours = np.unique_all(tile.station_id)
-            above = np.bincount(station, tile.y - tile.level[tile.hours.searchsorted(tile.hour)])
-            parts.append((ids, hours, above / (hours + 1)))
+            _, first, station, hours = np.unique_all(_stations(tile))
+            above = np.bincount(station, tile.y - tile.level[tile.slots.searchsorted(tile.slot)])
+            parts.append((tile.station_id[first], hours, above / (hours + 1)))
         columns = map(np.concatenate, zip(*parts))
         yield pd.DataFrame(dict(zip(("station_id", "hours", "bias"), columns)))

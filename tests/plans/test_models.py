@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from gustline import plans
+from gustline.plans.models import exposure
 from gustline.plans.models.weibull import fit_weibull
 from gustline.statements import statement
 from tests.support.compare import assert_same_rows, query, rows_of
@@ -68,6 +69,27 @@ def test_exposure_is_the_least_squares_fit(spark, awkward, monkeypatch, stations
     assert_same_rows(exposures, exposures_by_least_squares(awkward), 1e-8)
 
 
+def test_small_regions_share_the_rows_of_the_exposure_fit(spark, data, monkeypatch):
+    draw = np.random.default_rng(0)
+    times = ["1969-12-31 23:00:00", *(london(at(3600 * hour)) for hour in range(5))]
+    places = [(station, time) for station in range(120) for time in times if draw.random() < 0.7]
+    data.add("wind_history", [reading(it, draw.uniform(0, 30), time) for it, time in places])
+    listed = [(0, "alone"), *((station, str(station % 40)) for station in range(120))]
+    rows = [{"station_id": it, "country": "A", "region_name": name} for it, name in listed]
+    data.add("stations", rows)
+    counted, state_rows = exposure._counted, []
+
+    def watched(state):
+        state, unsolved = counted(state)
+        state_rows.append(state.count())
+        return state, unsolved
+
+    monkeypatch.setattr(exposure, "_counted", watched)
+    exposures = rows_of(plans.station_exposure_factors(spark, data.path))
+    assert set(state_rows) == {1}
+    assert_same_rows(exposures, exposures_by_least_squares(data.path), 1e-8)
+
+
 def test_a_vanishing_wind_neither_overflows_nor_stalls_the_weibull_fit(spark, data):
     winds = [1e-310, *(1.0 + number % 9 for number in range(39))]
     rows = [reading(1, wind, f"2024-01-01 10:{at:02d}:00") for at, wind in enumerate(winds)]
